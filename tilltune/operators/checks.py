@@ -1,0 +1,17 @@
+"""Reporting data checks as a table."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tilltune.functions.numbers import or_zero
+
+
+def tabulate_checks(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
+    """One row per `check_name`, from its two aggregates `row_count` and `failures`, all in one pass."""
+    results = [
+        F.struct(
+            F.lit(name).alias("check_name"), or_zero(size).alias("row_count"), or_zero(bad).alias("failures")
+        )
+        for name, (size, bad) in checks.items()
+    ]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline_outer("results"))
