@@ -9,10 +9,11 @@ BACKFILL_BATCHES = 3
 
 
 def batch_ends(rows: DataFrame, position: Column, count: int) -> list[int]:
-    """The last position of each of up to `count` about equally large batches; none for no rows."""
-    shares = F.array(*(F.lit(number / count) for number in range(1, count + 1)))
-    cuts, last = rows.agg(F.percentile_approx(position, shares, 100), F.max(position)).first()
-    return [] if last is None else sorted({min(cut, last) for cut in cuts[:-1]} | {last})
+    """The ends of `count` equally wide ranges that cover an integer position; none if there are no rows."""
+    first, last = rows.agg(F.min(position), F.max(position)).first()
+    if last is None:
+        return []
+    return [first + (last - first) * number // count for number in range(1, count + 1)]
 
 
 def in_batches(rows: DataFrame, position: str, count: int) -> list[DataFrame]:

@@ -76,22 +76,24 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     while gain and gain >= min_gain:
         edges = materialize(_relabel(edges, passes[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         merges = materialize(_best_merges(edges, total_weight))
-        passes.append(merges.select(F.col("b").alias("node"), F.col("a").alias("label")))
+        groups = degrees(edges).join(merges.withColumnRenamed("b", "node"), "node", "left")
+        passes.append(groups.select("node", F.coalesce("a", "node").alias("label")))
         gain = merges.agg(F.sum("gain")).first()[0]
     return _compose(passes)
 
 
-def follow_links(links: DataFrame) -> DataFrame:
-    """The `node`s reached from the starts of (`node`, `target`, `is_start`) rows, with their `step` from 0.
+def follow_links(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `node` of the (`node`, `target`) links that a walk from `starts` reaches, and its `step` from 0.
 
     A node has one target at most, walks from different starts never meet, and a walk may run into a
     loop. Each pass doubles the distance that links jump, so a walk of n steps takes log n passes.
     """
-    state = materialize(links.select("node", "target", F.when(F.col("is_start"), F.lit(0)).alias("step")))
+    first_steps = starts.select("node", F.lit(0).cast("long").alias("step"))
+    state = materialize(links.select("node", "target").join(first_steps, "node", "left"))
     stride = 1
     while not state.where(F.col("step") == stride - 1).isEmpty():
         arrivals = (
-            state.dropna()
+            state.dropna(subset=["target", "step"])
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("step") + stride).alias("arrival"))
         )
@@ -102,7 +104,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             .select("node", F.col("further").alias("target"), F.coalesce("step", "arrival").alias("step"))
         )
         stride *= 2
-    return state.select("node", "step").dropna()
+    return state.select("node", "step").dropna(subset="step")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -145,7 +147,10 @@ def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _compose(passes: list[DataFrame]) -> DataFrame:
-    """Follow the first pass's labels through all later ones, starting from the smallest table."""
+    """Follow the first pass's labels through all later ones, starting from the smallest table.
+
+    A label that the next pass lacks is final.
+    """
     labels = passes[-1]
     for earlier in reversed(passes[:-1]):
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))

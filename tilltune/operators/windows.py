@@ -6,10 +6,10 @@ whole table, `SlicedWindow` cuts it into consecutive slices, works on each slice
 passes one summary row from slice to slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltune.functions.numbers import or_zero
@@ -32,8 +32,8 @@ def lag_previous(value: Column | str, partition: Sequence[Column | str], order:
 class SlicedWindow:
     """Rows grouped by `partition` and sorted by `order`, which must be unique within a group.
 
-    Call `cut` or `cut_at` first, then any of the `with_` methods, then `finish`. Rows may be
-    filtered in between.
+    Call `cut` or `cut_at`, then `with_columns`, then `finish`. The slices stay valid if rows are
+    filtered out, so one cut can serve several calls of `with_columns`.
     """
 
     partition: Sequence[str]
@@ -52,54 +52,46 @@ class SlicedWindow:
         """Cut the rows by a slice number that never falls along the order. This needs no extra pass."""
         return rows.withColumns({_GROUP: F.struct(*self.partition), _SLICE: number})
 
-    def with_running_sums(self, sliced: DataFrame, **values: Column) -> DataFrame:
-        """Add, under each given name, the sum of a non-null value up to and including the row."""
-        totals = sliced.groupBy(_GROUP, _SLICE).agg(*(F.sum(value).alias(n) for n, value in values.items()))
-        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        sums = {name: F.sum(value).over(so_far) + or_zero(f"_carry.{name}") for name, value in values.items()}
-        carries = totals.withColumn("_carry", F.when(F.count("*").over(earlier) > 0, carried))
-        return self._attach(sliced, carries).withColumns(sums).drop("_carry")
-
-    def with_previous(self, sliced: DataFrame, name: str, *columns: Column | str) -> DataFrame:
-        """Add a struct of `columns` from the group's previous row; null on its first row."""
-        return self._with_neighbour(sliced, name, F.struct(*columns), F.lag, F.max_by)
-
-    def with_next(self, sliced: DataFrame, name: str, *columns: Column | str) -> DataFrame:
-        """Add a struct of `columns` from the group's next row; null on its last row."""
-        return self._with_neighbour(sliced, name, F.struct(*columns), F.lead, F.min_by)
-
-    @staticmethod
-    def finish(sliced: DataFrame) -> DataFrame:
-        """Drop the columns that name the slices."""
-        return sliced.drop(_GROUP, _SLICE)
-
-    def _with_neighbour(
+    def with_columns(
         self,
         sliced: DataFrame,
-        name: str,
-        value: Column,
-        shift: Callable[[Column], Column],
-        edge: Callable[[Column, Column], Column],
+        previous: Sequence[str] = (),
+        following: Sequence[str] = (),
+        **sums: Column,
     ) -> DataFrame:
-        edges = sliced.groupBy(_GROUP, _SLICE).agg(edge(value, F.struct(*self.order)).alias("_edge"))
-        carries = edges.withColumn("_carry", shift(F.col("_edge")).over(self._across_slices()))
-        neighbour = F.coalesce(shift(value).over(self._within_slice()), "_carry")
-        return self._attach(sliced, carries).withColumn(name, neighbour).drop("_carry")
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_GROUP, _SLICE).orderBy(*self.order)
+        """Add the structs `previous` and `following`, and running sums under the names given.
 
-    @staticmethod
-    def _across_slices() -> WindowSpec:
-        return Window.partitionBy(_GROUP).orderBy(_SLICE)
+        The structs hold the named columns of the neighbouring rows, and are null at a group's ends.
+        A sum is over non-null values and includes the row's own.
+        """
+        within = Window.partitionBy(_GROUP, _SLICE).orderBy(*self.order)
+        across = Window.partitionBy(_GROUP).orderBy(_SLICE)
+        start, summaries, carried, results = Window.unboundedPreceding, [], [], {}
+        for name, value in sums.items():
+            summaries.append(F.sum(value).alias(name))
+            carried.append(F.sum(name).over(across.rowsBetween(start, -1)).alias(name))
+            results[name] = F.sum(value).over(within.rowsBetween(start, 0)) + or_zero(f"_carry.{name}")
+        neighbours = [("previous", previous, F.lag, F.max_by), ("following", following, F.lead, F.min_by)]
+        for name, columns, shift, at_edge in neighbours:
+            if columns:
+                summaries.append(at_edge(F.struct(*columns), F.struct(*self.order)).alias(name))
+                carried.append(shift(name).over(across).alias(name))
+                results[name] = F.coalesce(shift(F.struct(*columns)).over(within), f"_carry.{name}")
+
+        # Only a group that spans slices has anything to carry, so this table is small.
+        spans_slices = F.count("*").over(Window.partitionBy(_GROUP)) > 1
+        carries = (
+            sliced.groupBy(_GROUP, _SLICE)
+            .agg(*summaries)
+            .select(_GROUP, _SLICE, F.when(spans_slices, F.struct(*carried)).alias("_carry"))
+            .dropna(subset="_carry")
+        )
+        return sliced.join(carries, [_GROUP, _SLICE], "left").withColumns(results).drop("_carry")
 
     @staticmethod
-    def _attach(sliced: DataFrame, carries: DataFrame) -> DataFrame:
-        """Only groups that span slices carry anything, so the right side of this join is small."""
-        needed = carries.where(F.col("_carry").isNotNull()).select(_GROUP, _SLICE, "_carry")
-        return sliced.join(needed, [_GROUP, _SLICE], "left")
+    def finish(sliced: DataFrame) -> DataFrame:
+        """Drop the columns that name the slices."""
+        return sliced.drop(_GROUP, _SLICE)
 
 
 def row_ordinal(rows: DataFrame, order: Sequence[str], name: str, partition: Sequence[str] = ()) -> DataFrame:
@@ -112,5 +104,5 @@ def start_offsets(
 ) -> DataFrame:
     """Add the sum of `size` over all earlier rows: the number that the row's first element gets."""
     window = SlicedWindow(partition, order)
-    summed = window.with_running_sums(window.cut(rows), **{name: size})
+    summed = window.with_columns(window.cut(rows), **{name: size})
     return window.finish(summed).withColumn(name, F.col(name) - size)

@@ -15,9 +15,11 @@ _SHARED = {path.stem: path for path in Path(__file__).parent.glob("**/sql/shared
 def plain_sql(query: Callable) -> str | None:
     """A self-contained statement over the input tables, or None if the query's result is open."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    statement = path.read_text(encoding="utf-8")
+    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """The statement, preceded by the definitions of the shared relations that it uses."""
     definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in _shared_relations(statement).items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltune.operators.joins import having_match, keyed_join
+from tilltune.operators.joins import having_match, keyed_join, lacking_match
 from tilltune.operators.windows import SlicedWindow
 from tilltune.plans.crawls.chains import is_first_page
 from tilltune.plans.crawls.pages import (
@@ -49,24 +49,23 @@ def listing_entries(pages: DataFrame) -> DataFrame:
 
 
 def playlist_parts(pages: DataFrame) -> DataFrame:
-    """The pages that hold each playlist's items, with its `playlist_id`; for an empty one, its first page.
+    """The pages that hold each playlist's items, by `playlist_id`; for one without items, its first page."""
+    parts = _playlist_pages(pages)
+    filled = parts.where(F.col("size") > 0)
+    return filled.union(lacking_match(parts.where(is_first_page() & (F.col("size") == 0)), filled, FETCH))
 
-    Further pages of a playlist whose first page is missing are left out.
-    """
-    parts = pages.where(from_endpoint(ITEMS) | (from_endpoint(PLAYLIST) & is_first_page()))
-    parts = parts.withColumnRenamed("resource_id", "playlist_id")
-    playlists = (
-        parts.groupBy(*FETCH)
-        .agg(F.bool_or(is_first_page()).alias("is_opened"), (F.sum("size") == 0).alias("is_empty"))
-        .where("is_opened")
-    )
-    needed = (F.col("size") > 0) | (F.col("is_empty") & is_first_page())
-    return keyed_join(parts, playlists, FETCH).where(needed).select(*parts.columns)
+
+def first_playlist_pages(pages: DataFrame) -> DataFrame:
+    """The page that opens each playlist, by `playlist_id`."""
+    return _playlist_pages(pages).where(is_first_page())
 
 
 def stitch_item_pages(pages: DataFrame) -> DataFrame:
-    """Each playlist's items over all its pages, by `position` from 0; one row of nulls if it has none."""
-    parts = with_first_position(playlist_parts(pages), FETCH)
+    """Each playlist's items over all its pages, by `position` from 0; one row of nulls if it has none.
+
+    Further pages count whether or not a cursor leads to them, but only if the first page has landed.
+    """
+    parts = with_first_position(having_match(playlist_parts(pages), first_playlist_pages(pages), FETCH), FETCH)
     return item_rows(parts, "added_at", "track_id", "name", "popularity").select(
         *FETCH,
         (F.col("first_position") + F.col("item_index")).alias("position"),
@@ -79,10 +78,10 @@ def stitch_item_pages(pages: DataFrame) -> DataFrame:
 
 def complete_documents(pages: DataFrame) -> DataFrame:
     """One nested row per crawl and playlist with a first page: `snapshot_id`, `followers` and all `items`."""
-    parts = pages.where(from_endpoint(ITEMS) | (from_endpoint(PLAYLIST) & is_first_page()))
     in_order = F.sort_array(F.collect_list(F.struct(page_order(), "items")))
     return (
-        parts.groupBy("crawl_id", F.col("resource_id").alias("playlist_id"))
+        _playlist_pages(pages)
+        .groupBy(*FETCH)
         .agg(
             F.bool_or(is_first_page()).alias("is_opened"),
             F.max("snapshot_id").alias("snapshot_id"),
@@ -134,5 +133,10 @@ def with_first_position(pages: DataFrame, list_key: Sequence[str]) -> DataFrame:
     """
     window = SlicedWindow(list_key, ["page_order"])
     sliced = window.cut_at(pages.select("*", page_order()), F.shiftright("page_order", 16))
-    summed = window.with_running_sums(sliced, first_position=F.col("size"))
+    summed = window.with_columns(sliced, first_position=F.col("size"))
     return window.finish(summed).withColumn("first_position", F.col("first_position") - F.col("size"))
+
+
+def _playlist_pages(pages: DataFrame) -> DataFrame:
+    belongs = from_endpoint(ITEMS) | (from_endpoint(PLAYLIST) & is_first_page())
+    return pages.where(belongs).withColumnRenamed("resource_id", "playlist_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.operators.graph import follow_links
-from tilltune.operators.joins import having_match, keyed_join, lacking_match
+from tilltune.operators.joins import keyed_join, lacking_match
 from tilltune.plans.crawls.pages import CATEGORY, ITEMS, PLAYLIST, REQUEST, from_endpoint
 from tilltune.sources.scratch import materialize
 
@@ -111,19 +111,13 @@ def _visited_pages(pages: DataFrame) -> DataFrame:
     iterating. Only a walk that jumps from there to the stray page or beyond is traced link by link.
     """
     first_strays = stray_pages(pages).groupBy(*_CHAIN).agg(F.min("page_offset").alias("first_stray"))
-    pages = keyed_join(pages, materialize(first_strays), _CHAIN, "left")
-    in_order = is_first_page() | F.coalesce(F.col("page_offset") < F.col("first_stray"), F.lit(True))
-    head, tail = pages.where(in_order), pages.where(~in_order)
-
-    jumps = head.where(F.col("cursor.offset") >= F.col("first_stray"))
-    jumps = jumps.select(*_CHAIN, F.col("cursor.offset").alias("page_offset"))
-    landings = having_match(jumps, tail, jumps.columns).withColumnRenamed("page_offset", "landing")
-    tail = keyed_join(tail, landings, _CHAIN).withColumns(
+    pages = keyed_join(pages, materialize(first_strays), _CHAIN, "left").withColumns(
         {
             "node": F.struct(*_CHAIN, F.col("page_offset").alias("offset")),
             "target": F.struct(*_CHAIN, "cursor.offset"),
-            "is_start": F.col("page_offset") == F.col("landing"),
         }
     )
-    tail = materialize(tail)
-    return head.unionByName(tail.join(follow_links(tail), "node"), allowMissingColumns=True)
+    in_order = is_first_page() | F.coalesce(F.col("page_offset") < F.col("first_stray"), F.lit(True))
+    head, tail = pages.where(in_order), materialize(pages.where(~in_order))
+    landings = head.where(F.col("cursor.offset") >= F.col("first_stray")).select(F.col("target").alias("node"))
+    return head.unionByName(tail.join(follow_links(tail, landings), "node"), allowMissingColumns=True)

@@ -20,12 +20,13 @@ from tilltune.plans.crawls.assembly import (
     DEFAULT_CATEGORY,
     FETCH,
     concat_pages,
+    first_playlist_pages,
     join_playlist_details,
     page_order,
     playlist_parts,
 )
 from tilltune.plans.crawls.faults import find_faults
-from tilltune.plans.crawls.pages import PLAYLIST, from_endpoint, scan_pages
+from tilltune.plans.crawls.pages import scan_pages
 from tilltune.plans.playlists.records import PER_CRAWL, RECORD_SCHEMAS, all_records
 from tilltune.sources.csv_tables import sink_csv_gzip, sink_csv_partitions
 from tilltune.sources.scratch import materialize
@@ -59,14 +60,12 @@ class CheckedCrawls:
             .select("crawl_id", *labels, *_LISTING_ORDER, "entry.*")
         )
         listed = entries.select("crawl_id", *labels, *_LISTING_ORDER, F.col("id").alias("playlist_id"))
-        first_pages = self.pages.where(from_endpoint(PLAYLIST)).withColumnRenamed("resource_id", "playlist_id")
-        tables = all_records(
-            entries,
-            join_playlist_details(listed, first_pages.select(*FETCH, "followers")),
-            join_playlist_details(listed, playlist_parts(self.pages).select(*FETCH, page_order(), "items")),
-            per,
-            order=(*_LISTING_ORDER, "page_order") if with_index else (),
-        )
+        parts = playlist_parts(self.pages).select(*FETCH, page_order(), "items")
+        # The items are joined once; each table then reads just the columns that it needs.
+        lists = materialize(join_playlist_details(listed, parts))
+        fetches = join_playlist_details(listed, first_playlist_pages(self.pages).select(*FETCH, "followers"))
+        order = (*_LISTING_ORDER, "page_order") if with_index else ()
+        tables = all_records(entries, fetches, lists, per, order)
         return {**tables, FAULT_REPORT: self.faults.join(self.runs.select("crawl_id", *labels), "crawl_id")}
 
 

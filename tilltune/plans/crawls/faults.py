@@ -9,16 +9,7 @@ from tilltune.operators.joins import having_match, keyed_join, lacking_match
 from tilltune.operators.keys import latest_per_key
 from tilltune.plans.crawls.assembly import concat_pages
 from tilltune.plans.crawls.chains import missing_pages, stray_pages
-from tilltune.plans.crawls.pages import (
-    CATEGORY,
-    ENTRY_IDS,
-    ITEM_STUB,
-    ITEMS,
-    PLAYLIST,
-    REQUEST,
-    decode_responses,
-    from_endpoint,
-)
+from tilltune.plans.crawls.pages import CATEGORY, ITEMS, PLAYLIST, REQUEST, from_endpoint, judge_responses
 from tilltune.plans.playlists.checks import conflicting_versions
 from tilltune.plans.playlists.documents import TRACK_ATTRIBUTES, item_rows
 
@@ -54,7 +45,7 @@ def find_faults(runs: DataFrame, pages: DataFrame) -> DataFrame:
     labelled = [rows.withColumn("fault", F.lit(fault)) for fault, rows in findings.items()]
     narrowed = [rows.select(*(name for name in columns if name in rows.columns)) for rows in labelled]
     faults = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), narrowed)
-    return faults.join(runs, "crawl_id", "left_semi").select(*columns).distinct()
+    return faults.select(*columns).distinct().join(runs, "crawl_id", "left_semi")
 
 
 def crawl_faults(faults: DataFrame) -> DataFrame:
@@ -67,7 +58,7 @@ def explain_faults(faults: DataFrame, responses: DataFrame) -> DataFrame:
 
     This tells a request that was never answered from one that failed or came back malformed.
     """
-    attempts = decode_responses(having_match(responses, faults, REQUEST), ENTRY_IDS, ITEM_STUB).select(
+    attempts = judge_responses(having_match(responses, faults, REQUEST)).select(
         *REQUEST, F.col("response_id").alias("last_attempt_id"), F.col("verdict").alias("last_verdict")
     )
     return keyed_join(faults, latest_per_key(attempts, REQUEST, ["last_attempt_id"]), REQUEST, "left")

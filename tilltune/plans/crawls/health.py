@@ -36,7 +36,7 @@ def request_retry_outcomes(responses: DataFrame) -> DataFrame:
         F.when(F.col("status") == THROTTLED, F.col("retry_after").cast("long")).alias("advised_wait"),
     )
     window = SlicedWindow(REQUEST, ["at", "response_id"])
-    attempts = window.with_previous(window.cut(attempts.distinct()), "previous", "at", "failed", "advised_wait")
+    attempts = window.with_columns(window.cut(attempts.distinct()), previous=["at", "failed", "advised_wait"])
     at, failed = F.col("at"), F.col("failed")
     recovery = F.min(F.when(F.col("previous.failed") & ~failed, at)) - F.min(F.when(failed, at))
     is_early = at - F.col("previous.at") < F.col("previous.advised_wait") * MICROS_PER_SECOND

@@ -5,6 +5,9 @@ items (`playlist`), and for its further items (`items`). A request may be answer
 page is the last usable answer: status 200 and a valid JSON body that holds the list.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +20,13 @@ CATEGORY, PLAYLIST, ITEMS = "category", "playlist", "items"
 OK, THROTTLED = 200, 429
 REQUEST = ("crawl_id", "endpoint", "resource_id", "page_offset")
 
-# Narrower element schemas, for jobs that need only part of an entry or item. The rest is skipped unparsed.
+# Narrower element schemas, for jobs that need only part of an entry or item.
 ENTRY_IDS = "STRUCT<id: STRING, snapshot_id: STRING>"
 ITEM_IDS = "STRUCT<added_at: STRING, track: STRUCT<id: STRING>>"
 ITEM_STUB = "STRUCT<added_at: STRING>"
 
-_PAGE_COLUMNS = (
-    *REQUEST,
-    *("response_id", "fetched_at", "size", "next", "cursor", "snapshot_id", "followers", "entries", "items"),
-)
+_OUTLINE = (*REQUEST, "response_id", "fetched_at", "size", "next", "cursor")
+_CONTENTS = ("snapshot_id", "followers", "entries", "items")
 
 
 def from_endpoint(*endpoints: str) -> Column:
@@ -45,42 +46,14 @@ def decode_responses(responses: DataFrame, entry: str = schemas.ENTRY, item: str
     the following page's URL and `cursor` its offset and limit. `snapshot_id` and `followers` come
     from the `playlist` endpoint. A response is usable if its verdict is 'ok'.
     """
-    shapes = {
-        CATEGORY: schemas.category_body(entry),
-        PLAYLIST: schemas.playlist_body(item),
-        ITEMS: schemas.page_body(item),
-    }
-    bodies = [
-        F.when(from_endpoint(endpoint) & ~has_failed(), json_extract(F.col("body"), shape)).alias(f"_{endpoint}")
-        for endpoint, shape in shapes.items()
-    ]
-    entries, items = F.col("_category.playlists.items"), F.coalesce("_playlist.tracks.items", "_items.items")
-    size = F.coalesce(F.array_size(entries), F.array_size(items))
-    following = F.coalesce("_category.playlists.next", "_playlist.tracks.next", "_items.next")
-    verdict = (
-        F.when(size.isNotNull(), "ok")
-        .when(F.col("status").isNull(), "no_answer")
-        .when(has_failed(), "http_error")
-        .when(is_json(F.col("body")), "no_items")
-        .otherwise("bad_json")
-    )
+    bodies, decoded = _decoding(entry, item)
     # Filters are not pushed through a generator. Through a projection, each would parse the body again.
-    return responses.select("*", F.inline(F.array(F.struct(*bodies)))).select(
-        *responses.columns,
-        verdict.alias("verdict"),
-        size.alias("size"),
-        following.alias("next"),
-        page_cursor(following).alias("cursor"),
-        F.col("_playlist.snapshot_id").alias("snapshot_id"),
-        F.col("_playlist.followers.total").alias("followers"),
-        entries.alias("entries"),
-        items.alias("items"),
-    )
+    return responses.select("*", F.inline(F.array(bodies))).select(*responses.columns, *decoded)
 
 
-def latest_pages(decoded: DataFrame) -> DataFrame:
+def latest_pages(decoded: DataFrame, columns: Sequence[str] = (*_OUTLINE, *_CONTENTS)) -> DataFrame:
     """Each request's usable response with the highest id, without the raw body."""
-    return latest_per_key(decoded.dropna(subset="size").select(*_PAGE_COLUMNS), REQUEST, ["response_id"])
+    return latest_per_key(decoded.dropna(subset="size").select(*columns), REQUEST, ["response_id"])
 
 
 def scan_pages(responses: DataFrame, entry: str = schemas.ENTRY, item: str = schemas.ITEM) -> DataFrame:
@@ -90,9 +63,12 @@ def scan_pages(responses: DataFrame, entry: str = schemas.ENTRY, item: str = sch
 
 def page_outlines(responses: DataFrame) -> DataFrame:
     """The pages with their size and cursor, but without their contents."""
-    outlines = decode_responses(responses.where(F.col("status") == OK), ENTRY_IDS, ITEM_STUB)
-    columns = [*REQUEST, "response_id", "fetched_at", "size", "next", "cursor"]
-    return latest_per_key(outlines.dropna(subset="size").select(*columns), REQUEST, ["response_id"])
+    return latest_pages(judge_responses(responses.where(F.col("status") == OK)), _OUTLINE)
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """`decode_responses` for jobs that need the verdict, size or cursor, but not the elements."""
+    return decode_responses(responses, ENTRY_IDS, ITEM_STUB)
 
 
 def scan_category_pages(
@@ -108,3 +84,38 @@ def scan_category_pages(
 def scan_playlist_pages(responses: DataFrame, item: str = schemas.ITEM) -> DataFrame:
     """The first and further pages of all playlists."""
     return scan_pages(responses.where(from_endpoint(PLAYLIST, ITEMS)), item=item)
+
+
+@cache
+def _decoding(entry: str, item: str) -> tuple[Column, tuple[Column, ...]]:
+    """A struct with the body under its endpoint's name, and the columns derived from that struct's fields."""
+    shapes = {
+        CATEGORY: schemas.category_body(entry),
+        PLAYLIST: schemas.playlist_body(item),
+        ITEMS: schemas.page_body(item),
+    }
+    body, failed = F.col("body"), has_failed()
+    bodies = [
+        F.when(from_endpoint(endpoint) & ~failed, json_extract(body, shape)).alias(f"_{endpoint}")
+        for endpoint, shape in shapes.items()
+    ]
+    entries, items = F.col("_category.playlists.items"), F.coalesce("_playlist.tracks.items", "_items.items")
+    size = F.coalesce(F.array_size(entries), F.array_size(items))
+    following = F.coalesce("_category.playlists.next", "_playlist.tracks.next", "_items.next")
+    verdict = (
+        F.when(size.isNotNull(), "ok")
+        .when(F.isnull("status"), "no_answer")
+        .when(failed, "http_error")
+        .when(is_json(body), "no_items")
+        .otherwise("bad_json")
+    )
+    return F.struct(*bodies), (
+        verdict.alias("verdict"),
+        size.alias("size"),
+        following.alias("next"),
+        page_cursor(following).alias("cursor"),
+        F.col("_playlist.snapshot_id").alias("snapshot_id"),
+        F.col("_playlist.followers.total").alias("followers"),
+        entries.alias("entries"),
+        items.alias("items"),
+    )

@@ -1,6 +1,6 @@
 """The jobs over raw crawls, each bound to a data folder and run with its default parameters.
 
-Jobs that store tables put them in a scratch folder and return what they stored.
+Jobs that store tables keep them in `out_dir`, by default a scratch folder, and return what they stored.
 """
 
 from functools import reduce
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tilltune.operators.nested import conform
 from tilltune.plans.crawls import assembly, census, chains, etl, faults, health, pages, refresh
 from tilltune.plans.playlists.records import RECORD_SCHEMAS
-from tilltune.sources.scratch import materialize, scratch_folder
-from tilltune.sources.store import scratch_store
+from tilltune.sources.scratch import materialize, output_folder
+from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder
 
 _ALL_RECORD_COLUMNS = """
@@ -22,18 +22,18 @@ _ALL_RECORD_COLUMNS = """
 """
 
 
-def playlist_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six tables of the default category, written as gzip CSV and returned one below the other."""
     data = DataFolder(spark, data_dir)
-    stored = etl.playlist_etl(data.crawl_runs, data.responses, scratch_folder(spark, "playlist-tables"))
+    stored = etl.playlist_etl(data.crawl_runs, data.responses, output_folder(spark, out_dir))
     tables = (stored[name].withColumn("table_name", F.lit(name)) for name in RECORD_SCHEMAS)
     return reduce(DataFrame.union, (conform(table, _ALL_RECORD_COLUMNS) for table in tables))
 
 
-def playlist_etl_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_etl_all_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows stored per category and table by one load of all categories."""
     data = DataFolder(spark, data_dir)
-    return etl.load_categories(data.crawl_runs, data.responses, scratch_folder(spark, "category-tables"))
+    return etl.load_categories(data.crawl_runs, data.responses, output_folder(spark, out_dir))
 
 
 def crawl_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def crawl_fault_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.explain_faults(materialize(_faults(data)), data.responses)
 
 
-def playlist_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The default category's listing entries with their complete playlists, stored nested."""
-    return assembly.playlist_extract(DataFolder(spark, data_dir).responses, scratch_folder(spark, "extract"))
+    return assembly.playlist_extract(DataFolder(spark, data_dir).responses, output_folder(spark, out_dir))
 
 
 def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +100,10 @@ def playlists_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.playlists_to_refetch(data.responses, data.documents)
 
 
-def playlist_tracks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_tracks_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The archived playlists' items after the newest crawls have been merged in."""
-    data, store = DataFolder(spark, data_dir), scratch_store(spark, "playlist-tracks")
-    refresh.store_playlists(store, data.documents)
+    data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
+    refresh.seed_playlists(store, data.documents)
     refresh.merge_fetches(store, data.responses)
     return store.read("tracks")
 

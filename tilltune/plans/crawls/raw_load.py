@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tilltune.functions.dates import date_bucket
 from tilltune.operators.joins import within_span
-from tilltune.plans.crawls.pages import ENTRY_IDS, ITEM_STUB, decode_responses
+from tilltune.plans.crawls.pages import judge_responses
 from tilltune.sources import schemas
 from tilltune.sources.files import exists
 from tilltune.sources.scratch import materialize
@@ -24,11 +24,8 @@ def load_delivery(spark: SparkSession, delivery: str, warehouse: str) -> None:
     So deliveries may overlap, and a load that was stopped can simply be run again.
     """
     responses = scan_json_records(spark, delivery, schemas.RESPONSES).dropDuplicates(["response_id"])
-    judged = materialize(
-        decode_responses(responses, ENTRY_IDS, ITEM_STUB).select(
-            *responses.columns, "verdict", date_bucket("fetched_at", "day").alias("fetch_date")
-        )
-    )
+    fetch_date = date_bucket("fetched_at", "day").alias("fetch_date")
+    judged = materialize(judge_responses(responses).select(*responses.columns, "verdict", fetch_date))
     is_usable = F.col("verdict") == "ok"
     for table, rows in ((RAW, judged.where(is_usable)), (QUARANTINE, judged.where(~is_usable))):
         if exists(spark, f"{warehouse}/{table}"):

@@ -51,8 +51,10 @@ def playlists_to_refetch(responses: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def store_playlists(store: TableStore, docs: DataFrame) -> None:
-    """Start the stored tables, or start them anew, from each playlist's last document."""
+def seed_playlists(store: TableStore, docs: DataFrame) -> None:
+    """Start the stored tables from each playlist's last document, unless the store has them already."""
+    if "playlists" in store.current():
+        return
     current = current_documents(docs)
     never_merged = F.lit(None).cast("struct<fetched_at: timestamp_ntz, response_id: bigint>")
     with store.revise() as tables:
@@ -76,7 +78,7 @@ def merge_fetches(store: TableStore, responses: DataFrame) -> None:
         changed = fetches.where(F.coalesce(F.col("snapshot_id") != F.col("stored_snapshot_id"), F.lit(True)))
         parts = keyed_join(pages.withColumnRenamed("resource_id", "playlist_id").drop("snapshot_id"), changed, FETCH)
         parts = parts.where(from_endpoint(ITEMS) | (F.col("response_id") == F.col("fetch.response_id")))
-        tables.remove("tracks", changed, ["playlist_id"])
+        tables.remove("tracks", changed.select("playlist_id"))
         tables.append("tracks", _track_rows(with_first_position(parts, FETCH), "fetched"))
         tables.upsert("playlists", fetches.select("playlist_id", "snapshot_id", "fetch"), ["playlist_id"])
 

@@ -14,6 +14,7 @@ from tilltune.operators.keys import latest_per_key
 from tilltune.operators.windows import SlicedWindow
 from tilltune.plans.marketplace.definitions import Scope
 from tilltune.plans.marketplace.sales import PURCHASE_TIME, join_items_products, orders_in_scope
+from tilltune.sources.scratch import materialize
 from tilltune.sources.store import TableStore
 
 _ORDER_STATE = ("order_id", PURCHASE_TIME, "order_status")
@@ -47,8 +48,10 @@ def apply_states(orders: DataFrame, deciding: DataFrame) -> DataFrame:
     return untouched.select(*_ORDER_STATE).union(deciding.where(~F.col("is_deleted")).select(*_ORDER_STATE))
 
 
-def store_orders(store: TableStore, orders: DataFrame) -> None:
-    """Start the stored orders table, or start it anew."""
+def seed_orders(store: TableStore, orders: DataFrame) -> None:
+    """Start the stored orders table, unless the store has one already."""
+    if "orders" in store.current():
+        return
     with store.revise() as tables:
         tables.overwrite("orders", initial_states(orders))
 
@@ -78,15 +81,15 @@ def order_status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     events = events.unionByName(changes.drop(PURCHASE_TIME).distinct())
 
     window = SlicedWindow(["order_id"], _CHANGE_ORDER)
-    events = window.with_previous(window.cut(events), "previous", *state)
-    starts = events.where(~F.struct(*state).eqNullSafe(F.col("previous")))
-    starts = window.with_next(window.with_running_sums(starts, version=F.lit(1)), "next", "changed_at")
+    events = window.with_columns(window.cut(events), previous=state)
+    starts = materialize(events.where(~F.struct(*state).eqNullSafe(F.col("previous"))).drop("previous"))
+    starts = window.with_columns(starts, following=["changed_at"], version=F.lit(1))
     changed = starts.select(
         "order_id",
         F.col("version").cast("int"),
         *state,
         F.col("changed_at").alias("valid_from"),
-        F.col("next.changed_at").alias("valid_to"),
+        F.col("following.changed_at").alias("valid_to"),
     )
     unchanged = initial_states(lacking_match(orders, updates, ["order_id"]))
     unchanged = unchanged.select("order_id", F.lit(1).alias("version"), *state)

@@ -68,7 +68,7 @@ def advance_seller_days(
 def catch_up_seller_days(
     store: TableStore, orders: DataFrame, items: DataFrame, steps: int = 1, scope: Scope = Scope()
 ) -> DataFrame:
-    """Take in everything that is outstanding, in about equally large steps, and return the stored table."""
+    """Take in everything that is outstanding, in equally long steps of time, and return the stored table."""
     arrivals = orders.select("loaded_at").union(items.select("loaded_at"))
     if since := loaded_until(store):
         arrivals = arrivals.where(F.col("loaded_at") > local_time(since))

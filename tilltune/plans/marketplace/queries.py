@@ -1,6 +1,6 @@
 """The marketplace jobs, each bound to a data folder and run with its default parameters.
 
-Jobs that store tables put them in a scratch folder and return what they stored.
+Jobs that store tables keep them in `out_dir`, by default a scratch folder, and return what they stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from tilltune.plans.marketplace import (
     segments,
     sketches,
 )
-from tilltune.sources.scratch import scratch_folder
-from tilltune.sources.store import scratch_store
+from tilltune.sources.scratch import output_folder
+from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder, write_parquet
 
 
@@ -133,16 +133,16 @@ def marketplace_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.marketplace_source_checks(data.orders, data.items, data.products)
 
 
-def order_items_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_items_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per unit, loaded into a clean table or a quarantine."""
     data = DataFolder(spark, data_dir)
-    return quality.order_items_clean_load(data.orders, data.items, scratch_folder(spark, "clean-items"))
+    return quality.order_items_clean_load(data.orders, data.items, output_folder(spark, out_dir))
 
 
-def orders_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_change_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored orders after the whole change feed has been merged in, batch by batch."""
-    data, store = DataFolder(spark, data_dir), scratch_store(spark, "orders")
-    changes.store_orders(store, data.orders)
+    data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
+    changes.seed_orders(store, data.orders)
     for batch in in_batches(data.order_updates, "update_id", BACKFILL_BATCHES):
         changes.merge_order_changes(store, batch)
     return changes.stored_orders(store)
@@ -160,17 +160,17 @@ def gmv_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.gmv_restatement(data.orders, data.items, data.products, data.order_updates)
 
 
-def seller_days_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_days_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily orders per seller, built up step by step in the order in which rows were loaded."""
-    data, store = DataFolder(spark, data_dir), scratch_store(spark, "seller-days")
+    data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
     return incremental.catch_up_seller_days(store, data.orders, data.items, BACKFILL_BATCHES)
 
 
-def approx_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_period_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimated distinct orders, sellers and products per period, from stored daily sketches."""
     data = DataFolder(spark, data_dir)
     summaries = sketches.daily_summaries(sales.unit_sales(data.orders, data.items))
-    stored = write_parquet(summaries, f"{scratch_folder(spark, 'summaries')}/daily_summaries")
+    stored = write_parquet(summaries, f"{output_folder(spark, out_dir)}/daily_summaries")
     return sketches.approx_period_counts(stored)
 
 
@@ -195,7 +195,7 @@ def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters of sellers by volume, regularity and price level."""
     data = DataFolder(spark, data_dir)
-    return segments.seller_segments(sales.unit_sales(data.orders, data.items))
+    return segments.seller_segments(segments.seller_measures(data.orders, data.items))
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

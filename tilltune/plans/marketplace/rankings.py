@@ -12,6 +12,7 @@ from tilltune.operators.nested import explode_pairs
 from tilltune.operators.ranking import top_k_per_group
 from tilltune.operators.sets import count_combinations
 from tilltune.operators.windows import SlicedWindow
+from tilltune.sources.scratch import materialize
 
 
 def top_categories_by_month(sales: DataFrame, k: int = 3) -> DataFrame:
@@ -58,7 +59,7 @@ def product_gmv_pareto(sales: DataFrame) -> DataFrame:
     window = SlicedWindow(partition=[], order=["falling_price", "product_id"])
     sliced = window.cut(products.withColumn("falling_price", -F.col("total_price")))
     grand_total = sliced.agg(F.sum("total_price")).scalar()
-    return window.with_running_sums(sliced, gmv_rank=F.lit(1), cumulative=F.col("total_price")).select(
+    return window.with_columns(sliced, gmv_rank=F.lit(1), cumulative=F.col("total_price")).select(
         "product_id",
         "total_price",
         "gmv_rank",
@@ -73,7 +74,7 @@ def category_basket_pairs(sales: DataFrame) -> DataFrame:
     Orders with the same categories are counted together first. Pairs are formed once per kind of
     basket, and their number depends on the categories, not on the orders.
     """
-    baskets = count_combinations(sales, "order_id", "product_category")
+    baskets = materialize(count_combinations(sales, "order_id", "product_category"))
     each = baskets.select(F.explode("members").alias("category"), "count").groupBy("category").sum("count")
     both = (
         explode_pairs(baskets, "members", "category_a", "category_b")

@@ -1,6 +1,6 @@
 """The two base tables of all reports: who supplied each order, and what each sold unit was."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.dates import in_year
@@ -9,9 +9,9 @@ from tilltune.plans.marketplace.definitions import Scope
 PURCHASE_TIME = "order_purchase_timestamp"
 
 
-def placed_orders(orders: DataFrame) -> DataFrame:
-    """The order columns that reports use, with the purchase time named `placed_at`."""
-    return orders.select("order_id", F.col(PURCHASE_TIME).alias("placed_at"), "order_status")
+def placed_orders(orders: DataFrame, *also: Column) -> DataFrame:
+    """The order columns that reports use, with the purchase time named `placed_at`, and any others."""
+    return orders.select("order_id", F.col(PURCHASE_TIME).alias("placed_at"), "order_status", *also)
 
 
 def filter_year(orders: DataFrame, year: int) -> DataFrame:

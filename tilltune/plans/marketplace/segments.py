@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tilltune.functions.dates import date_bucket
 from tilltune.functions.numbers import float_ratio, or_zero
 from tilltune.operators.windows import row_ordinal
+from tilltune.plans.marketplace.definitions import Scope
+from tilltune.plans.marketplace.sales import join_items_orders, orders_in_scope
 from tilltune.sources.scratch import materialize
 
 _MEASURES = ("orders_received", "selling_weeks", "avg_price")
@@ -22,29 +24,28 @@ _MIN_GAIN = 0.005
 Centres = dict[int, list[float]]
 
 
-def seller_measures(sales: DataFrame) -> DataFrame:
+def seller_measures(orders: DataFrame, items: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """Per named seller: distinct orders, distinct selling weeks, and the mean of the prices above 0."""
     paid = F.when(F.col("price") > 0, F.col("price"))
+    pairs = (
+        items.dropna(subset="seller_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.sum(paid).alias("amount"), F.count(paid).alias("units"))
+    )
     return (
-        sales.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id", date_bucket("placed_at", "week"))
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.sum(paid).alias("amount"),
-            F.count(paid).alias("units"),
-        )
+        join_items_orders(pairs, orders_in_scope(orders, scope))
         .groupBy("seller_id")
         .agg(
-            F.sum("orders").alias("orders_received"),
-            F.count("*").alias("selling_weeks"),
+            F.count("*").alias("orders_received"),
+            F.count_distinct(date_bucket("placed_at", "week")).alias("selling_weeks"),
             or_zero(float_ratio(F.sum("amount"), F.sum("units"))).alias("avg_price"),
         )
     )
 
 
-def seller_segments(sales: DataFrame, segments: int = 5) -> DataFrame:
-    """`seller_measures` with each seller's `segment`, numbered from 0."""
-    sellers = materialize(seller_measures(sales))
+def seller_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
+    """Add to `seller_measures` each seller's `segment`, numbered from 0."""
+    sellers = materialize(measures)
     count, point = _count_and_point(sellers)
     if count == 0:
         return sellers.withColumn("segment", F.lit(0))

@@ -46,14 +46,19 @@ def conflicting_versions(tracks: DataFrame, *also: Column) -> DataFrame:
     those items. Null is one id, and null attributes are equal.
     """
     key = ["crawl_id", "track_id"]
-    versions = materialize(tracks.groupBy(*key, *TRACK_ATTRIBUTES).agg(F.count("*").alias("occurrences"), *also))
-    return keyed_join(versions, repeated_keys(versions, key).withColumnRenamed("copies", "versions"), key)
+    repeated = repeated_keys(tracks.select(*key, *TRACK_ATTRIBUTES).distinct(), key)
+    # Conflicts are rare. Once their size is known, the second pass can pick them out without a shuffle.
+    conflicting = materialize(repeated.withColumnRenamed("copies", "versions"))
+    return (
+        keyed_join(tracks, conflicting, key)
+        .groupBy(*key, *TRACK_ATTRIBUTES, "versions")
+        .agg(F.count("*").alias("occurrences"), *also)
+    )
 
 
 def track_key_conflicts(docs: DataFrame) -> DataFrame:
     """Why crawls fail the track key check: the differing versions of each track id in a crawl."""
-    conflicts = conflicting_versions(item_rows(flat_documents(docs), "track_id", *TRACK_ATTRIBUTES))
-    return conflicts.select("crawl_id", "track_id", *TRACK_ATTRIBUTES, "versions", "occurrences")
+    return conflicting_versions(item_rows(flat_documents(docs), "track_id", *TRACK_ATTRIBUTES))
 
 
 def playlist_table_checks(listings: DataFrame, docs: DataFrame) -> DataFrame:

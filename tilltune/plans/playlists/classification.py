@@ -62,7 +62,8 @@ def predict_categories(training: DataFrame, targets: DataFrame, features: DataFr
     counts = materialize(features.join(training, "playlist_id").groupBy("feature", "category").count())
     vocabulary = counts.agg(F.count_distinct("feature")).scalar()
     sizes = training.groupBy("category").agg(F.count("*").alias("playlists"))
-    categories = sizes.join(counts.groupBy("category").agg(F.sum("count").alias("tokens")), "category")
+    tokens = counts.groupBy("category").agg(F.sum("count").alias("tokens"))
+    categories = materialize(sizes.join(tokens, "category"))
 
     # Every known feature costs a category `unseen`; those that it has seen earn some of that back.
     model = counts.groupBy("feature").agg(

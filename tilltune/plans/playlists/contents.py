@@ -11,28 +11,24 @@ from tilltune.operators.joins import keyed_join
 from tilltune.operators.nested import explode_pairs
 from tilltune.operators.ranking import top_k_per_group
 from tilltune.operators.sets import count_combinations
-from tilltune.plans.playlists.documents import (
-    current_documents,
-    current_track_sets,
-    item_count,
-    item_rows,
-    item_values,
-)
+from tilltune.plans.playlists.documents import current_documents, current_track_sets, item_rows, item_values
 from tilltune.sources.scratch import materialize
 
 
 def playlist_profiles(docs: DataFrame) -> DataFrame:
     """Each playlist's size, variety, popularity and the artist who is on most of its items."""
-    artists_per_item = F.transform(item_values("artists"), lambda artists: id_set(artists["id"]))
-    playlists = current_documents(docs).withColumns(
-        {
-            "credited": F.flatten(F.array_compact(artists_per_item)),
-            "popularities": F.sort_array(F.array_compact(item_values("popularity"))),
-        }
+    lists = current_documents(docs).select(
+        "playlist_id",
+        "followers",
+        *(item_values(field).alias(field) for field in ("track_id", "popularity", "artists")),
+    )
+    artists_per_item = F.transform(F.array_compact("artists"), lambda artists: id_set(artists["id"]))
+    playlists = lists.withColumns(
+        {"credited": F.flatten(artists_per_item), "popularities": F.sort_array(F.array_compact("popularity"))}
     )
     profile = {
-        "item_count": item_count(),
-        "track_count": length(id_set(item_values("track_id"))),
+        "item_count": length("track_id"),
+        "track_count": length(id_set("track_id")),
         "artist_count": length(F.array_distinct("credited")),
         "avg_popularity": array_mean(F.col("popularities")),
         "median_popularity": sorted_median(F.col("popularities")),

@@ -88,8 +88,7 @@ def playlist_track_intervals(docs: DataFrame) -> DataFrame:
     by_playlist = SlicedWindow(["playlist_id"], FETCH_ORDER)
     fetches = by_playlist.cut(fetches.dropna())
     totals = fetches.groupBy("playlist_id").agg(F.count("*").alias("fetches"))
-    fetches = by_playlist.with_running_sums(fetches, number=F.lit(1))
-    fetches = by_playlist.with_previous(fetches, "previous", "track_ids")
+    fetches = by_playlist.with_columns(fetches, previous=["track_ids"], number=F.lit(1))
 
     before = F.coalesce("previous.track_ids", F.array())
     came, went = F.array_except("track_ids", before), F.array_except(before, "track_ids")
@@ -101,12 +100,12 @@ def playlist_track_intervals(docs: DataFrame) -> DataFrame:
     )
     by_track = SlicedWindow(["playlist_id", "track_id"], ["number"])
     moves = by_track.cut(moves.withColumn("track_id", F.explode("moved")).drop("moved"))
-    stays = by_track.with_next(moves, "exit", "number", "fetched_at").where("came")
+    stays = by_track.with_columns(moves, following=["number", "fetched_at"]).where("came")
     return keyed_join(stays, totals, ["playlist_id"]).select(
         "playlist_id",
         "track_id",
         F.col("doc_id").alias("first_doc_id"),
         F.col("fetched_at").alias("seen_from"),
-        F.col("exit.fetched_at").alias("gone_at"),
-        (F.coalesce("exit.number", F.col("fetches") + 1) - F.col("number")).alias("documents"),
+        F.col("following.fetched_at").alias("gone_at"),
+        (F.coalesce("following.number", F.col("fetches") + 1) - F.col("number")).alias("documents"),
     )

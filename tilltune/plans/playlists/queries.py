@@ -1,6 +1,6 @@
 """The jobs over the playlist archive, each bound to a data folder and run with its default parameters.
 
-Jobs that store tables put them in a scratch folder and return what they stored.
+Jobs that store tables keep them in `out_dir`, by default a scratch folder, and return what they stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from tilltune.plans.playlists import (
     sketches,
 )
 from tilltune.sources.csv_tables import sink_csv_gzip
-from tilltune.sources.scratch import scratch_folder
-from tilltune.sources.store import scratch_store
+from tilltune.sources.scratch import output_folder
+from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder
 
 _DOCUMENT_ORDER = ("doc_id",)
@@ -37,38 +37,39 @@ def artists_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.artists_normalized(DataFolder(spark, data_dir).documents)
 
 
-def category_playlist_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_playlist_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The listed playlists, exported as gzip CSV."""
     table = records.category_playlist_records(DataFolder(spark, data_dir).listings)
-    return _export("category_playlist_records", table)
+    return _export("category_playlist_records", table, out_dir)
 
 
-def playlist_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The followers of each fetched playlist, exported as gzip CSV."""
-    return _export("playlist_records", records.playlist_records(_lists(spark, data_dir)))
+    return _export("playlist_records", records.playlist_records(_lists(spark, data_dir)), out_dir)
 
 
-def tracks_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracks_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The distinct tracks of each crawl that passes the key check, exported as gzip CSV."""
     docs = DataFolder(spark, data_dir).documents
-    return checks.export_checked_tracks(docs, scratch_folder(spark, "export"))["tracks_records"]
+    return checks.export_checked_tracks(docs, output_folder(spark, out_dir))["tracks_records"]
 
 
-def playlist_track_id_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def playlist_track_id_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The numbered bridge from playlists to tracks, exported as gzip CSV."""
     table = records.playlist_track_id_records(_lists(spark, data_dir), order=_DOCUMENT_ORDER)
-    return _export("playlist_track_id_records", table)
+    return _export("playlist_track_id_records", table, out_dir)
 
 
-def track_artist_id_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_artist_id_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The numbered bridge from tracks to artists, exported as gzip CSV."""
     table = records.track_artist_id_records(_lists(spark, data_dir), order=_DOCUMENT_ORDER)
-    return _export("track_artist_id_records", table)
+    return _export("track_artist_id_records", table, out_dir)
 
 
-def artists_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def artists_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The distinct artists of each crawl with their first credit's number, exported as gzip CSV."""
-    return _export("artists_records", records.artists_records(_lists(spark, data_dir), order=_DOCUMENT_ORDER))
+    table = records.artists_records(_lists(spark, data_dir), order=_DOCUMENT_ORDER)
+    return _export("artists_records", table, out_dir)
 
 
 def playlist_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +89,9 @@ def listing_document_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return checks.listing_document_mismatches(data.listings, data.documents)
 
 
-def track_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_catalog_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The track catalogue after the whole archive has been applied to it, batch by batch."""
-    store = scratch_store(spark, "track-catalog")
+    store = open_store(spark, out_dir)
     for batch in in_batches(DataFolder(spark, data_dir).documents, "doc_id", BACKFILL_BATCHES):
         catalog.upsert_tracks(store, batch)
     return catalog.stored_tracks(store)
@@ -204,5 +205,5 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.flat_documents(DataFolder(spark, data_dir).documents)
 
 
-def _export(name: str, table: DataFrame) -> DataFrame:
-    return sink_csv_gzip({name: table}, scratch_folder(table.sparkSession, "export"))[name]
+def _export(name: str, table: DataFrame, out_dir: str | None) -> DataFrame:
+    return sink_csv_gzip({name: table}, output_folder(table.sparkSession, out_dir))[name]

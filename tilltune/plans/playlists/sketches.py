@@ -56,6 +56,7 @@ def approx_frequent_artists(docs: DataFrame, min_share: float = 0.002) -> DataFr
             F.count("*").alias("credits"),
         )
     )
+    # Grouping by a constant gives no row, instead of an empty sketch, if there are no credits.
     merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
         F.sum("credits").alias("total_credits"),

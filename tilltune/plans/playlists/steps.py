@@ -10,7 +10,7 @@ from tilltune.functions import text
 from tilltune.operators import keys, nested, windows
 from tilltune.plans.playlists.documents import flat_documents, item_rows, item_values
 from tilltune.sources import csv_tables
-from tilltune.sources.scratch import scratch_folder
+from tilltune.sources.scratch import output_folder
 from tilltune.sources.tables import DataFolder
 
 
@@ -55,7 +55,7 @@ def assert_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.assert_unique_key(docs, ["doc_id"])
 
 
-def sink_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_csv_gzip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat listing entries, line breaks and all, after a round trip through gzip CSV."""
     tables = {"listings": flatten_struct(spark, data_dir)}
-    return csv_tables.sink_csv_gzip(tables, scratch_folder(spark, "export"))["listings"]
+    return csv_tables.sink_csv_gzip(tables, output_folder(spark, out_dir))["listings"]

@@ -15,6 +15,8 @@ from tilltune.sources.files import list_names
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default here is the NUL character, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -50,13 +50,22 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name below `parent`. It alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, target = _resolve(spark, folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return folder
+class OwnFolder:
+    """A folder that this run creates under a new random name. The library removes nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._system, self._target = _resolve(spark, self.path)
+        self._system.mkdirs(self._target)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._target, True)
+
+    def discard_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._target)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

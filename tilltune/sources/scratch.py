@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where no executor takes them along."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import re
 import tempfile
@@ -7,12 +7,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltune.sources.files import temporary_folder
+from tilltune.sources.files import OwnFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    return temporary_folder(spark, _shared_folder(spark), f"tilltune-{purpose}")
+    folder = OwnFolder(spark, _shared_folder(spark), f"tilltune-{purpose}")
+    folder.discard_on_exit()
+    return folder.path
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose, or else a new scratch folder."""
+    return chosen or scratch_folder(spark, "output")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,18 +6,17 @@ says how far the job has got. Readers follow the newest manifest. One job writes
 """
 
 import json
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from uuid import uuid4
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tilltune.operators.joins import having_match, lacking_match, within_span
-from tilltune.sources.files import list_names, publish_text, read_text
-from tilltune.sources.scratch import scratch_folder
-
-Progress = int | str | None
+from tilltune.operators.joins import having_match, keyed_join, within_span
+from tilltune.sources.files import OwnFolder, list_names, publish_text, read_text
+from tilltune.sources.scratch import output_folder
 
 
 class Revision:
@@ -27,13 +26,18 @@ class Revision:
         self._spark = spark
         self._folder = folder
         self.number: int = manifest.get("number", 0)
-        self.progress: Progress = manifest.get("progress")
+        self.progress: int | str | None = manifest.get("progress")
         self.files: dict[str, list[str]] = manifest.get("files", {})
         self.schemas: dict[str, dict] = manifest.get("schemas", {})
+        self.written: list[OwnFolder] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self.files
 
+    def manifest(self) -> dict:
+        """All that is needed to read this revision again."""
+        return {field: getattr(self, field) for field in ("number", "progress", "files", "schemas")}
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The rows of a table. One that was never written is empty, with the columns of `like`."""
         if name in self:
@@ -43,33 +47,27 @@ class Revision:
         return like.limit(0)
 
     def lookup(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in `wanted`; none if the table was never written."""
+        """The stored rows whose key occurs in `wanted`, which has the table's columns."""
         if name not in self:
             return wanted.limit(0)
         return having_match(within_span(self.read(name), wanted, key[0]), wanted, key)
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return it as stored."""
         self.files[name] = self._write(name, rows)
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
         added = self._write(name, rows)
-        self.files[name] = self.files.get(name, []) + added
+        self._swap(name, [], added)
         return self._scan(name, added)
 
-    def remove(self, name: str, unwanted: DataFrame, key: Sequence[str]) -> DataFrame | None:
-        """Take out the rows whose key occurs in `unwanted`; return them, or None if there are none.
-
-        Only the files that hold such a row are rewritten.
-        """
-        touched = self._files_holding(name, unwanted, key)
-        if not touched:
-            return None
-        rows = self._scan(name, sorted(touched))
-        untouched = [file for file in self.files[name] if file not in touched]
-        self.files[name] = untouched + self._write(name, lacking_match(rows, unwanted, key))
-        return having_match(rows, unwanted, key)
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Take out the rows that match one of the distinct `keys`, rewriting only the files that hold any."""
+        if touched := self._files_holding(name, keys):
+            kept = keyed_join(self._scan(name, touched), keys, keys.columns, "left_anti")
+            self._swap(name, touched, self._write(name, kept))
 
     def upsert(
         self,
@@ -78,45 +76,58 @@ class Revision:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Put `rows` in place of the stored rows with the same keys, and return `rows` as computed.
+        """Put `rows`, one per key, in place of the stored rows with their keys; return `rows` as computed.
 
-        If given, `combine` receives the new rows together with those that they replace, and returns
-        what to store. It is skipped when nothing is replaced, so `rows` must be fit to store as is.
+        If given, `combine` reduces the new rows and those that they replace to one row per key. Only
+        the files that hold a replaced row are rewritten.
         """
         added = self._write(name, rows)
         incoming = self._scan(name, added)
-        replaced = self.remove(name, incoming, key)
-        if combine and replaced is not None:
-            added = self._write(name, combine(replaced.unionByName(incoming)).select(*rows.columns))
-        self.files[name] = self.files.get(name, []) + added
+        keys = incoming.select(*key)
+        if touched := self._files_holding(name, keys):
+            stored = self._scan(name, touched)
+            kept, replaced = (keyed_join(stored, keys, key, how) for how in ("left_anti", "left_semi"))
+            merged = combine(replaced.unionByName(incoming)) if combine else incoming
+            added = self._write(name, kept.unionByName(merged))
+        self._swap(name, touched, added)
         return incoming
 
-    def _files_holding(self, name: str, wanted: DataFrame, key: Sequence[str]) -> set[str]:
+    def _files_holding(self, name: str, keys: DataFrame) -> list[str]:
         if name not in self:
-            return set()
-        located = within_span(self.read(name).select(*key, "_metadata.file_name"), wanted, key[0])
-        hits = having_match(located, wanted, key).select("file_name").distinct()
-        names = {hit.file_name for hit in hits.collect()}
-        return {file for file in self.files[name] if file.rpartition("/")[2] in names}
+            return []
+        located = self.read(name).select(*keys.columns, "_metadata.file_name")
+        hits = keyed_join(within_span(located, keys, keys.columns[0]), keys, keys.columns, "left_semi")
+        names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
+        return [file for file in self.files[name] if basename(file) in names]
+
+    def _swap(self, name: str, old_files: Sequence[str], new_files: Sequence[str]) -> None:
+        self.files[name] = sorted(set(self.files.get(name, ())).difference(old_files).union(new_files))
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        batch = f"{name}/{self.number:08d}-{uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{batch}")
+        folder = OwnFolder(self._spark, f"{self._folder}/{name}", f"{self.number:08d}")
+        self.written.append(folder)
+        rows.write.mode("append").parquet(folder.path)
         self.schemas[name] = rows.schema.jsonValue()
-        return [f"{batch}/{file}" for file in list_names(self._spark, f"{self._folder}/{batch}")]
+        return [f"{folder.name}/{file}" for file in list_names(self._spark, folder.path)]
 
     def _scan(self, name: str, files: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(self.schemas[name]))
-        return reader.parquet(*(f"{self._folder}/{file}" for file in files))
+        return reader.parquet(*(f"{self._folder}/{name}/{file}" for file in files))
 
 
 class TableStore:
-    """The folder that holds one job's tables."""
+    """The folder that holds one job's tables.
+
+    The last `kept_revisions` stay readable, for readers that began before a batch was published.
+    Older data is removed if this object wrote it; what earlier runs wrote is never removed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, kept_revisions: int = 100):
         self.spark = spark
         self.folder = folder
         self._manifests = f"{folder}/manifests"
+        self._written: list[OwnFolder] = []
+        self._in_use: deque[set[str]] = deque(maxlen=max(kept_revisions, 1))
 
     def current(self) -> Revision:
         """The newest published revision; an empty one for a new store."""
@@ -134,15 +145,20 @@ class TableStore:
         revision = self.current()
         revision.number += 1
         yield revision
-        manifest = {
-            "number": revision.number,
-            "progress": revision.progress,
-            "files": revision.files,
-            "schemas": revision.schemas,
-        }
-        publish_text(self.spark, self._manifests, f"{revision.number:012d}.json", json.dumps(manifest))
-
-
-def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
-    """A new store that lasts as long as the application."""
-    return TableStore(spark, scratch_folder(spark, purpose))
+        name = f"{revision.number:012d}.json"
+        publish_text(self.spark, self._manifests, name, json.dumps(revision.manifest()))
+        self._discard_unused(revision)
+
+    def _discard_unused(self, published: Revision) -> None:
+        self._in_use.append({dirname(file) for files in published.files.values() for file in files})
+        in_use = set().union(*self._in_use)
+        written = self._written + published.written
+        self._written = [folder for folder in written if folder.name in in_use]
+        for folder in written:
+            if folder.name not in in_use:
+                folder.discard()
+
+
+def open_store(spark: SparkSession, folder: str | None = None) -> TableStore:
+    """The store in `folder`, or else a new one that lasts as long as the application."""
+    return TableStore(spark, output_folder(spark, folder))

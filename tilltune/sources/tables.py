@@ -65,14 +65,45 @@ class DataFolder:
         """The files of one input table, as a stream."""
         return scan_stream(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
 
-    orders = property(lambda self: self.table("shop_orders"))
-    items = property(lambda self: self.table("order_items"))
-    products = property(lambda self: self.table("products"))
-    order_updates = property(lambda self: self.table("order_updates"))
-    crawl_runs = property(lambda self: self.table("crawl_runs"))
-    responses = property(lambda self: self.table("api_responses"))
-    listings = property(lambda self: self.table("playlist_listings"))
-    documents = property(lambda self: self.table("playlist_docs"))
+    @property
+    def orders(self) -> DataFrame:
+        """One row per order."""
+        return self.table("shop_orders")
+
+    @property
+    def items(self) -> DataFrame:
+        """One row per unit sold."""
+        return self.table("order_items")
+
+    @property
+    def products(self) -> DataFrame:
+        """One row per product."""
+        return self.table("products")
+
+    @property
+    def order_updates(self) -> DataFrame:
+        """The feed of changes to orders."""
+        return self.table("order_updates")
+
+    @property
+    def crawl_runs(self) -> DataFrame:
+        """One row per raw crawl."""
+        return self.table("crawl_runs")
+
+    @property
+    def responses(self) -> DataFrame:
+        """The raw crawls' responses, as landed."""
+        return self.table("api_responses")
+
+    @property
+    def listings(self) -> DataFrame:
+        """One row per listing entry of an archived crawl."""
+        return self.table("playlist_listings")
+
+    @property
+    def documents(self) -> DataFrame:
+        """One nested row per playlist fetched in an archived crawl."""
+        return self.table("playlist_docs")
 
 
 def _file_format(path: str) -> str:

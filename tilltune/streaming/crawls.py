@@ -88,7 +88,7 @@ def _replace_pages(tables: Revision, landed: DataFrame) -> None:
     is_newer = F.col("stored_id").isNull() | (F.col("response_id") > F.col("stored_id"))
     with cached(landed.join(stored, list(pages.REQUEST), "left").where(is_newer)) as newer:
         superseded = newer.select("crawl_id", F.col("stored_id").alias("response_id")).dropna()
-        tables.remove("playlist_tracks", superseded, superseded.columns)
+        tables.remove("playlist_tracks", superseded)
         items = item_rows(newer.where(F.col("size") > 0), "added_at", "track_id").select(
             "response_id",
             (F.col("page_offset").cast("long") + F.col("item_index")).alias("position"),

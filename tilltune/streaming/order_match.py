@@ -1,23 +1,25 @@
 """Matching the stream of order items to the stream of orders.
 
 Spark's stream-stream join would drop an item that comes late, keep all items of one order in one
-task, and never release the items that wait when the streams end. So both streams feed one batch
+task, and hide the items that still wait when the streams end. So both streams feed one batch
 join, whose state is two small tables: the items that still wait, and the orders that may yet be
 asked for. Both hold only about as much time as the tolerance.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltune.plans.marketplace.sales import PURCHASE_TIME
+from tilltune.functions.dates import local_time
+from tilltune.plans.marketplace.sales import placed_orders
 from tilltune.sources.store import Revision, TableStore
 from tilltune.streaming.runner import StreamJob
 
 MATCHES = "item_matches"
 
 _ITEM = ("order_id", "order_item_id", "seller_id", "price", "loaded_at")
+_ORDER = ("order_id", "placed_at", "order_status", "order_loaded_at")
 
 
 def order_item_match_job(
@@ -31,49 +33,38 @@ def order_item_match_job(
     Each stream must arrive in `loaded_at` order, give or take `disorder`. A row that is later than
     that can miss its match, but no item is ever lost.
     """
-    order = F.struct(
-        "order_id",
-        F.col(PURCHASE_TIME).alias("placed_at"),
-        "order_status",
-        F.col("loaded_at").alias("order_loaded_at"),
-    )
-    arrivals = order_stream.select(order.alias("order")).unionByName(
-        item_stream.select(F.struct(*_ITEM).alias("item")), allowMissingColumns=True
-    )
-
-    def has_expired(loaded_at: str, clock: Column) -> Column:
-        return F.coalesce(F.col(loaded_at) + (tolerance + disorder) < clock, F.lit(False))
+    order_times = placed_orders(order_stream, F.col("loaded_at").alias("order_loaded_at"))
+    arrivals = item_stream.select(*_ITEM).unionByName(order_times, allowMissingColumns=True)
+
+    def has_expired(loaded_at: str, clock: datetime | None) -> Column:
+        return F.col(loaded_at) < local_time(clock - tolerance - disorder) if clock else F.lit(False)
 
     def apply_batch(tables: Revision, batch: DataFrame) -> None:
-        orders = _with_stored(tables, "recent_orders", batch.dropna(subset="order").select("order.*"))
-        items = _with_stored(tables, "waiting_items", batch.dropna(subset="item").select("item.*"))
-        times = _with_stored(tables, "clocks", batch.select("order.order_loaded_at", "item.loaded_at"))
-        tables.overwrite("clocks", times.agg(*(F.max(name).alias(name) for name in times.columns)))
-        order_clock, item_clock = (tables.read("clocks").select(name).scalar() for name in times.columns)
+        batch = tables.overwrite("last_batch", batch)
+        orders = _with_stored(tables, "recent_orders", batch.select(*_ORDER).dropna(subset="order_loaded_at"))
+        items = _with_stored(tables, "waiting_items", batch.select(*_ITEM).dropna(subset="loaded_at"))
+        times = _with_stored(tables, "clocks", batch.select("order_loaded_at", "loaded_at"))
+        latest = times.agg(*(F.max(name).alias(name) for name in times.columns))
+        order_clock, item_clock = tables.overwrite("clocks", latest).first()
 
         joined = items.join(orders, "order_id", "left")
         is_decided = F.col("order_loaded_at").isNotNull() | has_expired("loaded_at", order_clock)
         is_close = F.abs(F.col("order_loaded_at") - F.col("loaded_at")) <= tolerance
-        tables.append(MATCHES, _verdicts(joined.where(is_decided), F.coalesce(is_close, F.lit(False))))
+        matched = F.coalesce(is_close, F.lit(False)).alias("matched")
+        details = [F.when(is_close, F.col(name)).alias(name) for name in ("placed_at", "order_status")]
+        tables.append(MATCHES, joined.where(is_decided).select(*_ITEM, matched, *details))
         tables.overwrite("waiting_items", joined.where(~is_decided).select(*_ITEM))
         tables.overwrite("recent_orders", orders.where(~has_expired("order_loaded_at", item_clock)))
 
     return StreamJob(arrivals, apply_batch, MATCHES)
 
 
-def release_waiting_items(store: TableStore) -> DataFrame:
-    """Once both streams have ended, append the items that still wait as unmatched; return the result."""
-    with store.revise() as tables:
-        waiting, no_orders = tables.read("waiting_items"), tables.read("recent_orders").limit(0)
-        tables.append(MATCHES, _verdicts(waiting.join(no_orders, "order_id", "left"), F.lit(False)))
-        tables.overwrite("waiting_items", waiting.limit(0))
-    return store.read(MATCHES)
+def all_item_matches(store: TableStore) -> DataFrame:
+    """The output so far, and the items that still wait as unmatched: the result if both streams end now."""
+    tables = store.current()
+    waiting = tables.read("waiting_items").withColumn("matched", F.lit(False))
+    return tables.read(MATCHES).unionByName(waiting, allowMissingColumns=True)
 
 
 def _with_stored(tables: Revision, name: str, rows: DataFrame) -> DataFrame:
     return rows.unionByName(tables.read(name, like=rows))
-
-
-def _verdicts(joined: DataFrame, matched: Column) -> DataFrame:
-    order = [F.when(matched, F.col(name)).alias(name) for name in ("placed_at", "order_status")]
-    return joined.select(*_ITEM, matched.alias("matched"), *order)

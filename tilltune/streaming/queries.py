@@ -1,62 +1,63 @@
 """The streaming jobs, each run over the files of a data folder until it has caught up.
 
-The tables go into a scratch store, and the result table is returned.
+Each returns its result table. Given the `out_dir` of an earlier run, it resumes from there and reads
+only the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltune.sources.store import scratch_store
+from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder
 from tilltune.streaming import crawls, marketplace, order_match
 
 
-def stream_active_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_active_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sellers and active sellers per day, week and month, from the stream of order items."""
     data = DataFolder(spark, data_dir)
     job = marketplace.active_sellers_job(data.orders, data.stream("order_items"))
-    return job.catch_up(scratch_store(spark, "active-sellers"))
+    return job.catch_up(open_store(spark, out_dir))
 
 
-def stream_category_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_gmv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weekly units, sales and GMV per category, from the stream of order items."""
     data = DataFolder(spark, data_dir)
     job = marketplace.category_gmv_job(data.orders, data.stream("order_items"), data.products)
-    return job.catch_up(scratch_store(spark, "category-gmv"))
+    return job.catch_up(open_store(spark, out_dir))
 
 
-def stream_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders per purchase month and status, from the stream of order changes."""
     data = DataFolder(spark, data_dir)
     job = marketplace.order_status_counts_job(data.orders, data.stream("order_updates"))
-    return job.catch_up(scratch_store(spark, "status-counts"))
+    return job.catch_up(open_store(spark, out_dir))
 
 
-def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_item_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every order item, matched to its order if both streams delivered them within a day."""
-    data, store = DataFolder(spark, data_dir), scratch_store(spark, "item-matches")
+    data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
     order_match.order_item_match_job(data.stream("shop_orders"), data.stream("order_items")).catch_up(store)
-    return order_match.release_waiting_items(store)
+    return order_match.all_item_matches(store)
 
 
-def stream_playlist_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_playlist_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The items of every playlist page, from the stream of responses."""
     job = crawls.playlist_tracks_job(DataFolder(spark, data_dir).stream("api_responses"))
-    return job.catch_up(scratch_store(spark, "page-tracks"))
+    return job.catch_up(open_store(spark, out_dir))
 
 
-def stream_playlist_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_playlist_completion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which playlists have landed completely, from the stream of responses."""
     job = crawls.playlist_completion_job(DataFolder(spark, data_dir).stream("api_responses"))
-    return job.catch_up(scratch_store(spark, "completion"))
+    return job.catch_up(open_store(spark, out_dir))
 
 
-def stream_response_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_response_error_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failures and throttling per endpoint and sliding hour, from the stream of responses."""
     job = crawls.error_rates_job(DataFolder(spark, data_dir).stream("api_responses"))
-    return job.catch_up(scratch_store(spark, "error-rates"))
+    return job.catch_up(open_store(spark, out_dir))
 
 
-def stream_snapshot_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each playlist's newest snapshot id, from the stream of listing entries."""
     job = crawls.snapshot_store_job(DataFolder(spark, data_dir).stream("playlist_listings"))
-    return job.catch_up(scratch_store(spark, "snapshots"))
+    return job.catch_up(open_store(spark, out_dir))

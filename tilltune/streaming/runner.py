@@ -38,8 +38,7 @@ class StreamJob:
             with store.revise() as tables:
                 if self.is_stateful:
                     # Spark saves the state as the batch is computed, which must happen once and in full.
-                    tables.overwrite("last_batch", batch)
-                    batch = tables.read("last_batch")
+                    batch = tables.overwrite("last_batch", batch)
                 self.apply_batch(tables, batch)
                 tables.progress = batch_id
 
