@@ -5,8 +5,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+from tilltune.plain_sql import with_shared_relations
 from tilltune.sources.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -22,6 +24,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the library's shared SQL relations."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_shared_relations(statement)).fetchall()
+
+
+def assert_close_counts(estimates: Sequence[int], exact: Sequence[int]) -> None:
+    """Each estimate is within 5% of the true count, or within 2 of it."""
+    assert list(estimates) == pytest.approx(list(exact), rel=0.05, abs=2)
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The rows are the same in any order, repeats included. Only doubles may differ, by rounding."""
     found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
