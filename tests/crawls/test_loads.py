@@ -5,7 +5,7 @@ import json
 from tests import builders as build
 from tests.comparison import assert_rows, sql_rows
 from tests.stops import stopped_before_publishing
-from tilltune.plans.crawls import raw_load, refresh
+from tilltune.plans.crawls import archive, raw_load, refresh
 from tilltune.sources.store import open_store
 
 
@@ -45,3 +45,17 @@ def test_only_complete_changed_and_newer_fetches_replace_a_playlist(spark, table
         store.read("tracks").groupBy("playlist_id", "origin").count(),
         [("same", "stored", 4), ("cut", "stored", 4), ("changed", "fetched", 3), ("added", "fetched", 3)],
     )
+
+
+def test_archive_additions_fit_the_archive_and_are_not_made_twice(table, tmp_path):
+    items = [build.item("t1", "a1"), None, build.item("t2")]
+    raw = table("crawl_runs", [build.run(2)]), table("api_responses", build.crawl(2, [build.entry("L")], {"L": items}))
+    listings = table("playlist_listings", [build.listing_row(5, "L")])
+    docs = table("playlist_docs", [build.document(9, "L", [])])
+
+    new_listings, new_docs = archive.archive_additions(*raw, listings, docs, f"{tmp_path}/first")
+    assert (new_listings.dtypes, new_docs.dtypes) == (listings.dtypes, docs.dtypes)
+    assert_rows(new_listings.select("entry_id", "category_id", "id"), [(10, "latin", "L")])
+    assert [row.asDict(recursive=True)["tracks"] for row in new_docs.collect()] == [{"items": items}]
+    again = archive.archive_additions(*raw, listings.union(new_listings), docs.union(new_docs), f"{tmp_path}/second")
+    assert all(added.isEmpty() for added in again)

@@ -66,3 +66,11 @@ def test_a_run_discards_its_own_old_data_but_not_that_of_earlier_runs(spark, sto
     assert_rows(previous, [(0, 2)])
     assert_rows(earlier_run, FIRST_ROWS)
     assert len(list(tmp_path.glob("a store/totals/*"))) == 4
+
+
+def test_compacting_keeps_rows_and_progress_and_is_seen_by_an_open_reader(spark, store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    reader = TableStore(spark, store.folder)
+    store.compact("totals", "key")
+    assert_rows(reader.read("totals"), FIRST_ROWS)
+    assert (len(reader.current().files["totals"]), reader.current().progress) == (1, 1)

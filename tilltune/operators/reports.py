@@ -1,4 +1,7 @@
-"""Reporting data checks as a table."""
+"""Presenting several results as one table."""
+
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,12 @@ from pyspark.sql import functions as F
 from tilltune.functions.numbers import or_zero
 
 
+def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The tables one below the other, with their names in the column `label`. Columns that one lacks are null."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
+
+
 def tabulate_checks(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     """One row per `check_name`, from its two aggregates `row_count` and `failures`, all in one pass."""
     results = [

@@ -25,6 +25,7 @@ from tilltune.sources.tables import write_parquet
 
 DEFAULT_CATEGORY = "latin"
 FETCH = ("crawl_id", "playlist_id")
+LISTING_ORDER = ("resource_id", "page_offset", "entry_index")
 
 
 def concat_pages(pages: DataFrame) -> DataFrame:
@@ -77,19 +78,18 @@ def stitch_item_pages(pages: DataFrame) -> DataFrame:
 
 
 def complete_documents(pages: DataFrame) -> DataFrame:
-    """One nested row per crawl and playlist with a first page: `snapshot_id`, `followers` and all `items`."""
+    """Per crawl and playlist with a first page: its `fetched_at`, `snapshot_id`, `followers`, and all `items`."""
     in_order = F.sort_array(F.collect_list(F.struct(page_order(), "items")))
     return (
         _playlist_pages(pages)
         .groupBy(*FETCH)
         .agg(
-            F.bool_or(is_first_page()).alias("is_opened"),
+            F.max(F.when(is_first_page(), F.col("fetched_at"))).alias("fetched_at"),
             F.max("snapshot_id").alias("snapshot_id"),
             F.max("followers").alias("followers"),
             F.flatten(in_order["items"]).alias("items"),
         )
-        .where("is_opened")
-        .drop("is_opened")
+        .dropna(subset="fetched_at")
     )
 
 

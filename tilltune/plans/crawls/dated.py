@@ -36,7 +36,7 @@ def load_dated_copies(
         sink_csv_partitions(tables, out_dir, "run_date", [day.isoformat() for day in days])
         loaded = dict(crawls.sound_runs.groupBy("run_date").count().collect())
         for day in days:
-            publish_text(spark, f"{out_dir}/finished", day.isoformat(), str(loaded.get(day, 0)))
+            publish_text(spark, f"{out_dir}/finished/{day}", str(loaded.get(day, 0)))
     return pending
 
 

@@ -9,16 +9,17 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.numbers import or_zero
 from tilltune.operators.joins import lacking_match, within_span
+from tilltune.operators.reports import stack_tables
 from tilltune.plans.crawls.assembly import (
     DEFAULT_CATEGORY,
     FETCH,
+    LISTING_ORDER,
     concat_pages,
     first_playlist_pages,
     join_playlist_details,
@@ -35,8 +36,6 @@ log = logging.getLogger(__name__)
 
 FAULT_REPORT = "crawl_faults"
 
-_LISTING_ORDER = ("resource_id", "page_offset", "entry_index")
-
 
 @dataclass(frozen=True)
 class CheckedCrawls:
@@ -54,18 +53,22 @@ class CheckedCrawls:
     def tables(self, per: Sequence[str] = PER_CRAWL, with_index: bool = False) -> dict[str, DataFrame]:
         """The six tables of the sound crawls and the fault report. `per` names columns of the runs."""
         labels = [name for name in per if name != "crawl_id"]
-        entries = materialize(
+        entries = (
             concat_pages(self.pages)
             .join(self.sound_runs, "crawl_id")
-            .select("crawl_id", *labels, *_LISTING_ORDER, "entry.*")
+            .select("crawl_id", *labels, *LISTING_ORDER, "entry", F.col("entry.id").alias("playlist_id"))
+        )
+        # One join gives each entry a header row and its pages. Every table is then a scan of that result.
+        details = playlist_parts(self.pages).select(*FETCH, page_order(), "items").unionByName(
+            first_playlist_pages(self.pages).select(*FETCH, "followers"), allowMissingColumns=True
+        )
+        is_header = F.col("page_order").isNull()
+        joined = materialize(
+            join_playlist_details(entries, details).withColumn("entry", F.when(is_header, F.col("entry")))
         )
-        listed = entries.select("crawl_id", *labels, *_LISTING_ORDER, F.col("id").alias("playlist_id"))
-        parts = playlist_parts(self.pages).select(*FETCH, page_order(), "items")
-        # The items are joined once; each table then reads just the columns that it needs.
-        lists = materialize(join_playlist_details(listed, parts))
-        fetches = join_playlist_details(listed, first_playlist_pages(self.pages).select(*FETCH, "followers"))
-        order = (*_LISTING_ORDER, "page_order") if with_index else ()
-        tables = all_records(entries, fetches, lists, per, order)
+        headers = joined.where(is_header).select("*", "entry.*")
+        order = (*LISTING_ORDER, "page_order") if with_index else ()
+        tables = all_records(headers, headers, joined.where(~is_header), per, order)
         return {**tables, FAULT_REPORT: self.faults.join(self.runs.select("crawl_id", *labels), "crawl_id")}
 
 
@@ -124,7 +127,7 @@ def category_folder(category_id: str) -> str:
 
 def row_counts(tables: Mapping[str, DataFrame], groups: DataFrame, key: str) -> DataFrame:
     """Each of the groups with every `table_name` of the six and its `row_count` there, 0 included."""
-    keys = [tables[name].select(key, F.lit(name).alias("table_name")) for name in RECORD_SCHEMAS]
-    counts = reduce(DataFrame.union, keys).groupBy(key, "table_name").count()
+    keys = stack_tables({name: tables[name].select(key) for name in RECORD_SCHEMAS}, "table_name")
+    counts = keys.groupBy(key, "table_name").count()
     wanted = groups.withColumn("table_name", F.explode(F.lit(list(RECORD_SCHEMAS))))
     return wanted.join(counts, [key, "table_name"], "left").withColumn("row_count", or_zero("count")).drop("count")

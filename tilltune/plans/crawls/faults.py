@@ -1,18 +1,19 @@
 """Deciding whether a crawl is complete and consistent enough to be loaded."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.operators.joins import having_match, keyed_join, lacking_match
 from tilltune.operators.keys import latest_per_key
+from tilltune.operators.reports import stack_tables
 from tilltune.plans.crawls.assembly import concat_pages
 from tilltune.plans.crawls.chains import missing_pages, stray_pages
 from tilltune.plans.crawls.pages import CATEGORY, ITEMS, PLAYLIST, REQUEST, from_endpoint, judge_responses
-from tilltune.plans.playlists.checks import conflicting_versions
 from tilltune.plans.playlists.documents import TRACK_ATTRIBUTES, item_rows
 
+# The faults that fetching again can cure.
+GAPS = ("no_listing", "missing_page", "missing_playlist")
+
 
 def find_faults(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per thing that is wrong with a crawl. `pages` is read often, so it should be stored.
@@ -25,7 +26,7 @@ def find_faults(runs: DataFrame, pages: DataFrame) -> DataFrame:
     - `stray_page`: no sound cursor leads to this further page.
     - `null_entry`: this listing page has an entry without an id.
     - `missing_playlist`: a listed playlist was not fetched.
-    - `track_conflict`: this is the first page with one of several versions of a track.
+    - `track_conflict`: this page brings in the earliest or the latest of a track's several versions.
     """
     listings = runs.select("crawl_id", *_first_request(CATEGORY, F.col("category_id")))
     gaps = missing_pages(pages).withColumnsRenamed({"wanted_endpoint": "endpoint", "wanted_offset": "page_offset"})
@@ -36,16 +37,13 @@ def find_faults(runs: DataFrame, pages: DataFrame) -> DataFrame:
     findings = {
         "no_listing": lacking_match(listings, pages, REQUEST),
         "missing_page": gaps,
-        "stray_page": stray_pages(pages),
-        "null_entry": entries.where(F.col("entry.id").isNull()),
+        "stray_page": stray_pages(pages).select(*REQUEST, "response_id"),
+        "null_entry": entries.where(F.col("entry.id").isNull()).select(*REQUEST, "response_id"),
         "missing_playlist": lacking_match(listed, pages, ["crawl_id", "endpoint", "resource_id"]),
         "track_conflict": _track_conflicts(pages),
     }
-    columns = ["crawl_id", "fault", *REQUEST[1:], "response_id", "track_id"]
-    labelled = [rows.withColumn("fault", F.lit(fault)) for fault, rows in findings.items()]
-    narrowed = [rows.select(*(name for name in columns if name in rows.columns)) for rows in labelled]
-    faults = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), narrowed)
-    return faults.select(*columns).distinct().join(runs, "crawl_id", "left_semi")
+    faults = stack_tables(findings, "fault").select("crawl_id", "fault", *REQUEST[1:], "response_id", "track_id")
+    return faults.distinct().join(runs, "crawl_id", "left_semi")
 
 
 def crawl_faults(faults: DataFrame) -> DataFrame:
@@ -67,9 +65,16 @@ def explain_faults(faults: DataFrame, responses: DataFrame) -> DataFrame:
 def _track_conflicts(pages: DataFrame) -> DataFrame:
     """An empty first page counts as a null track, since it would be loaded as one."""
     lists = pages.where(from_endpoint(PLAYLIST) | (from_endpoint(ITEMS) & (F.col("size") > 0)))
-    tracks = item_rows(lists, "track_id", *TRACK_ATTRIBUTES)
-    conflicts = conflicting_versions(tracks, F.min("response_id").alias("response_id"))
-    return conflicts.select("response_id", "track_id").join(pages.select("response_id", *REQUEST), "response_id")
+    return (
+        item_rows(lists, "track_id", *TRACK_ATTRIBUTES)
+        .groupBy("crawl_id", "track_id", *TRACK_ATTRIBUTES)
+        .agg(F.min("response_id").alias("since"))
+        .groupBy("crawl_id", "track_id")
+        .agg(F.count("*").alias("versions"), F.array(F.min("since"), F.max("since")).alias("witnesses"))
+        .where(F.col("versions") > 1)
+        .select("track_id", F.explode("witnesses").alias("response_id"))
+        .join(pages.select("response_id", *REQUEST), "response_id")
+    )
 
 
 def _first_request(endpoint: str, resource: Column) -> list[Column]:

@@ -1,13 +1,15 @@
 """How the crawler and the service behaved: errors, retries and the rate of calls."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltune.functions.dates import MICROS_PER_SECOND, epoch_micros
-from tilltune.functions.numbers import float_ratio
+from tilltune.functions.numbers import float_ratio, or_zero
 from tilltune.functions.strict_json import json_extract
 from tilltune.operators.joins import having_match
+from tilltune.operators.keys import latest_per_key
 from tilltune.operators.windows import SlicedWindow
+from tilltune.plans.crawls.faults import GAPS
 from tilltune.plans.crawls.pages import OK, REQUEST, THROTTLED, has_failed
 from tilltune.sources.schemas import ERROR_BODY
 
@@ -33,7 +35,7 @@ def request_retry_outcomes(responses: DataFrame) -> DataFrame:
         "response_id",
         epoch_micros(F.col("fetched_at")).alias("at"),
         has_failed().alias("failed"),
-        F.when(F.col("status") == THROTTLED, F.col("retry_after").cast("long")).alias("advised_wait"),
+        _advised_wait(),
     )
     window = SlicedWindow(REQUEST, ["at", "response_id"])
     attempts = window.with_columns(window.cut(attempts.distinct()), previous=["at", "failed", "advised_wait"])
@@ -48,11 +50,28 @@ def request_retry_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def rate_limit_audit(responses: DataFrame, limit: int = CALL_LIMIT, seconds: int = LIMIT_SECONDS) -> DataFrame:
-    """Per crawl and endpoint: its calls, the most within `seconds`, those over the limit and those throttled.
+def retry_work_list(faults: DataFrame, responses: DataFrame, max_backoff: int = 3600) -> DataFrame:
+    """The requests that would fill the gaps in `faults.find_faults`, and when each may be sent again.
+
+    The wait after the last attempt starts at one second and doubles with every attempt, up to
+    `max_backoff` seconds. If that attempt was throttled, it is at least what the service advised.
+    A request that was never attempted has no `not_before`.
+    """
+    wanted = faults.where(F.col("fault").isin(*GAPS)).select(*REQUEST).dropna().distinct()
+    attempts = having_match(responses, wanted, REQUEST).select(*REQUEST, "fetched_at", "response_id", _advised_wait())
+    last = latest_per_key(attempts.distinct(), REQUEST, ["fetched_at", "response_id"], F.count("*").alias("attempts"))
+    backoff = F.least(F.pow(F.lit(2), F.col("attempts") - 1), F.lit(max_backoff)).cast("long")
+    not_before = F.col("fetched_at") + F.make_dt_interval(secs=F.greatest(backoff, "advised_wait"))
+    return wanted.join(last, list(REQUEST), "left").select(
+        *REQUEST, or_zero("attempts").alias("attempts"), not_before.alias("not_before")
+    )
 
-    Time is cut into spans of the limit's length. The load at a call is its own span's calls up to
-    it, plus the previous span's calls at a later phase. So no task sees more than two spans of a crawl.
+
+def call_loads(responses: DataFrame, seconds: int = LIMIT_SECONDS) -> DataFrame:
+    """Per crawl, endpoint and instant: its `calls`, those `throttled`, and as `load` all of the last `seconds`.
+
+    Time is cut into spans of that length. The load at an instant is its own span's calls up to it,
+    plus the previous span's calls at a later phase. So no window covers more than two spans.
     """
     length = seconds * MICROS_PER_SECOND
     instants = (
@@ -64,22 +83,38 @@ def rate_limit_audit(responses: DataFrame, limit: int = CALL_LIMIT, seconds: int
         .withColumn("delay", F.explode(F.lit([0, length])))
         .withColumn("span", F.col("at") - F.col("phase") + F.col("delay"))
     )
-    span, calls, is_own = Window.partitionBy("crawl_id", "endpoint", "span"), F.col("calls"), F.col("delay") == 0
+    span = Window.partitionBy("crawl_id", "endpoint", "span")
+    calls, is_own = F.col("calls"), F.col("delay") == 0
     carried = F.sum(F.when(is_own, 0).otherwise(calls)).over(span)
     change = F.sum(F.when(is_own, calls).otherwise(-calls)).over(span.orderBy("phase"))
+    loads = instants.withColumn("load", carried + change).where(is_own)
+    return loads.select("crawl_id", "endpoint", "calls", "throttled", "load")
+
+
+def rate_limit_audit(responses: DataFrame, limit: int = CALL_LIMIT, seconds: int = LIMIT_SECONDS) -> DataFrame:
+    """Per crawl and endpoint: its calls, the most within `seconds`, those over the limit and those throttled."""
     return (
-        instants.withColumn("load", carried + change)
-        .where(is_own)
+        call_loads(responses, seconds)
         .groupBy("crawl_id", "endpoint")
         .agg(
-            F.sum(calls).alias("calls"),
+            F.sum("calls").alias("calls"),
             F.max("load").alias("peak_load"),
-            F.sum(F.when(F.col("load") > limit, calls).otherwise(0)).alias("calls_over_limit"),
+            F.sum(F.when(F.col("load") > limit, F.col("calls")).otherwise(0)).alias("calls_over_limit"),
             F.sum("throttled").alias("throttled"),
         )
     )
 
 
+def throttling_by_load(responses: DataFrame, step: int = 10, seconds: int = LIMIT_SECONDS) -> DataFrame:
+    """The share of calls throttled per endpoint and band of load. Where it jumps lies the service's true limit."""
+    return (
+        call_loads(responses, seconds)
+        .groupBy("endpoint", (F.ceil(F.col("load") / step) * step).alias("load_up_to"))
+        .agg(F.sum("calls").alias("calls"), F.sum("throttled").alias("throttled"))
+        .withColumn("throttle_rate", float_ratio("throttled", "calls"))
+    )
+
+
 def hourly_error_rates(responses: DataFrame) -> DataFrame:
     """Responses, failures and throttling per endpoint, over hours that start every quarter of an hour.
 
@@ -101,5 +136,9 @@ def add_error_rates(parts: DataFrame) -> DataFrame:
     return totals.withColumn("failure_rate", float_ratio("failures", "responses"))
 
 
+def _advised_wait() -> Column:
+    return F.when(F.col("status") == THROTTLED, F.col("retry_after").cast("long")).alias("advised_wait")
+
+
 def _failures(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status").isNull() | (F.col("status") != OK))

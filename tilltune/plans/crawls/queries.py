@@ -3,31 +3,27 @@
 Jobs that store tables keep them in `out_dir`, by default a scratch folder, and return what they stored.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tilltune.operators.nested import conform
-from tilltune.plans.crawls import assembly, census, chains, etl, faults, health, pages, refresh
+from tilltune.operators.reports import stack_tables
+from tilltune.plans.crawls import archive, assembly, census, chains, etl, faults, health, pages, refresh
+from tilltune.plans.playlists.documents import flat_documents, item_count
 from tilltune.plans.playlists.records import RECORD_SCHEMAS
 from tilltune.sources.scratch import materialize, output_folder
 from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder
 
 _ALL_RECORD_COLUMNS = """
-    table_name STRING, crawl_id BIGINT, id STRING, name STRING, description STRING, snapshot_id STRING,
-    tracks_url STRING, total_tracks BIGINT, followers BIGINT, playlist_id STRING, playlist_added_at STRING,
-    track_id STRING, artist_id STRING, album_type STRING, popularity INT, uri STRING
-"""
+    table_name crawl_id id name description snapshot_id tracks_url total_tracks followers
+    playlist_id playlist_added_at track_id artist_id album_type popularity uri
+""".split()
 
 
 def playlist_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six tables of the default category, written as gzip CSV and returned one below the other."""
     data = DataFolder(spark, data_dir)
     stored = etl.playlist_etl(data.crawl_runs, data.responses, output_folder(spark, out_dir))
-    tables = (stored[name].withColumn("table_name", F.lit(name)) for name in RECORD_SCHEMAS)
-    return reduce(DataFrame.union, (conform(table, _ALL_RECORD_COLUMNS) for table in tables))
+    return stack_tables({name: stored[name] for name in RECORD_SCHEMAS}, "table_name").select(_ALL_RECORD_COLUMNS)
 
 
 def playlist_etl_all_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,6 +48,13 @@ def playlist_extract(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return assembly.playlist_extract(DataFolder(spark, data_dir).responses, output_folder(spark, out_dir))
 
 
+def crawl_archive_additions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The documents that the sound raw crawls add to the archive, with the number of their items."""
+    data, folder = DataFolder(spark, data_dir), output_folder(spark, out_dir)
+    _, new_docs = archive.archive_additions(data.crawl_runs, data.responses, data.listings, data.documents, folder)
+    return flat_documents(new_docs).withColumn("item_count", item_count()).drop("items")
+
+
 def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row per entry of every listing."""
     listing = pages.scan_category_pages(DataFolder(spark, data_dir).responses)
@@ -84,6 +87,17 @@ def request_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.request_retry_outcomes(DataFolder(spark, data_dir).responses)
 
 
+def retry_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would complete the faulty crawls, and when each may be sent again."""
+    data = DataFolder(spark, data_dir)
+    return health.retry_work_list(materialize(_faults(data)), data.responses)
+
+
+def throttling_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of throttled calls rises with the rate of calls."""
+    return health.throttling_by_load(DataFolder(spark, data_dir).responses)
+
+
 def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each crawl kept to the limit of calls per endpoint."""
     return health.rate_limit_audit(DataFolder(spark, data_dir).responses)

@@ -1,9 +1,4 @@
 SELECT crawl_id, endpoint, count(*) AS calls, max(recent) AS peak_load,
        count(*) FILTER (recent > 100) AS calls_over_limit, count(*) FILTER (status = 429) AS throttled
-FROM (
-    SELECT *, count(*) OVER (
-                  PARTITION BY crawl_id, endpoint ORDER BY epoch_us(fetched_at) RANGE 29999999 PRECEDING
-              ) AS recent
-    FROM (SELECT DISTINCT * EXCLUDE (body) FROM api_responses)
-)
+FROM loaded_calls
 GROUP BY ALL

@@ -1,12 +1,13 @@
 WITH versions AS (
-    SELECT crawl_id, track_id, min(response_id) AS response_id
+    SELECT crawl_id, track_id, min(response_id) AS since
     FROM (
         SELECT response_id, crawl_id, track_id, album_type, name, popularity, uri FROM page_items
         UNION ALL BY NAME
         SELECT response_id, crawl_id FROM landed_pages WHERE endpoint = 'playlist' AND size = 0
     )
     GROUP BY crawl_id, track_id, album_type, name, popularity, uri
-    QUALIFY count(*) OVER (PARTITION BY crawl_id, track_id) > 1
+    WINDOW track AS (PARTITION BY crawl_id, track_id)
+    QUALIFY count(*) OVER track > 1 AND since IN (min(since) OVER track, max(since) OVER track)
 ), findings(crawl_id, fault, endpoint, resource_id, page_offset, response_id, track_id) AS (
     SELECT crawl_id, 'no_listing', 'category', category_id, 0, NULL, NULL
     FROM crawl_runs r
@@ -32,7 +33,7 @@ WITH versions AS (
     ANTI JOIN landed_pages p ON p.crawl_id = e.crawl_id AND endpoint = 'playlist' AND p.resource_id = playlist_id
     WHERE playlist_id IS NOT NULL
     UNION
-    SELECT crawl_id, 'track_conflict', endpoint, resource_id, page_offset, response_id, track_id
-    FROM versions JOIN landed_pages USING (crawl_id, response_id)
+    SELECT p.crawl_id, 'track_conflict', endpoint, resource_id, page_offset, response_id, track_id
+    FROM versions JOIN landed_pages p ON response_id = since
 )
 SELECT * FROM findings SEMI JOIN crawl_runs USING (crawl_id)

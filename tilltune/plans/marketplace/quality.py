@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltune.operators.checks import tabulate_checks
 from tilltune.operators.keys import latest_per_key
+from tilltune.operators.reports import tabulate_checks
 from tilltune.plans.marketplace.sales import PURCHASE_TIME
 
 UNIT_KEY = ("order_id", "order_item_id")

@@ -79,7 +79,10 @@ def artist_links(docs: DataFrame) -> DataFrame:
 
 def artist_components(docs: DataFrame) -> DataFrame:
     """Every credited artist with the connected part of the network that they are in, if only alone."""
-    linked = graph.name_groups(materialize(graph.connected_components(materialize(artist_links(docs)))))
+    # Linking each artist of a lineup to its first one connects them as well as all pairs would.
+    spokes = _lineups(docs).select(F.array_min("lineup").alias("a"), F.explode_outer("lineup").alias("b"))
+    edges = materialize(spokes.where(F.col("a") != F.col("b")).distinct())
+    linked = graph.name_groups(materialize(graph.connected_components(edges)))
     everyone = credit_rows(flat_documents(docs)).select(F.col("artist_id").alias("node")).dropna().distinct()
     return everyone.join(linked, "node", "left").select(
         F.col("node").alias("artist_id"),

@@ -4,12 +4,12 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltune.operators.checks import tabulate_checks
 from tilltune.operators.joins import keyed_join
 from tilltune.operators.keys import latest_per_key, repeated_keys
+from tilltune.operators.reports import stack_tables, tabulate_checks
 from tilltune.plans.playlists.documents import TRACK_ATTRIBUTES, flat_documents, item_count, item_rows
 from tilltune.plans.playlists.records import all_records, tracks_records
 from tilltune.sources.csv_tables import sink_csv_gzip
@@ -39,35 +39,30 @@ def export_checked_tracks(docs: DataFrame, out_dir: str) -> dict[str, DataFrame]
     return sink_csv_gzip({"tracks_records": accepted, "refused_crawls": refused}, out_dir)
 
 
-def conflicting_versions(tracks: DataFrame, *also: Column) -> DataFrame:
-    """Each version of a `track_id` that has several within a crawl, from one row per item.
+def track_key_conflicts(docs: DataFrame) -> DataFrame:
+    """Why crawls fail the track key check: each version of a track id that has several within a crawl.
 
-    `versions` is their number and `occurrences` counts this one's items; `also` adds aggregates over
-    those items. Null is one id, and null attributes are equal.
+    `versions` is their number and `occurrences` counts this one's items. Null is one id, and null
+    attributes are equal.
     """
-    key = ["crawl_id", "track_id"]
+    key, tracks = ["crawl_id", "track_id"], item_rows(flat_documents(docs), "track_id", *TRACK_ATTRIBUTES)
     repeated = repeated_keys(tracks.select(*key, *TRACK_ATTRIBUTES).distinct(), key)
     # Conflicts are rare. Once their size is known, the second pass can pick them out without a shuffle.
     conflicting = materialize(repeated.withColumnRenamed("copies", "versions"))
     return (
         keyed_join(tracks, conflicting, key)
         .groupBy(*key, *TRACK_ATTRIBUTES, "versions")
-        .agg(F.count("*").alias("occurrences"), *also)
+        .agg(F.count("*").alias("occurrences"))
     )
 
 
-def track_key_conflicts(docs: DataFrame) -> DataFrame:
-    """Why crawls fail the track key check: the differing versions of each track id in a crawl."""
-    return conflicting_versions(item_rows(flat_documents(docs), "track_id", *TRACK_ATTRIBUTES))
-
-
 def playlist_table_checks(listings: DataFrame, docs: DataFrame) -> DataFrame:
     """Test each of the six tables for null and repeated keys, and the listing for unfetched playlists."""
     lists = flat_documents(docs)
     tables = all_records(listings, lists, lists)
-    results = [(name, _key_checks(tables[name], key)) for name, key in RECORD_KEYS.items()]
-    results.append(("category_playlist_records", _fetch_check(listings, docs)))
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results))
+    results = {name: _key_checks(tables[name], key) for name, key in RECORD_KEYS.items()}
+    results["category_playlist_records"] = results["category_playlist_records"].union(_fetch_check(listings, docs))
+    return stack_tables(results, "table_name")
 
 
 def listing_document_mismatches(listings: DataFrame, docs: DataFrame) -> DataFrame:

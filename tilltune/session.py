@@ -12,11 +12,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting wherever all partitions of one side have turned out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember every key that they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and streams run the same plans again and again; the default of 100 recompiles them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites takes several JVM round trips for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

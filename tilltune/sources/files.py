@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+from posixpath import dirname
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -37,17 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
-    system, target = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/_draft-{uuid4().hex}")
+    system, target = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{dirname(path)}/_draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} was written by another job")
+        raise FileExistsError(f"{path} was written by another job")
 
 
 class OwnFolder:

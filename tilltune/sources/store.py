@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tilltune.operators.joins import having_match, keyed_join, within_span
-from tilltune.sources.files import OwnFolder, list_names, publish_text, read_text
+from tilltune.sources.files import OwnFolder, exists, list_names, publish_text, read_text
 from tilltune.sources.scratch import output_folder
 
 
@@ -125,15 +125,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str, kept_revisions: int = 100):
         self.spark = spark
         self.folder = folder
-        self._manifests = f"{folder}/manifests"
+        self._published = max(map(int, list_names(spark, f"{folder}/manifests")), default=0)
         self._written: list[OwnFolder] = []
         self._in_use: deque[set[str]] = deque(maxlen=max(kept_revisions, 1))
 
     def current(self) -> Revision:
         """The newest published revision; an empty one for a new store."""
-        names = list_names(self.spark, self._manifests)
-        manifest = json.loads(read_text(self.spark, f"{self._manifests}/{names[-1]}")) if names else {}
-        return Revision(self.spark, self.folder, manifest)
+        while exists(self.spark, self._manifest_path(self._published + 1)):
+            self._published += 1
+        manifest = read_text(self.spark, self._manifest_path(self._published)) if self._published else "{}"
+        return Revision(self.spark, self.folder, json.loads(manifest))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as last published."""
@@ -145,10 +146,17 @@ class TableStore:
         revision = self.current()
         revision.number += 1
         yield revision
-        name = f"{revision.number:012d}.json"
-        publish_text(self.spark, self._manifests, name, json.dumps(revision.manifest()))
+        publish_text(self.spark, self._manifest_path(revision.number), json.dumps(revision.manifest()))
         self._discard_unused(revision)
 
+    def compact(self, name: str, *order: str) -> None:
+        """Between runs, rewrite a table that many batches have split up, into files that hold ranges of `order`."""
+        with self.revise() as tables:
+            tables.overwrite(name, tables.read(name).repartitionByRange(*order))
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.folder}/manifests/{number:012d}"
+
     def _discard_unused(self, published: Revision) -> None:
         self._in_use.append({dirname(file) for files in published.files.values() for file in files})
         in_use = set().union(*self._in_use)
