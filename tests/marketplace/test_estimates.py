@@ -97,8 +97,9 @@ def test_forecast_beats_the_recent_mean_without_seeing_october(spark, large_dir)
 def test_forecast_follows_a_falling_line_past_a_freak_week_but_not_below_zero(table):
     history = {forecast.FORECAST_START - timedelta(weeks=back): 20 + 10 * back for back in range(1, 13)}
     history[date(2017, 9, 18)] = 1_000_000
-    rows = forecast.category_gmv_forecast(sales_of(table, history.items())).orderBy("placed_week").collect()
-    assert [row.forecast_price for row in rows] == [20, 10, 0, 0]
+    for trend_weight, expected in ((1, [20, 10, 0, 0]), (0.5, [47.5, 42.5, 37.5, 32.5])):
+        rows = forecast.category_gmv_forecast(sales_of(table, history.items()), trend_weight=trend_weight)
+        assert [row.forecast_price for row in rows.orderBy("placed_week").collect()] == expected
 
 
 def test_segments_are_tighter_than_volume_tiers(spark, data_dir):

@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_rows
 from tilltune.operators.joins import keyed_join
 from tilltune.plans.marketplace import sales
 from tilltune.registry import QUERIES
+from tilltune.sources.schemas import TABLES
+from tilltune.sources.tables import DataFolder, scan_table, write_bucketed
 
 
 @pytest.fixture
@@ -74,6 +77,15 @@ def test_filters_do_not_parse_bodies_again(plan_of):
     assert len(parsing) == 1 and "Generate" in parsing[0]
 
 
+def test_bucketed_tables_are_reduced_and_joined_without_a_shuffle(spark, awkward_dir, plan_of, large_tables):
+    names = ("shop_orders", "order_items")
+    for name in names:
+        write_bucketed(DataFolder(spark, awkward_dir).table(name), f"bucketed_{name}", "order_id", 4)
+    pairs = sales.seller_orders(*(scan_table(spark, f"bucketed_{name}", TABLES[name]) for name in names))
+    assert "Exchange" not in plan_of(pairs)
+    assert_rows(pairs, QUERIES["seller_orders"](spark, awkward_dir).collect())
+
+
 def test_a_hot_order_and_a_hot_product_are_split(spark, plan_of, large_tables):
     ids, key = spark.range(9000, numPartitions=4), F.col("id").cast("string")
     orders = ids.select(

@@ -14,21 +14,21 @@ from tilltune.sources.scratch import materialize
 
 # PageRank steps in one plan share one shuffle of the edges, but a longer plan takes longer to prepare.
 _STEPS_PER_PLAN = 5
+# How far a node looks for its label. From two hops on, a hub and all its neighbours merge in one pass.
+_CONTRACTION_HOPS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with an edge, and a `label` that it shares with exactly the nodes it is connected to.
 
-    In each pass, every node joins whichever of itself and its neighbours hashes lowest, and the
-    graph is contracted accordingly. That shrinks even a long chain by a constant factor (Boegeholz
-    et al., "In-database Connected Component Analysis", 2020).
+    In each pass, every node takes as its label the node nearby that hashes lowest, and the graph is
+    contracted to the labels. That shrinks even a long chain by a constant factor (Boegeholz et al.,
+    "In-database Connected Component Analysis", 2020). `edges` is read often, so it should be stored.
     """
     passes: list[DataFrame] = []
     edges = edges.select("a", "b")
     while not passes or not edges.isEmpty():
-        draws = [F.struct(F.xxhash64(end, F.lit(len(passes))), F.col(end).alias("node")) for end in "ab"]
-        lowest = F.min(F.least(*draws))["node"].alias("label")
-        passes.append(materialize(both_ways(edges).groupBy(F.col("a").alias("node")).agg(lowest)))
+        passes.append(materialize(_lowest_nearby(edges, seed=len(passes))))
         edges = materialize(_relabel(edges, passes[-1]).where(F.col("a") != F.col("b")).distinct())
     return _compose(passes)
 
@@ -119,6 +119,15 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
 
 
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    arcs = both_ways(edges)
+    draws = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b")]
+    lowest = arcs.groupBy("a").agg(F.min(F.least(*draws)).alias("draw"))
+    for _ in range(_CONTRACTION_HOPS - 1):
+        lowest = keyed_join(arcs, lowest, ["a"]).groupBy(F.col("b").alias("a")).agg(F.min("draw").alias("draw"))
+    return lowest.select(F.col("a").alias("node"), F.col("draw.node").alias("label"))
+
+
 def _best_merges(edges: DataFrame, total_weight: int) -> DataFrame:
     """The pairs of groups that each prefer the other, with the `gain` in modularity from merging them."""
     strengths = degrees(edges).select("node", "strength")
@@ -140,7 +149,7 @@ def _best_merges(edges: DataFrame, total_weight: int) -> DataFrame:
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their labels, lower one first. A node without one stays."""
-    for end in "ab":
+    for end in ("a", "b"):
         labelled = edges.join(labels.withColumnRenamed("node", end), end, "left")
         edges = labelled.withColumn(end, F.coalesce("label", end)).drop("label")
     return edges.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})

@@ -53,11 +53,11 @@ def response_field_census(responses: DataFrame) -> DataFrame:
 def _tally_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tally = {}
-        for response in batch.to_pylist():
-            for (path, kind), count in _count_members(response["body"]).items():
-                field = (response["endpoint"], path, kind)
-                members, bodies, seen_at = tally.get(field, (0, 0, response["fetched_at"]))
-                tally[field] = (members + count, bodies + 1, min(seen_at, response["fetched_at"]))
+        endpoints, times = batch["endpoint"].to_pylist(), batch["fetched_at"].to_pylist()
+        for endpoint, fetched_at, body in zip(endpoints, times, batch["body"], strict=True):
+            for (path, kind), count in _count_members(body.as_py()).items():
+                members, bodies, seen_at = tally.get((endpoint, path, kind), (0, 0, fetched_at))
+                tally[endpoint, path, kind] = (members + count, bodies + 1, min(seen_at, fetched_at))
         rows = [
             (endpoint, path.encode(errors="replace").decode(), _JSON_TYPES[kind], *counts)
             for (endpoint, path, kind), counts in tally.items()

@@ -10,6 +10,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilltune.functions.dates import date_bucket
 from tilltune.plans.crawls.etl import check_crawls, row_counts
@@ -50,7 +51,7 @@ def dated_copies(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     days = finished_days(spark, out_dir)
     tables = {}
     for name, columns in RECORD_SCHEMAS.items():
-        schema = f"crawl_id BIGINT, started_at TIMESTAMP_NTZ, {columns}, run_date DATE"
+        schema = StructType.fromDDL(f"crawl_id BIGINT, started_at TIMESTAMP_NTZ, {columns}, run_date DATE")
         if days:
             tables[name] = scan_csv_gzip(spark, f"{out_dir}/{name}", schema).where(F.col("run_date").isin(days))
         else:

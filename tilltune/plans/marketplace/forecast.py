@@ -6,7 +6,7 @@ the forecast is the category's recent share of the market, times the market's tr
 
 from datetime import date, timedelta
 from itertools import combinations
-from statistics import fmean, median
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +19,18 @@ from tilltune.sources.scratch import materialize
 FORECAST_START = date(2017, 10, 2)
 
 _TREND_WEEKS = 26
-# A line through fewer weeks than this says more about their noise than about the market.
-_MIN_TREND_WEEKS = 8
-_SHARE_HALF_LIFE_WEEKS = 8
+# These weeks set the market's present level. A line through fewer would mostly follow their noise.
+_RECENT_WEEKS = 8
+_SHARE_HALF_LIFE_WEEKS = 4
 
 
-def category_gmv_forecast(sales: DataFrame, start: date = FORECAST_START, horizon: int = 4) -> DataFrame:
+def category_gmv_forecast(
+    sales: DataFrame, start: date = FORECAST_START, horizon: int = 4, trend_weight: float = 0.5
+) -> DataFrame:
     """`forecast_price` and `actual_price` for `horizon` weeks from the Monday `start`.
 
     Every named category with an earlier sale gets a forecast, learned only from earlier sales.
+    Growth comes in spurts, so the trend line gets only `trend_weight`, and a flat market the rest.
     """
     if start.weekday() != 0:
         raise ValueError(f"the forecast must start on a Monday, not on {start}")
@@ -40,7 +43,7 @@ def category_gmv_forecast(sales: DataFrame, start: date = FORECAST_START, horizo
     recency = F.pow(F.lit(2), F.col("week") / _SHARE_HALF_LIFE_WEEKS)
     weights = history.groupBy("product_category").agg(F.sum(F.col("amount") * recency).alias("weight"))
     share = or_zero(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
-    level, slope = _market_trend(history)
+    level, slope = _market_trend(history, trend_weight)
     forecasts = weights.select(
         "product_category",
         share.alias("share"),
@@ -55,17 +58,20 @@ def category_gmv_forecast(sales: DataFrame, start: date = FORECAST_START, horizo
     )
 
 
-def _market_trend(history: DataFrame) -> tuple[float, float]:
+def _market_trend(history: DataFrame, trend_weight: float) -> tuple[float, float]:
     """The market's line, as its value in week 0 and its rise per week.
 
     Both are medians (the Theil-Sen estimator), so a sales event or a freak price does not tilt it.
+    They are taken over one total per week.
     """
     recent = history.where(F.col("week") >= -_TREND_WEEKS).groupBy("week").agg(F.sum("total_price"))
     sold = {week: float(amount or 0) for week, amount in recent.collect()}
     if not sold:
         return 0.0, 0.0
     series = [(week, sold.get(week, 0.0)) for week in range(min(sold), 0)]
-    if len(series) < _MIN_TREND_WEEKS:
-        return fmean(amount for _, amount in series), 0.0
+    flat = median(amount for _, amount in series[-_RECENT_WEEKS:])
+    if len(series) < _RECENT_WEEKS:
+        return flat, 0.0
     slope = median((later - earlier) / (b - a) for (a, earlier), (b, later) in combinations(series, 2))
-    return median(amount - slope * week for week, amount in series[-_MIN_TREND_WEEKS:]), slope
+    level = median(amount - slope * week for week, amount in series[-_RECENT_WEEKS:])
+    return flat + trend_weight * (level - flat), trend_weight * slope

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tilltune.functions.dates import date_bucket, epoch_micros, local_time
 from tilltune.operators.batches import batch_ends
-from tilltune.operators.joins import keyed_join
+from tilltune.operators.joins import keyed_join, within_span
 from tilltune.plans.marketplace.definitions import Scope
-from tilltune.plans.marketplace.sales import PURCHASE_TIME, orders_in_scope
+from tilltune.plans.marketplace.sales import PURCHASE_TIME, is_in_scope
 from tilltune.sources.scratch import materialize
 from tilltune.sources.store import TableStore
 
@@ -41,27 +41,26 @@ def advance_seller_days(
         return
     has_arrived = F.col("loaded_at") <= local_time(until)
     is_new = has_arrived & (F.col("loaded_at") > local_time(since)) if since else has_arrived
-    arrived_orders, new_items = orders.where(has_arrived), items.where(is_new).select(*_PAIR, "loaded_at")
+    new_items = items.where(is_new).select(*_PAIR, "loaded_at")
+    arrived_orders = orders.where(has_arrived).select(
+        "order_id",
+        F.when(is_in_scope(scope), date_bucket(PURCHASE_TIME, "day")).alias("placed_date"),
+        F.col("loaded_at").alias("order_loaded_at"),
+    )
 
     with store.revise() as tables:
-        candidates = materialize(
-            tables.read("waiting", like=new_items)
-            .unionByName(new_items)
-            .groupBy(*_PAIR)
-            .agg(F.min("loaded_at").alias("loaded_at"))
-        )
-        order_days = orders_in_scope(arrived_orders, scope).select(
-            "order_id",
-            date_bucket(PURCHASE_TIME, "day").alias("placed_date"),
-            F.col("loaded_at").alias("order_loaded_at"),
-        )
-        pairs = candidates.join(order_days, "order_id").select(
-            *_PAIR, "placed_date", F.greatest("loaded_at", "order_loaded_at").alias("complete_at")
-        )
-        fresh = keyed_join(pairs, tables.read("counted", like=pairs), _PAIR, "left_anti")
-        additions = tables.append("counted", fresh).withColumn("orders_received", F.lit(1))
+        pending = tables.read("waiting", like=new_items).unionByName(new_items)
+        pending = materialize(pending.groupBy(*_PAIR).agg(F.min("loaded_at").alias("loaded_at")))
+        # Being an inner join, this can broadcast a small batch and leave the orders where they are.
+        complete_at = F.greatest("loaded_at", "order_loaded_at").alias("complete_at")
+        matched = materialize(pending.join(arrived_orders, "order_id").select(*_PAIR, "placed_date", complete_at))
+        tables.overwrite("waiting", keyed_join(pending, matched, _PAIR, "left_anti"))
+
+        pairs = matched.dropna(subset="placed_date")
+        if "counted" in tables:
+            pairs = keyed_join(pairs, within_span(tables.read("counted"), pairs, "placed_date"), _PAIR, "left_anti")
+        additions = tables.append("counted", pairs).withColumn("orders_received", F.lit(1))
         tables.upsert(SELLER_DAYS, _add_up(additions), _SELLER_DAY, _add_up)
-        tables.overwrite("waiting", candidates.join(arrived_orders, "order_id", "left_anti"))
         tables.progress = until.isoformat()
 
 
@@ -73,6 +72,7 @@ def catch_up_seller_days(
     if since := loaded_until(store):
         arrivals = arrivals.where(F.col("loaded_at") > local_time(since))
     ends = batch_ends(arrivals, epoch_micros(F.col("loaded_at")), steps)
+    # Without any rows, one empty step makes sure that the tables exist.
     for until in [datetime(1970, 1, 1) + timedelta(microseconds=end) for end in ends] or [datetime.min]:
         advance_seller_days(store, orders, items, until, scope)
     return store.read(SELLER_DAYS)

@@ -14,7 +14,7 @@ from tilltune.operators.ranking import top_k_per_group
 from tilltune.operators.windows import lag_previous
 from tilltune.plans.marketplace.activity import seller_period_orders
 from tilltune.plans.marketplace.definitions import Scope, Thresholds
-from tilltune.plans.marketplace.sales import filter_status, join_items_orders
+from tilltune.plans.marketplace.sales import has_status, join_items_orders
 
 
 def seller_activation_times(pairs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -80,7 +80,7 @@ def seller_active_streaks(pairs: DataFrame, thresholds: Thresholds = Thresholds(
 
 def seller_cohort_retention(orders: DataFrame, items: DataFrame, status: str = Scope.status) -> DataFrame:
     """Per first selling month and each month since: how many of those sellers sold. Covers all years."""
-    sold = join_items_orders(items, filter_status(orders, status)).dropna(subset=["seller_id", "placed_at"])
+    sold = join_items_orders(items, orders.where(has_status(status))).dropna(subset=["seller_id", "placed_at"])
     cells = (
         sold.select("seller_id", date_bucket("placed_at", "month").alias("month"))
         .distinct()

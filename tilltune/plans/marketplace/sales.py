@@ -14,19 +14,19 @@ def placed_orders(orders: DataFrame, *also: Column) -> DataFrame:
     return orders.select("order_id", F.col(PURCHASE_TIME).alias("placed_at"), "order_status", *also)
 
 
-def filter_year(orders: DataFrame, year: int) -> DataFrame:
-    """The orders purchased in one calendar year."""
-    return orders.where(in_year(PURCHASE_TIME, year))
+def has_status(status: str) -> Column:
+    """Whether an order has exactly this status; case and spaces matter."""
+    return F.col("order_status") == status
 
 
-def filter_status(orders: DataFrame, status: str) -> DataFrame:
-    """The orders with exactly this status; case and spaces matter."""
-    return orders.where(F.col("order_status") == status)
+def is_in_scope(scope: Scope) -> Column:
+    """Whether an order counts."""
+    return in_year(PURCHASE_TIME, scope.year) & has_status(scope.status)
 
 
 def orders_in_scope(orders: DataFrame, scope: Scope = Scope()) -> DataFrame:
     """The orders that count. Both conditions reach the Parquet reader."""
-    return filter_status(filter_year(orders, scope.year), scope.status)
+    return orders.where(is_in_scope(scope))
 
 
 def join_items_orders(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:

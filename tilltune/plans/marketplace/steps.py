@@ -26,12 +26,12 @@ def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the reporting year."""
-    return sales.filter_year(DataFolder(spark, data_dir).orders, Scope.year)
+    return DataFolder(spark, data_dir).orders.where(dates.in_year(sales.PURCHASE_TIME, Scope.year))
 
 
 def filter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered orders."""
-    return sales.filter_status(DataFolder(spark, data_dir).orders, Scope.status)
+    return DataFolder(spark, data_dir).orders.where(sales.has_status(Scope.status))
 
 
 def filter_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from tilltune.sources.scratch import materialize
 
 # Each track of a playlist is linked to this many others, so training is linear in the playlist's length.
 _CONTEXT = 10
-# A rule needs this share of its track's links. So even a track in every playlist has at most 100 rules.
-_MIN_CONFIDENCE = 0.01
+# A rule needs this share of its track's links. So even a track in every playlist has at most 50 rules.
+_MIN_CONFIDENCE = 0.02
 
 
 def playlist_track_recommendations(docs: DataFrame, count: int = 10, min_tracks: int = 5) -> DataFrame:

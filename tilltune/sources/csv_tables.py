@@ -27,10 +27,9 @@ _DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 
-def scan_csv_gzip(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that one of this module's writers made."""
-    table = spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path)
-    return table if isinstance(schema, str) else table.select(*schema.names)
+def scan_csv_gzip(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that one of this module's writers made, with any partition column in its declared place."""
+    return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path).select(*schema.names)
 
 
 def sink_csv_gzip(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:

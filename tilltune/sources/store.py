@@ -47,7 +47,7 @@ class Revision:
         return like.limit(0)
 
     def lookup(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in `wanted`, which has the table's columns."""
+        """The stored rows whose key occurs in `wanted`. A table never written has the columns of `wanted`."""
         if name not in self:
             return wanted.limit(0)
         return having_match(within_span(self.read(name), wanted, key[0]), wanted, key)

@@ -11,6 +11,9 @@ from tilltune.sources.schemas import TABLES
 
 _JSON_SUFFIXES = (".json", ".jsonl", ".json.gz", ".jsonl.gz")
 
+# A backlog is streamed in batches of this many files, which limits the work that a stop can undo.
+FILES_PER_BATCH = 4000
+
 
 def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
     """Read a catalog table or a path with the declared column types.
@@ -34,8 +37,10 @@ def scan_json_records(spark: SparkSession, path: str, schema: str | None = None)
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def scan_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the files that arrive at `path` as a stream."""
+def scan_stream(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Read the files that arrive at `path` as a stream. Without a batch size, a batch takes all new files."""
     reader = spark.readStream.schema(schema).format(_file_format(path))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -50,6 +55,15 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed(rows: DataFrame, table: str, key: str, buckets: int) -> None:
+    """Create a catalog table with one sorted file per bucket of `key`.
+
+    Tables that share the key and the number of buckets join without a shuffle. Such a join cannot
+    split a hot key, so this suits keys that are known to be even.
+    """
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each input table as `<name>.parquet`, be it a file or a folder of files."""
@@ -61,9 +75,9 @@ class DataFolder:
         """One input table, with its declared schema."""
         return scan_table(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The files of one input table, as a stream."""
-        return scan_stream(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
+        return scan_stream(self.spark, f"{self.path}/{name}.parquet", TABLES[name], files_per_batch)
 
     @property
     def orders(self) -> DataFrame:

@@ -66,7 +66,7 @@ def snapshot_store_job(listing_stream: DataFrame) -> StreamJob:
         seen = tables.upsert("snapshots_seen", _combine_sightings(entries), _SNAPSHOT, _combine_sightings)
         history = tables.lookup("snapshots_seen", seen, ["playlist_id"])
         newest = latest_per_key(history, ["playlist_id"], _LISTING_ORDER, F.count("*").alias("snapshots"))
-        before = tables.read("snapshots", like=newest)
+        before = tables.lookup("snapshots", seen, ["playlist_id"])
         after = tables.upsert("snapshots", newest.drop("entry_id"), ["playlist_id"])
         changed = after.join(before, list(_SNAPSHOT), "left_anti")
         tables.append("to_reload", changed.select(*_SNAPSHOT, F.lit(tables.number).alias("revision")))

@@ -41,8 +41,8 @@ def order_item_match_job(
 
     def apply_batch(tables: Revision, batch: DataFrame) -> None:
         batch = tables.overwrite("last_batch", batch)
-        orders = _with_stored(tables, "recent_orders", batch.select(*_ORDER).dropna(subset="order_loaded_at"))
-        items = _with_stored(tables, "waiting_items", batch.select(*_ITEM).dropna(subset="loaded_at"))
+        orders = _with_stored(tables, "recent_orders", batch.where(F.isnotnull("order_loaded_at")).select(*_ORDER))
+        items = _with_stored(tables, "waiting_items", batch.where(F.isnotnull("loaded_at")).select(*_ITEM))
         times = _with_stored(tables, "clocks", batch.select("order_loaded_at", "loaded_at"))
         latest = times.agg(*(F.max(name).alias(name) for name in times.columns))
         order_clock, item_clock = tables.overwrite("clocks", latest).first()

@@ -35,7 +35,9 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str, out_dir: str
 def stream_order_item_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every order item, matched to its order if both streams delivered them within a day."""
     data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
-    order_match.order_item_match_job(data.stream("shop_orders"), data.stream("order_items")).catch_up(store)
+    # A backlog's files need not be in loading order, so all of them go into one batch.
+    orders, items = (data.stream(name, files_per_batch=None) for name in ("shop_orders", "order_items"))
+    order_match.order_item_match_job(orders, items).catch_up(store)
     return order_match.all_item_matches(store)
 
 
