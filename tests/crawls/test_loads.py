@@ -1,6 +1,7 @@
 """The raw table and the stored playlists are unharmed by repeated, stale and interrupted input."""
 
 import json
+import shutil
 
 from tests import builders as build
 from tests.comparison import assert_rows, sql_rows
@@ -24,6 +25,17 @@ def test_overlapping_deliveries_store_each_response_once_and_unchanged(spark, aw
     assert (tmp_path / "warehouse" / raw_load.RAW / "fetch_date=2023-06-26" / "endpoint=items").is_dir()
 
 
+def test_task_output_left_by_a_killed_load_is_not_taken_in(spark, tmp_path):
+    delivery = tmp_path / "delivery.jsonl"
+    delivery.write_text(json.dumps(build.crawl(1, [], {})[0], default=str))
+    raw_load.load_delivery(spark, str(delivery), f"{tmp_path}/elsewhere")
+    # Hadoop keeps a finished task's files here until its job commits.
+    leftover = tmp_path / "warehouse" / raw_load.RAW / "_temporary" / "0" / "task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "elsewhere" / raw_load.RAW, leftover)
+    raw_load.load_delivery(spark, str(delivery), f"{tmp_path}/warehouse")
+    assert raw_load.stored_responses(spark, f"{tmp_path}/warehouse").count() == 1
+
+
 def test_only_complete_changed_and_newer_fetches_replace_a_playlist(spark, table):
     store, new_items = open_store(spark), [build.item("new"), None, build.item("newer")]
     snapshots = {"same": "v1", "changed": "v0", "emptied": "v0", "cut": "v0"}

@@ -1,5 +1,8 @@
 """Keeping every response as it landed, so that tables can be rebuilt from it at any later time."""
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tilltune.sources.tables import scan_json_records
 
 RAW, QUARANTINE = "raw_responses", "quarantined_responses"
 
-_STORED_SCHEMA = f"{schemas.RESPONSES}, verdict STRING, fetch_date DATE"
+_STORED_SCHEMA = f"{schemas.RESPONSES}, verdict STRING, fetch_date DATE, load_id STRING"
 _PARTITIONS = {RAW: ("fetch_date", "endpoint"), QUARANTINE: ("fetch_date",)}
 
 
@@ -31,7 +34,7 @@ def load_delivery(spark: SparkSession, delivery: str, warehouse: str) -> None:
         if exists(spark, f"{warehouse}/{table}"):
             stored = within_span(stored_responses(spark, warehouse, table), rows, "fetch_date")
             rows = rows.join(stored, "response_id", "left_anti")
-        rows.write.mode("append").partitionBy(*_PARTITIONS[table]).parquet(f"{warehouse}/{table}")
+        _append(rows, f"{warehouse}/{table}", _PARTITIONS[table])
 
 
 def stored_responses(spark: SparkSession, warehouse: str, table: str = RAW) -> DataFrame:
@@ -44,3 +47,12 @@ def load_inventory(spark: SparkSession, warehouse: str) -> DataFrame:
     stored = stored_responses(spark, warehouse).unionByName(stored_responses(spark, warehouse, QUARANTINE))
     body_bytes = F.octet_length("body").cast("long").alias("body_bytes")
     return stored.select("response_id", "crawl_id", "endpoint", "fetch_date", body_bytes, "verdict")
+
+
+def _append(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Add the rows under a new `load_id` inside each partition, so nothing is in fact overwritten.
+
+    Append mode would share its staging folder with earlier jobs, and commit what a killed one left there.
+    """
+    writer = rows.withColumn("load_id", F.lit(uuid4().hex)).write.partitionBy(*partitions, "load_id")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

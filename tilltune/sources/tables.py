@@ -22,7 +22,7 @@ def scan_table(spark: SparkSession, source: str, schema: str) -> DataFrame:
     *.jsonl are JSON Lines, all others Parquet.
     """
     if "/" in source or source.endswith((".parquet", *_JSON_SUFFIXES)):
-        return spark.read.schema(schema).format(_file_format(source)).load(source)
+        return spark.read.schema(schema).load(source, _file_format(source), mode="FAILFAST")
     table = spark.table(source)
     present = {name.lower() for name in table.columns}
     declared = [field for field in StructType.fromDDL(schema) if field.name in present]
@@ -41,7 +41,7 @@ def scan_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the files that arrive at `path` as a stream. Without a batch size, a batch takes all new files."""
-    reader = spark.readStream.schema(schema).format(_file_format(path))
+    reader = spark.readStream.schema(schema).format(_file_format(path)).option("mode", "FAILFAST")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source rejects the path of a single file, but takes a pattern that matches it.
