@@ -26,7 +26,8 @@ def as_table(spark, members):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
-def test_similar_sets_finds_exactly_the_pairs_of_a_full_comparison(spark, threshold):
+def test_similar_sets_finds_exactly_the_pairs_of_a_full_comparison(spark, monkeypatch, threshold):
+    monkeypatch.setattr(sets, "IDS_PER_BLOCK", 2)
     overlaps = [(a, b, {*x} & {*y}, {*x, *y}) for (a, x), (b, y) in combinations(enumerate(MEMBERS), 2)]
     expected = [
         (a, b, len(shared), len(shared) / len(united))

@@ -72,13 +72,14 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     heaviest = F.min(F.struct(-F.col("weight"), "b"))["b"].alias("b")
     passes = [materialize(connected_components(materialize(both_ways(edges).groupBy("a").agg(heaviest))))]
     total_weight = edges.agg(F.sum("weight")).first()[0]
-    gain = min_gain if total_weight else 0
-    while gain and gain >= min_gain:
+    while total_weight:
         edges = materialize(_relabel(edges, passes[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         merges = materialize(_best_merges(edges, total_weight))
         groups = degrees(edges).join(merges.withColumnRenamed("b", "node"), "node", "left")
         passes.append(groups.select("node", F.coalesce("a", "node").alias("label")))
         gain = merges.agg(F.sum("gain")).first()[0]
+        if gain is None or gain < min_gain:
+            break
     return _compose(passes)
 
 

@@ -12,6 +12,7 @@ from tilltune.sources.scratch import materialize
 
 # Beyond this size, a set's pairs are not listed if the result can be had without them.
 LONG_SET = 256
+IDS_PER_BLOCK = 256
 
 
 def count_combinations(rows: DataFrame, key: str, member: str) -> DataFrame:
@@ -30,8 +31,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Equal sets are compared as one. Others are compared only if they share one of their few rarest
     members, as any two similar sets must: the prefix, length and position filters of Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection" (2008). No pair is lost, and a member
-    that is in a third of all sets causes no comparison.
+    "Efficient Similarity Joins for Near Duplicate Detection" (2008). No pair is lost, and common
+    members come last, so they hardly ever cause a comparison.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -49,12 +50,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .select("content_a", "content_b", "shared", "united")
     )
     repeated = sets.groupBy("content", "size").count().where(F.col("count") > 1)
-    owners = sets.select("id", "content")
     return (
-        different.union(repeated.select("content", "content", "size", "size"))
-        .join(_side(owners, "a"), "content_a")
-        .hint("rebalance")
-        .join(_side(owners, "b"), "content_b")
+        _with_owners(different.union(repeated.select("content", "content", "size", "size")), sets)
         .where((F.col("content_a") != F.col("content_b")) | (F.col("id_a") < F.col("id_b")))
         .select(
             F.least("id_a", "id_b").alias("id_a"),
@@ -87,12 +84,20 @@ def frequent_subsets(sets: DataFrame, min_count: int, min_share: Fraction) -> Da
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("a")).alias("members"))
         .groupBy("members")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     )
-    heads = baskets.withColumn("a", F.explode("members"))
     pairs = materialize(frequent(_pair_occurrences(baskets, minimum), "a", "b"))
-    triples = frequent(_extend(_extend(heads, pairs, "a", "b"), pairs, "b", "c"), "a", "b", "c")
-    subsets = triples.unionByName(pairs, True).unionByName(singles, True)
+
+    # A frequent triple is a member and a frequent pair among that member's frequent partners.
+    partners = materialize(
+        _find_pairs(baskets, pairs)
+        .groupBy(F.struct("id", "a").alias("id"), "copies")
+        .agg(F.sort_array(F.collect_list("b")).alias("members"))
+        .where(F.array_size("members") > 1)
+    )
+    occurrences = _find_pairs(partners, pairs).select("copies", "id.a", "a", "b").toDF("copies", "a", "b", "c")
+    triples = frequent(occurrences, "a", "b", "c")
+    subsets = triples.unionByName(pairs, allowMissingColumns=True).unionByName(singles, allowMissingColumns=True)
     return subsets.withColumn("share", F.try_divide("count", F.lit(total)))
 
 
@@ -118,8 +123,29 @@ def _candidate_pairs(contents: DataFrame, threshold: Fraction) -> DataFrame:
     return _side(prefixes, "a").join(_side(smaller, "b"), possible).select("content_a", "content_b").distinct()
 
 
+def _with_owners(matches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each match of two contents once for every `id_a` and `id_b` that have them.
+
+    Many copies of one set make many results. Their ids are therefore cut into blocks, and the pairs
+    of blocks are dealt out to all tasks before they are expanded.
+    """
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / IDS_PER_BLOCK)).alias("block")
+    blocks = (
+        keyed_join(sets, sets.groupBy("content").count(), ["content"])
+        .groupBy("content", block)
+        .agg(F.collect_list("id").alias("ids"))
+    )
+    return (
+        matches.join(_side(blocks, "a"), "content_a")
+        .join(_side(blocks, "b"), "content_b")
+        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("id_a", F.explode("ids_a"))
+        .withColumn("id_b", F.explode("ids_b"))
+    )
+
+
 def _pair_occurrences(baskets: DataFrame, minimum: int) -> DataFrame:
-    """A row for each basket and pair in it, leaving out only pairs that cannot be frequent.
+    """Rows whose `copies` add up to each pair's count, leaving out only pairs that cannot be frequent.
 
     Fewer than `minimum` baskets cannot make a pair frequent by themselves. So that many of the
     longest are not expanded into pairs, but only searched for those that the others make possible.
@@ -139,25 +165,19 @@ def _pair_occurrences(baskets: DataFrame, minimum: int) -> DataFrame:
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") >= minimum - spared)
     )
-    long_members = baskets.where(size >= spared_from).select(
-        F.sha2(F.to_json("members"), 256).alias("basket"), "copies", "members"
-    )
-    long_members = long_members.select("basket", "copies", F.explode("members").alias("a"))
-    found = long_members.join(possible.select("a", "b"), "a").join(
-        long_members.withColumnRenamed("a", "b"), ["basket", "b"], "left_semi"
-    )
-    return possible.unionByName(found.drop("basket"))
+    return possible.unionByName(_find_pairs(baskets.where(size >= spared_from), possible).drop("id"))
 
 
-def _extend(rows: DataFrame, pairs: DataFrame, last: str, new: str) -> DataFrame:
-    """Add a `new` member from those that form a frequent pair with `last`, and narrow `members` to them."""
-    partners = pairs.groupBy(F.col("a").alias(last)).agg(F.collect_list("b").alias("partners"))
-    return (
-        keyed_join(rows, partners, [last])
-        .withColumn("members", F.array_intersect("members", "partners"))
-        .drop("partners")
-        .withColumn(new, F.explode("members"))
-    )
+def _find_pairs(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A row for each basket and each of the given pairs (`a`, `b`) that it contains.
+
+    A short basket's own pairs are looked up. For a long one it is cheaper to try the given pairs.
+    """
+    is_long = F.array_size("members") > LONG_SET
+    in_short = explode_pairs(baskets.where(~is_long), "members", "a", "b").join(pairs, ["a", "b"], "left_semi")
+    members = baskets.where(is_long).select("id", "copies", F.explode("members").alias("a"))
+    tried = members.join(pairs.select("a", "b"), "a")
+    return in_short.unionByName(tried.join(members.withColumnRenamed("a", "b"), ["id", "b"], "left_semi"))
 
 
 def _reaches(count: Column, share: Fraction, whole: Column) -> Column:

@@ -53,7 +53,8 @@ class CheckedCrawls:
     def tables(self, per: Sequence[str] = PER_CRAWL, with_index: bool = False) -> dict[str, DataFrame]:
         """The six tables of the sound crawls and the fault report. `per` names columns of the runs."""
         labels = [name for name in per if name != "crawl_id"]
-        entries = (
+        # Stored so that the planner knows it to be the small side, and never broadcasts the items.
+        entries = materialize(
             concat_pages(self.pages)
             .join(self.sound_runs, "crawl_id")
             .select("crawl_id", *labels, *LISTING_ORDER, "entry", F.col("entry.id").alias("playlist_id"))

@@ -13,6 +13,7 @@ from tilltune.functions.arrays import id_set, length
 from tilltune.operators.keys import latest_per_key
 from tilltune.operators.nested import explode_array
 from tilltune.operators.windows import start_offsets
+from tilltune.sources.scratch import materialize
 
 FETCH_ORDER = ("fetched_at", "doc_id")
 TRACK_ATTRIBUTES = ("album_type", "name", "popularity", "uri")
@@ -60,9 +61,9 @@ def current_documents(docs: DataFrame) -> DataFrame:
 
 def current_track_sets(docs: DataFrame) -> DataFrame:
     """Each playlist's `followers` and distinct `track_ids` in its last fetch, if it holds any track."""
-    track_ids = id_set(item_values("track_id")).alias("track_ids")
-    playlists = current_documents(docs).select("playlist_id", "followers", track_ids)
-    return playlists.where(F.array_size("track_ids") > 0)
+    track_ids = item_values("track_id")
+    playlists = current_documents(docs).select("playlist_id", "followers", track_ids.alias("track_ids"))
+    return playlists.where(F.exists("track_ids", F.isnotnull)).withColumn("track_ids", id_set("track_ids"))
 
 
 def item_rows(lists: DataFrame, *fields: str) -> DataFrame:
@@ -132,8 +133,9 @@ def artists_normalized(docs: DataFrame) -> DataFrame:
 def _with_first_index(lists: DataFrame, per: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
     """Add the number of each list's first row. Only the lists' sizes are sorted, not their items."""
     sizes = lists.select(*per, *order, F.greatest(count, F.lit(1)).alias("rows"))
-    offsets = start_offsets(sizes, order, F.col("rows"), "first_index", per)
-    return lists.join(offsets.drop("rows"), [*per, *order])
+    # Once stored, the offsets are known to be the small side; while they fit a broadcast, no item moves.
+    offsets = materialize(start_offsets(sizes, order, F.col("rows"), "first_index", per).drop("rows"))
+    return lists.join(offsets, [*per, *order])
 
 
 def _with_artist_columns(credits: DataFrame) -> DataFrame:
