@@ -7,9 +7,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Loops and streams run the same plans again and again; the default of 100 recompiles them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording Python call sites takes several JVM calls for each column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_CONFIGURED = {
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever all partitions of one side have turned out to be small.
@@ -19,14 +25,15 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Loops and streams run the same plans again and again; the default of 100 recompiles them each time.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording Python call sites takes several JVM round trips for each column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the default settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("tilltune").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. `settings` override all defaults; the cluster's own override those for joins and state."""
+    builder = SparkSession.builder.appName("tilltune").config(map={**_AT_STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -6,6 +6,7 @@ These results must count a row however late it is, so there are no watermarks. J
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,29 +29,32 @@ class StreamJob:
 
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: for good at an interval like '1 minute', or else until it has caught up."""
-
-        def commit(batch: DataFrame, batch_id: int) -> None:
-            # The batch id is published with the tables, so a batch replayed after a stop is recognised.
-            done = store.current().progress
-            if done is not None and batch_id <= done:
-                batch.write.format("noop").mode("append").save()
-                return
-            with store.revise() as tables:
-                if self.is_stateful:
-                    # Spark saves the state as the batch is computed, which must happen once and in full.
-                    batch = tables.overwrite("last_batch", batch)
-                self.apply_batch(tables, batch)
-                tables.progress = batch_id
-
-        writer = self.rows.writeStream.outputMode("update" if self.is_stateful else "append")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{store.folder}/checkpoint").foreachBatch(commit).start()
+        writer = (
+            self.rows.writeStream.outputMode("update" if self.is_stateful else "append")
+            .option("checkpointLocation", f"{store.folder}/checkpoint")
+            .foreachBatch(partial(self._commit, store))
+        )
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, store: TableStore) -> DataFrame:
         """Process everything that has arrived, and return the result table."""
         self.start(store).awaitTermination()
         return store.read(self.result)
 
+    def _commit(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        """Publish the batch's changes together with its id, by which a replay after a stop is recognised.
+
+        Spark saves a stream's state while the batch is computed. So a stateful batch is computed
+        exactly once and in full, even if it is a replay.
+        """
+        published = store.current().progress
+        if published is None or batch_id > published:
+            with store.revise() as tables:
+                self.apply_batch(tables, tables.overwrite("last_batch", batch) if self.is_stateful else batch)
+                tables.progress = batch_id
+        elif self.is_stateful:
+            batch.write.format("noop").mode("append").save()
+
 
 def with_first_sighting(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per batch, the distinct combinations of `columns` in it, and whether each `is_new` to the stream.
