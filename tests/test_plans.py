@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders as build
 from tests.comparison import assert_rows
 from tilltune.operators.joins import keyed_join
+from tilltune.plans.crawls.etl import responses_of
+from tilltune.plans.crawls.pages import scan_pages
 from tilltune.plans.marketplace import sales
 from tilltune.registry import QUERIES
 from tilltune.sources.schemas import TABLES
@@ -105,3 +108,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, plan_of, large_
     joined = keyed_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key", "count").agg(F.max("value"))
     assert len(joined.collect()) == 6001
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_hot_crawl_is_decoded_by_several_tasks(table, plan_of, large_tables):
+    body = build.page_body("items", [])
+    landed = [build.response(n, "items", f"L{n**5}", 0, body, crawl_id=n if n % 3 else 0) for n in range(9000)]
+    runs, responses = table("crawl_runs", map(build.run, range(9000))), table("api_responses", landed)
+    pages = scan_pages(responses_of(runs, responses.repartition(4)))
+    assert len(pages.collect()) == 9000
+    assert "skew=true" in plan_of(pages)

@@ -164,5 +164,6 @@ def _compose(passes: list[DataFrame]) -> DataFrame:
     labels = passes[-1]
     for earlier in reversed(passes[:-1]):
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        labels = earlier.join(onward, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        followed = keyed_join(earlier, onward, ["label"], "left")
+        labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels

@@ -10,9 +10,9 @@ from pyspark.sql.types import DateType, IntegralType
 def keyed_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, treating null as a value. The key columns are the left side's.
 
-    Use it also to join rows to an aggregate on the same key. A plain join would share the
-    aggregate's shuffle, and adaptive execution splits a hot key only in a join with shuffles of its
-    own. A null-safe comparison always gets them.
+    Use it also where an aggregation on the same key comes just before or after the join. A plain
+    join would share that aggregation's shuffle, and adaptive execution splits a hot key only in a
+    join with shuffles of its own. A null-safe comparison partitions differently, and so gets them.
     """
     renamed = {name: f"_right_{name}" for name in key}
     condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.numbers import or_zero
-from tilltune.operators.joins import lacking_match, within_span
+from tilltune.operators.joins import having_match, lacking_match, within_span
 from tilltune.operators.reports import stack_tables
 from tilltune.plans.crawls.assembly import (
     DEFAULT_CATEGORY,
@@ -73,10 +73,14 @@ class CheckedCrawls:
         return {**tables, FAULT_REPORT: self.faults.join(self.runs.select("crawl_id", *labels), "crawl_id")}
 
 
+def responses_of(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses of the given crawls, with those of a very large crawl still spread over many tasks."""
+    return having_match(within_span(responses, runs, "crawl_id"), runs, ["crawl_id"])
+
+
 def check_crawls(runs: DataFrame, responses: DataFrame) -> CheckedCrawls:
     """Decode and validate the crawls in `runs`. The responses of other crawls are not decoded."""
-    wanted = within_span(responses, runs, "crawl_id").join(runs, "crawl_id", "left_semi")
-    pages = materialize(scan_pages(wanted))
+    pages = materialize(scan_pages(responses_of(runs, responses)))
     faults = materialize(find_faults(runs, pages))
     if count := faults.count():
         log.warning("found %d faults; their crawls are not loaded but listed in %s", count, FAULT_REPORT)

@@ -43,7 +43,7 @@ def find_faults(runs: DataFrame, pages: DataFrame) -> DataFrame:
         "track_conflict": _track_conflicts(pages),
     }
     faults = stack_tables(findings, "fault").select("crawl_id", "fault", *REQUEST[1:], "response_id", "track_id")
-    return faults.distinct().join(runs, "crawl_id", "left_semi")
+    return having_match(faults.distinct(), runs, ["crawl_id"])
 
 
 def crawl_faults(faults: DataFrame) -> DataFrame:
