@@ -40,15 +40,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
-    system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{dirname(path)}/_draft-{uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{dirname(path)}/_draft-{uuid4().hex}"
+    system, target = _resolve(spark, draft)
+    stream = system.create(target, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{path} was written by another job")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other has yet."""
+    system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{new_path} was written by another job")
 
 
 class OwnFolder:
