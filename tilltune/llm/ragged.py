@@ -49,3 +49,11 @@ def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     lengths = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     return lists.flatten().to_numpy(zero_copy_only=False), lengths
+
+
+def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in the sorted array `known`, or -1."""
+    if not len(known):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(known, wanted)
+    return np.where(known.take(places, mode="clip") == wanted, places, -1)

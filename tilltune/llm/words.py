@@ -18,7 +18,7 @@ from tilltune.llm import ragged
 from tilltune.llm.frames import whole_text
 
 # Texts are worked on in portions of this size, which bounds a task's arrays whatever the batch size is.
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 18
 
 # Character classes, as bits. VISIBLE is everything but ASCII white space.
 VISIBLE, LETTER, UPPER, MARK, DIGIT = 1, 2, 4, 8, 16
@@ -48,6 +48,10 @@ class Characters:
         """The texts in lower case, with every character in its place."""
         return Characters(_lower_table().take(self.codes), self.offsets)
 
+    def whole(self) -> "Words":
+        """Each text as one word."""
+        return Words(self, self.offsets[:-1], np.diff(self.offsets) - 1)
+
     def words(self, classes: int) -> "Words":
         """The longest runs of characters that are in one of the classes."""
         edges = np.flatnonzero(np.diff((self.classes & classes) > 0, prepend=False))
