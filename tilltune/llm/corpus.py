@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and the weights of its sources."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",
 }
+# The sources, in the order of their names, get these weights in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -34,9 +34,9 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), seed: int = 0) -> DataFrame:
-    """The mixed corpus: each document as often as `count_copies` says, with its `epoch` from 0."""
+    """The mixed corpus: each row, unchanged, as often as `count_copies` says."""
     planned = _with_plan(docs, weights, budget, seed).where(F.col("copies") > 0)
-    return unwrap(planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))), "epoch")
+    return unwrap(planned.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def count_copies(docs: DataFrame, weights: DataFrame, budget: Budget = Budget(), seed: int = 0) -> DataFrame:

@@ -4,18 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltune.llm.capture_index import capture_histories, capture_index
-from tilltune.llm.corpus import read_table
+from tilltune.llm.corpus import SOURCE_WEIGHTS, read_table
 from tilltune.llm.frames import text_digest, whole_text
+from tilltune.llm.jaccard import similarity_classes
+from tilltune.llm.language_id import fit_languages, identify_languages
 from tilltune.llm.license_templates import NAMES, NOTICES
 from tilltune.llm.licenses import scan_licenses
 from tilltune.llm.mixing import count_copies, cycled_weights
+from tilltune.llm.piece_model import PieceModel
+from tilltune.llm.quality import fit_quality, judge_quality, stored_statistics
 from tilltune.llm.search import exact_top_k, quantized_vectors
+from tilltune.llm.sentence_pieces import checked_tokens
 from tilltune.llm.sharding import assign_shards, stored_size
+from tilltune.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from tilltune.llm.warc import read_warc, write_warc
 from tilltune.sources.scratch import materialize, output_folder
 
-SOURCE_WEIGHTS = (5, 2, 1)
-
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a common licence, and all the licences that its notices point to."""
@@ -41,6 +45,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    identified = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each page's entry in the capture index, after writing all pages as WARC and reading them back."""
     folder = f"{output_folder(spark, out_dir)}/warc"
@@ -50,12 +61,30 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return histories.select(*record, "url_key", "visit", "shard", "slot")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, by five-word shingles at 0.8 or more."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     vectors = quantized_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=1024)
     return exact_top_k(vectors.where(F.col("id") % 100 == 0), vectors, k=10).withColumnRenamed("id", "vec_id")
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return checked_tokens(read_table(spark, data_dir, "documents"), PieceModel.load())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    statistics = stored_statistics(read_table(spark, data_dir, "documents"))
+    judged = judge_quality(statistics, fit_quality(statistics, read_table(spark, data_dir, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in sixteen shards of nearly equal bytes, with equal texts kept together."""
     measured = read_table(spark, data_dir, "documents").select(
@@ -66,5 +95,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by models that have seen no label of the held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _listed(labels: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
