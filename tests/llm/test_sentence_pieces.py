@@ -48,7 +48,7 @@ def test_bpe_ids_equal_the_librarys_whatever_is_broadcast(spark, bpe, broadcast_
     rows = [*enumerate(texts), *ODD_ROWS]
     docs = with_clashes(frame(spark, rows), "ids", "word", "block")
     encoded = encode(docs, PieceModel(bpe), broadcast_words)
-    assert set(encoded.columns) == set(docs.columns)
+    assert set(encoded.columns) == {*docs.columns, "round_trip"}
     assert_library_ids(encoded, bpe, len(rows))
 
 

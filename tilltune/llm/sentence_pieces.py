@@ -8,6 +8,7 @@ lattice in the task that finally puts the block's ids together.
 
 import itertools
 import math
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilltune.functions.arrays import length
 from tilltune.llm import ragged
@@ -46,7 +48,8 @@ class _Spellings:
 def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_000_000) -> DataFrame:
     """Add the `ids` of each whole text, as the model's own encoder gives them, without start and end marks.
 
-    A null text has null ids and an empty one has none. Repeated rows are each encoded.
+    `round_trip` says whether they `decode` to the text again. A null text has null ids and an empty
+    one has none; both make the round trip. Repeated rows are each encoded.
     `broadcast_words` bounds the broadcast, at about 30 bytes a word, and does not affect the result.
     """
     spark = docs.sparkSession
@@ -57,9 +60,10 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_000_000)
     )
     # A retried task may cut other blocks. All its blocks go to one reader, which so never mixes two attempts.
     dealt = blocks.repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "task")
-    schema = rows.withColumn("ids", F.lit(None).cast("array<int>")).schema
+    schema = StructType([*rows.schema, *StructType.fromDDL("ids array<int>, round_trip boolean")])
     solved = best_paths(dealt, model).groupBy("task", "block")
-    return unwrap(solved.applyInArrow(lambda block: _assemble(block, model, common.value), schema), "ids")
+    encoded = solved.applyInArrow(lambda block: _assemble(block, model, common.value), schema)
+    return unwrap(encoded, "ids", "round_trip")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -81,8 +85,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 def checked_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and `ids`, and whether they make the `round_trip` back to its text."""
     encoded = encode(docs.select("doc_id", "text"), model)
-    round_trip = decode(F.col("ids"), model).eqNullSafe(F.col("text")).alias("round_trip")
-    return encoded.select("doc_id", length("ids").alias("n_tokens"), "ids", round_trip)
+    return encoded.select("doc_id", length("ids").alias("n_tokens"), "ids", "round_trip")
 
 
 def _common_spellings(docs: DataFrame, model: PieceModel, limit: int) -> _Spellings:
@@ -137,9 +140,12 @@ def _assemble(block: pa.Table, model: PieceModel, common: _Spellings) -> pa.Tabl
     rows = pa.ipc.open_stream(block["packed"].drop_null()[0].as_buffer()).read_next_batch()["row"]
     solved = block.filter(block["word"].is_valid())
     rare = _spellings(solved["word"].combine_chunks(), solved["path"].combine_chunks(), model)
-    encoded = [_look_up(model.split(texts), [common, rare], model) for _, texts in text_portions(rows.field("text"))]
-    is_null = rows.field("text").is_null().to_numpy(zero_copy_only=False)
-    return pa.table({"row": rows, "ids": pa.concat_arrays(encoded).take(pa.array(np.arange(len(rows)), mask=is_null))})
+    encoded, round_trip = [], []
+    for _, texts in text_portions(rows.field("text")):
+        encoded.append(_look_up(model.split(texts), [common, rare], model))
+        round_trip += map(operator.eq, model.decode(encoded[-1]), texts)
+    unless_null = pa.array(np.arange(len(rows)), mask=rows.field("text").is_null().to_numpy(zero_copy_only=False))
+    return pa.table({"row": rows, "ids": pa.concat_arrays(encoded).take(unless_null), "round_trip": round_trip})
 
 
 def _look_up(words: Words, known: Sequence[_Spellings], model: PieceModel) -> pa.ListArray:
