@@ -8,14 +8,14 @@ result is the path whose sorted list of merges comes first. The same fold thus s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltune.llm.piece_model import PieceModel
+from tilltune.llm.piece_model import FIRST_STEP, PieceModel
 
 # Ends each list of merges, so that of two lists that agree as far as both go, the longer comes first.
-_NO_MORE_MERGES = 2**31 - 1
+_NO_MORE_MERGES = FIRST_STEP - 1
 
 
 def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add to distinct rows the `path` of their normalised `word`: the `start`, `end` and `id` of each longer piece.
+    """Add to distinct rows the `path` of their normalised `word`: the steps that `PieceModel.spell` takes.
 
     Rows are grouped by all their columns, which takes no shuffle if they are partitioned by one of
     them. A null word has an empty path. The piece table is broadcast; the model bounds its size.
@@ -24,13 +24,13 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
     length, start = F.length("word"), F.col("start")
     last_end = F.greatest(F.least(start + model.longest_piece, F.coalesce(length, F.lit(0))), start + 2)
     keeps_word = F.col("end") == 2
-    edge = F.when(F.col("id").isNotNull(), F.struct("end", "start", "id", "cost"))
+    edge = F.when(F.col("moves").isNotNull(), F.struct("end", "start", *pieces.drop("piece").columns))
     return (
         words.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - 2, F.lit(0)))))
         .withColumn("end", F.explode(F.sequence(start + 2, last_end)))
         .withColumn("piece", F.substring("word", start + 1, F.col("end") - start))
         .join(F.broadcast(pieces), "piece", "left")
-        .where(F.col("id").isNotNull() | keeps_word)
+        .where(F.col("moves").isNotNull() | keeps_word)
         .groupBy(*words.columns)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
         .select(*words.columns, _viterbi(F.col("edges"), F.coalesce(length, F.lit(0)), model.is_bpe).alias("path"))
@@ -38,21 +38,24 @@ def best_paths(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _viterbi(edges: Column, length: Column, is_bpe: bool) -> Column:
-    """Fold over the edges by their end. The state has the best cost and path so far for every prefix."""
-    nothing = F.array(F.lit(_NO_MORE_MERGES)) if is_bpe else F.lit(0.0)
-    no_path = F.array().cast("array<struct<start: int, end: int, id: int>>")
+    """Fold over the edges by their end. The state has the best route so far for every prefix.
 
-    def plus(cost: Column, edge: Column) -> Column:
+    A unigram route is its cost and its steps. Spark copies the state at every edge, so a BPE route is
+    one flat sorted array: its merges, the end mark, and its steps.
+    """
+    no_steps = F.array(F.lit(_NO_MORE_MERGES))
+
+    def extend(route: Column, edge: Column) -> Column:
+        moves = F.transform(edge["moves"], lambda move: move + edge["start"])
         if is_bpe:
-            return F.sort_array(F.concat(cost, F.transform(edge["cost"], lambda merge: merge + edge["start"])))
-        return cost + edge["cost"]
+            return F.sort_array(F.concat(route, moves))
+        return F.struct((route["cost"] + edge["cost"]).alias("cost"), F.concat(route["steps"], moves).alias("steps"))
 
     def relax(best: Column, edge: Column) -> Column:
-        before, end = F.get(best, edge["start"]), edge["end"]
-        step = F.struct(*(edge[name].alias(name) for name in ("start", "end", "id")))
-        offer = F.struct(plus(before["cost"], edge).alias("cost"), F.array_append(before["path"], step).alias("path"))
+        offer, end = extend(F.get(best, edge["start"]), edge), edge["end"]
         # Single characters cost nothing, so what is best up to this end is so far best for all longer prefixes.
         return F.concat(F.slice(best, 1, end), F.array_repeat(F.least(F.get(best, end), offer), F.size(best) - end))
 
-    initial = F.array_repeat(F.struct(nothing.alias("cost"), no_path.alias("path")), length + 1)
-    return F.aggregate(edges, initial, relax, lambda best: F.element_at(best, -1)["path"])
+    empty = no_steps if is_bpe else F.struct(F.lit(0.0).alias("cost"), no_steps.alias("steps"))
+    route = F.aggregate(edges, F.array_repeat(empty, length + 1), relax, lambda best: F.element_at(best, -1))
+    return F.filter(route if is_bpe else route["steps"], lambda move: move >= FIRST_STEP)

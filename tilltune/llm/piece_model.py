@@ -16,6 +16,9 @@ from tilltune.llm.words import Characters, Words
 
 # The longest word that gets a lattice, whose fold is quadratic in that length.
 MAX_WORD = 256
+# A move at some place in a word is a merge, rank * MAX_WORD + place, or a step, FIRST_STEP + id * MAX_WORD + place.
+FIRST_STEP = 1 << 40
+_UNKNOWN_PENALTY = 10
 _SPACE = "▁"
 _KIND = ModelProto.SentencePiece
 _PAIR_SLOTS = 1 << 22
@@ -35,6 +38,7 @@ class PieceModel:
             raise ValueError("user-defined pieces, unused pieces and white space as a suffix are not supported")
         self.is_bpe = training.model_type == TrainerSpec.BPE
         self._ids = {piece.piece: id for id, piece in enumerate(self._proto.pieces) if piece.type == _KIND.NORMAL}
+        self._lengths = np.array([len(piece.piece) for piece in self._proto.pieces])
         self.longest_piece = max(map(len, self._ids))
 
     def __reduce__(self) -> tuple:
@@ -47,23 +51,21 @@ class PieceModel:
 
     @cached_property
     def piece_table(self) -> pa.Table:
-        """The `piece`, `id` and `cost` of all pieces of several characters. Single characters cost nothing.
+        """Each `piece` of several characters, with the `moves` that it makes at the start of a word.
 
-        A unigram piece costs what it loses against spelling its characters. A BPE piece costs the merges
-        that build it, each as rank * MAX_WORD + place; one that its own merges do not build never occurs.
+        A unigram piece makes one step, at the `cost` that it has over spelling its characters. A BPE piece
+        also makes the merges that build it. One that its own merges do not build never occurs.
         """
         scores = {piece: self._proto.pieces[id].score for piece, id in self._ids.items()}
+        steps = {piece: [FIRST_STEP + id * MAX_WORD] for piece, id in self._ids.items() if len(piece) > 1}
         if self.is_bpe:
             order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
             ranks = {piece: order[score] for piece, score in scores.items()}
-            costs = {piece: merges for piece in scores if (merges := _merges(piece, ranks))}
-        else:
-            unknown = min(scores.values()) - 10
-            spelled = {piece: sum(scores.get(each, unknown) for each in piece) for piece in scores if len(piece) > 1}
-            costs = {piece: score - scores[piece] for piece, score in spelled.items()}
-        ids = pa.array([self._ids[piece] for piece in costs], pa.int32())
-        cost_type = pa.list_(pa.int32()) if self.is_bpe else pa.float64()
-        return pa.table({"piece": list(costs), "id": ids, "cost": pa.array(list(costs.values()), cost_type)})
+            moves = {piece: merges + step for piece, step in steps.items() if (merges := _merges(piece, ranks))}
+            return pa.table({"piece": list(moves), "moves": list(moves.values())})
+        unknown = min(scores.values()) - _UNKNOWN_PENALTY
+        costs = [sum(scores.get(character, unknown) for character in piece) - scores[piece] for piece in steps]
+        return pa.table({"piece": list(steps), "moves": list(steps.values()), "cost": costs})
 
     def split(self, texts: list[str]) -> Words:
         """Normalise the texts and cut them into words between any two characters that no piece has side by side."""
@@ -79,16 +81,17 @@ class PieceModel:
     def spell(self, words: Words, paths: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words, and their offsets: the pieces on each word's path, and between them single characters."""
         codes, offsets = words.codes(), ragged.offsets_of(words.lengths)
-        edges, counts = paths.flatten(), paths.value_lengths().to_numpy()
-        start, end, id = (edges.field(name).to_numpy() for name in ("start", "end", "id"))
+        steps, counts = ragged.from_lists(paths)
+        id, start = np.divmod(steps - FIRST_STEP, MAX_WORD)
         first = start + np.repeat(offsets[:-1], counts)
         distinct, numbers = np.unique(codes, return_inverse=True)
         spellings, lengths = ragged.from_lists(pa.array(map(self._spelling, distinct.tolist()), pa.list_(pa.int32())))
 
         sources, widths = ragged.offsets_of(lengths)[numbers], lengths[numbers]
-        widths[ragged.ranges(first, end - start)] = 0
+        widths[ragged.ranges(first, self._lengths[id])] = 0
         sources[first], widths[first] = len(spellings) + np.arange(len(id)), 1
-        return np.append(spellings, id)[ragged.ranges(sources, widths)], ragged.offsets_of(widths)[offsets]
+        ids = np.append(spellings, id.astype(np.int32))[ragged.ranges(sources, widths)]
+        return ids, ragged.offsets_of(widths)[offsets]
 
     def spell_overlong(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of words beyond MAX_WORD, from the model's own sequential encoder."""

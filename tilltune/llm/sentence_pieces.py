@@ -128,8 +128,10 @@ def _pack(batches: Iterator[pa.RecordBatch], model: PieceModel, common: _Spellin
             with pa.ipc.new_stream(sink, batch.schema, options=_compressed()) as writer:
                 writer.write(batch[rows])
             keys = [np.full(len(rare) + 1, key, np.int32) for key in (task, next(numbers))]
-            packed = pa.array([None] * len(rare) + [sink.getvalue().to_pybytes()], pa.binary())
-            yield pa.record_batch([*keys, pa.concat_arrays([rare, pa.nulls(1, pa.string())]), packed], schema=_BLOCKS)
+            packed = pa.array([sink.getvalue().to_pybytes()] + [None] * len(rare), pa.binary())
+            # Edges are grouped by sorting, which is quick if the words come in order.
+            in_order = pa.concat_arrays([pa.nulls(1, pa.string()), rare.sort()])
+            yield pa.record_batch([*keys, in_order, packed], schema=_BLOCKS)
 
 
 def _compressed() -> pa.ipc.IpcWriteOptions:
