@@ -4,7 +4,7 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from tilltune.llm import ragged
 from tilltune.llm.frames import whole_text
@@ -24,6 +25,9 @@ PORTION_BYTES = 1 << 18
 VISIBLE, LETTER, UPPER, MARK, DIGIT = 1, 2, 4, 8, 16
 _CATEGORY_BITS = {"Lu": LETTER | UPPER, "Nd": DIGIT, "Mn": MARK, "Mc": MARK}
 _CATEGORY_BITS |= dict.fromkeys(("Ll", "Lt", "Lm", "Lo"), LETTER)
+# Beyond this length, some patterns of two letters have the same polynomial modulo 2**64 whatever its base.
+_POLYNOMIAL_LENGTH = 256
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,13 @@ class Characters:
         """The class bits of each character."""
         return _class_table().take(self.codes)
 
+    @cached_property
+    def prefix_sums(self) -> np.ndarray:
+        """For each place, the sum of the characters before it, each times the power of its own place."""
+        sums, (powers, _) = np.zeros(len(self.codes) + 1, np.uint64), _powers(len(self.codes).bit_length())
+        np.multiply(self.codes, powers[: len(self.codes)], out=sums[1:])
+        return np.cumsum(sums, out=sums)
+
     def lowered(self) -> "Characters":
         """The texts in lower case, with every character in its place."""
         return Characters(_lower_table().take(self.codes), self.offsets)
@@ -78,12 +89,12 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: its characters times a random factor for each place."""
-        places = ragged.ranges(0, self.lengths)
-        terms = (scramble(np.arange(self.lengths.max(initial=0))) | np.uint64(1)).take(places)
-        places += np.repeat(self.starts, self.lengths)
-        terms *= self.characters.codes.take(places) + np.uint32(1)
-        return scramble(ragged.sums(terms, ragged.offsets_of(self.lengths)))
+        """A 64-bit hash of each word: a polynomial in its characters, from the difference of two prefix sums."""
+        sums, (_, inverse_powers) = self.characters.prefix_sums, _powers(len(self.characters.codes).bit_length())
+        hashes = (sums.take(self.starts + self.lengths) - sums.take(self.starts)) * inverse_powers.take(self.starts)
+        for word in np.flatnonzero(self.lengths > _POLYNOMIAL_LENGTH):
+            hashes[word] = xxh3_64_intdigest(self.characters.codes[self.starts[word] :][: self.lengths[word]])
+        return scramble(hashes + self.lengths.astype(np.uint64))
 
     def codes(self) -> np.ndarray:
         """The code points of all words, with nothing between them."""
@@ -147,6 +158,13 @@ def per_text(compute: Callable[[list[str]], Mapping], schema: str, limit: int =
     return analyse_texts(whole_text())
 
 
+@lru_cache(maxsize=4)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place i below 2**bits, the base to the powers i + 1 and -i, modulo 2**64."""
+    rising, falling = (np.full(1 << bits, pow(_BASE, step, 2**64), np.uint64).cumprod() for step in (1, -1))
+    return rising, falling * np.uint64(_BASE)
+
+
 @cache
 def _class_table() -> np.ndarray:
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
