@@ -3,13 +3,17 @@
 import random
 import re
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tilltune.llm.corpus import TABLES
+
 SYLLABLES = {
     "aa": ("th", "er", "on", "ing", "wh", "sh", "ed", "ly"),
     "bb": ("sch", "ung", "ü", "keit", "pf", "tz", "ach", "ä"),
@@ -34,9 +38,9 @@ ODD_TEXTS = (
     "one",
     "12 345 -- !?",
     "a\x00b \x00 a\x00 a",
-    "no break space\u0085next\x1cfile line",
-    "İSTANBUL ǅ ẞ K Σίσυφος",
-    "🙂🙂 漢字かな \U0010ffff é",
+    "no\u00a0break space\u0085next\x1cfile\u2028line",
+    "İSTANBUL ǅ ẞ \u212a Σίσυφος",
+    "🙂🙂 漢字かな \U0010ffff e\u0301",
     "  leading and trailing  \n\n",
     "x" * 70_000,
     prose(40_000, seed=1),
@@ -47,11 +51,21 @@ ODD_ROWS = (*enumerate(ODD_TEXTS, 1000), (1003, "one"), (1003, "two"), (None, "o
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """The rows, spread over two tasks."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
-    return spark.createDataFrame(table, schema).coalesce(2)
+    return spark.createDataFrame(_arrow_table(rows, schema), schema).coalesce(2)
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns under names that an operator may want for itself, and one that needs quoting."""
     return rows.withColumns({name: F.lit("mine") for name in ("row", "fields", "count", "a.b", *names)})
+
+
+def data_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write all corpus tables. Those not given are empty, and columns that a row stops short of are null."""
+    for name, schema in TABLES.items():
+        pq.write_table(_arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=False)) for row in rows], fields)

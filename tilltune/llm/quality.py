@@ -4,6 +4,7 @@ The forest learns what good documents look like from a bounded sample of them. I
 one that misjudges the fewest of all labelled documents. Texts are read in place and never shuffled.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ STATISTICS = (
 )
 # The anomaly from which a document is rejected if no label says otherwise.
 DEFAULT_THRESHOLD = 0.75
+_COUNTS = ", ".join(f"{name} long" for name in STATISTICS)
 _REPEAT_WINDOW = 3
 _SCORE_BINS = 1000
 _ROWS_AT_ONCE = 256
@@ -38,6 +40,12 @@ class QualityModel:
     forest: IsolationForest | None
     threshold: float = DEFAULT_THRESHOLD
 
+    def anomaly(self, counts: Mapping) -> np.ndarray:
+        """The forest's score for each document, from a column for each of `STATISTICS`; 0 without a forest."""
+        points = _ratios(counts)
+        parts = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+        return np.concatenate([self.forest.anomaly(part) for part in parts]) if self.forest else np.zeros(len(points))
+
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """Add the counts of `STATISTICS` for each whole text. All are 0 for a null or empty text.
@@ -46,7 +54,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     the lines with a word that equal an earlier line, `n_repeat_words` the words in any window of three
     that occurs more than once, and `n_plain_words` those of letters alone.
     """
-    return with_fields(docs, per_text(_count, ", ".join(f"{name} long" for name in STATISTICS)))
+    return with_fields(docs, per_text(_count, _COUNTS))
 
 
 def stored_statistics(docs: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def fit_quality(
 
     def grow(rows: DataFrame) -> IsolationForest | None:
         drawn = rows.orderBy(F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)).limit(trees * rows_per_tree)
-        points = _points(drawn.select(_features()).toArrow().column(0))
+        points = _ratios(drawn.toArrow())
         return IsolationForest.grow(points, trees, rows_per_tree, seed) if len(points) > 1 else None
 
     forest = grow(labelled.where(F.col("label") == 1))
@@ -76,48 +84,52 @@ def fit_quality(
 
 def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add `base_failed` for the hard rules, the forest's `anomaly`, and whether the document is `kept` by both."""
-    judged = statistics.withColumns({"base_failed": _fails_rules(), "anomaly": _anomaly(model.forest)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold))
+    judged = statistics.withColumns({"base_failed": _fails_rules(), "anomaly": _anomaly(model)})
+    return judged.withColumn("kept", _is_kept(model))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that the rules and the model keep, unchanged. Null and empty texts are too short."""
-    return unwrap(judge_quality(rule_statistics(wrap(docs, text=F.col("text"))), model).where("kept"))
+
+    def count_and_score(texts: list[str]) -> dict:
+        counts = _count(texts)
+        return counts | {"anomaly": model.anomaly(counts)}
+
+    judged = with_fields(wrap(docs, text=F.col("text")), per_text(count_and_score, f"{_COUNTS}, anomaly double"))
+    return unwrap(judged.where(_is_kept(model)))
 
 
 def _fails_rules() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def _features() -> Column:
-    """Ratios only, so that a document is not odd merely for being long."""
-    punctuation = F.col("word_chars") - F.col("n_letters") - F.col("n_digits")
-    per_word = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_plain_words")
-    per_character = (F.col("n_symbols"), F.col("n_capitals"), F.col("n_digits"), punctuation)
-    return F.array(
-        *(F.col(count) / F.greatest("n_words", F.lit(1)) for count in per_word),
-        *(count / F.greatest("word_chars", F.lit(1)) for count in per_character),
-    )
+def _is_kept(model: QualityModel) -> Column:
+    return ~_fails_rules() & (F.col("anomaly") < model.threshold)
 
 
-def _points(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values, lengths = ragged.from_lists(features)
-    return values.reshape(len(lengths), lengths.max(initial=0))
+def _ratios(counts: Mapping) -> np.ndarray:
+    """The forest's features. They are all ratios, so that a document is not odd merely for being long."""
+    count = {name: np.asarray(counts[name]) for name in STATISTICS}
+    count["punctuation"] = count["word_chars"] - count["n_letters"] - count["n_digits"]
+    per = {
+        "n_words": ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_plain_words"),
+        "word_chars": ("n_symbols", "n_capitals", "n_digits", "punctuation"),
+    }
+    return np.stack([count[part] / np.maximum(count[whole], 1) for whole in per for part in per[whole]], axis=1)
 
 
-def _anomaly(forest: IsolationForest | None) -> Column:
+def _anomaly(model: QualityModel) -> Column:
     @F.arrow_udf("double")
-    def isolate(features: pa.Array) -> pa.Array:
-        parts = np.array_split(_points(features), len(features) // _ROWS_AT_ONCE + 1)
-        return pa.array(np.concatenate([forest.anomaly(part) for part in parts]))
+    def isolate(counts: pa.Array) -> pa.Array:
+        return pa.array(model.anomaly(pa.RecordBatch.from_struct_array(counts)))
 
-    return isolate(_features()) if forest else F.lit(0.0)
+    return isolate(F.struct(*STATISTICS))
 
 
 def _best_threshold(labelled: DataFrame, forest: IsolationForest) -> float:
     """The middle one of the thresholds with the fewest errors, from a histogram of all labelled rows."""
     counts = np.zeros((2, _SCORE_BINS + 1), np.int64)
-    binned = labelled.select("label", F.floor(_anomaly(forest) * _SCORE_BINS).alias("bin"))
+    binned = labelled.select("label", F.floor(_anomaly(QualityModel(forest)) * _SCORE_BINS).alias("bin"))
     for label, place, count in binned.groupBy("label", "bin").count().collect():
         counts[label, place] = count
     bad_kept, good_kept = ragged.offsets_of(counts[0]), ragged.offsets_of(counts[1])
