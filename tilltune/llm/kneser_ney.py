@@ -11,17 +11,14 @@ from tilltune.llm import ragged
 
 ORDER = 3
 TOKEN_BITS = 20
-# The token that stands before and after every sequence.
-BOUNDARY = 0
 _DISCOUNT = 0.75
 
 
 def ngrams(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each token of some sequences, and at the boundary after each sequence."""
-    starts = ragged.offsets_of(lengths + ORDER)
-    padded = np.full(starts[-1], BOUNDARY, np.int64)
-    padded[ragged.ranges(starts[:-1] + ORDER - 1, lengths)] = tokens
-    ends = ragged.ranges(starts[:-1] + ORDER - 1, lengths + 1)
+    """The n-gram that ends at each token of some sequences. Each sequence is preceded by the token 0."""
+    starts = ragged.offsets_of(lengths + ORDER - 1)
+    padded, ends = np.zeros(starts[-1], np.int64), ragged.ranges(starts[:-1] + ORDER - 1, lengths)
+    padded[ends] = tokens
     return sum(padded[ends - back] << (back * TOKEN_BITS) for back in range(ORDER))
 
 
@@ -54,7 +51,8 @@ class KneserNey:
         for length in range(ORDER, 0, -1):
             histories, history, followers = np.unique(grams >> TOKEN_BITS, return_inverse=True, return_counts=True)
             totals = np.bincount(history, counts)
-            orders.append(_Order(grams, (counts - _DISCOUNT) / totals[history], histories, _DISCOUNT * followers / totals))
+            discounted = (counts - _DISCOUNT) / totals[history]
+            orders.append(_Order(grams, discounted, histories, _DISCOUNT * followers / totals))
             grams, counts = np.unique(last_tokens(grams, length - 1), return_counts=True)
         return cls(tuple(reversed(orders)), base)
 

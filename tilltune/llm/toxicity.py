@@ -4,13 +4,14 @@ A text's evidence is the difference of its two log-likelihoods, per word. Both m
 same pooled counts, so an expression that one class has never seen is unlikely there but not impossible.
 
 A few words in a hundred make a text toxic, and chance differences between the classes in all the
-other words, or in their mix of languages, would drown them. So a word has counts of its own only if
-it is significantly more frequent in toxic text. Otherwise it backs off to its stem, then to the pair
-it forms with the word before, and last to one token that both classes spell out alike.
+other words, or in their mix of languages, would drown them. So only expressions that are
+significantly more frequent in toxic text have tokens of their own: a word's stem, or else the word, or
+else its pair with the word before. All other words share one token, which both classes spell out alike.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +20,30 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.frames import agreed_labels, unwrap, with_fields, wrap
-from tilltune.llm.kneser_ney import BOUNDARY, TOKEN_BITS, KneserNey, last_tokens, ngrams
+from tilltune.llm.kneser_ney import TOKEN_BITS, KneserNey, last_tokens, ngrams
 from tilltune.llm.words import DIGIT, LETTER, MARK, Characters, Words, per_text, scramble, text_portions
 from tilltune.sources.scratch import materialize
 
 THRESHOLD = 0.7
 # Bounds on what is gathered from the sample into a model. The most frequent entries are kept.
-MAX_EXPRESSIONS = (1 << TOKEN_BITS) - 2
+MAX_EXPRESSIONS = (1 << TOKEN_BITS) - 1
 MAX_NGRAMS = 2_000_000
-_SHARED_TOKEN = BOUNDARY + 1
 _STEM_LETTERS = 5
 _MIN_CONTEXTS = 3
 _MIN_RATE_RATIO = 4
+# This much of a score is the evidence itself, which ranks texts where the curve is flat.
+_TILT = 0.01
 _TALLY_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the `telling` expressions, both models, and the map from evidence to log odds."""
+    """The sorted hashes of the `telling` expressions, both models, and the `curve` of toxicity by evidence."""
 
     telling: np.ndarray
     ordinary: KneserNey
     toxic: KneserNey
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: tuple[tuple[float, float], ...] = ((0.0, 0.0),)
 
     def judge(self, texts: list[str]) -> dict[str, np.ndarray]:
         """The `evidence` and the `score` of each text."""
@@ -50,8 +51,16 @@ class ToxicityModel:
         encoded = pa.array(grams).dictionary_encode()
         distinct = encoded.dictionary.to_numpy()
         ratios = np.log(self.toxic.probabilities(distinct)) - np.log(self.ordinary.probabilities(distinct))
-        evidence = ragged.sums(ratios[encoded.indices.to_numpy()], ragged.offsets_of(counts)) / counts
-        return {"evidence": evidence, "score": _sigmoid(self.slope * evidence + self.intercept) * (counts > 1)}
+        evidence = ragged.sums(ratios[encoded.indices.to_numpy()], ragged.offsets_of(counts)) / np.maximum(counts, 1)
+        calibrated, rising = np.interp(evidence, *np.transpose(self.curve)), (1 + np.tanh(evidence)) / 2
+        return {"evidence": evidence, "score": (calibrated + _TILT * (rising - calibrated)) * (counts > 0)}
+
+
+class _Step(NamedTuple):
+    lowest: float
+    highest: float
+    toxic: int
+    documents: int
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_000, seed: int = 0) -> ToxicityModel:
@@ -68,7 +77,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_0
     grams = _tally(sample, lambda texts: _token_grams(texts, telling)[0])
     counted = grams.orderBy(F.desc("count"), "value", "label").limit(MAX_NGRAMS).toArrow().sort_by("value")
     label, gram, count = (counted[name].to_numpy() for name in ("label", "value", "count"))
-    pooled = np.bincount(last_tokens(gram, 1), count, _SHARED_TOKEN + 1 + len(telling)) + 1
+    pooled = np.bincount(last_tokens(gram, 1), count, len(telling) + 1) + 1
     models = (KneserNey.estimate(gram[label == own], count[label == own], pooled / pooled.sum()) for own in (0, 1))
     model = ToxicityModel(telling, *models)
     return _calibrated(model, sample) if len(telling) else model
@@ -105,12 +114,12 @@ def _expressions(words: Words) -> np.ndarray:
 
 
 def _token_grams(texts: list[str], telling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of the texts' tokens, and how many each text has."""
+    """The n-grams of the texts' tokens, and how many each text has. The shared token is 0."""
     words = _words(texts)
     word, stem, pair = (ragged.find(telling, hashes) for hashes in _expressions(words))
-    single = np.where(word >= 0, word, stem)
+    single = np.where(stem >= 0, stem, word)
     entry = np.where((single >= 0) | _previous(single >= 0, words), single, pair)
-    return ngrams(_SHARED_TOKEN + 1 + entry, words.counts), words.counts + 1
+    return ngrams(entry + 1, words.counts), words.counts
 
 
 def _tally(sample: DataFrame, values_of: Callable[[list[str]], np.ndarray]) -> DataFrame:
@@ -163,26 +172,17 @@ def _telling_expressions(sample: DataFrame) -> np.ndarray:
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Fit the log odds to the sample's evidence by Newton's method, with Platt's softened labels."""
-    binned = score_toxicity(sample, model).groupBy("label", F.round("evidence", 4)).count()
-    label, evidence, count = np.array(sorted(binned.collect())).T
-    toxic, ordinary = count @ label, count @ (1 - label)
-    wanted = np.where(label == 1, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    inputs = np.stack((evidence, np.ones(len(evidence))))
-
-    def loss(line: np.ndarray) -> float:
-        return count @ (np.logaddexp(0, line @ inputs) - wanted * (line @ inputs))
-
-    line = np.zeros(2)
-    while True:
-        score = _sigmoid(line @ inputs)
-        curvature = inputs * (count * score * (1 - score)) @ inputs.T
-        step = np.linalg.pinv(curvature) @ inputs @ (count * (score - wanted))
-        better = min((line - step / 2**halvings for halvings in range(20)), key=loss)
-        if not loss(better) < loss(line) - 1e-9:
-            return replace(model, slope=line[0], intercept=line[1])
-        line = better
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    """Fit the share of toxic documents as a rising curve of the evidence, by pooling adjacent violators.
+
+    Evidence has a long tail, so a few wrong labels would tilt a logistic curve; this one they do not.
+    """
+    binned = score_toxicity(sample, model).groupBy(F.round("evidence", 3)).agg(F.sum("label"), F.count("*"))
+    steps: list[_Step] = []
+    for evidence, toxic, count in sorted(binned.collect()):
+        step = _Step(evidence, evidence, toxic, count)
+        while steps and steps[-1].toxic * step.documents >= step.toxic * steps[-1].documents:
+            below = steps.pop()
+            step = _Step(below.lowest, evidence, below.toxic + step.toxic, below.documents + step.documents)
+        steps.append(step)
+    curve = [(edge, step.toxic / step.documents) for step in steps for edge in (step.lowest, step.highest)]
+    return replace(model, curve=tuple(curve))
