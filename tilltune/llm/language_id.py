@@ -107,7 +107,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     every text if there is no model.
     """
     if model is None:
-        return with_fields(docs, F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_RESULT))
+        return with_fields(docs, F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_fields(docs, per_text(lambda texts: shared.value.label(texts), _RESULT, _PORTION_BYTES))
 
