@@ -3,14 +3,14 @@
 `edges` holds each undirected edge once, as `a` < `b`, with a `weight` where that matters. A node's
 neighbours are only ever aggregated, never collected, so a hub is no harder than any hot join key.
 Loops write their state to the shared scratch folder, which keeps plans short and survives the loss
-of an executor.
+of an executor. Each state is removed once the next is written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.operators.joins import keyed_join
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, release
 
 # PageRank steps in one plan share one shuffle of the edges, but a longer plan takes longer to prepare.
 _STEPS_PER_PLAN = 5
@@ -29,7 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("a", "b")
     while not passes or not edges.isEmpty():
         passes.append(materialize(_lowest_nearby(edges, seed=len(passes))))
-        edges = materialize(_relabel(edges, passes[-1]).where(F.col("a") != F.col("b")).distinct())
+        earlier, edges = edges, materialize(_relabel(edges, passes[-1]).where(F.col("a") != F.col("b")).distinct())
+        if len(passes) > 1:
+            release(earlier)
+    release(edges)
     return _compose(passes)
 
 
@@ -50,6 +53,7 @@ def pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         .select("node", "target", (F.col("weight") / F.col("strength")).alias("chance"))
     )
     scores = nodes.select("node", F.lit(1 / count).alias("score"))
+    superseded = [nodes]
     for step in range(1, steps + 1):
         received = F.sum(F.col("score") * F.col("chance"))
         scores = (
@@ -59,6 +63,8 @@ def pagerank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
         )
         if step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(*superseded)
+            superseded = [scores]
     return scores
 
 
@@ -70,16 +76,20 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     and modularity only rises. The search ends with a pass that gains less than `min_gain`.
     """
     heaviest = F.min(F.struct(-F.col("weight"), "b"))["b"].alias("b")
-    passes = [materialize(connected_components(materialize(both_ways(edges).groupBy("a").agg(heaviest))))]
+    superseded = [materialize(both_ways(edges).groupBy("a").agg(heaviest))]
+    passes = [connected_components(superseded[0])]
     total_weight = edges.agg(F.sum("weight")).first()[0]
     while total_weight:
         edges = materialize(_relabel(edges, passes[-1]).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        merges = materialize(_best_merges(edges, total_weight))
+        merges = _best_merges(edges, total_weight)
         groups = degrees(edges).join(merges.withColumnRenamed("b", "node"), "node", "left")
-        passes.append(groups.select("node", F.coalesce("a", "node").alias("label")))
-        gain = merges.agg(F.sum("gain")).first()[0]
+        passes.append(materialize(groups.select("node", F.coalesce("a", "node").alias("label"), "gain")))
+        release(*superseded)
+        superseded = [edges]
+        gain = passes[-1].agg(F.sum("gain")).first()[0]
         if gain is None or gain < min_gain:
             break
+    release(*superseded)
     return _compose(passes)
 
 
@@ -99,11 +109,13 @@ def follow_links(links: DataFrame, starts: DataFrame) -> DataFrame:
             .agg((F.min("step") + stride).alias("arrival"))
         )
         onward = state.select(F.col("node").alias("target"), F.col("target").alias("further"))
+        earlier = state
         state = materialize(
             state.join(arrivals, "node", "left")
             .join(onward, "target", "left")
             .select("node", F.col("further").alias("target"), F.coalesce("step", "arrival").alias("step"))
         )
+        release(earlier)
         stride *= 2
     return state.select("node", "step").dropna(subset="step")
 
@@ -159,11 +171,15 @@ def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _compose(passes: list[DataFrame]) -> DataFrame:
     """Follow the first pass's labels through all later ones, starting from the smallest table.
 
-    A label that the next pass lacks is final.
+    A label that the next pass lacks is final. One stored table takes the place of all the passes.
     """
+    if len(passes) == 1:
+        return passes[0]
     labels = passes[-1]
     for earlier in reversed(passes[:-1]):
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
         followed = keyed_join(earlier, onward, ["label"], "left")
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+    labels = materialize(labels)
+    release(*passes)
     return labels

@@ -2,19 +2,23 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltune.sources.files import OwnFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_MADE_IN_CALL: ContextVar[list[DataFrame]] = ContextVar("made_in_call")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below `spark.checkpoint.dir` that lasts as long as the application."""
-    folder = OwnFolder(spark, _shared_folder(spark), f"tilltune-{purpose}")
-    folder.discard_on_exit()
-    return folder.path
+    return _own_folder(spark, purpose).path
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -29,9 +33,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns, and the planner knows the table's true size when it chooses joins.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _own_folder(spark, "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[stored] = folder
+    _MADE_IN_CALL.get([]).append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that no plan will read again, instead of keeping them until the end."""
+    for stored in tables:
+        _FOLDERS.pop(stored).discard()
+
+
+def releases_scratch[**Arguments, Result](function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """When the function ends, `release` all that it materialized, except its result, which must not read the rest."""
+
+    @wraps(function)
+    def call(*arguments: Arguments.args, **named: Arguments.kwargs) -> Result:
+        made, result = [], None
+        scope = _MADE_IN_CALL.set(made)
+        try:
+            result = function(*arguments, **named)
+            return result
+        finally:
+            _MADE_IN_CALL.reset(scope)
+            _MADE_IN_CALL.get([]).extend(stored for stored in made if stored is result)
+            release(*(stored for stored in made if stored is not result and stored in _FOLDERS))
+
+    return call
 
 
 @contextmanager
@@ -44,6 +75,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_folder(spark), f"tilltune-{purpose}")
+    folder.discard_on_exit()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
