@@ -82,6 +82,19 @@ def test_recommendations_never_learn_from_a_hidden_track_and_run_out_gracefully(
     assert_rows(found, [("L1", 1, "x", "e"), ("L1", 2, "z", "e"), ("L1", 3, "y", "e")])
 
 
+def test_recommendations_learn_from_all_of_a_very_long_playlist(table):
+    long = [f"t{number}" for number in range(3000)]
+    playlists = {"whole": [*long, "hidden"], "nearly": [*long[10:], "hidden"]}
+    playlists |= {f"other {number}": ["hit 1", "hit 2"] for number in range(5)}
+    docs = [
+        build.document(number, playlist, [build.item(track) for track in tracks])
+        for number, (playlist, tracks) in enumerate(playlists.items())
+    ]
+    found = recommendations.playlist_track_recommendations(table("playlist_docs", docs))
+    expected = [*(("nearly", track) for track in long[:10]), ("whole", "hit 1"), ("whole", "hit 2")]
+    assert_rows(found.select("playlist_id", "track_id"), expected)
+
+
 def test_category_prediction_beats_the_commonest_category(spark, large_dir):
     first_entries = """
         SELECT DISTINCT ON (id) id, category_id, fetched_at < '2023-05-22'

@@ -1,22 +1,21 @@
-"""Suggesting further tracks for playlists from the tracks that other playlists combine.
+"""Suggesting further tracks for playlists from the tracks that similar playlists hold.
 
-The model is a set of rules "playlists with this track also have that one". A track scores by the
-rules that lead to it from a playlist's tracks. Tracks without any such rule follow by popularity,
-so every playlist gets its full number of suggestions.
+Playlists are grouped several times over by MinHash, which puts two together with the probability of
+their overlap (Das et al., "Google News Personalization", 2007). Every track of every playlist counts
+towards the charts of that playlist's groups, and a playlist is offered the best of its charts that
+it lacks. No pairs are formed, so the work is linear in the tracks however long a playlist is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.operators.joins import keyed_join
-from tilltune.operators.ranking import top_k, top_k_per_group
+from tilltune.operators.ranking import top_k_per_group
+from tilltune.operators.windows import row_ordinal
 from tilltune.plans.playlists.documents import current_track_sets
 from tilltune.sources.scratch import materialize
 
-# Each track of a playlist is linked to this many others, so training is linear in the playlist's length.
-_CONTEXT = 10
-# A rule needs this share of its track's links. So even a track in every playlist has at most 50 rules.
-_MIN_CONFIDENCE = 0.02
+_GROUP = ["seed", "anchor"]
 
 
 def playlist_track_recommendations(docs: DataFrame, count: int = 10, min_tracks: int = 5) -> DataFrame:
@@ -38,64 +37,57 @@ def playlist_track_recommendations(docs: DataFrame, count: int = 10, min_tracks:
     return suggestions.select("playlist_id", "suggestion_rank", "track_id", "hidden_track_id")
 
 
-def recommend_tracks(training: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+def recommend_tracks(training: DataFrame, targets: DataFrame, count: int, groupings: int = 12) -> DataFrame:
     """For each target playlist, `count` rows with a `suggestion_rank` and a `track_id` that it lacks.
 
-    Both tables have a `playlist_id` and an array of distinct `track_ids`.
+    Both tables have a `playlist_id` and an array of distinct `track_ids`, and the targets are among the
+    training playlists. Tracks that no group offers follow by popularity, so suggestions run out only if
+    tracks do. Scores are decimals, so that no result depends on the order of summation.
     """
-    popularity = materialize(training.select(F.explode("track_ids").alias("track_id")).groupBy("track_id").count())
-    held = targets.select("playlist_id", F.explode("track_ids").alias("track_id"))
-    votes = keyed_join(held, _rules(training, popularity), ["track_id"])
-    votes = votes.select("playlist_id", F.col("suggestion").alias("track_id"), "strength")
-    # A playlist's own tracks join the votes without a strength, which marks them for removal.
+    held = training.select("playlist_id", F.explode("track_ids").alias("track_id"))
+    members = materialize(_memberships(held, groupings))
+    # Among this many places of a chart are `count` tracks that the playlist lacks.
+    places = F.explode(F.sequence(F.lit(0), F.array_size("track_ids") + count - 1)).alias("place")
+    offers = keyed_join(
+        targets.join(members, "playlist_id").select("playlist_id", *_GROUP, places),
+        _charts(training, members),
+        [*_GROUP, "place"],
+    )
+    is_overall = F.col("seed").isNull()
+    # A playlist's own tracks join the offers without a share, which marks them for removal.
     scores = (
-        votes.unionByName(held, allowMissingColumns=True)
+        offers.unionByName(held, allowMissingColumns=True)
         .groupBy("playlist_id", "track_id")
-        .agg(F.sum("strength").alias("score"), F.bool_and(F.col("strength").isNotNull()).alias("is_new"))
+        .agg(
+            F.sum(F.when(~is_overall, F.col("share"))).alias("score"),
+            F.max(F.when(is_overall, F.col("share"))).alias("popularity"),
+            F.bool_and(F.col("share").isNotNull()).alias("is_new"),
+        )
         .where("is_new")
     )
-    learned = (
-        top_k_per_group(scores, ["playlist_id"], [F.desc("score"), "track_id"], count, "place")
-        .groupBy("playlist_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "track_id")))["track_id"].alias("learned"))
-    )
+    order = [F.desc("score"), F.desc("popularity"), "track_id"]
+    best = top_k_per_group(scores, ["playlist_id"], order, count, "suggestion_rank")
+    return targets.drop("track_ids").join(best.select("playlist_id", "suggestion_rank", "track_id"), "playlist_id")
+
 
-    # Among this many of the most popular tracks, even the longest playlist lacks `count`.
-    chart_length = count + (targets.agg(F.max(F.array_size("track_ids"))).first()[0] or 0)
-    by_popularity = F.sort_array(F.collect_list(F.struct(-F.col("count"), "track_id")))["track_id"]
-    chart = top_k(popularity, "count", chart_length, "track_id").agg(by_popularity).scalar()
-    popular = F.array_except(F.slice(chart, 1, F.array_size("track_ids") + count), "track_ids")
-    suggested = F.slice(F.array_union(F.coalesce("learned", F.array()), popular), 1, count)
+def _memberships(held: DataFrame, groupings: int) -> DataFrame:
+    """Each playlist's groups: for each `seed` its shared track that hashes lowest, and the group of all, which is null."""
+    shared = F.when(F.col("count") > 1, F.col("track_id"))
+    anchors = [F.min_by(shared, F.when(shared.isNotNull(), F.xxhash64(F.lit(seed), shared))) for seed in range(groupings)]
+    groups = [F.struct(F.lit(seed).alias("seed"), anchor.alias("anchor")) for seed, anchor in enumerate(anchors)]
     return (
-        targets.join(learned, "playlist_id", "left")
-        .withColumn("suggested", suggested)
-        .select(*targets.drop("track_ids").columns, F.posexplode("suggested").alias("place", "track_id"))
-        .withColumn("suggestion_rank", F.col("place") + 1)
-        .drop("place")
+        keyed_join(held, held.groupBy("track_id").count(), ["track_id"])
+        .groupBy("playlist_id")
+        .agg(F.array(F.lit(None), *groups).alias("groups"))
+        .select("playlist_id", F.inline("groups"))
+        .where(F.col("seed").isNull() | F.col("anchor").isNotNull())
     )
 
 
-def _rules(training: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Rules from a `track_id` to a `suggestion`, with a `strength`.
-
-    Tracks are put on a ring in the order of their hashes, the same in every playlist, and each is
-    linked to those that follow it there. Playlists with the same tracks thus support the same
-    links. Weights are decimals, so that no result depends on the order of summation.
-    """
-    ring = F.sort_array(F.transform("track_ids", lambda track: F.struct(F.xxhash64(track), track.alias("id"))))
-    size = F.array_size("ring")
-    reach = F.least(size - 1, F.lit(_CONTEXT))
-    links = (
-        training.where(F.array_size("track_ids") > 1)
-        .select(ring["id"].alias("ring"))
-        .select("ring", F.posexplode_outer("ring").alias("place", "track_id"))
-        .withColumn("distance", F.explode(F.sequence(F.lit(1), reach)))
-        .groupBy("track_id", F.get("ring", (F.col("place") + F.col("distance")) % size).alias("suggestion"))
-        .agg(F.sum((1 / reach).cast("decimal(7,6)")).alias("weight"))
-    )
-    confidence = F.col("weight").cast("double") / F.col("count")
-    return (
-        links.join(popularity, "track_id")
-        .where(confidence >= _MIN_CONFIDENCE)
-        .select("track_id", "suggestion", F.sqrt(confidence).cast("decimal(7,6)").alias("strength"))
-    )
+def _charts(training: DataFrame, members: DataFrame) -> DataFrame:
+    """All tracks of each group by `place` from 0, with the root of the `share` of its playlists that hold them."""
+    entries = training.join(members, "playlist_id").select(*_GROUP, F.explode("track_ids").alias("track_id"))
+    counts = materialize(entries.groupBy(*_GROUP, "track_id").agg((-F.count("*")).alias("negated_count")))
+    placed = row_ordinal(counts, ["negated_count", "track_id"], "place", _GROUP)
+    share = F.sqrt(-F.col("negated_count") / F.col("count")).cast("decimal(10,9)").alias("share")
+    return keyed_join(placed, members.groupBy(*_GROUP).count(), _GROUP).select(*_GROUP, "place", "track_id", share)
