@@ -97,7 +97,8 @@ def test_forecast_beats_the_recent_mean_without_seeing_october(spark, large_dir)
 def test_forecast_follows_a_falling_line_past_a_freak_week_but_not_below_zero(table):
     history = {forecast.FORECAST_START - timedelta(weeks=back): 20 + 10 * back for back in range(1, 13)}
     history[date(2017, 9, 18)] = 1_000_000
-    for trend_weight, expected in ((1, [20, 10, 0, 0]), (0.5, [47.5, 42.5, 37.5, 32.5])):
+    # Weighted by recency, the weeks with 30, 50, 60 and 70 make up just over half, so a flat market is at 70.
+    for trend_weight, expected in ((1, [20, 10, 0, 0]), (0.5, [45, 40, 35, 30])):
         rows = forecast.category_gmv_forecast(sales_of(table, history.items()), trend_weight=trend_weight)
         assert [row.forecast_price for row in rows.orderBy("placed_week").collect()] == expected
 

@@ -4,9 +4,9 @@ A category's weeks are too noisy to show a trend of their own, while the whole m
 the forecast is the category's recent share of the market, times the market's trend line.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
-from itertools import combinations
-from statistics import median
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,8 @@ from tilltune.sources.scratch import materialize
 
 FORECAST_START = date(2017, 10, 2)
 
-_TREND_WEEKS = 26
-# These weeks set the market's present level. A line through fewer would mostly follow their noise.
-_RECENT_WEEKS = 8
-_SHARE_HALF_LIFE_WEEKS = 4
+# Every week counts, but half as much for each so many weeks of age. A slope needs a longer memory than a level.
+_LEVEL_HALF_LIFE, _SLOPE_HALF_LIFE = 4, 13
 
 
 def category_gmv_forecast(
@@ -40,7 +38,7 @@ def category_gmv_forecast(
     weeks = materialize(weekly_totals(named).withColumn("week", week))
     history = weeks.where(F.col("week") < 0).withColumn("amount", or_zero("total_price").cast("double"))
 
-    recency = F.pow(F.lit(2), F.col("week") / _SHARE_HALF_LIFE_WEEKS)
+    recency = F.pow(F.lit(2), F.col("week") / _LEVEL_HALF_LIFE)
     weights = history.groupBy("product_category").agg(F.sum(F.col("amount") * recency).alias("weight"))
     share = or_zero(F.try_divide("weight", weights.agg(F.sum("weight")).scalar()))
     level, slope = _market_trend(history, trend_weight)
@@ -62,16 +60,23 @@ def _market_trend(history: DataFrame, trend_weight: float) -> tuple[float, float
     """The market's line, as its value in week 0 and its rise per week.
 
     Both are medians (the Theil-Sen estimator), so a sales event or a freak price does not tilt it.
-    They are taken over one total per week.
+    They are taken over the totals of all weeks, weighted by recency.
     """
-    recent = history.where(F.col("week") >= -_TREND_WEEKS).groupBy("week").agg(F.sum("total_price"))
-    sold = {week: float(amount or 0) for week, amount in recent.collect()}
-    if not sold:
-        return 0.0, 0.0
-    series = [(week, sold.get(week, 0.0)) for week in range(min(sold), 0)]
-    flat = median(amount for _, amount in series[-_RECENT_WEEKS:])
-    if len(series) < _RECENT_WEEKS:
-        return flat, 0.0
-    slope = median((later - earlier) / (b - a) for (a, earlier), (b, later) in combinations(series, 2))
-    level = median(amount - slope * week for week, amount in series[-_RECENT_WEEKS:])
+    sold = {week: float(amount or 0) for week, amount in history.groupBy("week").sum("total_price").collect()}
+    series = [(week, sold.get(week, 0.0)) for week in range(min(sold, default=0), 0)]
+    slope = _weighted_median(
+        ((later - earlier) / (b - a), (b - a) * 2 ** ((a + b) / _SLOPE_HALF_LIFE))
+        for (a, earlier), (b, later) in combinations(series, 2)
+    )
+    flat, level = (
+        _weighted_median((amount - rise * week, 2 ** (week / _LEVEL_HALF_LIFE)) for week, amount in series)
+        for rise in (0, slope)
+    )
     return flat + trend_weight * (level - flat), trend_weight * slope
+
+
+def _weighted_median(weighted_values: Iterable[tuple[float, float]]) -> float:
+    """The lowest value that has half of all weight at or below it; 0 without any values."""
+    ordered = sorted(weighted_values)
+    reached = list(accumulate(weight for _, weight in ordered))
+    return next((value for (value, _), weight in zip(ordered, reached, strict=True) if 2 * weight >= reached[-1]), 0.0)

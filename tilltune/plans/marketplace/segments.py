@@ -17,7 +17,6 @@ from tilltune.sources.scratch import materialize
 
 _MEASURES = ("orders_received", "selling_weeks", "avg_price")
 _AXES = range(len(_MEASURES))
-_MAX_STEPS = 50
 # The search ends once a step removes less than this share of the squared error.
 _MIN_GAIN = 0.005
 
@@ -53,7 +52,7 @@ def seller_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
 
     by_volume = row_ordinal(sellers, ["orders_received", "seller_id"], "place")
     centres, error = _centres(by_volume, _tier(F.col("place"), count, segments))
-    for _ in range(_MAX_STEPS):
+    while True:
         previous_error = error
         centres, error = _centres(sellers, _nearest(centres))
         if error >= previous_error * (1 - _MIN_GAIN):
