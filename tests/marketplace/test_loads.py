@@ -3,6 +3,8 @@
 from datetime import timedelta
 from random import Random
 
+import pytest
+
 from tests.builders import at, change, order, unit
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.stops import stopped_before_publishing
@@ -44,11 +46,31 @@ def test_seller_days_survive_stops_and_replays(spark, awkward_rows, awkward_dir)
         advance(4)
     for days in (3, 3, 2):
         advance(days)
-    assert incremental.loaded_until(store) == first_load + timedelta(3)
+    loads = [row["loaded_at"] for row in awkward_rows["order_items"]]
+    assert incremental.loaded_until(store)["items"] == max(time for time in loads if time <= first_load + timedelta(3))
     stored = incremental.catch_up_seller_days(store, data.orders, data.items)
     assert_matches_sql(stored, plain_sql(queries.seller_days_incremental), awkward_dir)
 
 
+@pytest.mark.parametrize("deliveries", [[(7, 3), (10, 4), (10, 10)], [(0, 6), (2, 10), (10, 10)]])
+def test_seller_days_equal_a_rebuild_at_any_pace_of_the_two_tables(spark, table, awkward_rows, awkward_dir, deliveries):
+    def delivered(name, tenths):
+        rows = sorted(awkward_rows[name], key=lambda row: row["loaded_at"])
+        return table(name, rows[: len(rows) * tenths // 10])
+
+    store = open_store(spark)
+    for orders, items in deliveries:
+        days = incremental.catch_up_seller_days(store, delivered("shop_orders", orders), delivered("order_items", items))
+    assert_matches_sql(days, plain_sql(queries.seller_days_incremental), awkward_dir)
+
+
+def test_the_rows_of_one_instant_may_come_in_two_deliveries(spark, table):
+    store, orders = open_store(spark), table("shop_orders", [order("o1", "2017-01-01"), order("o2", "2017-01-01")])
+    for items in ([unit("o1")], [unit("o1"), unit("o1", 2), unit("o2")]):
+        days = incremental.catch_up_seller_days(store, orders, table("order_items", items))
+    assert_rows(days.select("seller_id", "orders_received"), [("s1", 2)])
+
+
 def test_an_item_waits_for_its_order_and_other_days_are_not_rewritten(spark, table):
     orders = [order("o1", "2017-01-01", loaded="2017-02-01"), order("o2", "2017-01-02", loaded="2017-02-02")]
     items = [unit("o1", loaded="2017-02-01"), unit("o2", loaded="2017-02-01"), unit("o2", 2, loaded="2017-02-03")]

@@ -6,20 +6,22 @@ The store holds three tables, which each step changes together:
 - `counted`: pairs that are in the result, so that a further unit does not count them again;
 - `seller_days`: the result.
 
-Its progress is the `loaded_at` up to which both source tables have been taken in.
+Its progress is the latest `loaded_at` taken in from each source table. The tables may be delivered at
+different paces, and the rows of one instant in several deliveries, so that instant is read again.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.dates import date_bucket, epoch_micros, local_time
 from tilltune.operators.batches import batch_ends
 from tilltune.operators.joins import keyed_join, within_span
+from tilltune.operators.reports import stack_tables
 from tilltune.plans.marketplace.definitions import Scope
 from tilltune.plans.marketplace.sales import PURCHASE_TIME, is_in_scope
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, release
 from tilltune.sources.store import TableStore
 
 SELLER_DAYS = "seller_days"
@@ -33,15 +35,13 @@ def advance_seller_days(
 ) -> None:
     """Take in the rows loaded since the last step, up to and including `until`.
 
-    `orders` and `items` are the whole source tables, which must be complete up to that time. A step
-    that has been taken before does nothing.
+    `orders` and `items` are the source tables as far as they have been delivered, each in the order of
+    its `loaded_at`. A step that has been taken before changes no result.
     """
-    since = loaded_until(store)
-    if since and until <= since:
-        return
-    has_arrived = F.col("loaded_at") <= local_time(until)
-    is_new = has_arrived & (F.col("loaded_at") > local_time(since)) if since else has_arrived
-    new_items = items.where(is_new).select(*_PAIR, "loaded_at")
+    since, has_arrived = loaded_until(store), F.col("loaded_at") <= local_time(until)
+    latest = _outstanding(orders, items, since).where(has_arrived).groupBy("source").agg(F.max("loaded_at"))
+    reached = since | dict(latest.collect())
+    new_items = items.where(has_arrived & _not_before(since.get("items"))).select(*_PAIR, "loaded_at")
     arrived_orders = orders.where(has_arrived).select(
         "order_id",
         F.when(is_in_scope(scope), date_bucket(PURCHASE_TIME, "day")).alias("placed_date"),
@@ -61,27 +61,35 @@ def advance_seller_days(
             pairs = keyed_join(pairs, within_span(tables.read("counted"), pairs, "placed_date"), _PAIR, "left_anti")
         additions = tables.append("counted", pairs).withColumn("orders_received", F.lit(1))
         tables.upsert(SELLER_DAYS, _add_up(additions), _SELLER_DAY, _add_up)
-        tables.progress = until.isoformat()
+        tables.progress = {source: time.isoformat() for source, time in reached.items()}
+    release(pending, matched)
 
 
 def catch_up_seller_days(
     store: TableStore, orders: DataFrame, items: DataFrame, steps: int = 1, scope: Scope = Scope()
 ) -> DataFrame:
     """Take in everything that is outstanding, in equally long steps of time, and return the stored table."""
-    arrivals = orders.select("loaded_at").union(items.select("loaded_at"))
-    if since := loaded_until(store):
-        arrivals = arrivals.where(F.col("loaded_at") > local_time(since))
-    ends = batch_ends(arrivals, epoch_micros(F.col("loaded_at")), steps)
+    ends = batch_ends(_outstanding(orders, items, loaded_until(store)), epoch_micros(F.col("loaded_at")), steps)
     # Without any rows, one empty step makes sure that the tables exist.
     for until in [datetime(1970, 1, 1) + timedelta(microseconds=end) for end in ends] or [datetime.min]:
         advance_seller_days(store, orders, items, until, scope)
     return store.read(SELLER_DAYS)
 
 
-def loaded_until(store: TableStore) -> datetime | None:
-    """How far loading has got; None before the first step."""
-    progress = store.current().progress
-    return datetime.fromisoformat(progress) if progress else None
+def loaded_until(store: TableStore) -> dict[str, datetime]:
+    """The latest `loaded_at` taken in from the 'orders' and from the 'items', if any."""
+    return {source: datetime.fromisoformat(time) for source, time in (store.current().progress or {}).items()}
+
+
+def _outstanding(orders: DataFrame, items: DataFrame, since: dict[str, datetime]) -> DataFrame:
+    """The `source` and `loaded_at` of the rows that may not have been taken in yet."""
+    sources = {"orders": orders, "items": items}
+    times = {source: rows.where(_not_before(since.get(source))).select("loaded_at") for source, rows in sources.items()}
+    return stack_tables(times, "source")
+
+
+def _not_before(cursor: datetime | None) -> Column:
+    return F.col("loaded_at") >= local_time(cursor) if cursor else F.lit(True)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
