@@ -4,15 +4,16 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tilltune.operators import sets
 
 
-def families(random):
+def families(random, sizes=(1, 2, 4, 5, 5, 8, 9, 10, 15, 20, 30)):
     """Sets of many sizes, each with copies that differ in up to three members, some of them common ones."""
-    for size in (1, 2, 4, 5, 5, 8, 9, 10, 15, 20, 30):
-        original = random.sample(range(60), size)
+    for size in sizes:
+        original = random.sample(range(2 * max(sizes)), size)
         for _ in range(8):
             kept = random.sample(original, max(1, size - random.randrange(3)))
             yield sorted({*kept, *random.sample(range(3), random.randrange(2))})
@@ -28,19 +29,21 @@ def as_table(spark, members):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_similar_sets_finds_exactly_the_pairs_of_a_full_comparison(spark, monkeypatch, threshold):
     monkeypatch.setattr(sets, "IDS_PER_BLOCK", 2)
-    overlaps = [(a, b, {*x} & {*y}, {*x, *y}) for (a, x), (b, y) in combinations(enumerate(MEMBERS), 2)]
+    sliding = [list(range(start, start + size)) for size in (40, 64, 80, 100, 160, 200) for start in range(0, 40, 4)]
+    members = [*MEMBERS, *families(Random(4), (41, 81, 130)), *sliding]
+    overlaps = [(a, b, {*x} & {*y}, {*x, *y}) for (a, x), (b, y) in combinations(enumerate(members), 2)]
     expected = [
         (a, b, len(shared), len(shared) / len(united))
         for a, b, shared, united in overlaps
         if len(shared) >= threshold * len(united)
     ]
     assert any(similarity == float(threshold) for *_, similarity in expected)
-    assert_rows(sets.similar_sets(as_table(spark, MEMBERS), threshold), expected)
+    assert_rows(sets.similar_sets(as_table(spark, members), threshold), expected)
 
 
 @pytest.mark.parametrize(("min_count", "min_share"), [(7, Fraction(0)), (1, Fraction(1, 9))])
 def test_frequent_subsets_equal_a_full_count_even_with_long_sets(spark, monkeypatch, min_count, min_share):
-    monkeypatch.setattr(sets, "LONG_SET", 12)
+    monkeypatch.setattr(sets, "IDS_PER_BLOCK", 12)
     members = [*MEMBERS, list(range(60)), list(range(60)), list(range(5, 55))]
     counts = Counter(subset for row in members for size in (1, 2, 3) for subset in combinations(row, size))
     expected = [
@@ -49,3 +52,18 @@ def test_frequent_subsets_equal_a_full_count_even_with_long_sets(spark, monkeypa
         if count >= max(min_count, min_share * len(members))
     ]
     assert_rows(sets.frequent_subsets(as_table(spark, members), min_count, min_share), expected)
+
+
+def test_the_pairs_of_a_few_long_sets_spread_over_all_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+    members = F.sequence("id", F.col("id") + 2999).alias("members")
+    baskets = spark.range(8, numPartitions=1).select("id", members, F.lit(1).alias("copies"))
+    loads = [task["count"] for task in sets._member_pairs(baskets).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8 * 3000 * 2999 // 2 and max(loads) < 0.12 * sum(loads)
+
+
+def test_sets_of_nothing_but_common_members_are_seldom_compared(spark):
+    random = Random(5)
+    hits = as_table(spark, [random.sample(range(60), 5) for _ in range(4000)])
+    contents = hits.select(F.col("id").alias("content"), F.lit(5).alias("size"), "members")
+    assert sets._candidate_pairs(contents, Fraction(4, 5)).count() < 20_000

@@ -10,8 +10,7 @@ from tilltune.operators.joins import keyed_join
 from tilltune.operators.nested import explode_pairs
 from tilltune.sources.scratch import materialize
 
-# Beyond this size, a set's pairs are not listed if the result can be had without them.
-LONG_SET = 256
+# Pairs are formed from two blocks of this size at a time, whatever the size of the whole set.
 IDS_PER_BLOCK = 256
 
 
@@ -29,10 +28,10 @@ def count_combinations(rows: DataFrame, key: str, member: str) -> DataFrame:
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs `id_a` < `id_b` of non-empty (`id`, `members`) rows with at least this Jaccard similarity.
 
-    Equal sets are compared as one. Others are compared only if they share one of their few rarest
+    Equal sets are compared as one. Others are compared only if they share two of their few rarest
     members, as any two similar sets must: the prefix, length and position filters of Xiao et al.,
-    "Efficient Similarity Joins for Near Duplicate Detection" (2008). No pair is lost, and common
-    members come last, so they hardly ever cause a comparison.
+    "Efficient Similarity Joins for Near Duplicate Detection" (2008). No pair is lost, and even sets
+    of nothing but common members seldom meet by chance.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -86,7 +85,7 @@ def frequent_subsets(sets: DataFrame, min_count: int, min_share: Fraction) -> Da
         .groupBy("members")
         .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     )
-    pairs = materialize(frequent(_pair_occurrences(baskets, minimum), "a", "b"))
+    pairs = materialize(frequent(_member_pairs(baskets), "a", "b"))
 
     # A frequent triple is a member and a frequent pair among that member's frequent partners.
     partners = materialize(
@@ -103,24 +102,47 @@ def frequent_subsets(sets: DataFrame, min_count: int, min_share: Fraction) -> Da
 
 def _candidate_pairs(contents: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets that the filters cannot rule out. `content_b` is the smaller set."""
-    members = contents.select("content", "size", F.explode("members").alias("member"))
-    rarest_first = Window.partitionBy("content").orderBy("count", "member")
-    # `rest` counts this member and the commoner ones: all that can be shared if no rarer one is.
-    prefixes = materialize(
-        keyed_join(members, members.groupBy("member").count(), ["member"])
-        .withColumn("rest", F.col("size") + 1 - F.row_number().over(rarest_first))
-        .where(_reaches(F.col("rest"), threshold, F.col("size")) & (F.col("count") > 1))
-        .drop("count")
-    )
+    signatures = materialize(_signatures(contents, threshold))
     overlap = threshold / (1 + threshold)
-    smaller = prefixes.where(_reaches(F.col("rest"), overlap, 2 * F.col("size")))
+    smaller = signatures.where(_reaches(F.col("most_shared"), overlap, 2 * F.col("size")))
     possible = [
-        F.col("member_a") == F.col("member_b"),
+        F.col("signature_a") == F.col("signature_b"),
         F.struct("size_b", "content_b") < F.struct("size_a", "content_a"),
         _reaches(F.col("size_b"), threshold, F.col("size_a")),
-        _reaches(F.least("rest_a", "rest_b"), overlap, F.col("size_a") + F.col("size_b")),
+        _reaches(F.least("most_shared_a", "most_shared_b"), overlap, F.col("size_a") + F.col("size_b")),
     ]
-    return _side(prefixes, "a").join(_side(smaller, "b"), possible).select("content_a", "content_b").distinct()
+    return _side(signatures, "a").join(_side(smaller, "b"), possible).select("content_a", "content_b").distinct()
+
+
+def _signatures(contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Hashes of two rare members of each set, such that similar sets have one in common.
+
+    Members are hashed to k colours, so two of the k + 1 rarest members that two sets share have the
+    same colour. Only such twos are listed. k is a power of two that grows with the set, which keeps
+    their number linear in its size; a set takes the colours of the smallest set that it can match.
+    """
+
+    def colours(size: Column) -> Column:
+        fewest_shared = F.call_function("div", size * threshold.numerator, F.lit(threshold.denominator))
+        return F.pow(F.lit(2), F.greatest(F.length(F.bin(fewest_shared)) - 5, F.lit(0))).cast("long")
+
+    size = F.col("size")
+    members = contents.select("content", "size", F.explode("members").alias("member"))
+    place = F.row_number().over(Window.partitionBy("content").orderBy("count", "member"))
+    colour = F.pmod(F.xxhash64("member"), colours(F.floor(size * float(threshold))))
+    # A set that one shared member can make similar lists each member twice, which pairs it with itself.
+    listed = F.when(_reaches(F.lit(1), threshold, size), F.concat("rare", "rare")).otherwise(F.col("rare"))
+    return (
+        keyed_join(members, members.groupBy("member").count(), ["member"])
+        # All that can be shared if at most k rarer members are: those, this one and the commoner ones.
+        .withColumn("most_shared", colours(size) + size + 1 - place)
+        .where(_reaches(F.col("most_shared"), threshold, size) & (F.col("count") > 1))
+        .groupBy("content", "size", colour.alias("colour"))
+        .agg(F.collect_list(F.struct("most_shared", "member")).alias("rare"))
+        .withColumn("rare", F.sort_array(listed))
+        .transform(explode_pairs, "rare", "commoner", "rarer")
+        .select("content", "size", "commoner.most_shared", F.xxhash64("commoner.member", "rarer.member").alias("signature"))
+    )
 
 
 def _with_owners(matches: DataFrame, sets: DataFrame) -> DataFrame:
@@ -138,46 +160,40 @@ def _with_owners(matches: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         matches.join(_side(blocks, "a"), "content_a")
         .join(_side(blocks, "b"), "content_b")
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
+        .transform(_dealt_out, "ids_a", "ids_b")
         .withColumn("id_a", F.explode("ids_a"))
         .withColumn("id_b", F.explode("ids_b"))
     )
 
 
-def _pair_occurrences(baskets: DataFrame, minimum: int) -> DataFrame:
-    """Rows whose `copies` add up to each pair's count, leaving out only pairs that cannot be frequent.
+def _member_pairs(baskets: DataFrame) -> DataFrame:
+    """A row for each basket and each two of its sorted members, `a` < `b`.
 
-    Fewer than `minimum` baskets cannot make a pair frequent by themselves. So that many of the
-    longest are not expanded into pairs, but only searched for those that the others make possible.
+    A basket is cut into blocks, and the pairs of blocks are dealt out to all tasks before they are expanded.
     """
-    size = F.array_size("members")
-    long_sizes = baskets.where(size > LONG_SET).groupBy(size).agg(F.sum("copies")).collect()
-    spared_from, spared = None, 0
-    for length, copies in sorted(long_sizes, reverse=True):
-        if spared + copies >= minimum:
-            break
-        spared_from, spared = length, spared + copies
-    if spared_from is None:
-        return explode_pairs(baskets, "members", "a", "b")
-    possible = materialize(
-        explode_pairs(baskets.where(size < spared_from), "members", "a", "b")
-        .groupBy("a", "b")
-        .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies") >= minimum - spared)
+    last_start, step = F.array_size("members"), F.lit(IDS_PER_BLOCK)
+    blocks = [F.slice("members", F.col(f"start_{side}"), step).alias(f"block_{side}") for side in "ab"]
+    return (
+        baskets.withColumn("start_a", F.explode(F.sequence(F.lit(1), last_start, step)))
+        .withColumn("start_b", F.explode(F.sequence("start_a", last_start, step)))
+        .select("id", "copies", *blocks)
+        .transform(_dealt_out, "id", "block_a", "block_b")
+        .withColumn("a", F.explode("block_a"))
+        .select("id", "copies", "a", F.explode("block_b").alias("b"))
+        .where(F.col("a") < F.col("b"))
     )
-    return possible.unionByName(_find_pairs(baskets.where(size >= spared_from), possible).drop("id"))
 
 
 def _find_pairs(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """A row for each basket and each of the given pairs (`a`, `b`) that it contains.
+    """A row for each basket and each of the given pairs (`a`, `b`) that it contains."""
+    return _member_pairs(baskets).join(pairs, ["a", "b"], "left_semi")
 
-    A short basket's own pairs are looked up. For a long one it is cheaper to try the given pairs.
-    """
-    is_long = F.array_size("members") > LONG_SET
-    in_short = explode_pairs(baskets.where(~is_long), "members", "a", "b").join(pairs, ["a", "b"], "left_semi")
-    members = baskets.where(is_long).select("id", "copies", F.explode("members").alias("a"))
-    tried = members.join(pairs.select("a", "b"), "a")
-    return in_short.unionByName(tried.join(members.withColumnRenamed("a", "b"), ["id", "b"], "left_semi"))
+
+def _dealt_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are about to multiply. Adaptive execution would coalesce them, for their few bytes."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
 
 
 def _reaches(count: Column, share: Fraction, whole: Column) -> Column:
