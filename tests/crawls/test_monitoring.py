@@ -67,3 +67,9 @@ def test_the_census_enters_nested_arrays_and_skips_what_is_not_one_object(table)
             ("big", "number", 1, 1),
         ],
     )
+
+
+def test_the_census_reaches_any_depth(table):
+    body = '{"a": ' + "[" * 20_000 + '{"b": 1}' + "]" * 20_000 + "}"
+    fields = census.response_field_census(table("api_responses", [build.response(1, "items", "L1", 0, body)]))
+    assert_rows(fields.select("path", "json_type"), [("a", "array"), ("a" + "[]" * 20_000 + ".b", "number")])

@@ -14,6 +14,8 @@ TEXTS = [
     *("null", "3", '"text"', "[]", f"[{BODY}]", "{}", "<html>", "{'items': []}", '{"items": [],}'),
     *('{"items": [], "x": NaN}', '{"items": [], "x": 01}', '{"items": [], "x": "a\tb"}', '{"items": [] /**/}'),
     *('{"items": "none"}', '{"items": {}}', '{"Items": []}', '{"items": [], "next": "x", "other": {}}'),
+    *(BODY + tail for tail in ('],"x":[1', '],"ended":true} junk', '],"value":[{}', ',"x":1', ',{}],"x":[1')),
+    *(f'1],"{name}":[{BODY}' for name in ("value", "skipped")),
 ]
 
 
@@ -34,6 +36,14 @@ def test_validity_and_values_agree_with_pythons_parser(spark):
         assert (is_valid, found) == (should_be_valid, expected), original
 
 
+def test_valid_texts_beyond_the_parsers_default_limits_are_read(spark):
+    unused = ["[" * 20_000 + "]" * 20_000, '{"a":' * 1100 + "1" + "}" * 1100, "9" * 1100, "0." + "9" * 1100]
+    bodies = [f'{{"unused": {value}, "id": "x", "total": {total}}}' for value in unused for total in (1, '"many"')]
+    texts, text = spark.createDataFrame([(body,) for body in bodies], "text STRING"), F.col("text")
+    found = texts.select(is_json(text), json_extract(text, "STRUCT<total: BIGINT, id: STRING>", "id"))
+    assert found.collect() == [(True, "x")] * len(bodies)
+
+
 def test_a_member_of_another_type_costs_only_that_member(spark):
     decoded = json_extract(F.lit('{"total": "many", "id": "x"}'), "STRUCT<total: BIGINT, id: STRING>")
     assert spark.range(1).select(decoded, is_json(F.lit(None).cast("string"))).first() == ((None, "x"), False)

@@ -1,48 +1,61 @@
 """JSON decoding that accepts a text only if all of it is one valid JSON value.
 
 On its own, `from_json` ignores whatever follows the first value and may return the readable part
-of a cut-off text. Here the text is parsed inside an envelope, whose end marker the parser reaches
-only if the text before it was complete.
+of a cut-off text. Here the text is parsed inside an envelope, with an end marker right behind it.
+The envelope's names are random, so no text can close it early and supply them itself.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilltune.functions.arrays import evaluate_once
 
+_MARKER, _FLAW = (f"_{uuid4().hex}" for _ in range(2))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flaw",
+    "columnNameOfCorruptRecord": _FLAW,
+    # JSON itself has no such limits, so a text beyond the parser's default ones is not invalid.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any type; false for null."""
-    return evaluate_once(_parse_enveloped(text, "STRING"), _is_whole)
+    """Whether the text is exactly one JSON value of any type; false for null.
+
+    Nothing else is well formed both as an object's member and as the content of an array.
+    """
+
+    def fits_between(opening: str, closing: str) -> Column:
+        envelope = _parse(f'{{"skipped":{opening}', text, f'{closing},"{_MARKER}":true}}', "BOOLEAN")
+        return evaluate_once(envelope, lambda parsed: parsed[_FLAW].isNull() & parsed[_MARKER].isNotNull())
+
+    return fits_between("", "") & fits_between("[", "]")
 
 
 def json_extract(text: Column, schema: str, *path: str) -> Column:
-    """Decode the text as the DDL type `schema` and return the member at `path`, by default all of it.
+    """Decode the text as the DDL struct `schema` and return the member at `path`, by default all of it.
 
     Invalid JSON gives null. Members that the schema lacks are skipped; absent ones, and those of
     another type, read as null.
     """
-    # A member of another type is flagged like broken syntax; only flagged texts are parsed again.
-    value = evaluate_once(
-        _parse_enveloped(text, schema),
-        lambda envelope: F.when(_is_whole(envelope) | is_json(text), F.get(envelope["value"], 0)),
-    )
+    marked = StructType.fromDDL(schema).add(_MARKER, "boolean").toDDL()
+    envelope = _parse(f'{{"{_MARKER}":[', text, f',{{"{_MARKER}":true}}]}}', f"ARRAY<STRUCT<{marked}>>")
+
+    def whole_value(parsed: Column) -> Column:
+        elements = parsed[_MARKER]
+        is_whole = parsed[_FLAW].isNull() & F.get(elements, 1)[_MARKER].isNotNull()
+        # A member of another type is flagged like broken syntax; only flagged texts are parsed again.
+        return F.when(is_whole | is_json(text), F.get(elements, 0).dropFields(_MARKER))
+
+    value = evaluate_once(envelope, whole_value)
     for name in path:
         value = value[name]
     return value
 
 
-def _parse_enveloped(text: Column, schema: str) -> Column:
-    envelope = F.concat(F.lit('{"value":['), text, F.lit('],"ended":true}'))
-    return F.from_json(envelope, f"value ARRAY<{schema}>, ended BOOLEAN, flaw STRING", _STRICT)
-
-
-def _is_whole(envelope: Column) -> Column:
-    whole = envelope["flaw"].isNull() & envelope["ended"] & (F.array_size(envelope["value"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+def _parse(before: str, text: Column, after: str, marker_type: str) -> Column:
+    return F.from_json(F.concat(F.lit(before), text, F.lit(after)), f"{_MARKER} {marker_type}, {_FLAW} STRING", _STRICT)

@@ -1,6 +1,6 @@
 """A census of the fields in landed bodies, which shows when the service changes what it sends.
 
-This is the library's only Python in tasks: no built-in function walks JSON of unknown depth. Each
+This runs Python in tasks, because no built-in function walks JSON of unknown depth. Each
 task tallies its own bodies, so only one row per field leaves it.
 """
 
@@ -66,12 +66,26 @@ def _tally_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([*map(list, zip(*rows, strict=True))], [*_FIELD, "members", "bodies", "seen_at"])
 
 
+def _parse(body: str) -> object:
+    # `int` rejects NaN and Infinity, which Python would accept although JSON has no such values.
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        # The C scanner is bound to the native stack. The Python one goes as deep as it is allowed to.
+        decoder.scan_once, limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * (body.count("{") + body.count("[")))
+    try:
+        return decoder.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _count_members(body: str) -> Counter[tuple[str, type]]:
     """How many members of each path and type the body has; none unless it is a JSON object."""
     try:
-        # `int` rejects NaN and Infinity, which Python would accept although JSON has no such values.
-        root = json.loads(body, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
+        root = _parse(body)
+    except ValueError:
         return Counter()
     members = []
     pending = [(name, value, True) for name, value in root.items()] if type(root) is dict else []
