@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltune.operators.joins import having_match, keyed_join, lacking_match
+from tilltune.operators.joins import having_match, keyed_join
 from tilltune.operators.keys import latest_per_key
-from tilltune.operators.reports import stack_tables
-from tilltune.plans.crawls.assembly import concat_pages
-from tilltune.plans.crawls.chains import missing_pages, stray_pages
+from tilltune.plans.crawls.chains import is_first_page, with_wanted_page
 from tilltune.plans.crawls.pages import CATEGORY, ITEMS, PLAYLIST, REQUEST, from_endpoint, judge_responses
 from tilltune.plans.playlists.documents import TRACK_ATTRIBUTES, item_rows
 
@@ -26,24 +24,9 @@ def find_faults(runs: DataFrame, pages: DataFrame) -> DataFrame:
     - `stray_page`: no sound cursor leads to this further page.
     - `null_entry`: this listing page has an entry without an id.
     - `missing_playlist`: a listed playlist was not fetched.
-    - `track_conflict`: this page brings in the earliest or the latest of a track's several versions.
+    - `track_conflict`: this page is the first with one of a track's several versions.
     """
-    listings = runs.select("crawl_id", *_first_request(CATEGORY, F.col("category_id")))
-    gaps = missing_pages(pages).withColumnsRenamed({"wanted_endpoint": "endpoint", "wanted_offset": "page_offset"})
-    entries = concat_pages(pages)
-    listed = entries.where(F.col("entry.id").isNotNull()).select(
-        "crawl_id", "response_id", *_first_request(PLAYLIST, F.col("entry.id"))
-    )
-    findings = {
-        "no_listing": lacking_match(listings, pages, REQUEST),
-        "missing_page": gaps,
-        "stray_page": stray_pages(pages).select(*REQUEST, "response_id"),
-        "null_entry": entries.where(F.col("entry.id").isNull()).select(*REQUEST, "response_id"),
-        "missing_playlist": lacking_match(listed, pages, ["crawl_id", "endpoint", "resource_id"]),
-        "track_conflict": _track_conflicts(pages),
-    }
-    faults = stack_tables(findings, "fault").select("crawl_id", "fault", *REQUEST[1:], "response_id", "track_id")
-    return having_match(faults.distinct(), runs, ["crawl_id"])
+    return having_match(_unmet_needs(runs, pages).unionByName(_track_conflicts(pages)), runs, ["crawl_id"]).distinct()
 
 
 def crawl_faults(faults: DataFrame) -> DataFrame:
@@ -62,20 +45,64 @@ def explain_faults(faults: DataFrame, responses: DataFrame) -> DataFrame:
     return keyed_join(faults, latest_per_key(attempts, REQUEST, ["last_attempt_id"]), REQUEST, "left")
 
 
+def _unmet_needs(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """All faults of completeness from one join: what runs and pages need, less what pages provide.
+
+    Runs, cursors and listing entries need a page, and a further page needs a cursor. What is unsound needs null.
+    """
+    own, wanted = _request(*REQUEST[1:]), _request("wanted_endpoint", "resource_id", "wanted_offset")
+
+    def need(fault: str, request: Column, key: Column) -> Column:
+        return F.struct(F.lit(fault).alias("fault"), request.alias("request"), key.alias("key"))
+
+    def page(request: Column) -> Column:
+        return request.withField("is_cursor", F.lit(False))
+
+    def cursor(request: Column) -> Column:
+        return request.withField("is_cursor", F.lit(True))
+
+    def listed(playlist_id: Column) -> Column:
+        opening = _request(F.lit(PLAYLIST), playlist_id, F.lit(0))
+        unnamed = need("null_entry", own, F.lit(None))
+        return F.when(playlist_id.isNull(), unnamed).otherwise(need("missing_playlist", opening, page(opening)))
+
+    listing = _request(F.lit(CATEGORY), "category_id", F.lit(0))
+    of_page = F.array(
+        F.when(F.col("next").isNotNull(), need("missing_page", wanted, page(wanted))),
+        F.when(~is_first_page(), need("stray_page", own, cursor(own))),
+    )
+    of_entries = F.transform(F.coalesce(F.array_distinct("entries.id"), F.array()), listed)
+    pages = with_wanted_page(pages)
+    needs = (
+        pages.select("crawl_id", "response_id", F.inline(F.concat(of_page, of_entries)))
+        .dropna(subset="fault")
+        .unionByName(runs.select("crawl_id", F.inline(F.array(need("no_listing", listing, page(listing))))), True)
+    )
+    # A playlist counts as fetched at whatever offset.
+    landed = own.withField("page_offset", F.when(from_endpoint(PLAYLIST), 0).otherwise(F.col("page_offset")))
+    provided = pages.select("crawl_id", F.explode(F.array(page(landed), cursor(wanted))).alias("key"))
+    unmet = needs.join(provided.where(F.col("key.page_offset").isNotNull()), ["crawl_id", "key"], "left_anti")
+    return unmet.select("crawl_id", "fault", "request.*", "response_id", F.lit(None).cast("string").alias("track_id"))
+
+
 def _track_conflicts(pages: DataFrame) -> DataFrame:
     """An empty first page counts as a null track, since it would be loaded as one."""
     lists = pages.where(from_endpoint(PLAYLIST) | (from_endpoint(ITEMS) & (F.col("size") > 0)))
-    return (
+    track = ["crawl_id", "track_id"]
+    versions = (
         item_rows(lists, "track_id", *TRACK_ATTRIBUTES)
-        .groupBy("crawl_id", "track_id", *TRACK_ATTRIBUTES)
-        .agg(F.min("response_id").alias("since"))
-        .groupBy("crawl_id", "track_id")
-        .agg(F.count("*").alias("versions"), F.array(F.min("since"), F.max("since")).alias("witnesses"))
-        .where(F.col("versions") > 1)
-        .select("track_id", F.explode("witnesses").alias("response_id"))
+        .groupBy(*track, *TRACK_ATTRIBUTES)
+        .agg(F.min("response_id").alias("response_id"))
+    )
+    # Counting the ids, not the rows, lets both uses of the versions share one shuffle.
+    conflicting = versions.groupBy(*track).agg(F.count("response_id").alias("versions")).where(F.col("versions") > 1)
+    return (
+        keyed_join(versions, conflicting, track)
+        .select("response_id", "track_id", F.lit("track_conflict").alias("fault"))
         .join(pages.select("response_id", *REQUEST), "response_id")
     )
 
 
-def _first_request(endpoint: str, resource: Column) -> list[Column]:
-    return [F.lit(endpoint).alias("endpoint"), resource.alias("resource_id"), F.lit(0).alias("page_offset")]
+def _request(*parts: Column | str) -> Column:
+    """An endpoint, a resource and an offset as one struct."""
+    return F.struct(*parts).cast("struct<endpoint: string, resource_id: string, page_offset: int>")

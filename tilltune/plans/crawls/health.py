@@ -53,11 +53,14 @@ def request_retry_outcomes(responses: DataFrame) -> DataFrame:
 def retry_work_list(faults: DataFrame, responses: DataFrame, max_backoff: int = 3600) -> DataFrame:
     """The requests that would fill the gaps in `faults.find_faults`, and when each may be sent again.
 
+    An unsound cursor names no request, so the page that holds it is asked for again.
     The wait after the last attempt starts at one second and doubles with every attempt, up to
     `max_backoff` seconds. If that attempt was throttled, it is at least what the service advised.
     A request that was never attempted has no `not_before`.
     """
-    wanted = faults.where(F.col("fault").isin(*GAPS)).select(*REQUEST).dropna().distinct()
+    gaps, has_no_target = faults.where(F.col("fault").isin(*GAPS)), F.col("page_offset").isNull()
+    with_bad_cursor = having_match(responses, gaps.where(has_no_target), ["response_id"])
+    wanted = gaps.where(~has_no_target).select(*REQUEST).union(with_bad_cursor.select(*REQUEST)).distinct()
     attempts = having_match(responses, wanted, REQUEST).select(*REQUEST, "fetched_at", "response_id", _advised_wait())
     last = latest_per_key(attempts.distinct(), REQUEST, ["fetched_at", "response_id"], F.count("*").alias("attempts"))
     backoff = F.least(F.pow(F.lit(2), F.col("attempts") - 1), F.lit(max_backoff)).cast("long")
