@@ -55,6 +55,20 @@ def cumulative_gmv(sales: DataFrame, top: DataFrame) -> DataFrame:
     return weeks.select("placed_week", "product_category", "total_price", "gmv")
 
 
+def leading_weeks(sales: DataFrame, month: date = RANKING_MONTH, k: int = TOP_CATEGORIES) -> DataFrame:
+    """The weekly totals of `top_categories`, as from `join_top_k` but in a single pass over the sales.
+
+    Categories are ranked by their weekly totals, and each carries its weeks along meanwhile.
+    """
+    weeks = weekly_totals(sales, BY_CATEGORY, F.count_if(in_month("placed_at", month)).alias("num_sold"))
+    named_week = F.when(F.col("product_category").isNotNull(), F.struct("placed_week", "total_price"))
+    categories = weeks.groupBy("product_category").agg(
+        F.sum("num_sold").alias("num_sold"), F.collect_list(named_week).alias("weeks")
+    )
+    leading = top_k(categories.where(F.col("num_sold") > 0), "num_sold", k, "product_category")
+    return leading.select("product_category", F.inline_outer("weeks"))
+
+
 def gmv_growth_report(
     orders: DataFrame,
     items: DataFrame,
@@ -65,19 +79,10 @@ def gmv_growth_report(
 ) -> DataFrame:
     """The whole year's weekly GMV and growth for the `k` categories that sold most units in `month`.
 
-    The rows are those of `cumulative_gmv(sales, top_categories(sales))`, from a single pass over the
-    sales: each category carries its weeks along while it is ranked. A ranking month outside the
-    year gives no rows, so that a forgotten parameter gets noticed.
+    A ranking month outside the year gives no rows, so that a forgotten parameter gets noticed.
     """
-    sales = category_sales(orders, items, products, scope)
-    weeks = weekly_totals(sales, BY_CATEGORY, F.count_if(in_month("placed_at", month)).alias("num_sold"))
-    named_week = F.when(F.col("product_category").isNotNull(), F.struct("placed_week", "total_price"))
-    categories = weeks.groupBy("product_category").agg(
-        F.sum("num_sold").alias("num_sold"), F.collect_list(named_week).alias("weeks")
-    )
     return (
-        top_k(categories.where(F.col("num_sold") > 0), "num_sold", k, "product_category")
-        .select("product_category", F.inline_outer("weeks"))
+        leading_weeks(category_sales(orders, items, products, scope), month, k)
         .transform(with_gmv)
         .transform(with_growth_rate)
         .select("placed_week", "product_category", "gmv", "gmv_growth_rate")

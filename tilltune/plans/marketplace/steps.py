@@ -133,7 +133,7 @@ def sum_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly sales of the three leading categories."""
-    return gmv.join_top_k(top_categories(spark, data_dir), sum_by_group(spark, data_dir))
+    return gmv.leading_weeks(queries.category_sales(spark, data_dir))
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly sales and GMV of the three leading categories."""
-    return gmv.cumulative_gmv(queries.category_sales(spark, data_dir), top_categories(spark, data_dir))
+    return gmv.with_gmv(join_top_k(spark, data_dir)).select("placed_week", "product_category", "total_price", "gmv")
 
 
 def lag_previous(spark: SparkSession, data_dir: str) -> DataFrame:
