@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.arrays import id_set, length
+from tilltune.operators.joins import keyed_join
 from tilltune.operators.keys import latest_per_key
 from tilltune.operators.nested import explode_array
 from tilltune.operators.windows import start_offsets
@@ -95,20 +96,33 @@ def numbered_credit_rows(lists: DataFrame, per: Sequence[str], order: Sequence[s
     """The rows of `credit_rows` with a `row_index` like that of `numbered_item_rows`."""
 
     def credits_of(track_id: Column, artists: Column) -> Column:
-        at_least_one = F.when(F.array_size(artists) > 0, artists).otherwise(F.array(F.lit(None)))
-        return F.transform(at_least_one, lambda artist: F.struct(track_id.alias("id"), artist.alias("artist")))
+        return F.transform(_at_least_one(artists), lambda artist: F.struct(track_id.alias("id"), artist.alias("artist")))
 
-    count = F.aggregate(
-        item_values("artists"), F.lit(0), lambda so_far, artists: so_far + F.greatest(F.size(artists), F.lit(1))
-    )
     credits = F.flatten(F.zip_with(item_values("track_id"), item_values("artists"), credits_of))
-    rows = explode_array(_with_first_index(lists, per, order, count), credits, "place", "credit")
+    rows = explode_array(_with_first_index(lists, per, order, _credit_count()), credits, "place", "credit")
     row_index = (F.col("first_index") + F.coalesce("place", F.lit(0))).alias("row_index")
     return _with_artist_columns(
         rows.select(*per, row_index, F.col("credit.id").alias("track_id"), "credit.artist")
     )
 
 
+def first_credit_rows(lists: DataFrame, per: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each distinct `artist_id` and `artist_name` with its lowest `row_index` in `numbered_credit_rows`.
+
+    Credits are reduced to each artist's first before anything is shuffled, and only those are numbered.
+    """
+    credits = explode_array(lists, F.flatten(F.transform(item_values("artists"), _at_least_one)), "place", "artist")
+    first = F.min(F.struct(*order, F.coalesce("place", F.lit(0)).alias("place"))).alias("first")
+    return (
+        _with_artist_columns(credits)
+        .groupBy(*per, "artist_id", "artist_name")
+        .agg(first)
+        .select("*", "first.*")
+        .transform(keyed_join, _first_indexes(lists, per, order, _credit_count()), [*per, *order])
+        .select(*per, (F.col("first_index") + F.col("place")).alias("row_index"), "artist_id", "artist_name")
+    )
+
+
 def items_normalized(docs: DataFrame) -> DataFrame:
     """One flat row per item of every document, numbered through the whole table."""
     items = numbered_item_rows(flat_documents(docs), [], ["doc_id"], *_ITEM_FIELDS)
@@ -130,12 +144,25 @@ def artists_normalized(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_first_index(lists: DataFrame, per: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
-    """Add the number of each list's first row. Only the lists' sizes are sorted, not their items."""
+def _at_least_one(artists: Column) -> Column:
+    return F.when(F.array_size(artists) > 0, artists).otherwise(F.array(F.lit(None)))
+
+
+def _credit_count() -> Column:
+    return F.aggregate(
+        item_values("artists"), F.lit(0), lambda so_far, artists: so_far + F.greatest(F.size(artists), F.lit(1))
+    )
+
+
+def _first_indexes(lists: DataFrame, per: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
+    """The number of each list's first row. Only the lists' sizes are sorted, not their items."""
     sizes = lists.select(*per, *order, F.greatest(count, F.lit(1)).alias("rows"))
+    return start_offsets(sizes, order, F.col("rows"), "first_index", per).drop("rows")
+
+
+def _with_first_index(lists: DataFrame, per: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
     # Once stored, the offsets are known to be the small side; while they fit a broadcast, no item moves.
-    offsets = materialize(start_offsets(sizes, order, F.col("rows"), "first_index", per).drop("rows"))
-    return lists.join(offsets, [*per, *order])
+    return lists.join(materialize(_first_indexes(lists, per, order, count)), [*per, *order])
 
 
 def _with_artist_columns(credits: DataFrame) -> DataFrame:

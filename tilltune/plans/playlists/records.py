@@ -7,16 +7,17 @@ are made distinct and numbered. Passing the lists' `order` adds a `row_index`.
 Null items, tracks and artists stay, as rows of nulls, and so do repeats in the two bridge tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.text import strip_newlines
-from tilltune.operators.keys import dedup_keep_first
+from tilltune.operators.reports import stack_tables
 from tilltune.plans.playlists.documents import (
     TRACK_ATTRIBUTES,
     credit_rows,
+    first_credit_rows,
     item_rows,
     numbered_credit_rows,
     numbered_item_rows,
@@ -36,6 +37,10 @@ RECORD_SCHEMAS = {
     "track_artist_id_records": "artist_id STRING, track_id STRING",
     "artists_records": "id STRING, name STRING",
 }
+_STACKED_COLUMNS = """
+    table_name crawl_id id name description snapshot_id tracks_url total_tracks followers
+    playlist_id playlist_added_at track_id artist_id album_type popularity uri
+""".split()
 
 
 def category_playlist_records(entries: DataFrame, per: Sequence[str] = PER_CRAWL) -> DataFrame:
@@ -86,11 +91,15 @@ def artists_records(lists: DataFrame, per: Sequence[str] = PER_CRAWL, order: Seq
     """The distinct pairs of artist id and name. `row_index` is that of the first credit, so it has gaps."""
     artist = [F.col("artist_id").alias("id"), F.col("artist_name").alias("name")]
     if order:
-        credits = numbered_credit_rows(lists, per, order).select(*per, "row_index", *artist)
-        return dedup_keep_first(credits, [*per, "id", "name"], "row_index").select(*credits.columns)
+        return first_credit_rows(lists, per, order).select(*per, "row_index", *artist)
     return credit_rows(lists).select(*per, *artist).distinct()
 
 
+def stacked_records(tables: Mapping[str, DataFrame], *also: str) -> DataFrame:
+    """The six tables one below the other, by `table_name`, with all their columns and those in `also`."""
+    return stack_tables({name: tables[name] for name in RECORD_SCHEMAS}, "table_name").select(*_STACKED_COLUMNS, *also)
+
+
 def all_records(
     entries: DataFrame,
     fetches: DataFrame,
