@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests import builders as build
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tilltune.operators.joins import keyed_join
-from tilltune.plans.crawls.etl import responses_of
-from tilltune.plans.crawls.pages import scan_pages
+from tilltune.plain_sql import plain_sql
+from tilltune.plans.crawls.etl import playlist_etl
 from tilltune.plans.marketplace import sales
+from tilltune.plans.playlists.documents import flat_documents
+from tilltune.plans.playlists.records import artists_records, stacked_records
 from tilltune.registry import QUERIES
 from tilltune.sources.schemas import TABLES
 from tilltune.sources.tables import DataFolder, scan_table, write_bucketed
@@ -55,6 +57,7 @@ def test_year_and_status_reach_the_parquet_reader(plan_of, name):
     [
         *("active_sellers_report", "gmv_growth_report", "gmv_growth_all_weeks", "gmv_restatement"),
         *("rolling_active_sellers", "seller_cohort_retention", "top_sellers_per_category"),
+        *("join_top_k", "cumulative_gmv"),
     ],
 )
 def test_reports_scan_the_items_once_and_force_no_broadcast(plan_of, large_tables, name):
@@ -110,10 +113,35 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, plan_of, large_
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_crawl_is_decoded_by_several_tasks(table, plan_of, large_tables):
-    body = build.page_body("items", [])
-    landed = [build.response(n, "items", f"L{n**5}", 0, body, crawl_id=n if n % 3 else 0) for n in range(9000)]
-    runs, responses = table("crawl_runs", map(build.run, range(9000))), table("api_responses", landed)
-    pages = scan_pages(responses_of(runs, responses.repartition(4)))
-    assert len(pages.collect()) == 9000
-    assert "skew=true" in plan_of(pages)
+def shuffled_schemas(rows):
+    """The schema of the rows in each shuffle of the plan."""
+    pending, schemas = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        node = node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        schemas += [node.schema().catalogString()] * (node.nodeName() == "Exchange")
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+    return schemas
+
+
+def test_the_load_shuffles_no_body_and_the_items_once(spark, awkward_dir, tmp_path, large_tables, monkeypatch):
+    data, shuffled = DataFolder(spark, awkward_dir), []
+
+    def recording(write):
+        def record_and_write(writer, path):
+            shuffled.extend(shuffled_schemas(writer._df))
+            write(writer, path)
+
+        return record_and_write
+
+    for method in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    monkeypatch.setattr("tilltune.plans.crawls.etl.BROADCAST_CRAWLS", 0)
+    tables = playlist_etl(data.crawl_runs, data.responses, str(tmp_path))
+    assert [sum(f"{column}:" in schema for schema in shuffled) for column in ("body", "items")] == [0, 1]
+    assert_matches_sql(stacked_records(tables), plain_sql(QUERIES["playlist_etl"]), awkward_dir)
+
+
+def test_artists_are_reduced_before_any_credit_is_shuffled(spark, awkward_dir, large_tables):
+    artists = artists_records(flat_documents(DataFolder(spark, awkward_dir).documents), order=["doc_id"])
+    assert not any("array<" in schema for schema in shuffled_schemas(artists))

@@ -32,9 +32,9 @@ def load_dated_copies(
     crawl_days = {run.run_date for run in runs.select("run_date").distinct().collect()}
     pending = sorted(day for day in crawl_days.difference(finished_days(spark, out_dir)) if day <= until)
     for days in batched(pending, days_per_step):
-        crawls = check_crawls(runs.where(F.col("run_date").isin(*days)), responses)
-        tables = crawls.tables(["crawl_id", "started_at", "run_date"])
-        sink_csv_partitions(tables, out_dir, "run_date", [day.isoformat() for day in days])
+        with check_crawls(runs.where(F.col("run_date").isin(*days)), responses) as crawls:
+            tables = crawls.tables(["crawl_id", "started_at", "run_date"])
+            sink_csv_partitions(tables, out_dir, "run_date", [day.isoformat() for day in days])
         loaded = dict(crawls.sound_runs.groupBy("run_date").count().collect())
         for day in days:
             publish_text(spark, f"{out_dir}/finished/{day}", str(loaded.get(day, 0)))

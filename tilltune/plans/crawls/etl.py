@@ -8,13 +8,13 @@ import hashlib
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.functions.numbers import or_zero
-from tilltune.operators.joins import having_match, lacking_match, within_span
+from tilltune.operators.joins import lacking_match
 from tilltune.operators.reports import stack_tables
 from tilltune.plans.crawls.assembly import (
     DEFAULT_CATEGORY,
@@ -27,64 +27,94 @@ from tilltune.plans.crawls.assembly import (
     playlist_parts,
 )
 from tilltune.plans.crawls.faults import find_faults
-from tilltune.plans.crawls.pages import scan_pages
+from tilltune.plans.crawls.pages import StoredPages, store_pages
 from tilltune.plans.playlists.records import PER_CRAWL, RECORD_SCHEMAS, all_records
 from tilltune.sources.csv_tables import sink_csv_gzip, sink_csv_partitions
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
 FAULT_REPORT = "crawl_faults"
+# The ids of this many crawls take about 100 MB as a broadcast.
+BROADCAST_CRAWLS = 4_000_000
 
 
 @dataclass(frozen=True)
 class CheckedCrawls:
-    """The outcome of validating some crawls."""
+    """The outcome of validating some crawls. `pages` are the `stored` ones that count, maybe of other crawls too."""
 
     runs: DataFrame
+    stored: StoredPages
     pages: DataFrame
     faults: DataFrame
+    _scratch: list[DataFrame] = field(default_factory=list)
 
     @property
     def sound_runs(self) -> DataFrame:
         """The runs without any fault."""
         return lacking_match(self.runs, self.faults, ["crawl_id"])
 
-    def tables(self, per: Sequence[str] = PER_CRAWL, with_index: bool = False) -> dict[str, DataFrame]:
-        """The six tables of the sound crawls and the fault report. `per` names columns of the runs."""
-        labels = [name for name in per if name != "crawl_id"]
-        # Stored so that the planner knows it to be the small side, and never broadcasts the items.
-        entries = materialize(
-            concat_pages(self.pages)
-            .join(self.sound_runs, "crawl_id")
-            .select("crawl_id", *labels, *LISTING_ORDER, "entry", F.col("entry.id").alias("playlist_id"))
-        )
-        # One join gives each entry a header row and its pages. Every table is then a scan of that result.
-        details = playlist_parts(self.pages).select(*FETCH, page_order(), "items").unionByName(
+    def entries(self, labels: Sequence[str] = ()) -> DataFrame:
+        """Each listing `entry` of the sound crawls, with its place, its `playlist_id` and some columns of its run."""
+        listed = concat_pages(self.pages).join(self.sound_runs, "crawl_id")
+        return listed.select("crawl_id", *labels, *LISTING_ORDER, "entry", F.col("entry.id").alias("playlist_id"))
+
+    def fetched_lists(self, labels: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """For each of `entries` whose playlist has pages: a row with its `followers`, and rows with its `items`.
+
+        Which page goes where is settled on ids. The items then cross one join, and every table is a scan of that.
+        """
+        details = playlist_parts(self.pages).select(*FETCH, page_order(), "answer_id").unionByName(
             first_playlist_pages(self.pages).select(*FETCH, "followers"), allowMissingColumns=True
         )
-        is_header = F.col("page_order").isNull()
-        joined = materialize(
-            join_playlist_details(entries, details).withColumn("entry", F.when(is_header, F.col("entry")))
+        is_header = F.col("answer_id").isNull()
+        places = materialize(
+            join_playlist_details(self.entries(labels), details).withColumn("entry", F.when(is_header, F.col("entry")))
         )
-        headers = joined.where(is_header).select("*", "entry.*")
-        order = (*LISTING_ORDER, "page_order") if with_index else ()
-        tables = all_records(headers, headers, joined.where(~is_header), per, order)
+        lists = materialize(places.drop("entry").join(self.stored.answers.select("answer_id", "items"), "answer_id"))
+        self._scratch.extend((places, lists))
+        return places.where(is_header).select("*", "entry.*"), lists
+
+    def tables(self, per: Sequence[str] = PER_CRAWL, with_index: bool = False) -> dict[str, DataFrame]:
+        """The six tables of the sound crawls and the fault report. `per` names columns of the runs."""
+        labels = [name for name in per if name != "crawl_id"]
+        headers, lists = self.fetched_lists(labels)
+        tables = all_records(headers, headers, lists, per, (*LISTING_ORDER, "page_order") if with_index else ())
         return {**tables, FAULT_REPORT: self.faults.join(self.runs.select("crawl_id", *labels), "crawl_id")}
 
+    def __enter__(self) -> "CheckedCrawls":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        """Remove the scratch tables. Whatever is made from them must have been written by now."""
+        release(self.stored.answers, self.stored.superseded, *self._scratch)
+
 
 def responses_of(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses of the given crawls, with those of a very large crawl still spread over many tasks."""
-    return having_match(within_span(responses, runs, "crawl_id"), runs, ["crawl_id"])
+    """The responses of the given crawls, picked out without a shuffle.
+
+    If the crawls are too many to broadcast, the responses of all crawls in their range of ids are
+    returned. Those of other crawls fall away later, when only ids are joined.
+    """
+    count, first, last = runs.agg(F.count("*"), F.min("crawl_id"), F.max("crawl_id")).first()
+    in_range = responses.where(F.col("crawl_id").between(first, last))
+    if count > BROADCAST_CRAWLS:
+        return in_range
+    return in_range.join(F.broadcast(runs.select("crawl_id")), "crawl_id", "left_semi")
 
 
 def check_crawls(runs: DataFrame, responses: DataFrame) -> CheckedCrawls:
-    """Decode and validate the crawls in `runs`. The responses of other crawls are not decoded."""
-    pages = materialize(scan_pages(responses_of(runs, responses)))
-    faults = materialize(find_faults(runs, pages))
+    """Decode and validate the crawls in `runs`."""
+    stored = store_pages(responses_of(runs, responses))
+    return CheckedCrawls(runs, stored, stored.pages, reported_faults(find_faults(runs, stored.pages)))
+
+
+def reported_faults(faults: DataFrame) -> DataFrame:
+    """Store the faults, and warn if there are any."""
+    faults = materialize(faults)
     if count := faults.count():
         log.warning("found %d faults; their crawls are not loaded but listed in %s", count, FAULT_REPORT)
-    return CheckedCrawls(runs, pages, faults)
+    return faults
 
 
 def playlist_etl(
@@ -98,8 +128,8 @@ def playlist_etl(
 
     `with_index` adds each row's position in its crawl to the two bridge tables and the artists.
     """
-    crawls = check_crawls(runs.where(F.col("category_id") == category_id), responses)
-    return sink_csv_gzip(crawls.tables(with_index=with_index), out_dir)
+    with check_crawls(runs.where(F.col("category_id") == category_id), responses) as crawls:
+        return sink_csv_gzip(crawls.tables(with_index=with_index), out_dir)
 
 
 def load_categories(
@@ -114,10 +144,9 @@ def load_categories(
         categories = [run.category_id for run in runs.select("category_id").distinct().collect()]
     folders = {category: category_folder(category) for category in categories}
     runs = runs.where(F.col("category_id").isin(list(folders))).withColumn("category", F.col("category_id"))
-    crawls = check_crawls(runs.replace(folders, subset="category"), responses)
-
     per = ["category_id", "category"]
-    stored = sink_csv_partitions(crawls.tables(per), out_dir, "category", folders.values())
+    with check_crawls(runs.replace(folders, subset="category"), responses) as crawls:
+        stored = sink_csv_partitions(crawls.tables(per), out_dir, "category", folders.values())
     loaded = crawls.sound_runs.groupBy(*per).agg(F.count("*").alias("crawls"))
     this_run = {name: table.where(F.col("category").isin(*folders.values())) for name, table in stored.items()}
     return row_counts(this_run, loaded, "category").select("category_id", "table_name", "crawls", "row_count")

@@ -6,6 +6,7 @@ page is the last usable answer: status 200 and a valid JSON body that holds the
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tilltune.functions.strict_json import is_json, json_extract
 from tilltune.functions.text import page_cursor
+from tilltune.operators.joins import keyed_join
 from tilltune.operators.keys import latest_per_key
 from tilltune.sources import schemas
+from tilltune.sources.scratch import materialize
 
 CATEGORY, PLAYLIST, ITEMS = "category", "playlist", "items"
 OK, THROTTLED = 200, 429
@@ -24,11 +27,28 @@ REQUEST = ("crawl_id", "endpoint", "resource_id", "page_offset")
 ENTRY_IDS = "STRUCT<id: STRING, snapshot_id: STRING>"
 ITEM_IDS = "STRUCT<added_at: STRING, track: STRUCT<id: STRING>>"
 ITEM_STUB = "STRUCT<added_at: STRING>"
+ITEM_TITLES = "STRUCT<added_at: STRING, track: STRUCT<id: STRING, name: STRING, popularity: INT>>"
+ITEM_VERSIONS = """STRUCT<track: STRUCT<
+    id: STRING, name: STRING, popularity: INT, uri: STRING, album: STRUCT<album_type: STRING>
+>>"""
 
 _OUTLINE = (*REQUEST, "response_id", "fetched_at", "size", "next", "cursor")
 _CONTENTS = ("snapshot_id", "followers", "entries", "items")
 
 
+@dataclass(frozen=True)
+class StoredPages:
+    """All usable `answers`, stored where they were decoded, and the `answer_id` of the few that are `superseded`."""
+
+    answers: DataFrame
+    superseded: DataFrame
+
+    @property
+    def pages(self) -> DataFrame:
+        """The rows of `scan_pages`, each with its `answer_id`."""
+        return self.answers.join(self.superseded, "answer_id", "left_anti")
+
+
 def from_endpoint(*endpoints: str) -> Column:
     """Whether a response or page is from one of these endpoints."""
     return F.col("endpoint").isin(*endpoints)
@@ -61,6 +81,17 @@ def scan_pages(responses: DataFrame, entry: str = schemas.ENTRY, item: str = sch
     return latest_pages(decode_responses(responses.where(F.col("status") == OK), entry, item))
 
 
+def store_pages(responses: DataFrame, entry: str = schemas.ENTRY, item: str = schemas.ITEM) -> StoredPages:
+    """`scan_pages` for jobs that read them often. Pages are chosen on their ids, so no list is sorted or shuffled."""
+    usable = decode_responses(responses.where(F.col("status") == OK), entry, item).dropna(subset="size")
+    # Copies of one response need ids of their own. These are arbitrary, but fixed once they are stored.
+    answers = materialize(usable.select(*_OUTLINE, *_CONTENTS, F.monotonically_increasing_id().alias("answer_id")))
+    latest = F.max(F.struct("response_id", "answer_id"))["answer_id"].alias("latest")
+    repeated = answers.groupBy(*REQUEST).agg(latest, F.count("*").alias("answers")).where(F.col("answers") > 1)
+    superseded = keyed_join(answers, repeated, REQUEST).where(F.col("answer_id") != F.col("latest"))
+    return StoredPages(answers, materialize(superseded.select("answer_id")))
+
+
 def page_outlines(responses: DataFrame) -> DataFrame:
     """The pages with their size and cursor, but without their contents."""
     return latest_pages(judge_responses(responses.where(F.col("status") == OK)), _OUTLINE)

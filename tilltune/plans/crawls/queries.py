@@ -5,25 +5,18 @@ Jobs that store tables keep them in `out_dir`, by default a scratch folder, and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltune.operators.reports import stack_tables
 from tilltune.plans.crawls import archive, assembly, census, chains, etl, faults, health, pages, refresh
 from tilltune.plans.playlists.documents import flat_documents, item_count
-from tilltune.plans.playlists.records import RECORD_SCHEMAS
+from tilltune.plans.playlists.records import stacked_records
 from tilltune.sources.scratch import materialize, output_folder
 from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder
 
-_ALL_RECORD_COLUMNS = """
-    table_name crawl_id id name description snapshot_id tracks_url total_tracks followers
-    playlist_id playlist_added_at track_id artist_id album_type popularity uri
-""".split()
-
 
 def playlist_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The six tables of the default category, written as gzip CSV and returned one below the other."""
     data = DataFolder(spark, data_dir)
-    stored = etl.playlist_etl(data.crawl_runs, data.responses, output_folder(spark, out_dir))
-    return stack_tables({name: stored[name] for name in RECORD_SCHEMAS}, "table_name").select(_ALL_RECORD_COLUMNS)
+    return stacked_records(etl.playlist_etl(data.crawl_runs, data.responses, output_folder(spark, out_dir)))
 
 
 def playlist_etl_all_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +56,7 @@ def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist's items over all its pages, in order."""
-    playlists = pages.scan_playlist_pages(DataFolder(spark, data_dir).responses)
+    playlists = pages.scan_playlist_pages(DataFolder(spark, data_dir).responses, pages.ITEM_TITLES)
     return assembly.stitch_item_pages(materialize(playlists))
 
 
@@ -123,4 +116,5 @@ def playlist_tracks_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def _faults(data: DataFolder) -> DataFrame:
-    return faults.find_faults(data.crawl_runs, materialize(pages.scan_pages(data.responses)))
+    stored = pages.store_pages(data.responses, pages.ENTRY_IDS, pages.ITEM_VERSIONS)
+    return faults.find_faults(data.crawl_runs, stored.pages)
