@@ -19,6 +19,19 @@ def test_the_catalogue_takes_batches_in_any_order_after_a_stop_and_twice(spark,
     assert_matches_sql(catalog.stored_tracks(store), plain_sql(queries.track_catalog_upsert), awkward_dir)
 
 
+def test_small_batches_leave_the_catalogues_files_alone_and_do_not_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr("tilltune.sources.store.UNMERGED_WRITES", 3)
+    store, everything = open_store(spark), [build.item(f"t{number**3}") for number in range(3000)]
+    catalog.upsert_tracks(store, table("playlist_docs", [build.document(0, "L1", everything)]))
+    first_files = set(store.current().files["tracks"])
+    for number in range(1, 5):
+        seen = [build.item("t8", popularity=number)]
+        catalog.upsert_tracks(store, table("playlist_docs", [build.document(number, "L1", seen)]))
+    files = set(store.current().files["tracks"])
+    assert first_files < files and len({file.split("/")[0] for file in files}) < 5
+    assert_rows(catalog.stored_tracks(store).groupBy("popularity").count(), [(50, 2999), (4, 1)])
+
+
 def test_a_crawl_with_conflicting_tracks_is_refused_and_reported(table, tmp_path, caplog):
     crawls = {
         1: [build.item("t1"), build.item("t1"), None],

@@ -56,6 +56,26 @@ def test_shuffled_batches_and_stops_change_nothing(spark, land, awkward_rows, tm
     assert open_store(spark, job[2]).current().number == 3
 
 
+@pytest.mark.parametrize("query", [*STREAMED_TABLES, queries.stream_order_item_match])
+def test_there_is_a_result_before_any_file_arrives(spark, land, tmp_path, query):
+    for name in schemas.TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+    starts_from_orders = query is queries.stream_order_status_counts
+    if starts_from_orders:
+        land("shop_orders", [build.order("o1", None)])
+    assert_rows(query(spark, str(tmp_path), f"{tmp_path}/store"), [(None, "delivered", 1)] * starts_from_orders)
+    if starts_from_orders:
+        land("order_updates", [build.change(1, "o1", "update", "2017-01-01", status="returned")])
+        assert_rows(query(spark, str(tmp_path), f"{tmp_path}/store"), [(None, "returned", 1)])
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, land, tmp_path):
+    land("api_responses", [build.response(1, "items", "L1", 0, None)])
+    queries.stream_response_error_rates(spark, str(tmp_path), f"{tmp_path}/store")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "store/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_items_meet_orders_across_batches_while_state_stays_recent(spark, land, awkward_rows, tmp_path):
     query, job = queries.stream_order_item_match, (spark, str(tmp_path), f"{tmp_path}/store")
 

@@ -1,4 +1,8 @@
-"""One table of all tracks ever seen, kept current batch by batch."""
+"""One table of all tracks ever seen, kept current batch by batch.
+
+Track ids are random, so even a small batch has some in every stored file. A batch therefore only adds
+its own reduced rows, and a track's rows are combined when they are read or merged.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +27,12 @@ def upsert_tracks(store: TableStore, docs: DataFrame) -> None:
         "item_index",
     )
     with store.revise() as tables:
-        tables.upsert("tracks", _combine(sightings), ["track_id"], _combine)
+        tables.accumulate("tracks", _combine(sightings), _combine)
 
 
 def stored_tracks(store: TableStore) -> DataFrame:
     """Each track's newest attributes, and when it was first and last seen."""
-    return store.read("tracks").drop("doc_id", "item_index")
+    return _combine(store.read("tracks")).drop("doc_id", "item_index")
 
 
 def _combine(sightings: DataFrame) -> DataFrame:

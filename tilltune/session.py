@@ -20,16 +20,11 @@ _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever all partitions of one side have turned out to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams remember every key that they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` override all defaults; the cluster's own override those for joins and state."""
+    """Start a session. `settings` override all defaults; the cluster's own override those for joins."""
     builder = SparkSession.builder.appName("tilltune").config(map={**_AT_STARTUP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = spark.sparkContext.getConf()

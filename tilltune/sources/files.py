@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, target = _resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _resolve(spark, path)

@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tilltune.operators.joins import having_match, keyed_join, within_span
-from tilltune.sources.files import OwnFolder, exists, list_names, publish_text, read_text
+from tilltune.sources.files import OwnFolder, exists, list_names, publish_text, read_text, stored_bytes
 from tilltune.sources.scratch import output_folder
 
+# A table that accumulates may consist of this many writes before some of them are merged.
+UNMERGED_WRITES = 8
+
 
 class Revision:
     """The tables of a store at one point. Changes stay invisible until the store publishes them."""
@@ -26,7 +29,7 @@ class Revision:
         self._spark = spark
         self._folder = folder
         self.number: int = manifest.get("number", 0)
-        self.progress: int | str | None = manifest.get("progress")
+        self.progress: int | dict | None = manifest.get("progress")
         self.files: dict[str, list[str]] = manifest.get("files", {})
         self.schemas: dict[str, dict] = manifest.get("schemas", {})
         self.written: list[OwnFolder] = []
@@ -63,6 +66,20 @@ class Revision:
         self._swap(name, [], added)
         return self._scan(name, added)
 
+    def accumulate(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`append` to a table whose readers `combine` its rows, so that a batch need not touch the stored ones.
+
+        When writes pile up, the later ones are combined with the first that they outweigh. Each merge
+        thus doubles the write that a row is in, and small batches leave a large write alone.
+        """
+        writes = sorted({dirname(file) for file in self.files.get(name, ())})
+        if len(writes) >= UNMERGED_WRITES:
+            sizes = [stored_bytes(self._spark, f"{self._folder}/{name}/{write}") for write in writes]
+            outweighed = next((writes[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), ())
+            if files := [file for file in self.files[name] if dirname(file) in outweighed]:
+                self._swap(name, files, self._write(name, combine(self._scan(name, files))))
+        return self.append(name, rows)
+
     def remove(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that match one of the distinct `keys`, rewriting only the files that hold any."""
         if touched := self._files_holding(name, keys):
@@ -104,7 +121,7 @@ class Revision:
         self.files[name] = sorted(set(self.files.get(name, ())).difference(old_files).union(new_files))
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        folder = OwnFolder(self._spark, f"{self._folder}/{name}", f"{self.number:08d}")
+        folder = OwnFolder(self._spark, f"{self._folder}/{name}", f"{self.number:08d}-{len(self.written):03d}")
         self.written.append(folder)
         rows.write.mode("append").parquet(folder.path)
         self.schemas[name] = rows.schema.jsonValue()

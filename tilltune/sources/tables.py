@@ -37,13 +37,10 @@ def scan_json_records(spark: SparkSession, path: str, schema: str | None = None)
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def scan_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    """Read the files that arrive at `path` as a stream. Without a batch size, a batch takes all new files."""
-    reader = spark.readStream.schema(schema).format(_file_format(path)).option("mode", "FAILFAST")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def scan_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read the files that arrive at `path` as a stream, the oldest first."""
+    reader = spark.readStream.schema(schema).format(_file_format(path))
+    reader = reader.options(mode="FAILFAST", maxFilesPerTrigger=files_per_batch)
     # The file source rejects the path of a single file, but takes a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.load(f"{parent}{slash}{{{name}}}" if is_file(spark, path) else path)
@@ -75,7 +72,7 @@ class DataFolder:
         """One input table, with its declared schema."""
         return scan_table(self.spark, f"{self.path}/{name}.parquet", TABLES[name])
 
-    def stream(self, name: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The files of one input table, as a stream."""
         return scan_stream(self.spark, f"{self.path}/{name}.parquet", TABLES[name], files_per_batch)
 

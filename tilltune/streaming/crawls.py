@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilltune.operators.joins import having_match
 from tilltune.operators.keys import latest_per_key
 from tilltune.plans.crawls import chains, health, pages
 from tilltune.plans.playlists.documents import item_rows
@@ -60,14 +61,14 @@ def snapshot_store_job(listing_stream: DataFrame) -> StreamJob:
 
     Whenever a playlist is new or its stored id changes, it is appended to the table `to_reload`, with
     the number of the store's `revision`, by which a consumer can remember how far it has read.
+    Playlist ids are random, so a batch adds its sightings instead of rewriting the stored ones.
     """
 
     def apply_batch(tables: Revision, entries: DataFrame) -> None:
-        seen = tables.upsert("snapshots_seen", _combine_sightings(entries), _SNAPSHOT, _combine_sightings)
-        history = tables.lookup("snapshots_seen", seen, ["playlist_id"])
-        newest = latest_per_key(history, ["playlist_id"], _LISTING_ORDER, F.count("*").alias("snapshots"))
-        before = tables.lookup("snapshots", seen, ["playlist_id"])
-        after = tables.upsert("snapshots", newest.drop("entry_id"), ["playlist_id"])
+        stored = tables.read("snapshots", like=entries)
+        seen = tables.accumulate("snapshots", _combine_sightings(entries), _combine_sightings)
+        history = having_match(stored, seen, ["playlist_id"])
+        before, after = _newest_snapshots(history), _newest_snapshots(history.unionByName(seen))
         changed = after.join(before, list(_SNAPSHOT), "left_anti")
         tables.append("to_reload", changed.select(*_SNAPSHOT, F.lit(tables.number).alias("revision")))
 
@@ -78,7 +79,7 @@ def snapshot_store_job(listing_stream: DataFrame) -> StreamJob:
         F.col("fetched_at").alias("last_listed_at"),
         "entry_id",
     )
-    return StreamJob(sightings, apply_batch, "snapshots")
+    return StreamJob(sightings, apply_batch, "snapshots", view=_newest_snapshots)
 
 
 def _replace_pages(tables: Revision, landed: DataFrame) -> None:
@@ -104,3 +105,8 @@ def _replace_pages(tables: Revision, landed: DataFrame) -> None:
 def _combine_sightings(sightings: DataFrame) -> DataFrame:
     since = F.min("snapshot_since").alias("snapshot_since")
     return latest_per_key(sightings, _SNAPSHOT, _LISTING_ORDER, since)
+
+
+def _newest_snapshots(sightings: DataFrame) -> DataFrame:
+    count = F.count("*").alias("snapshots")
+    return latest_per_key(_combine_sightings(sightings), ["playlist_id"], _LISTING_ORDER, count).drop("entry_id")

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tilltune.functions.dates import date_bucket
 from tilltune.functions.numbers import money_sum
+from tilltune.operators.joins import keyed_join
 from tilltune.plans.marketplace import activity, changes, gmv, sales
 from tilltune.plans.marketplace.definitions import Scope, Thresholds
 from tilltune.sources.store import Revision
 from tilltune.streaming.runner import StreamJob, with_first_sighting
 
-_PERIOD = ("grain", "period_start")
+# The date leads, so that a lookup skips the files of other dates.
+_PERIOD = ("period_start", "grain")
 _STATUS_GROUP = ("placed_month", "order_status")
 
 
@@ -20,26 +22,30 @@ def active_sellers_job(
     """Keep `sellers` and `num_active_sellers` per day, week and month current as items arrive.
 
     The stream's state remembers each (order, seller) pair, so one whose items span batches counts
-    once. An order must be in `orders` by the time its first item arrives.
+    once. An order must be in `orders` by the time its first item arrives. A batch appends its sellers'
+    orders, and moves the period counts by the sellers that thereby appear or reach the threshold.
     """
     seller_period = [*_PERIOD, "seller_id"]
 
     def add_orders(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*seller_period).agg(F.sum("orders_received").alias("orders_received"))
+        summed = counts.groupBy(*seller_period).agg(F.sum("orders_received").alias("orders_received"))
+        return summed.repartitionByRange(*seller_period).sortWithinPartitions(*seller_period)
+
+    def add_sellers(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("sellers", "num_active_sellers"))
+        return counts.groupBy("grain", "period_start").agg(*sums)
 
     def apply_batch(tables: Revision, sightings: DataFrame) -> None:
         pairs = sales.join_items_orders(sightings.where("is_new"), sales.orders_in_scope(orders, scope))
-        counts = activity.seller_period_orders(pairs).drop("is_active_seller")
-        added = tables.upsert("seller_periods", counts, seller_period, add_orders)
-        periods = (
-            tables.lookup("seller_periods", added, _PERIOD)
-            .groupBy(*_PERIOD)
-            .agg(
-                F.count("*").alias("sellers"),
-                F.count_if(F.col("orders_received") >= thresholds.for_grain()).alias("num_active_sellers"),
-            )
+        added = tables.accumulate("seller_periods", add_orders(activity.seller_period_orders(pairs)), add_orders)
+        stored = tables.lookup("seller_periods", added, seller_period)
+        totals = stored.groupBy(*seller_period).agg(F.sum("orders_received").alias("after"))
+        before, threshold = F.col("after") - F.col("orders_received"), thresholds.for_grain()
+        turns_active = (F.col("after") >= threshold) & ((before == 0) | (before < threshold))
+        moves = keyed_join(added, totals, seller_period).withColumns(
+            {"sellers": (before == 0).cast("long"), "num_active_sellers": turns_active.cast("long")}
         )
-        tables.upsert("active_sellers", periods, _PERIOD)
+        tables.upsert("active_sellers", add_sellers(moves), _PERIOD, add_sellers)
 
     pair_stream = with_first_sighting(item_stream, ["order_id", "seller_id"])
     return StreamJob(pair_stream, apply_batch, "active_sellers", is_stateful=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tilltune.functions.dates import local_time
 from tilltune.plans.marketplace.sales import placed_orders
+from tilltune.sources.scratch import cached
 from tilltune.sources.store import Revision, TableStore
 from tilltune.streaming.runner import StreamJob
 
@@ -40,7 +41,10 @@ def order_item_match_job(
         return F.col(loaded_at) < local_time(clock - tolerance - disorder) if clock else F.lit(False)
 
     def apply_batch(tables: Revision, batch: DataFrame) -> None:
-        batch = tables.overwrite("last_batch", batch)
+        with cached(batch):
+            match_batch(tables, batch)
+
+    def match_batch(tables: Revision, batch: DataFrame) -> None:
         orders = _with_stored(tables, "recent_orders", batch.where(F.isnotnull("order_loaded_at")).select(*_ORDER))
         items = _with_stored(tables, "waiting_items", batch.where(F.isnotnull("loaded_at")).select(*_ITEM))
         times = _with_stored(tables, "clocks", batch.select("order_loaded_at", "loaded_at"))

@@ -4,28 +4,39 @@ These results must count a row however late it is, so there are no watermarks. J
 `foreachBatch`, where adaptive execution splits hot keys, which it does not do in a stateful plan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltune.sources.store import Revision, TableStore
 
+# These streams remember every key that they have seen, which outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how each of its batches changes the tables of a store.
 
-    `result` names the table that users read. `is_stateful` says that `rows` ends in an aggregation.
+    `result` names the table that users read, through `view` if its rows must first be combined.
+    `is_stateful` says that `rows` ends in an aggregation.
     """
 
     rows: DataFrame
     apply_batch: Callable[[Revision, DataFrame], None]
     result: str
     is_stateful: bool = False
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: for good at an interval like '1 minute', or else until it has caught up."""
@@ -34,12 +45,27 @@ class StreamJob:
             .option("checkpointLocation", f"{store.folder}/checkpoint")
             .foreachBatch(partial(self._commit, store))
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        if every:
+            self._publish_starting_tables(store)
+        with _state_on_disk(store.spark):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, store: TableStore) -> DataFrame:
         """Process everything that has arrived, and return the result table."""
         self.start(store).awaitTermination()
-        return store.read(self.result)
+        self._publish_starting_tables(store)
+        return self.read(store)
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The result as last published."""
+        return self.view(store.read(self.result)) if self.view else store.read(self.result)
+
+    def _publish_starting_tables(self, store: TableStore) -> None:
+        """Apply an empty batch to a new store, so that there is a result before any file arrives."""
+        if self.result not in store.current():
+            nothing = store.spark.range(0).select(F.lit(None).cast(self.rows.schema).alias("row")).select("row.*")
+            with store.revise() as tables:
+                self.apply_batch(tables, nothing)
 
     def _commit(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         """Publish the batch's changes together with its id, by which a replay after a stop is recognised.
@@ -65,3 +91,16 @@ def with_first_sighting(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     batch_time = F.col("batch_time")
     stamped = stream.select(*columns, F.current_timestamp().alias("batch_time"))
     return stamped.groupBy(*columns).agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in the block RocksDB, unless the session has chosen a state store itself."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
