@@ -21,12 +21,17 @@ _PARTITIONS = {RAW: ("fetch_date", "endpoint"), QUARANTINE: ("fetch_date",)}
 
 
 def load_delivery(spark: SparkSession, delivery: str, warehouse: str) -> None:
-    """Append the responses in JSON Lines files to the raw table, or to the quarantine if unusable.
+    """`load_responses` for a delivery of JSON Lines files."""
+    load_responses(scan_json_records(spark, delivery, schemas.RESPONSES), warehouse)
+
+
+def load_responses(responses: DataFrame, warehouse: str) -> None:
+    """Append the responses to the raw table, or to the quarantine if unusable.
 
     Each table takes only the ids that it lacks, looking just at the dates that the delivery spans.
     So deliveries may overlap, and a load that was stopped can simply be run again.
     """
-    responses = scan_json_records(spark, delivery, schemas.RESPONSES).dropDuplicates(["response_id"])
+    spark, responses = responses.sparkSession, responses.dropDuplicates(["response_id"])
     fetch_date = date_bucket("fetched_at", "day").alias("fetch_date")
     judged = materialize(judge_responses(responses).select(*responses.columns, "verdict", fetch_date))
     is_usable = F.col("verdict") == "ok"
