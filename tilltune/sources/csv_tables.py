@@ -32,6 +32,12 @@ def scan_csv_gzip(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path).select(*schema.names)
 
 
+def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table by its own header, all as text. A file with another header or a ragged row fails the scan."""
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    return spark.read.options(multiLine=True, **_DIALECT, **strict).csv(path)
+
+
 def sink_csv_gzip(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     """Write each table to `<out_dir>/<name>` in place of earlier output; return them as stored."""
     return _write_each(tables, out_dir, lambda rows, path: _writer(rows).csv(path))
