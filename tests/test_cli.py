@@ -64,6 +64,18 @@ def test_load_raw(saved):
     assert_rows(saved("load-raw {delivery} {out}"), [("ok", 2)])
 
 
+def test_raw_table_to_audited_tables(saved, sources, tmp_path):
+    main(["load-raw", sources["delivery"], f"--out={tmp_path}/raw"])
+    documents = f"--documents={tmp_path}/playlist_docs.parquet"
+    main(["load-incremental", sources["runs"], documents, f"--warehouse={tmp_path}/raw", f"--out={tmp_path}/tables"])
+    assert saved(f"audit --tables={tmp_path}/tables {{out}}").collect() == []
+
+
+def test_any_marketplace_query_takes_another_year(saved):
+    result = saved("query gmv_growth_all_weeks {data} --year=2018")
+    assert_rows(result.where("total_price > 0").select("placed_week", "gmv"), [(date(2018, 1, 1), 10)])
+
+
 def test_query_prints_its_result(sources, capsys):
     main(["query", "top_categories", sources["data"]])
     assert "|a               |4       |" in capsys.readouterr().out

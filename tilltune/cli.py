@@ -10,11 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltune.plans.crawls import assembly, dated, etl, raw_load
+from tilltune.plans.crawls import assembly, dated, etl, incremental, raw_load
 from tilltune.plans.marketplace import activity, gmv
 from tilltune.plans.marketplace.definitions import Scope, Thresholds
+from tilltune.plans.playlists.audit import audit_tables
 from tilltune.plans.playlists.json_records import flat_listing_records
-from tilltune.registry import QUERIES, stores_tables
+from tilltune.registry import QUERIES, takes
 from tilltune.session import build_session
 from tilltune.sources import schemas
 from tilltune.sources.tables import scan_table
@@ -28,6 +29,7 @@ _SOURCE_SCHEMAS = {
     "products": schemas.PRODUCTS,
     "runs": schemas.CRAWL_RUNS,
     "responses": schemas.RESPONSES,
+    "documents": schemas.DOCUMENTS,
 }
 
 
@@ -38,8 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.command == "list":
         print("\n".join(f"{name:32} {query.__doc__}" for name, query in QUERIES.items()))
         return
-    if options.command == "query" and options.out and not stores_tables(QUERIES[options.name]):
+    if options.command == "query" and options.out and not takes(QUERIES[options.name], "out_dir"):
         parser.error(f"{options.name} keeps no tables; use --save to store its result")
+    if options.command == "query" and _scope(options) != Scope() and not takes(QUERIES[options.name], "scope"):
+        parser.error(f"{options.name} takes no --year or --status")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = options.run(SparkSession.getActiveSession() or build_session(), options)
     if options.save:
@@ -82,6 +86,18 @@ def _load_raw(spark: SparkSession, options: Namespace) -> DataFrame:
     return raw_load.load_inventory(spark, options.out).groupBy("verdict").count()
 
 
+def _load_incremental(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load crawls from the raw table, reusing unchanged playlists, and list the faults of those refused."""
+    (runs, docs), raw = _sources(spark, options), raw_load.stored_responses(spark, options.warehouse)
+    return incremental.load_incrementally(runs, raw, docs, options.out, options.categories)[etl.FAULT_REPORT]
+
+
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Check the ids in six written CSV tables, and list the unusable tables and failed checks."""
+    reports = audit_tables(spark, options.tables, options.out)
+    return reports["table_problems"].unionByName(reports["audit_results"].where("failures > 0"), True)
+
+
 def _flatten_listings(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn listing entries in JSON Lines into flat rows."""
     return flat_listing_records(spark, options.records, None if options.infer else schemas.LISTINGS)
@@ -89,8 +105,8 @@ def _flatten_listings(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run any listed query over a folder that holds each input table as <name>.parquet."""
-    query = QUERIES[options.name]
-    return query(spark, options.data, options.out) if options.out else query(spark, options.data)
+    query, given = QUERIES[options.name], {"out_dir": options.out, "scope": _scope(options)}
+    return query(spark, options.data, **{name: value for name, value in given.items() if takes(query, name)})
 
 
 def _sources(spark: SparkSession, options: Namespace) -> list[DataFrame]:
@@ -121,9 +137,6 @@ def _parser() -> ArgumentParser:
     growth = command("gmv-growth", _gmv_growth, "orders", "items", "products")
     growth.add_argument("--month", type=date.fromisoformat, default=gmv.RANKING_MONTH, help="month to rank by")
     growth.add_argument("--top", type=int, default=gmv.TOP_CATEGORIES, help="number of categories")
-    for report in (sellers, growth):
-        report.add_argument("--year", type=int, default=Scope.year, help="year of purchase")
-        report.add_argument("--status", default=Scope.status, help="status of the orders that count")
 
     single = command("playlist-etl", _playlist_etl, "runs", "responses")
     single.add_argument("--category", default=assembly.DEFAULT_CATEGORY, help="category to load")
@@ -134,7 +147,12 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--until", type=date.fromisoformat, default=date.max, help="last day that has landed")
     raw = command("load-raw", _load_raw)
     raw.add_argument("--delivery", required=True, metavar="PATH")
-    for load in (single, several, daily, raw):
+    reusing = command("load-incremental", _load_incremental, "runs", "documents")
+    reusing.add_argument("--warehouse", required=True, metavar="FOLDER", help="the --out of load-raw")
+    reusing.add_argument("--categories", nargs="+", help="categories to load; all if not given")
+    audit = command("audit", _audit)
+    audit.add_argument("--tables", required=True, metavar="FOLDER")
+    for load in (single, several, daily, raw, reusing, audit):
         load.add_argument("--out", required=True, metavar="FOLDER")
 
     flatten = command("flatten-listings", _flatten_listings)
@@ -144,4 +162,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER")
     query.add_argument("--out", metavar="FOLDER", help="where a job keeps its tables from run to run")
+    for report in (sellers, growth, query):
+        report.add_argument("--year", type=int, default=Scope.year, help="year of purchase")
+        report.add_argument("--status", default=Scope.status, help="status of the orders that count")
     return parser

@@ -1,8 +1,11 @@
 """The marketplace jobs, each bound to a data folder and run with its default parameters.
 
+`scope` chooses the year and status of the orders, and the months that a job names are those of that year.
 Jobs that store tables keep them in `out_dir`, by default a scratch folder, and return what they stored.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltune.operators.batches import BACKFILL_BATCHES, in_batches
@@ -20,74 +23,76 @@ from tilltune.plans.marketplace import (
     segments,
     sketches,
 )
+from tilltune.plans.marketplace.definitions import Scope
 from tilltune.sources.scratch import output_folder
 from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder, write_parquet
 
 
-def active_sellers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sellers_report(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Active sellers per month, with the average numbers active per week and per day."""
     data = DataFolder(spark, data_dir)
-    return activity.active_sellers_report(data.orders, data.items)
+    return activity.active_sellers_report(data.orders, data.items, scope)
 
 
-def gmv_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_growth_report(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Weekly GMV and growth of the three categories that sold most units in November."""
     data = DataFolder(spark, data_dir)
-    return gmv.gmv_growth_report(data.orders, data.items, data.products)
+    month = gmv.RANKING_MONTH.replace(year=scope.year)
+    return gmv.gmv_growth_report(data.orders, data.items, data.products, scope, month)
 
 
-def seller_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_orders(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Which sellers supplied each delivered order."""
     data = DataFolder(spark, data_dir)
-    return sales.seller_orders(data.orders, data.items)
+    return sales.seller_orders(data.orders, data.items, scope)
 
 
-def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_sales(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Every delivered unit with its purchase time and category."""
-    return _sales(spark, data_dir).select(
+    return _sales(spark, data_dir, scope).select(
         "order_item_id", "order_id", "product_id", "price", "placed_at", "order_status", "product_category"
     )
 
 
-def seller_period_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_period_orders(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each seller's orders and active flag per day, week and month."""
-    return activity.seller_period_orders(seller_orders(spark, data_dir))
+    return activity.seller_period_orders(seller_orders(spark, data_dir, scope))
 
 
-def active_sellers_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sellers_by_period(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The daily, weekly and monthly series of active sellers."""
-    return activity.active_sellers_by_period(seller_orders(spark, data_dir))
+    return activity.active_sellers_by_period(seller_orders(spark, data_dir, scope))
 
 
-def active_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sellers_by_category(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The monthly seller report for each product category."""
-    return activity.active_sellers_by_category(_sales(spark, data_dir))
+    return activity.active_sellers_by_category(_sales(spark, data_dir, scope))
 
 
-def rolling_active_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_sellers(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Active sellers over the trailing 1, 7 and 30 days, for every day."""
-    return activity.rolling_active_sellers(seller_orders(spark, data_dir))
+    return activity.rolling_active_sellers(seller_orders(spark, data_dir, scope), scope.year)
 
 
-def activity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_threshold_sweep(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How many sellers each possible threshold would call active."""
-    return activity.activity_threshold_sweep(seller_orders(spark, data_dir))
+    return activity.activity_threshold_sweep(seller_orders(spark, data_dir, scope))
 
 
-def seller_activation_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_activation_times(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The order that made each seller active in a week or month."""
-    return lifecycle.seller_activation_times(seller_orders(spark, data_dir))
+    return lifecycle.seller_activation_times(seller_orders(spark, data_dir, scope))
 
 
-def seller_activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_activity_transitions(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """New, retained, returned and lapsed sellers per month."""
-    return lifecycle.seller_activity_transitions(seller_orders(spark, data_dir))
+    return lifecycle.seller_activity_transitions(seller_orders(spark, data_dir, scope), scope.year)
 
 
-def seller_active_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_active_streaks(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each seller's unbroken runs of active weeks."""
-    return lifecycle.seller_active_streaks(seller_orders(spark, data_dir))
+    return lifecycle.seller_active_streaks(seller_orders(spark, data_dir, scope))
 
 
 def seller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,35 +101,35 @@ def seller_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.seller_cohort_retention(data.orders, data.items)
 
 
-def gmv_growth_all_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_growth_all_weeks(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Weekly GMV and growth of all categories, with rows for weeks without sales."""
-    return gmv.gmv_growth_all_weeks(_sales(spark, data_dir))
+    return gmv.gmv_growth_all_weeks(_sales(spark, data_dir, scope), scope.year)
 
 
-def seller_cumulative_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_cumulative_gmv(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Weekly GMV and growth per seller and category."""
-    return gmv.seller_cumulative_gmv(_sales(spark, data_dir))
+    return gmv.seller_cumulative_gmv(_sales(spark, data_dir, scope))
 
 
-def top_categories_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_categories_by_month(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each month's three categories with most units sold."""
-    return rankings.top_categories_by_month(_sales(spark, data_dir))
+    return rankings.top_categories_by_month(_sales(spark, data_dir, scope))
 
 
-def top_sellers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sellers_per_category(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The three leading sellers per category and month, with their shares."""
-    return rankings.top_sellers_per_category(_sales(spark, data_dir))
+    return rankings.top_sellers_per_category(_sales(spark, data_dir, scope))
 
 
-def product_gmv_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_gmv_pareto(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """All products ranked by sales, with the cumulative share."""
     data = DataFolder(spark, data_dir)
-    return rankings.product_gmv_pareto(sales.unit_sales(data.orders, data.items))
+    return rankings.product_gmv_pareto(sales.unit_sales(data.orders, data.items, scope))
 
 
-def category_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_basket_pairs(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Which categories are bought in the same order more often than by chance."""
-    return rankings.category_basket_pairs(_sales(spark, data_dir))
+    return rankings.category_basket_pairs(_sales(spark, data_dir, scope))
 
 
 def marketplace_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,50 +159,56 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.order_status_history(data.orders, data.order_updates)
 
 
-def gmv_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def gmv_restatement(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How the pending order changes would alter monthly units and sales."""
     data = DataFolder(spark, data_dir)
-    return changes.gmv_restatement(data.orders, data.items, data.products, data.order_updates)
+    return changes.gmv_restatement(data.orders, data.items, data.products, data.order_updates, scope)
 
 
-def seller_days_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def seller_days_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Daily orders per seller, built up step by step in the order in which rows were loaded."""
     data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
-    return incremental.catch_up_seller_days(store, data.orders, data.items, BACKFILL_BATCHES)
+    return incremental.catch_up_seller_days(store, data.orders, data.items, BACKFILL_BATCHES, scope)
 
 
-def approx_period_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_period_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
     """Estimated distinct orders, sellers and products per period, from stored daily sketches."""
     data = DataFolder(spark, data_dir)
-    summaries = sketches.daily_summaries(sales.unit_sales(data.orders, data.items))
+    summaries = sketches.daily_summaries(sales.unit_sales(data.orders, data.items, scope))
     stored = write_parquet(summaries, f"{output_folder(spark, out_dir)}/daily_summaries")
     return sketches.approx_period_counts(stored)
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Estimated median and upper price quantiles per category and month."""
-    return sketches.approx_price_quantiles(_sales(spark, data_dir))
+    return sketches.approx_price_quantiles(_sales(spark, data_dir, scope))
 
 
-def seller_activity_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_activity_prediction(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each seller's predicted chance of being active in December, beside the outcome."""
-    predictions = prediction.seller_activity_prediction(seller_orders(spark, data_dir))
+    month = prediction.TARGET_MONTH.replace(year=scope.year)
+    predictions = prediction.seller_activity_prediction(seller_orders(spark, data_dir, scope), month)
     return predictions.withColumnsRenamed(
         {"last_month_orders": "november_orders", "is_active": "active_in_december"}
     )
 
 
-def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_gmv_forecast(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each category's forecast and actual sales for four weeks of October."""
-    return forecast.category_gmv_forecast(_sales(spark, data_dir))
+    start = date.fromisocalendar(scope.year, forecast.FORECAST_START.isocalendar().week, 1)
+    return forecast.category_gmv_forecast(_sales(spark, data_dir, scope), start)
 
 
-def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_segments(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Five clusters of sellers by volume, regularity and price level."""
     data = DataFolder(spark, data_dir)
-    return segments.seller_segments(segments.seller_measures(data.orders, data.items))
+    return segments.seller_segments(segments.seller_measures(data.orders, data.items, scope))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sales(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return sales.category_sales(data.orders, data.items, data.products)
+    return sales.category_sales(data.orders, data.items, data.products, scope)

@@ -31,6 +31,6 @@ STEPS = _public_functions(marketplace_steps, crawl_steps, playlist_steps)
 QUERIES = JOBS | STEPS
 
 
-def stores_tables(query: Query) -> bool:
-    """Whether the query takes an `out_dir` for the tables that it keeps."""
-    return "out_dir" in inspect.signature(query).parameters
+def takes(query: Query, parameter: str) -> bool:
+    """Whether the query has this parameter: `out_dir` for the tables that it keeps, or `scope` for its orders."""
+    return parameter in inspect.signature(query).parameters
