@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tilltune.llm import ragged
 from tilltune.llm.frames import spread, unwrap, wrap
 from tilltune.operators.windows import SlicedWindow
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
 _SAMPLES_PER_SHARD = 16
@@ -40,6 +40,7 @@ def url_key(url: Column) -> Column:
     )
 
 
+@releases_scratch
 def capture_index(records: DataFrame, captures_per_shard: int = 50_000) -> DataFrame:
     """The responses and revisits among the records of `read_warc`, with a `url_key`, `shard` and `slot`.
 

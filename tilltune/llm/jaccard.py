@@ -21,8 +21,9 @@ from tilltune.llm.frames import broadcast_if_few, spread, text_digest, unwrap, w
 from tilltune.llm.words import per_text, text_portions
 from tilltune.operators.graph import connected_components
 from tilltune.operators.joins import keyed_join
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
+_ROW = ["doc_id", "digest"]
 _TILE = ["band", "bucket", "low", "high"]
 # One call of a Python function gets whole tiles with about this many members, or this many shingles.
 _CELL_MEMBERS, _CELL_SHINGLES = 50_000, 1_000_000
@@ -43,6 +44,7 @@ class Similarity:
     block_shingles: int = 400_000
 
 
+@releases_scratch
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of `docs`: its `doc_id`, its `class_id` and its `n_links` to other rows.
 
@@ -53,32 +55,33 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     rows, texts = _sign(docs, similarity)
     classes = _classes(docs, texts, similarity).drop("doc_id")
-    return keyed_join(rows, classes, ["digest"]).select("doc_id", "class_id", "n_links")
+    return materialize(keyed_join(rows, classes, ["digest"]).select("doc_id", "class_id", "n_links"))
 
 
+@releases_scratch
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different texts once, as their smallest ids `a` <= `b` and their exact `jaccard`."""
     _, texts = _sign(docs, similarity)
-    return _verify(docs, texts, similarity, _list_links, "a long, b long, jaccard double")
+    return materialize(_verify(docs, texts, similarity, _list_links, "a long, b long, jaccard double"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row for each class of `similarity_classes`: one with its smallest id."""
-    rows, texts = _sign(docs, similarity)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
-    chosen = _classes(docs, texts, similarity).groupBy("label").agg(first).select("first.doc_id", "first.digest")
-    return unwrap(_one_row_each(wrap(docs, doc_id=F.col("doc_id"), digest=text_digest()), chosen, rows))
-
-
-def _one_row_each(keyed: DataFrame, chosen: DataFrame, rows: DataFrame) -> DataFrame:
-    """One of the `keyed` rows for each chosen id and digest. Only rows that repeat are aggregated."""
-    key = ["doc_id", "digest"]
-    counted = materialize(keyed_join(rows, chosen, key).groupBy(*key).count())
+    keyed, chosen = wrap(docs, doc_id=F.col("doc_id"), digest=text_digest()), _representatives(docs, similarity)
     single, repeated = (
-        keyed_join(keyed, broadcast_if_few(counted.where(how_often)), key, "left_semi")
+        keyed_join(keyed, broadcast_if_few(chosen.where(how_often)), _ROW, "left_semi")
         for how_often in (F.col("count") == 1, F.col("count") > 1)
     )
-    return single.unionByName(repeated.dropDuplicates(key))
+    return unwrap(single.unionByName(repeated.dropDuplicates(_ROW)))
+
+
+@releases_scratch
+def _representatives(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `doc_id` and `digest` that stand for each class, and the `count` of rows that have both."""
+    rows, texts = _sign(docs, similarity)
+    first = F.min(F.struct(F.col("doc_id").isNull(), *_ROW)).alias("first")
+    chosen = _classes(docs, texts, similarity).groupBy("label").agg(first).select("first.doc_id", "first.digest")
+    return materialize(keyed_join(rows.groupBy(*_ROW).count(), chosen, _ROW))
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -141,9 +144,8 @@ def _verify(
 
     tiles, members = _tiles(texts, similarity)
     plausible = materialize(per_cell(tiles, members / _CELL_MEMBERS, _with_partner, tiles.schema.toDDL()))
-    key = ["doc_id", "digest"]
-    wanted = broadcast_if_few(materialize(plausible.select(*key).distinct()))
-    fetched = keyed_join(docs.select("doc_id", text_digest().alias("digest"), "text"), wanted, key, "left_semi")
+    wanted = broadcast_if_few(materialize(plausible.select(*_ROW).distinct()))
+    fetched = keyed_join(docs.select("doc_id", text_digest().alias("digest"), "text"), wanted, _ROW, "left_semi")
     with_texts = plausible.join(fetched.select("digest", "text").dropDuplicates(["digest"]), "digest")
     return per_cell(with_texts, _total(plausible, F.col("shingles")) / _CELL_SHINGLES, report, schema)
 

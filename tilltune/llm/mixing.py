@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tilltune.llm.frames import broadcast_if_few, seeded_draw, unwrap, whole_text, wrap
 from tilltune.operators.joins import keyed_join
 from tilltune.operators.windows import row_ordinal, start_offsets
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,15 @@ def count_copies(docs: DataFrame, weights: DataFrame, budget: Budget = Budget(),
 def _with_plan(docs: DataFrame, weights: DataFrame, budget: Budget, seed: int) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     measured = wrap(docs, source=F.col("source"), size=size, draw=seeded_draw(seed))
-    draws = materialize(measured.groupBy("source", "draw").agg(F.sum("size").alias("size")))
-    plan = materialize(_repetitions(draws, _targets(draws, weights, budget)))
+    plan = broadcast_if_few(_plan(measured, weights, budget))
     once_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    return keyed_join(measured, broadcast_if_few(plan), ["source"]).withColumn("copies", F.col("epochs") + once_more)
+    return keyed_join(measured, plan, ["source"]).withColumn("copies", F.col("epochs") + once_more)
+
+
+@releases_scratch
+def _plan(measured: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
+    draws = materialize(measured.groupBy("source", "draw").agg(F.sum("size").alias("size")))
+    return materialize(_repetitions(draws, _targets(draws, weights, budget)))
 
 
 def _targets(draws: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:

@@ -16,7 +16,7 @@ from tilltune.llm import ragged
 from tilltune.llm.frames import agreed_labels, unwrap, with_fields, wrap
 from tilltune.llm.isolation_forest import IsolationForest
 from tilltune.llm.words import DIGIT, LETTER, MARK, UPPER, VISIBLE, Characters, Words, per_text, window_hashes
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -62,6 +62,7 @@ def stored_statistics(docs: DataFrame) -> DataFrame:
     return materialize(rule_statistics(docs).select("doc_id", *STATISTICS))
 
 
+@releases_scratch
 def fit_quality(
     statistics: DataFrame, labels: DataFrame, trees: int = 200, rows_per_tree: int = 256, seed: int = 0
 ) -> QualityModel:

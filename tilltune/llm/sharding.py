@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tilltune.llm.frames import spread, text_digest, unwrap, whole_text, wrap
 from tilltune.operators.joins import keyed_join
 from tilltune.operators.windows import row_ordinal
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 GROUPS_PER_CELL = 50_000
 
@@ -79,6 +79,7 @@ def difference(sizes: Sequence[int], head_starts: Sequence[float]) -> np.ndarray
     return np.array(joined[shards:], np.int32)
 
 
+@releases_scratch
 def _plan(keyed: DataFrame, shards: int, groups_per_cell: int) -> DataFrame:
     """The `shard` of each `group`."""
     if shards < 1:
@@ -88,12 +89,12 @@ def _plan(keyed: DataFrame, shards: int, groups_per_cell: int) -> DataFrame:
 
     # Fewer than n groups can each have more than an nth of all bytes, so these fit in one cell.
     is_heavy = F.col("size") > total // groups_per_cell
-    heavy = _difference_cells(groups.where(is_heavy), 1, np.full(shards, 1 / shards))
+    heavy = materialize(_difference_cells(groups.where(is_heavy), 1, np.full(shards, 1 / shards)))
     loads = np.zeros(shards)
     for shard, load in heavy.groupBy("shard").sum("size").collect():
         loads[shard] = load
     light = _difference_cells(groups.where(~is_heavy), math.ceil(count / groups_per_cell), _room_left(loads, total))
-    return heavy.unionByName(light).drop("size")
+    return materialize(heavy.unionByName(light).drop("size"))
 
 
 def _room_left(loads: np.ndarray, total: int) -> np.ndarray:
@@ -112,4 +113,4 @@ def _difference_cells(groups: DataFrame, cells: int, shares: np.ndarray) -> Data
 
     dealt = groups.withColumn("draw", F.xxhash64("group")).withColumn("cell", F.pmod("draw", F.lit(max(cells, 1))))
     schema = groups.withColumn("shard", F.lit(None).cast("int")).schema
-    return materialize(spread(dealt, "cell").groupBy("cell").applyInArrow(settle, schema))
+    return spread(dealt, "cell").groupBy("cell").applyInArrow(settle, schema)

@@ -22,7 +22,7 @@ from tilltune.llm import ragged
 from tilltune.llm.frames import agreed_labels, unwrap, with_fields, wrap
 from tilltune.llm.kneser_ney import TOKEN_BITS, KneserNey, last_tokens, ngrams
 from tilltune.llm.words import DIGIT, LETTER, MARK, Characters, Words, per_text, scramble, text_portions
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 THRESHOLD = 0.7
 # Bounds on what is gathered from the sample into a model. The most frequent entries are kept.
@@ -63,6 +63,7 @@ class _Step(NamedTuple):
     documents: int
 
 
+@releases_scratch
 def fit_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_000, seed: int = 0) -> ToxicityModel:
     """Learn from the texts that `labels.toxic` marks 0 or 1: a seeded sample of at most `docs_per_class` ids each.
 
