@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.crf import forward_backward
-from tilltune.llm.frames import with_fields
+from tilltune.llm.frames import seeded_draw, with_fields
 from tilltune.llm.words import LETTER, MARK, Characters, Words, per_text, window_hashes
 from tilltune.operators.ranking import top_k_per_group
 
@@ -82,13 +82,15 @@ def fit_languages(
     """Learn from the `text` and `lang` of the rows that have both; None if there are no such rows.
 
     The lexicon, `lexicon_words` for each language, is counted over all their whole texts. The weights
-    are fitted on a seeded sample: one passage from each of at most `docs_per_language` documents.
+    are fitted on a seeded sample: one passage from each of at most `docs_per_language` documents,
+    drawn by `doc_id` and text.
     """
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64(F.lit(seed), "text")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = seeded_draw(seed)
     start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    drawn = labelled.select("lang", F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage"), draw.alias("draw"))
-    sample = top_k_per_group(drawn.distinct(), ["lang"], ["draw"], docs_per_language, "rank")
+    passage = F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage")
+    drawn = labelled.select("lang", passage, draw.alias("draw"))
+    sample = top_k_per_group(drawn, ["lang"], ["draw"], docs_per_language, "rank")
     passages = sorted(sample.select("lang", "passage").collect())
     if not passages:
         return None
