@@ -71,7 +71,8 @@ def test_round_trip_is_exact_but_for_the_space_mark(spark, bpe):
 
 def test_decoding_control_pieces_broken_bytes_and_unknown_ids(spark, bpe):
     lists = [None, [], [1, 272, 2], [3 + 0xC3, 3 + 0xA9], [3 + 0xC3], [272, None], [272, 32_000]]
-    decoded = frame(spark, enumerate(lists), "n long, ids array<int>").select("n", decode(F.col("ids"), PieceModel(bpe)))
+    numbered = frame(spark, enumerate(lists), "n long, ids array<int>")
+    decoded = numbered.select("n", decode(F.col("ids"), PieceModel(bpe)))
     assert [text for _, text in sorted(decoded.collect())] == [None, "", "the", "é", "�", "the ⁇ ", "the ⁇ "]
 
 

@@ -89,7 +89,8 @@ def _sign(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
 
     def sign(texts: list[str]) -> dict:
         hashes, offsets = minhash.shingles(texts, similarity.words)
-        return {"shingles": np.diff(offsets), "signature": [row.tobytes() for row in minhash.signatures(hashes, offsets)]}
+        signatures = minhash.signatures(hashes, offsets)
+        return {"shingles": np.diff(offsets), "signature": [signature.tobytes() for signature in signatures]}
 
     sketch = per_text(sign, "shingles long, signature binary").alias("sketch")
     rows = materialize(docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), sketch))
@@ -113,7 +114,8 @@ def _classes(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 
 def _tiles(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """Each text in every tile that it belongs to, with its `block`, and the number of these rows."""
-    bands = [F.substring("signature", band * minhash.BAND_BYTES + 1, minhash.BAND_BYTES) for band in range(minhash.BANDS)]
+    width = minhash.BAND_BYTES
+    bands = [F.substring("signature", band * width + 1, width) for band in range(minhash.BANDS)]
     banded = texts.select("*", F.posexplode(F.array(*map(F.xxhash64, bands))).alias("band", "bucket"))
     size = F.count("*")
     needed = F.ceil(F.greatest(size / similarity.block_texts, F.sum("shingles") / similarity.block_shingles))
