@@ -45,12 +45,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """`publish_bytes` for UTF-8 text."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     draft = f"{dirname(path)}/_draft-{uuid4().hex}"
     system, target = _resolve(spark, draft)
     stream = system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
