@@ -60,7 +60,8 @@ def test_seller_days_equal_a_rebuild_at_any_pace_of_the_two_tables(spark, table,
 
     store = open_store(spark)
     for orders, items in deliveries:
-        days = incremental.catch_up_seller_days(store, delivered("shop_orders", orders), delivered("order_items", items))
+        sources = delivered("shop_orders", orders), delivered("order_items", items)
+        days = incremental.catch_up_seller_days(store, *sources)
     assert_matches_sql(days, plain_sql(queries.seller_days_incremental), awkward_dir)
 
 

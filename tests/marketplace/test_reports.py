@@ -7,7 +7,7 @@ import pytest
 from tests.builders import order, unit
 from tests.comparison import assert_rows
 from tests.marketplace.shop import SHOP
-from tilltune.plans.marketplace import activity, gmv, sales
+from tilltune.plans.marketplace import activity, gmv, queries, sales
 from tilltune.plans.marketplace.definitions import Scope, Thresholds
 
 
@@ -67,3 +67,9 @@ def test_ties_go_by_name_and_growth_from_nothing_is_null(table, shop):
     units = [unit(day, product=sold, price=price) for day, price in prices.items() for sold in ("pc", "pb", "pn")]
     report = gmv.gmv_growth_report(orders, table("order_items", units), shop[2], k=1)
     assert [row[1:] for row in report.collect()] == [("b", None, None), ("b", 0, None), ("b", 8, None), ("b", 8, 1.0)]
+
+
+def test_categories_chosen_beforehand_get_the_gmv_of_the_single_pass(spark, awkward_dir):
+    sold = queries.category_sales(spark, awkward_dir)
+    chosen = gmv.cumulative_gmv(sold, gmv.top_categories(sold, k=5))
+    assert_rows(chosen, gmv.with_gmv(gmv.leading_weeks(sold, k=5)).select(chosen.columns).collect())

@@ -141,7 +141,8 @@ def _signatures(contents: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.collect_list(F.struct("most_shared", "member")).alias("rare"))
         .withColumn("rare", F.sort_array(listed))
         .transform(explode_pairs, "rare", "commoner", "rarer")
-        .select("content", "size", "commoner.most_shared", F.xxhash64("commoner.member", "rarer.member").alias("signature"))
+        .withColumn("signature", F.xxhash64("commoner.member", "rarer.member"))
+        .select("content", "size", "commoner.most_shared", "signature")
     )
 
 

@@ -35,6 +35,7 @@ CHECKS = (
     Check("track_artist_id_records", "artist_id", "artists_records"),
 )
 _COUNTS = "crawl_id BIGINT, table_name STRING, column_name STRING, value STRING, copies BIGINT"
+_PROBLEMS = "table_name STRING, problem STRING, detail STRING"
 _CHECK = ("table_name", "column_name", "check_name")
 
 
@@ -47,8 +48,8 @@ class _UnusableTable(Exception):
 def audit_tables(spark: SparkSession, folder: str, out_dir: str) -> dict[str, DataFrame]:
     """Run `CHECKS` on the tables in `folder`, which is only read. Write three reports to `out_dir` and return them.
 
-    - `audit_results`: per crawl and check, its `row_count`, `null_rows`, `failures` and `failing_ids`. Null never fails.
-    - `failing_ids`: each failing `value` with its crawl, its check and its number of rows.
+    - `audit_results`: per crawl and check, its `row_count`, `null_rows`, `failures` and `failing_ids`.
+    - `failing_ids`: each failing `value` with its crawl, its check and its `copies`. Null never fails.
     - `table_problems`: each table that is absent, unreadable or lacks a column. Checks that need it are left out.
     """
     counts, problems = {}, []
@@ -66,7 +67,7 @@ def audit_tables(spark: SparkSession, folder: str, out_dir: str) -> dict[str, Da
     reports = {
         "audit_results": _summary(values, failing, checks),
         "failing_ids": failing,
-        "table_problems": spark.createDataFrame(problems, "table_name STRING, problem STRING, detail STRING").coalesce(1),
+        "table_problems": spark.createDataFrame(problems, _PROBLEMS).coalesce(1),
     }
     written = sink_csv_gzip(reports, out_dir)
     release(failing, *counts.values())
@@ -93,7 +94,7 @@ def _value_counts(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _failing_values(values: DataFrame, checks: list[Check]) -> DataFrame:
     """A value has one row for each checked column at most, so its window is small however hot it is."""
     is_id = F.when(F.col("column_name") == "id", F.col("table_name"))
-    is_tested = (F.col("check.table_name") == F.col("table_name")) & (F.col("check.column_name") == F.col("column_name"))
+    is_tested = F.struct("check.table_name", "check.column_name") == F.struct("table_name", "column_name")
     fails = F.coalesce(~F.array_contains("id_in", F.col("check.parent")), F.col("copies") > 1)
     return (
         values.dropna(subset="value")
@@ -108,7 +109,9 @@ def _summary(values: DataFrame, failing: DataFrame, checks: list[Check]) -> Data
     sizes = values.groupBy("crawl_id", *_CHECK[:2]).agg(
         F.sum("copies").alias("row_count"), F.sum(F.when(F.isnull("value"), F.col("copies"))).alias("null_rows")
     )
-    failed = failing.groupBy("crawl_id", *_CHECK).agg(F.sum("copies").alias("failures"), F.count("*").alias("failing_ids"))
+    failed = failing.groupBy("crawl_id", *_CHECK).agg(
+        F.sum("copies").alias("failures"), F.count("*").alias("failing_ids")
+    )
     figures = (or_zero(name).alias(name) for name in ("row_count", "null_rows", "failures", "failing_ids"))
     return (
         values.select("crawl_id")

@@ -96,7 +96,8 @@ def numbered_credit_rows(lists: DataFrame, per: Sequence[str], order: Sequence[s
     """The rows of `credit_rows` with a `row_index` like that of `numbered_item_rows`."""
 
     def credits_of(track_id: Column, artists: Column) -> Column:
-        return F.transform(_at_least_one(artists), lambda artist: F.struct(track_id.alias("id"), artist.alias("artist")))
+        track = track_id.alias("id")
+        return F.transform(_at_least_one(artists), lambda artist: F.struct(track, artist.alias("artist")))
 
     credits = F.flatten(F.zip_with(item_values("track_id"), item_values("artists"), credits_of))
     rows = explode_array(_with_first_index(lists, per, order, _credit_count()), credits, "place", "credit")

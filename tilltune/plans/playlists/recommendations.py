@@ -71,9 +71,10 @@ def recommend_tracks(training: DataFrame, targets: DataFrame, count: int, groupi
 
 
 def _memberships(held: DataFrame, groupings: int) -> DataFrame:
-    """Each playlist's groups: for each `seed` its shared track that hashes lowest, and the group of all, which is null."""
-    shared = F.when(F.col("count") > 1, F.col("track_id"))
-    anchors = [F.min_by(shared, F.when(shared.isNotNull(), F.xxhash64(F.lit(seed), shared))) for seed in range(groupings)]
+    """Each playlist's groups: for each `seed` its shared track that hashes lowest, and null for all."""
+    is_shared = F.col("count") > 1
+    draws = (F.when(is_shared, F.xxhash64(F.lit(seed), "track_id")) for seed in range(groupings))
+    anchors = (F.min_by("track_id", draw) for draw in draws)
     groups = [F.struct(F.lit(seed).alias("seed"), anchor.alias("anchor")) for seed, anchor in enumerate(anchors)]
     return (
         keyed_join(held, held.groupBy("track_id").count(), ["track_id"])
