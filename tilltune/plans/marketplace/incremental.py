@@ -59,7 +59,7 @@ def advance_seller_days(
         pairs = matched.dropna(subset="placed_date")
         if "counted" in tables:
             pairs = keyed_join(pairs, within_span(tables.read("counted"), pairs, "placed_date"), _PAIR, "left_anti")
-        additions = tables.append("counted", pairs).withColumn("orders_received", F.lit(1))
+        additions = tables.accumulate("counted", pairs).withColumn("orders_received", F.lit(1))
         tables.upsert(SELLER_DAYS, _add_up(additions), _SELLER_DAY, _add_up)
         tables.progress = {source: time.isoformat() for source, time in reached.items()}
     release(pending, matched)

@@ -66,8 +66,10 @@ class Revision:
         self._swap(name, [], added)
         return self._scan(name, added)
 
-    def accumulate(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """`append` to a table whose readers `combine` its rows, so that a batch need not touch the stored ones.
+    def accumulate(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """`append` to a log, or to a table whose readers `combine` its rows, and keep its files few.
 
         When writes pile up, the later ones are combined with the first that they outweigh. Each merge
         thus doubles the write that a row is in, and small batches leave a large write alone.

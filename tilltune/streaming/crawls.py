@@ -70,7 +70,7 @@ def snapshot_store_job(listing_stream: DataFrame) -> StreamJob:
         history = having_match(stored, seen, ["playlist_id"])
         before, after = _newest_snapshots(history), _newest_snapshots(history.unionByName(seen))
         changed = after.join(before, list(_SNAPSHOT), "left_anti")
-        tables.append("to_reload", changed.select(*_SNAPSHOT, F.lit(tables.number).alias("revision")))
+        tables.accumulate("to_reload", changed.select(*_SNAPSHOT, F.lit(tables.number).alias("revision")))
 
     sightings = listing_stream.dropna(subset=["id", "snapshot_id"]).select(
         F.col("id").alias("playlist_id"),

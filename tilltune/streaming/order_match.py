@@ -56,7 +56,7 @@ def order_item_match_job(
         is_close = F.abs(F.col("order_loaded_at") - F.col("loaded_at")) <= tolerance
         matched = F.coalesce(is_close, F.lit(False)).alias("matched")
         details = [F.when(is_close, F.col(name)).alias(name) for name in ("placed_at", "order_status")]
-        tables.append(MATCHES, joined.where(is_decided).select(*_ITEM, matched, *details))
+        tables.accumulate(MATCHES, joined.where(is_decided).select(*_ITEM, matched, *details))
         tables.overwrite("waiting_items", joined.where(~is_decided).select(*_ITEM))
         tables.overwrite("recent_orders", orders.where(~has_expired("order_loaded_at", item_clock)))
 
