@@ -89,7 +89,7 @@ def checked_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _common_spellings(docs: DataFrame, model: PieceModel, limit: int) -> _Spellings:
-    """The ids of at most `limit` words, those that occur in most blocks of the corpus."""
+    """The ids of at most `limit` words, those in most blocks. A word in a single block gains nothing from it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +102,8 @@ def _common_spellings(docs: DataFrame, model: PieceModel, limit: int) -> _Spelli
             yield pa.record_batch({"hash": spellings.hashes.view(np.int64), "ids": spellings.ids})
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, blocks long")
-    tiers = materialize(counted.groupBy("word").agg(F.floor(4 * F.log2(F.sum("blocks"))).alias("tier")))
+    tier = F.floor(4 * F.log2(F.sum("blocks"))).alias("tier")
+    tiers = materialize(counted.groupBy("word").agg(tier).where(F.col("tier") > 0))
     sizes = sorted(tiers.groupBy("tier").count().collect(), reverse=True)
     totals = itertools.accumulate(size for _, size in sizes)
     lowest = min((tier for (tier, _), total in zip(sizes, totals, strict=True) if total <= limit), default=math.inf)
