@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,11 +24,13 @@ from tilltune.llm import ragged
 from tilltune.llm.frames import spread, unwrap, wrap
 from tilltune.llm.lattice import best_paths
 from tilltune.llm.piece_model import MAX_WORD, PieceModel
+from tilltune.llm.tasks import prepare_tasks
 from tilltune.llm.words import Characters, Words, text_portions
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 _BLOCKS = pa.schema({"task": pa.int32(), "block": pa.int32(), "word": pa.string(), "packed": pa.binary()})
 _BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_COUNT = 16
 _IDS_AT_ONCE = 1 << 18
 
 
@@ -53,6 +55,7 @@ def encode(docs: DataFrame, model: PieceModel, broadcast_words: int = 1_000_000)
     `broadcast_words` bounds the broadcast, at about 30 bytes a word, and does not affect the result.
     """
     spark = docs.sparkSession
+    prepare_tasks(spark)
     common = spark.sparkContext.broadcast(_common_spellings(docs, model, broadcast_words))
     rows = wrap(docs.withColumn("text", F.col("text").cast("string")))
     blocks = rows.mapInArrow(
@@ -72,6 +75,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
     That is the text that was encoded, but for the model's normalisation. In particular, SentencePiece
     reads its own space mark U+2581 as a space.
     """
+    prepare_tasks(SparkSession.active())
 
     @F.arrow_udf("string")
     def join_pieces(sentences: pa.Array) -> pa.Array:
@@ -88,14 +92,16 @@ def checked_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.select("doc_id", length("ids").alias("n_tokens"), "ids", "round_trip")
 
 
+@releases_scratch
 def _common_spellings(docs: DataFrame, model: PieceModel, limit: int) -> _Spellings:
     """The ids of at most `limit` words, those in most blocks. A word in a single block gains nothing from it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = (model.split(texts).distinct()[0] for _, texts in text_portions(batch["text"], _BLOCK_BYTES))
-            short = [words.select(words.lengths <= MAX_WORD).strings() for words in distinct]
-            yield pa.record_batch(pa.chunked_array(short, pa.string()).value_counts().flatten(), ["word", "blocks"])
+        blocks = (texts for batch in batches for _, texts in text_portions(batch["text"], _BLOCK_BYTES))
+        distinct = (model.split(texts).distinct()[0] for texts in blocks)
+        short = (words.select(words.lengths <= MAX_WORD).strings() for words in distinct)
+        for some in itertools.batched(short, _BLOCKS_PER_COUNT):
+            yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["word", "blocks"])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spellings in (_spellings(batch["word"], batch["path"], model) for batch in batches):

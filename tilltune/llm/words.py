@@ -9,7 +9,7 @@ from functools import cache, cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from tilltune.llm import ragged
 from tilltune.llm.frames import whole_text
+from tilltune.llm.tasks import prepare_tasks
 
 # Texts are worked on in portions of this size, which bounds a task's arrays whatever the batch size is.
 PORTION_BYTES = 1 << 18
@@ -143,6 +144,7 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple
 
 def per_text(compute: Callable[[list[str]], Mapping], schema: str, limit: int = PORTION_BYTES) -> Column:
     """A struct for each row's `text`. `compute` takes a portion of texts and returns a column per field."""
+    prepare_tasks(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
