@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.frames import spread, unwrap, wrap
+from tilltune.llm.tasks import prepare_tasks
 from tilltune.operators.windows import SlicedWindow
 from tilltune.sources.scratch import materialize, releases_scratch
 
@@ -41,20 +42,22 @@ def url_key(url: Column) -> Column:
 
 
 @releases_scratch
-def capture_index(records: DataFrame, captures_per_shard: int = 50_000) -> DataFrame:
+def capture_index(records: DataFrame, captures_per_shard: int = 50_000, max_shards: int = 50_000) -> DataFrame:
     """The responses and revisits among the records of `read_warc`, with a `url_key`, `shard` and `slot`.
 
     Shard and slot order them by URL key, then time (null first), record id and place in the archives.
     Repeated records each keep an entry, and a null URL counts as empty. Payloads are left out.
+    Shards grow rather than outnumber `max_shards`, which so bounds the keys that are sampled and broadcast.
     """
+    prepare_tasks(records.sparkSession)
     captures = records.where(F.col("record_type").isin("response", "revisit")).drop("payload")
     time = F.coalesce(F.col("fetched_at").cast("string"), F.lit(""))
     key = F.concat_ws(" ", "url_key", time, "record_id", "archive", F.lpad("offset", 20, "0"))
     keyed = materialize(wrap(captures.withColumn("url_key", url_key(F.col("url"))), key=key.cast("binary")))
 
-    # As in any range partitioning, only a few sampled keys per shard are gathered.
     samples = min(_SAMPLES_PER_SHARD, captures_per_shard)
-    sampled = keyed.select("key").where(F.pmod(F.xxhash64("key"), F.lit(captures_per_shard // samples)) == 0)
+    one_in = max(captures_per_shard, keyed.count() // max_shards) // samples
+    sampled = keyed.select("key").where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0)
     sample = sorted(bytes(row.key) for row in sampled.collect())
     splitters = records.sparkSession.sparkContext.broadcast(sample[samples::samples])
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.frames import spread
+from tilltune.llm.tasks import prepare_tasks
 from tilltune.operators.ranking import top_k_per_group
 from tilltune.sources.scratch import materialize
 
@@ -46,6 +47,7 @@ def exact_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    prepare_tasks(queries.sparkSession)
     queries, candidates = materialize(_well_formed(queries).distinct()), materialize(_well_formed(candidates))
     shards, blocks = math.ceil(candidates.count() / shard_rows) or 1, math.ceil(queries.count() / block_rows) or 1
     asking = queries.withColumns({"block": _one_of(blocks), "shard": _each_of(shards), "asks": F.lit(True)})

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.llm.frames import spread, text_digest, unwrap, whole_text, wrap
+from tilltune.llm.tasks import prepare_tasks
 from tilltune.operators.joins import keyed_join
 from tilltune.operators.windows import row_ordinal
 from tilltune.sources.scratch import materialize, releases_scratch
@@ -84,6 +85,7 @@ def _plan(keyed: DataFrame, shards: int, groups_per_cell: int) -> DataFrame:
     """The `shard` of each `group`."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    prepare_tasks(keyed.sparkSession)
     groups = materialize(keyed.groupBy("group").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size")))
     count, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tilltune.llm import ragged
 from tilltune.llm.frames import agreed_labels, unwrap, with_fields, wrap
 from tilltune.llm.kneser_ney import TOKEN_BITS, KneserNey, last_tokens, ngrams
+from tilltune.llm.tasks import prepare_tasks
 from tilltune.llm.words import DIGIT, LETTER, MARK, Characters, Words, per_text, scramble, text_portions
 from tilltune.sources.scratch import materialize, releases_scratch
 
@@ -70,6 +71,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_0
     Null labels, null ids and ids labelled both ways teach nothing. If a class has no example, or no
     expression tells the two apart, the model calls nothing toxic.
     """
+    prepare_tasks(docs.sparkSession)
     agreed, draw = agreed_labels(labels, "toxic"), F.xxhash64(F.lit(seed), "doc_id")
     ordinary, toxic = (agreed.where(F.col("label") == label).orderBy(draw).limit(docs_per_class) for label in (0, 1))
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id"))

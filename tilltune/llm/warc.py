@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tilltune.llm.tasks import prepare_tasks
 from tilltune.operators.joins import keyed_join
 from tilltune.sources.files import list_names, rename
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 _CRLF = "\r\n"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -38,6 +39,7 @@ class CorruptArchiveError(ValueError):
     """An archive is cut off or holds something that is not a WARC record."""
 
 
+@releases_scratch
 def write_warc(pages: DataFrame, folder: str, fetched_at: Column | None = None, min_revisit_bytes: int = 100) -> None:
     """Write a record for each row of `pages` (`page_id`, `url`, `html`) to *.warc.gz files in a new folder.
 
@@ -50,6 +52,7 @@ def write_warc(pages: DataFrame, folder: str, fetched_at: Column | None = None,
     characters in a URL become %20. `fetched_at` is a time without zone, taken as UTC; where there is
     none, records are dated 1970. Other columns are ignored.
     """
+    prepare_tasks(pages.sparkSession)
     captures = _captures(pages, F.lit(None) if fetched_at is None else fetched_at)
     original = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id", "url", "date")).alias("original")
     originals = materialize(
@@ -74,6 +77,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     they are what its headers say of the full payload. Without `payloads`, the column `payload` is null.
     A damaged archive fails the job with a `CorruptArchiveError` that names it.
     """
+    prepare_tasks(spark)
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
