@@ -27,7 +27,8 @@ def test_probabilities_by_hand_and_their_sum():
     for first, second in ((0, 0), (0, 1), (1, 2), (3, 1), (3, 3)):
         history = (first << TOKEN_BITS | second) << TOKEN_BITS
         assert model.probabilities(history + np.arange(4)).sum() == pytest.approx(1)
-    unigram = 0.25 / 3 + 0.75 * 0.25
+    # Tokens 1 and 2 each continue one history, and the trigram (0, 1, 2) occurs twice.
+    unigram = 0.25 / 2 + 0.75 * 0.25
     bigram = 0.25 + 0.75 * unigram
     assert model.probabilities(np.array([1 << TOKEN_BITS | 2])) == pytest.approx([1.25 / 2 + 0.75 / 2 * bigram])
 
