@@ -123,7 +123,7 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     shared = materialize(sizes.where(F.col("size") > 1))
     tiles = (
         banded.select("digest", "band", "bucket")
-        .join(shared, ["band", "bucket"])
+        .join(broadcast_if_few(shared), ["band", "bucket"])
         .join(texts, "digest")
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
