@@ -79,6 +79,11 @@ def test_empty_table(spark):
     assert similarity_classes(frame(spark, [])).collect() == []
 
 
+def test_a_threshold_too_low_for_the_bands_is_refused():
+    with pytest.raises(ValueError, match="threshold"):
+        Similarity(threshold=0.5)
+
+
 def test_posterior_is_the_tail_of_the_beta_distribution():
     similarity = np.linspace(0, 1, 200_001)
     density = similarity**20 * (1 - similarity) ** 12

@@ -23,6 +23,8 @@ from tilltune.operators.graph import connected_components
 from tilltune.operators.joins import keyed_join
 from tilltune.sources.scratch import materialize, releases_scratch
 
+# Below this similarity, more than one pair in ten thousand would share no band and be lost.
+_MIN_THRESHOLD = 0.71
 _ROW = ["doc_id", "digest"]
 _TILE = ["band", "bucket", "low", "high"]
 # One call of a Python function gets whole tiles with about this many members, or this many shingles.
@@ -43,6 +45,10 @@ class Similarity:
     block_texts: int = 768
     block_shingles: int = 400_000
 
+    def __post_init__(self) -> None:
+        if not _MIN_THRESHOLD <= self.threshold <= 1:
+            raise ValueError(f"the threshold must be from {_MIN_THRESHOLD} to 1, not {self.threshold}")
+
 
 @releases_scratch
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
