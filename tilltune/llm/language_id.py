@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.crf import forward_backward
-from tilltune.llm.frames import seeded_draw, with_fields
+from tilltune.llm.frames import broadcast_if_few, seeded_draw, with_fields
 from tilltune.llm.words import LETTER, MARK, Characters, Words, per_text, window_hashes
 from tilltune.operators.ranking import top_k_per_group
+from tilltune.sources.scratch import materialize, releases_scratch
 
 UNDETERMINED = "und"
 _RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 _FEATURE_BITS = 18
+_HEATS = 32
 _AFFIX_LETTERS, _NGRAM_LETTERS = (2, 3, 4), (1, 2, 3)
 _PASSAGE_CHARACTERS, _LONGEST_RUN, _RUNS_PER_CHAIN, _RUNS_PER_STEP = 600, 40, 4, 256
 _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 2, 50, 0.15
@@ -76,6 +78,7 @@ class LanguageModel:
         }
 
 
+@releases_scratch
 def fit_languages(
     docs: DataFrame, docs_per_language: int = 1000, lexicon_words: int = 1000, seed: int = 0
 ) -> LanguageModel | None:
@@ -86,12 +89,7 @@ def fit_languages(
     drawn by `doc_id` and text.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = seeded_draw(seed)
-    start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    passage = F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage")
-    drawn = labelled.select("lang", passage, draw.alias("draw"))
-    sample = top_k_per_group(drawn, ["lang"], ["draw"], docs_per_language, "rank")
-    passages = sorted(sample.select("lang", "passage").collect())
+    passages = _passages(labelled, docs_per_language, seed)
     if not passages:
         return None
     languages = tuple(sorted({lang for lang, _ in passages}))
@@ -118,12 +116,32 @@ def _words(texts: list[str]) -> Words:
     return Characters.of(texts).lowered().words(LETTER | MARK)
 
 
+def _passages(labelled: DataFrame, count: int, seed: int) -> list[tuple[str, str]]:
+    """The language and a random passage of the `count` documents of each language with the lowest draws.
+
+    Draws far too high to be among those are left out first, so the ranking does not grow with the corpus.
+    """
+    share = F.least((2 * count + 100) / F.col("count"), F.lit(1.0))
+    bounds = labelled.groupBy("lang").count().select("lang", ((share - 0.5) * 2.0**64).alias("highest"))
+    start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARACTERS + 1, F.lit(1))).cast("int") + 1
+    drawn = (
+        labelled.select("lang", "text", seeded_draw(seed).alias("draw"))
+        .join(broadcast_if_few(materialize(bounds)), "lang")
+        .where(F.col("draw") <= F.col("highest"))
+        .select("lang", F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage"), "draw")
+    )
+    return sorted(top_k_per_group(drawn, ["lang"], ["draw"], count, "rank").select("lang", "passage").collect())
+
+
 def _lexicon(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each language's most frequent words, and for each a hash of its languages."""
     word = F.explode(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Mn}\p{Mc}]+"), 0))
     spelled = labelled.select("lang", word.alias("word")).groupBy("lang", "word").count()
     counts = spelled.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
-    frequent = top_k_per_group(counts, ["lang"], [F.desc("count"), "word"], size, "rank")
+    # Ranked in two stages, so that no task gets the best words of all partitions.
+    frequent = counts.withColumn("heat", F.spark_partition_id() % _HEATS)
+    for group in (["lang", "heat"], ["lang"]):
+        frequent = top_k_per_group(frequent, group, [F.desc("count"), "word"], size, "rank")
     entries = frequent.groupBy("word").agg(F.xxhash64(F.sort_array(F.collect_list("lang"))).alias("feature")).toArrow()
     hashes = Characters.of(entries["word"].to_pylist()).whole().hashes
     return np.sort(hashes), entries["feature"].to_numpy().view(np.uint64)[np.argsort(hashes)]
