@@ -22,6 +22,16 @@ def seeded_draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", whole_text())
 
 
+def highest_needed_draw(wanted: int, available: Column) -> Column:
+    """A bound that about twice `wanted` of the available random bigints stay under, and all but surely `wanted`."""
+    return (F.least((2 * wanted + 100) / F.greatest(available, F.lit(1)), F.lit(1.0)) - 0.5) * 2.0**64
+
+
+def lowest_draws(stored: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """The `wanted` rows with the lowest random `draw`. The task that ranks them does not grow with the table."""
+    return stored.where(draw <= highest_needed_draw(wanted, F.lit(stored.count()))).orderBy(draw).limit(wanted)
+
+
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns in the struct `row`, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
-from tilltune.llm.frames import agreed_labels, unwrap, with_fields, wrap
+from tilltune.llm.frames import agreed_labels, lowest_draws, unwrap, with_fields, wrap
 from tilltune.llm.isolation_forest import IsolationForest
 from tilltune.llm.words import DIGIT, LETTER, MARK, UPPER, VISIBLE, Characters, Words, per_text, window_hashes
 from tilltune.sources.scratch import materialize, releases_scratch
@@ -75,7 +75,7 @@ def fit_quality(
     labelled = materialize(passing.join(agreed_labels(labels, "quality"), "doc_id"))
 
     def grow(rows: DataFrame) -> IsolationForest | None:
-        drawn = rows.orderBy(F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)).limit(trees * rows_per_tree)
+        drawn = lowest_draws(rows, F.xxhash64(F.lit(seed), "doc_id", *STATISTICS), trees * rows_per_tree)
         points = _ratios(drawn.toArrow())
         return IsolationForest.grow(points, trees, rows_per_tree, seed) if len(points) > 1 else None
 
