@@ -56,6 +56,11 @@ def test_odd_rows_and_no_learning_from_held_out_labels(spark, tmp_path):
     assert {row.lang_pred for row in found} == {*SYLLABLES, "und"} and all(0 <= row.score <= 1 for row in found)
 
 
+def test_too_many_languages_are_refused_rather_than_left_out(spark):
+    with pytest.raises(ValueError, match="3 languages"):
+        fit_languages(frame(spark, TRAINING, "doc_id long, text string, lang string"), max_languages=2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no label")]])
 def test_nothing_to_learn_from(spark, tmp_path, rows):
     found = queries.document_languages(spark, data_folder(tmp_path, documents=rows))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.crf import forward_backward
-from tilltune.llm.frames import broadcast_if_few, seeded_draw, with_fields
+from tilltune.llm.frames import highest_needed_draw, seeded_draw, with_fields
 from tilltune.llm.words import LETTER, MARK, Characters, Words, per_text, window_hashes
 from tilltune.operators.ranking import top_k_per_group
 from tilltune.sources.scratch import materialize, releases_scratch
@@ -27,7 +27,7 @@ _RESULT = "lang_pred string, score double, spans array<struct<start: int, end: i
 _FEATURE_BITS = 18
 _HEATS = 32
 _AFFIX_LETTERS, _NGRAM_LETTERS = (2, 3, 4), (1, 2, 3)
-_PASSAGE_CHARACTERS, _LONGEST_RUN, _RUNS_PER_CHAIN, _RUNS_PER_STEP = 600, 40, 4, 256
+_LONGEST_RUN, _RUNS_PER_CHAIN, _RUNS_PER_STEP = 40, 4, 256
 _EPOCHS, _MIN_STEPS, _LEARNING_RATE = 2, 50, 0.15
 # The chains advance together, so larger portions than usual share the cost of the longest text.
 _PORTION_BYTES = 3 << 20
@@ -80,16 +80,25 @@ class LanguageModel:
 
 @releases_scratch
 def fit_languages(
-    docs: DataFrame, docs_per_language: int = 1000, lexicon_words: int = 1000, seed: int = 0
+    docs: DataFrame,
+    docs_per_language: int = 1000,
+    passage_characters: int = 600,
+    lexicon_words: int = 1000,
+    max_languages: int = 256,
+    seed: int = 0,
 ) -> LanguageModel | None:
     """Learn from the `text` and `lang` of the rows that have both; None if there are no such rows.
 
     The lexicon, `lexicon_words` for each language, is counted over all their whole texts. The weights
-    are fitted on a seeded sample: one passage from each of at most `docs_per_language` documents,
-    drawn by `doc_id` and text.
+    are fitted on a seeded sample: a passage of `passage_characters` from each of at most
+    `docs_per_language` documents, drawn by `doc_id` and text. The model takes a megabyte a language
+    and is broadcast, so more than `max_languages` different labels raise a `ValueError`.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    passages = _passages(labelled, docs_per_language, seed)
+    sizes = materialize(labelled.groupBy("lang").count())
+    if (found := sizes.count()) > max_languages:
+        raise ValueError(f"the labels name {found} languages, but max_languages is {max_languages}")
+    passages = _passages(labelled, sizes, docs_per_language, passage_characters, seed)
     if not passages:
         return None
     languages = tuple(sorted({lang for lang, _ in passages}))
@@ -116,19 +125,18 @@ def _words(texts: list[str]) -> Words:
     return Characters.of(texts).lowered().words(LETTER | MARK)
 
 
-def _passages(labelled: DataFrame, count: int, seed: int) -> list[tuple[str, str]]:
+def _passages(labelled: DataFrame, sizes: DataFrame, count: int, characters: int, seed: int) -> list[tuple[str, str]]:
     """The language and a random passage of the `count` documents of each language with the lowest draws.
 
     Draws far too high to be among those are left out first, so the ranking does not grow with the corpus.
     """
-    share = F.least((2 * count + 100) / F.col("count"), F.lit(1.0))
-    bounds = labelled.groupBy("lang").count().select("lang", ((share - 0.5) * 2.0**64).alias("highest"))
-    start = F.pmod("draw", F.greatest(F.length("text") - _PASSAGE_CHARACTERS + 1, F.lit(1))).cast("int") + 1
+    bounds = sizes.select("lang", highest_needed_draw(count, F.col("count")).alias("highest"))
+    start = F.pmod("draw", F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int") + 1
     drawn = (
         labelled.select("lang", "text", seeded_draw(seed).alias("draw"))
-        .join(broadcast_if_few(materialize(bounds)), "lang")
+        .join(F.broadcast(bounds), "lang")
         .where(F.col("draw") <= F.col("highest"))
-        .select("lang", F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage"), "draw")
+        .select("lang", F.substring("text", start, characters).alias("passage"), "draw")
     )
     return sorted(top_k_per_group(drawn, ["lang"], ["draw"], count, "rank").select("lang", "passage").collect())
 
