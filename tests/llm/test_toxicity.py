@@ -53,6 +53,18 @@ def test_unseen_inflections_and_pairs_of_harmless_words_but_not_a_copied_passage
     assert_rows(drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM -1").collect())
 
 
+def test_passes_lose_no_expression_and_an_oversized_model_is_refused(spark, monkeypatch):
+    insults = ("grobnik", "zlorp", "vextch", "quagg", "mulkor", "drazzle")
+    docs = frame(spark, [(n, sprinkled(n, *insults[: 6 * (n % 2)])) for n in range(80)])
+    labels = frame(spark, [(n, n % 2) for n in range(80)], "doc_id long, toxic int")
+    in_passes, at_once = fit_toxicity(docs, labels, tested_at_once=150), fit_toxicity(docs, labels)
+    assert in_passes.telling.tolist() == at_once.telling.tolist() and in_passes.curve == at_once.curve
+    assert (in_passes.judge(list(insults))["score"] > 0.7).all()
+    monkeypatch.setattr("tilltune.llm.toxicity.MAX_NGRAMS", 10)
+    with pytest.raises(ValueError, match="lower docs_per_class"):
+        fit_toxicity(docs, labels)
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     rows = [*((n, sprinkled(n, *["grobnik"] * (n % 4 == 0))) for n in range(120)), *ODD_ROWS]
 

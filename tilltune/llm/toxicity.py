@@ -9,6 +9,7 @@ significantly more frequent in toxic text have tokens of their own: a word's ste
 else its pair with the word before. All other words share one token, which both classes spell out alike.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -19,16 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
-from tilltune.llm.frames import agreed_labels, unwrap, with_fields, wrap
+from tilltune.llm.frames import agreed_labels, lowest_draws, unwrap, with_fields, wrap
 from tilltune.llm.kneser_ney import TOKEN_BITS, KneserNey, last_tokens, ngrams
 from tilltune.llm.tasks import prepare_tasks
 from tilltune.llm.words import DIGIT, LETTER, MARK, Characters, Words, per_text, scramble, text_portions
 from tilltune.sources.scratch import materialize, releases_scratch
 
 THRESHOLD = 0.7
-# Bounds on what is gathered from the sample into a model. The most frequent entries are kept.
+# The most that a model can number and that is safe to broadcast. A larger model is refused, never pruned.
 MAX_EXPRESSIONS = (1 << TOKEN_BITS) - 1
-MAX_NGRAMS = 2_000_000
+MAX_NGRAMS = 4_000_000
 _STEM_LETTERS = 5
 _MIN_CONTEXTS = 3
 _MIN_RATE_RATIO = 4
@@ -65,20 +66,28 @@ class _Step(NamedTuple):
 
 
 @releases_scratch
-def fit_toxicity(docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_000, seed: int = 0) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_000, tested_at_once: int = 1_000_000, seed: int = 0
+) -> ToxicityModel:
     """Learn from the texts that `labels.toxic` marks 0 or 1: a seeded sample of at most `docs_per_class` ids each.
 
     Null labels, null ids and ids labelled both ways teach nothing. If a class has no example, or no
     expression tells the two apart, the model calls nothing toxic.
+
+    Every expression and n-gram of the sample counts. Expressions are tested in passes of about
+    `tested_at_once`, which bounds memory and does not affect the result. A sample that gives more than
+    `MAX_EXPRESSIONS` telling ones or `MAX_NGRAMS` n-grams raises a `ValueError`.
     """
     prepare_tasks(docs.sparkSession)
-    agreed, draw = agreed_labels(labels, "toxic"), F.xxhash64(F.lit(seed), "doc_id")
-    ordinary, toxic = (agreed.where(F.col("label") == label).orderBy(draw).limit(docs_per_class) for label in (0, 1))
+    agreed, draw = materialize(agreed_labels(labels, "toxic")), F.xxhash64(F.lit(seed), "doc_id")
+    ordinary, toxic = (lowest_draws(agreed.where(F.col("label") == label), draw, docs_per_class) for label in (0, 1))
     sample = materialize(docs.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id"))
 
-    telling = _telling_expressions(sample)
-    grams = _tally(sample, lambda texts: _token_grams(texts, telling)[0])
-    counted = grams.orderBy(F.desc("count"), "value", "label").limit(MAX_NGRAMS).toArrow().sort_by("value")
+    telling = _telling_expressions(sample, tested_at_once)
+    _check_size(len(telling), MAX_EXPRESSIONS, "telling expressions")
+    grams = materialize(_tally(sample, lambda texts: _token_grams(texts, telling)[0]))
+    _check_size(grams.count(), MAX_NGRAMS, "n-grams")
+    counted = grams.toArrow().sort_by("value")
     label, gram, count = (counted[name].to_numpy() for name in ("label", "value", "count"))
     pooled = np.bincount(last_tokens(gram, 1), count, len(telling) + 1) + 1
     models = (KneserNey.estimate(gram[label == own], count[label == own], pooled / pooled.sum()) for own in (0, 1))
@@ -97,6 +106,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return unwrap(score_toxicity(wrap(docs, text=F.col("text")), model).where(F.col("score") < threshold))
 
 
+def _check_size(size: int, bound: int, entries: str) -> None:
+    if size > bound:
+        raise ValueError(f"the sample gives {size} {entries}, but a model holds {bound}; lower docs_per_class")
+
+
 def _words(texts: list[str]) -> Words:
     return Characters.of(texts).lowered().words(LETTER | MARK | DIGIT)
 
@@ -148,17 +162,25 @@ def _in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"expression": _expressions(words).ravel(), "context": contexts})
 
 
-def _telling_expressions(sample: DataFrame) -> np.ndarray:
-    """The expressions that are far more frequent in toxic text, by a likelihood-ratio test.
+def _telling_expressions(sample: DataFrame, at_once: int) -> np.ndarray:
+    """The sorted expressions that are far more frequent in toxic text, by a likelihood-ratio test.
 
     In toxic text an expression counts once for each different word before it, as in Kneser-Ney's own
     continuation counts. A thousand copies of one toxic document thus do not taint its harmless words.
     """
     seen = sample.where(F.col("label") == 1).select("text").mapInArrow(_in_context, "expression long, context short")
-    varied = seen.distinct().groupBy("expression").count().where(F.col("count") >= _MIN_CONTEXTS)
-    table = varied.orderBy(F.desc("count"), "expression").limit(MAX_EXPRESSIONS).toArrow().sort_by("expression")
-    candidates, toxic = table["expression"].to_numpy(), table["count"].to_numpy()
+    varied = materialize(seen.distinct().groupBy("expression").count().where(F.col("count") >= _MIN_CONTEXTS))
+    candidates = varied.count()
+    # With this bar, about one candidate in all passes by chance, however many there are.
+    bar, passes = math.log(candidates + 1), math.ceil(candidates / at_once)
+    shares = (varied.where(F.pmod("expression", F.lit(passes)) == turn) for turn in range(passes))
+    return np.sort(np.concatenate([np.empty(0, np.int64), *(_significant(sample, share, bar) for share in shares)]))
+
 
+def _significant(sample: DataFrame, varied: DataFrame, bar: float) -> np.ndarray:
+    """Those of some candidates whose log-likelihood ratio is above the bar, after one pass over the sample."""
+    table = varied.toArrow().sort_by("expression")
+    candidates, toxic = table["expression"].to_numpy(), table["count"].to_numpy()
     places = _tally(sample, lambda texts: ragged.find(candidates, np.sort(_expressions(_words(texts)), axis=None)))
     label, place, count = (column.to_numpy() for column in places.toArrow().columns)
     occurrences = np.zeros((2, len(candidates) + 1))
@@ -169,9 +191,7 @@ def _telling_expressions(sample: DataFrame) -> np.ndarray:
     observed = np.stack((ordinary, toxic))
     expected = np.outer(sizes / sizes.sum(), ordinary + toxic)
     surprise = (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
-    # With this bar, about one candidate in all passes by chance, however many there are.
-    significant = surprise > np.log(len(candidates) + 1)
-    return candidates[significant & (toxic / sizes[1] >= _MIN_RATE_RATIO * ordinary / sizes[0])]
+    return candidates[(surprise > bar) & (toxic / sizes[1] >= _MIN_RATE_RATIO * ordinary / sizes[0])]
 
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
