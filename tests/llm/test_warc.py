@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import heapq
 from datetime import datetime, timedelta
+from itertools import accumulate, repeat
 
 import pytest
 from hypothesis import given, settings
@@ -81,6 +82,28 @@ def test_plain_archives_of_other_writers_are_read(spark, tmp_path):
     assert_rows(records, [("resource", "urn:a", b"hi", offset) for offset in (0, len(RECORD))])
 
 
+def test_archives_larger_than_a_batch_and_a_partition_with_marks_inside_their_payloads(spark, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    payloads = [(gzip.compress(RECORD) + RECORD + bytes(range(256))) * (n % 4) for n in range(1200)]
+    plain = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload) for payload in payloads]
+    archives = {"a b.warc": plain, "a b.warc.gz": [gzip.compress(record, compresslevel=0) for record in plain]}
+    expected = []
+    for name, records in archives.items():
+        (tmp_path / name).write_bytes(b"".join(records))
+        lengths = [len(record) for record in records]
+        expected += zip(repeat(name), accumulate(lengths, initial=0), lengths, payloads)
+    assert_rows(read_warc(spark, str(tmp_path)).select("archive", "offset", "length", "payload"), expected)
+
+
+# Deliberately corrupted archives, made up for the test.
+@pytest.mark.parametrize("content", [RECORD + b"WARC/", b"junk" + RECORD], ids=["bare mark", "junk"])
+def test_stray_bytes_in_a_plain_archive_are_reported(spark, tmp_path, content):
+    (tmp_path / "broken.warc").write_bytes(content)
+    with pytest.raises(Exception, match=r"CorruptArchiveError: broken\.warc"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 # Deliberately corrupted archives, made up for the test.
 @pytest.mark.parametrize("content", [gzip.compress(RECORD)[:-3], gzip.compress(RECORD[:-5])], ids=["member", "record"])
 def test_a_cut_off_archive_is_named(spark, tmp_path, content):

@@ -10,7 +10,9 @@ import hashlib
 import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +33,11 @@ _UNKNOWN_DATE, _UNKNOWN_URL = "1970-01-01T00:00:00Z", "about:blank"
 _RECORD_HEAD = re.compile(rb"WARC/\d+\.\d+\r\n(.*?)\r\n\r\n", re.DOTALL)
 _RECORDS = """archive string, offset long, length long, headers map<string, string>,
     payload_bytes long, payload_digest string, payload binary"""
-_RECORDS_PER_BATCH = 1000
-_INFLATE_BYTES = 1 << 14
+_BATCH_RECORDS, _BATCH_BYTES = 1000, 4 << 20
+# The bytes that each gzip member and each plain record begin with.
+_GZIP_MARK, _PLAIN_MARK = b"\x1f\x8b\x08", b"WARC/"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_PASSTHROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 
 class CorruptArchiveError(ValueError):
@@ -70,8 +75,9 @@ def write_warc(pages: DataFrame, folder: str, fetched_at: Column | None = None,
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the *.warc and *.warc.gz files in a folder. A file must fit in a task's memory.
+    """One row per record of the *.warc and *.warc.gz files in a folder.
 
+    Files are streamed, so they may be of any size; a task holds only a few megabytes of records at a time.
     `offset` and `length` locate the record, or its gzip member, in the file named `archive`.
     `payload_bytes` and `payload_digest` (hex SHA-256) are measured on the payload as read; for a revisit
     they are what its headers say of the full payload. Without `payloads`, the column `payload` is null.
@@ -81,13 +87,12 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                records = _parse_archive(path.rpartition("/")[2], memoryview(content.as_buffer()), payloads)
-                for some in itertools.batched(records, _RECORDS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist(list(some), schema)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for (path, size), own in itertools.groupby(rows, itemgetter(0, 1)):
+            records = _parse_archive(unquote(path.rpartition("/")[2]), size, map(itemgetter(2), own), payloads)
+            yield from (pa.RecordBatch.from_pylist(some, schema) for some in _in_batches(records))
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path", "content")
+    files = _pieces(spark, folder, ".warc.gz", _GZIP_MARK).union(_pieces(spark, folder, ".warc", _PLAIN_MARK))
     header = F.col("headers").getItem
     stated = {
         "payload_bytes": header("payload-length").try_cast("long"),
@@ -161,11 +166,48 @@ def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"member": pa.array([member[:-1] for member in ended], pa.binary())})
 
 
-def _parse_archive(name: str, content: memoryview, payloads: bool) -> Iterator[dict]:
+def _pieces(spark: SparkSession, folder: str, suffix: str, mark: bytes) -> DataFrame:
+    """Each file's path and size with the stretches of its bytes between the marks, in order and in one task.
+
+    Hadoop's passthrough codec keeps the text reader from inflating or splitting the file, so offsets stay true.
+    """
+    options = {
+        "pathGlobFilter": f"*{suffix}",
+        "io.compression.codecs": _PASSTHROUGH,
+        # This option has another name in Hadoop's shaded client than in its plain one.
+        getattr(spark._jvm, _PASSTHROUGH).OPT_EXTENSION: suffix,
+        "encoding": "ISO-8859-1",
+        "lineSep": mark.decode("ISO-8859-1"),
+    }
+    stretches = spark.read.options(**options).text(folder)
+    return stretches.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+
+
+def _with_marks(pieces: Iterable[bytes], mark: bytes, size: int) -> Iterator[bytes]:
+    """The file's bytes again. Its size tells whether a mark followed the last piece too."""
+    for piece in pieces:
+        yield (piece + mark)[:size]
+        size -= len(piece) + len(mark)
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[list[dict]]:
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += len(record["payload"] or b"")
+        if len(held) >= _BATCH_RECORDS or size >= _BATCH_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _parse_archive(name: str, size: int, pieces: Iterable[bytes], payloads: bool) -> Iterator[dict]:
     compressed = name.endswith(".gz")
+    chunks = _with_marks(pieces, _GZIP_MARK if compressed else _PLAIN_MARK, size)
     try:
-        for member, data in _inflate(content) if compressed else [(None, bytes(content))]:
-            for place, headers, block in _split_records(data):
+        for member, content in _inflate(chunks) if compressed else [(None, chunks)]:
+            for place, headers, block in _split_records(content):
                 is_http = headers.get("content-type", "").startswith("application/http")
                 payload = block.partition(b"\r\n\r\n")[2] if is_http else block
                 yield {
@@ -181,32 +223,43 @@ def _parse_archive(name: str, content: memoryview, payloads: bool) -> Iterator[d
         raise CorruptArchiveError(f"{name}: {error}") from error
 
 
-def _inflate(content: memoryview) -> Iterator[tuple[range, bytes]]:
-    """The place and the content of each gzip member."""
-    end = 0
-    while end < len(content):
-        start, parts, inflater = end, [], zlib.decompressobj(16 + zlib.MAX_WBITS)
-        while not inflater.eof:
-            chunk = content[end : end + _INFLATE_BYTES]
-            if not chunk:
-                raise ValueError(f"the gzip member at byte {start} is cut off")
+def _inflate(chunks: Iterable[bytes]) -> Iterator[tuple[range, list[bytes]]]:
+    """The place of each gzip member, and its content in parts."""
+    start, end, parts, inflater = 0, 0, [], zlib.decompressobj(_GZIP_FORMAT)
+    for chunk in chunks:
+        while chunk:
             parts.append(inflater.decompress(chunk))
             end += len(chunk) - len(inflater.unused_data)
-        yield range(start, end), b"".join(parts)
+            chunk = inflater.unused_data
+            if inflater.eof:
+                yield range(start, end), parts
+                start, parts, inflater = end, [], zlib.decompressobj(_GZIP_FORMAT)
+    if start < end:
+        raise ValueError(f"the gzip member at byte {start} is cut off")
 
 
-def _split_records(data: bytes) -> Iterator[tuple[range, dict[str, str], bytes]]:
-    """The place, the headers by lower-case name, and the block of each record."""
-    start = 0
-    while start < len(data):
-        head = _RECORD_HEAD.match(data, start)
-        if head is None:
+def _split_records(chunks: Iterable[bytes]) -> Iterator[tuple[range, dict[str, str], bytes]]:
+    """The place, the headers and the block of each record, wherever the chunks are cut."""
+    start, held = 0, bytearray()
+    for chunk in chunks:
+        held += chunk
+        while head := _RECORD_HEAD.match(held):
+            headers = _headers(head[1].decode(errors="replace"))
+            end = head.end() + int(headers.get("content-length", -1))
+            if len(held) < end + 4:
+                break
+            if end < head.end() or held[end : end + 4] != b"\r\n\r\n":
+                raise ValueError(f"the record at byte {start} does not end where its length says")
+            yield range(start, start + end + 4), headers, bytes(held[head.end() : end])
+            start += end + 4
+            del held[: end + 4]
+        if not _PLAIN_MARK.startswith(held[: len(_PLAIN_MARK)]):
             raise ValueError(f"no record starts at byte {start}")
-        unfolded = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace"))
-        fields = (line.partition(":") for line in unfolded.split(_CRLF))
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-        end = head.end() + int(headers.get("content-length", -1))
-        if end < head.end() or data[end : end + 4] != b"\r\n\r\n":
-            raise ValueError(f"the record at byte {start} does not end where its length says")
-        yield range(start, end + 4), headers, data[head.end() : end]
-        start = end + 4
+    if held:
+        raise ValueError(f"the record at byte {start} is cut off")
+
+
+def _headers(lines: str) -> dict[str, str]:
+    """The values by lower-case name, with folded lines joined."""
+    fields = (line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", lines).split(_CRLF))
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}
