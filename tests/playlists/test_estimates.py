@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from itertools import islice
+from math import sqrt
+from random import Random
 
 from tests import builders as build
 from tests.comparison import assert_close_counts, assert_rows, sql_rows
@@ -95,6 +97,34 @@ def test_recommendations_learn_from_all_of_a_very_long_playlist(table):
     assert_rows(found.select("playlist_id", "track_id"), expected)
 
 
+def fully_scored(playlists, count):
+    """The suggestions that come of scoring every track for every playlist."""
+    held = {playlist: set(tracks) for playlist, tracks in playlists.collect()}
+    entries = playlists.selectExpr("playlist_id", "explode(track_ids) AS track_id")
+    groups, scores = defaultdict(list), defaultdict(Counter)
+    for playlist, seed, anchor in recommendations._memberships(entries, 12).dropna().collect():
+        groups[seed, anchor].append(playlist)
+    for members in groups.values():
+        holders = Counter(track for playlist in members for track in held[playlist])
+        shares = {track: round(sqrt(number / len(members)) * 1e9) for track, number in holders.items()}
+        for playlist in members:
+            scores[playlist].update(shares)
+    popularity = Counter(track for tracks in held.values() for track in tracks)
+    chart = sorted(popularity, key=lambda track: (-popularity[track], track))
+    for playlist, own in held.items():
+        ranked = sorted((track for track in chart if track not in own), key=lambda track: -scores[playlist][track])
+        yield from ((playlist, rank, track) for rank, track in enumerate(ranked[:count], 1))
+
+
+def test_recommendations_equal_full_scoring_where_short_playlists_meet_long_ones_and_a_hit(spark):
+    draw, tracks = Random(3), [f"t{number}" for number in range(600)]
+    sizes = [300] * 4 + [2, 3, 5, 8] * 15
+    rows = [(f"L{n}", draw.sample(tracks, size) + ["hit"] * (n % 2)) for n, size in enumerate(sizes)]
+    rows += [(f"fan {n}", ["hit", f"own {n}"]) for n in range(40)] + [("loner", ["unshared"])]
+    playlists = spark.createDataFrame(rows, "playlist_id string, track_ids array<string>")
+    assert_rows(recommendations.recommend_tracks(playlists, playlists, 10), list(fully_scored(playlists, 10)))
+
+
 def test_category_prediction_beats_the_commonest_category(spark, large_dir):
     first_entries = """
         SELECT DISTINCT ON (id) id, category_id, fetched_at < '2023-05-22'

@@ -3,19 +3,28 @@
 Playlists are grouped several times over by MinHash, which puts two together with the probability of
 their overlap (Das et al., "Google News Personalization", 2007). Every track of every playlist counts
 towards the charts of that playlist's groups, and a playlist is offered the best of its charts that
-it lacks. No pairs are formed, so the work is linear in the tracks however long a playlist is.
+it lacks. A track's score is the sum of its shares in all of the playlist's charts.
+
+Joining every playlist to the whole of its charts would be quadratic in a large group. So the charts
+are read from the top, ever deeper, until no unread track can be among the best (the threshold
+algorithm of Fagin et al., 2001). The result is that of scoring every track.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltune.operators.joins import keyed_join
 from tilltune.operators.ranking import top_k_per_group
 from tilltune.operators.windows import row_ordinal
 from tilltune.plans.playlists.documents import current_track_sets
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, releases_scratch
 
 _GROUP = ["seed", "anchor"]
+_TIE_BREAK = ["negated_popularity", "track_id"]
+# Each pass reads this many times as deep as the one before. It does not affect the result.
+_DEEPENING = 8
 
 
 def playlist_track_recommendations(docs: DataFrame, count: int = 10, min_tracks: int = 5) -> DataFrame:
@@ -37,6 +46,7 @@ def playlist_track_recommendations(docs: DataFrame, count: int = 10, min_tracks:
     return suggestions.select("playlist_id", "suggestion_rank", "track_id", "hidden_track_id")
 
 
+@releases_scratch
 def recommend_tracks(training: DataFrame, targets: DataFrame, count: int, groupings: int = 12) -> DataFrame:
     """For each target playlist, `count` rows with a `suggestion_rank` and a `track_id` that it lacks.
 
@@ -46,28 +56,42 @@ def recommend_tracks(training: DataFrame, targets: DataFrame, count: int, groupi
     """
     held = training.select("playlist_id", F.explode("track_ids").alias("track_id"))
     members = materialize(_memberships(held, groupings))
+    charts = _charts(training, members)
+    lengths = charts.groupBy(*_GROUP).agg(F.count("*").alias("length"))
     # Among this many places of a chart are `count` tracks that the playlist lacks.
-    places = F.explode(F.sequence(F.lit(0), F.array_size("track_ids") + count - 1)).alias("place")
-    offers = keyed_join(
-        targets.join(members, "playlist_id").select("playlist_id", *_GROUP, places),
-        _charts(training, members),
-        [*_GROUP, "place"],
-    )
-    is_overall = F.col("seed").isNull()
-    # A playlist's own tracks join the offers without a share, which marks them for removal.
-    scores = (
-        offers.unionByName(held, allowMissingColumns=True)
-        .groupBy("playlist_id", "track_id")
-        .agg(
-            F.sum(F.when(~is_overall, F.col("share"))).alias("score"),
-            F.max(F.when(is_overall, F.col("share"))).alias("popularity"),
-            F.bool_and(F.col("share").isNotNull()).alias("is_new"),
-        )
-        .where("is_new")
-    )
-    order = [F.desc("score"), F.desc("popularity"), "track_id"]
-    best = top_k_per_group(scores, ["playlist_id"], order, count, "suggestion_rank")
-    return targets.drop("track_ids").join(best.select("playlist_id", "suggestion_rank", "track_id"), "playlist_id")
+    depths = targets.select("playlist_id", (F.array_size("track_ids") + count).cast("long").alias("depth"))
+    readers, settled = materialize(keyed_join(depths.join(members, "playlist_id"), lengths, _GROUP)), []
+    while True:
+        best = materialize(_best_within_depth(readers, charts, held, count))
+        settled.append(best.where("is_final").drop("is_final"))
+        unsettled = best.where("NOT is_final")
+        if unsettled.isEmpty():
+            return materialize(targets.drop("track_ids").join(reduce(DataFrame.union, settled), "playlist_id"))
+        deeper = readers.withColumn("depth", F.col("depth") * _DEEPENING)
+        readers = materialize(deeper.join(unsettled, "playlist_id", "left_semi"))
+
+
+def _best_within_depth(readers: DataFrame, charts: DataFrame, held: DataFrame, count: int) -> DataFrame:
+    """Each playlist's best new tracks among the first `depth` places of its charts, and whether that `is_final`.
+
+    A track found in one chart is scored by all of them. No unread track scores more than the first
+    unread places together, and one that scores as much cannot win the tie against any of those.
+    """
+    places = F.explode(F.sequence(F.lit(0), F.least("depth", "length") - 1)).alias("place")
+    offers = keyed_join(readers.select("playlist_id", *_GROUP, places), charts, [*_GROUP, "place"])
+    candidates = offers.select("playlist_id", "track_id").subtract(held)
+    wanted = keyed_join(candidates, readers.select("playlist_id", *_GROUP), ["playlist_id"])
+    shares = keyed_join(wanted, charts, [*_GROUP, "track_id"])
+    first_unread = keyed_join(readers.withColumnRenamed("depth", "place"), charts, [*_GROUP, "place"])
+
+    # The lowest standing is the best.
+    standing = F.struct(F.sum("negated_share").alias("negated_score"), F.max(F.struct(*_TIE_BREAK)).alias("tie_break"))
+    bounds = first_unread.groupBy("playlist_id").agg(standing.alias("bound"))
+    scores = shares.groupBy("playlist_id", *_TIE_BREAK).agg(F.sum("negated_share").alias("negated_score"))
+    best = top_k_per_group(scores, ["playlist_id"], ["negated_score", *_TIE_BREAK], count, "suggestion_rank")
+    is_safe = F.col("bound").isNull() | (F.struct("negated_score", F.struct(*_TIE_BREAK)) <= F.col("bound"))
+    is_final = F.bool_and(is_safe).over(Window.partitionBy("playlist_id")).alias("is_final")
+    return best.join(bounds, "playlist_id", "left").select("playlist_id", "suggestion_rank", "track_id", is_final)
 
 
 def _memberships(held: DataFrame, groupings: int) -> DataFrame:
@@ -85,10 +109,17 @@ def _memberships(held: DataFrame, groupings: int) -> DataFrame:
     )
 
 
+@releases_scratch
 def _charts(training: DataFrame, members: DataFrame) -> DataFrame:
-    """All tracks of each group by `place` from 0, with the root of the `share` of its playlists that hold them."""
+    """All tracks of each group by `place` from 0, with the root of the share of its playlists that hold them.
+
+    Ties fall as they do among suggestions. The chart of all playlists adds nothing to a score.
+    """
     entries = training.join(members, "playlist_id").select(*_GROUP, F.explode("track_ids").alias("track_id"))
-    counts = materialize(entries.groupBy(*_GROUP, "track_id").agg((-F.count("*")).alias("negated_count")))
-    placed = row_ordinal(counts, ["negated_count", "track_id"], "place", _GROUP)
-    share = F.sqrt(-F.col("negated_count") / F.col("count")).cast("decimal(10,9)").alias("share")
-    return keyed_join(placed, members.groupBy(*_GROUP).count(), _GROUP).select(*_GROUP, "place", "track_id", share)
+    counts = materialize(entries.groupBy(*_GROUP, "track_id").agg(F.count("*").alias("holders")))
+    is_overall = F.col("seed").isNull()
+    popularity = counts.where(is_overall).select("track_id", (-F.col("holders")).alias("negated_popularity"))
+    sized = keyed_join(keyed_join(counts, popularity, ["track_id"]), members.groupBy(*_GROUP).count(), _GROUP)
+    share = F.when(is_overall, 0).otherwise(F.sqrt(F.col("holders") / F.col("count"))).cast("decimal(10,9)")
+    shares = materialize(sized.select(*_GROUP, (-share).alias("negated_share"), *_TIE_BREAK))
+    return materialize(row_ordinal(shares, ["negated_share", *_TIE_BREAK], "place", _GROUP))
