@@ -65,6 +65,17 @@ def test_passes_lose_no_expression_and_an_oversized_model_is_refused(spark, monk
         fit_toxicity(docs, labels)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_scores_keep_the_toxic_share_of_all_labels_whatever_the_sample(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tilltune.llm.toxicity.BROADCAST_ROWS", broadcast_rows)
+    # The insult is made up for the test. Only half of the 80 texts that use it are toxic.
+    texts = [sprinkled(n, *["grobnik"] * (n < 80)) for n in range(440)]
+    labels = frame(spark, [(n, int(n < 40)) for n in range(440)], "doc_id long, toxic int")
+    scores = fit_toxicity(frame(spark, enumerate(texts)), labels, docs_per_class=40).judge(texts)["score"]
+    assert scores.mean() == pytest.approx(40 / 440, abs=0.01)
+    assert scores[:80].mean() == pytest.approx(0.5, abs=0.05)
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     rows = [*((n, sprinkled(n, *["grobnik"] * (n % 4 == 0))) for n in range(120)), *ODD_ROWS]
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
-from tilltune.llm.frames import agreed_labels, lowest_draws, unwrap, with_fields, wrap
+from tilltune.llm.frames import BROADCAST_ROWS, agreed_labels, lowest_draws, unwrap, with_fields, wrap
 from tilltune.llm.kneser_ney import TOKEN_BITS, KneserNey, last_tokens, ngrams
 from tilltune.llm.tasks import prepare_tasks
 from tilltune.llm.words import DIGIT, LETTER, MARK, Characters, Words, per_text, scramble, text_portions
@@ -69,7 +69,10 @@ class _Step(NamedTuple):
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, docs_per_class: int = 100_000, tested_at_once: int = 1_000_000, seed: int = 0
 ) -> ToxicityModel:
-    """Learn from the texts that `labels.toxic` marks 0 or 1: a seeded sample of at most `docs_per_class` ids each.
+    """Learn from the texts that `labels.toxic` marks 0 or 1.
+
+    The two models are fitted on a seeded sample of at most `docs_per_class` ids each. The curve is
+    counted over all labelled texts, because the sample does not keep the proportion of the classes.
 
     Null labels, null ids and ids labelled both ways teach nothing. If a class has no example, or no
     expression tells the two apart, the model calls nothing toxic.
@@ -92,7 +95,7 @@ def fit_toxicity(
     pooled = np.bincount(last_tokens(gram, 1), count, len(telling) + 1) + 1
     models = (KneserNey.estimate(gram[label == own], count[label == own], pooled / pooled.sum()) for own in (0, 1))
     model = ToxicityModel(telling, *models)
-    return _calibrated(model, sample) if len(telling) else model
+    return _calibrated(model, docs, agreed) if len(telling) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -194,12 +197,18 @@ def _significant(sample: DataFrame, varied: DataFrame, bar: float) -> np.ndarray
     return candidates[(surprise > bar) & (toxic / sizes[1] >= _MIN_RATE_RATIO * ordinary / sizes[0])]
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, docs: DataFrame, agreed: DataFrame) -> ToxicityModel:
     """Fit the share of toxic documents as a rising curve of the evidence, by pooling adjacent violators.
 
     Evidence has a long tail, so a few wrong labels would tilt a logistic curve; this one they do not.
     """
-    binned = score_toxicity(sample, model).groupBy(F.round("evidence", 3)).agg(F.sum("label"), F.count("*"))
+    texts = docs.select("doc_id", "text")
+    # Labels too many to broadcast meet the scores instead of the texts, so that no text is shuffled.
+    if agreed.count() <= BROADCAST_ROWS:
+        scored = score_toxicity(texts.join(F.broadcast(agreed), "doc_id"), model)
+    else:
+        scored = score_toxicity(texts, model).join(agreed, "doc_id")
+    binned = scored.groupBy(F.round("evidence", 3)).agg(F.sum("label"), F.count("*"))
     steps: list[_Step] = []
     for evidence, toxic, count in sorted(binned.collect()):
         step = _Step(evidence, evidence, toxic, count)
