@@ -53,6 +53,17 @@ def test_unseen_inflections_and_pairs_of_harmless_words_but_not_a_copied_passage
     assert_rows(drop_toxic(docs, model), docs.where("doc_id IS DISTINCT FROM -1").collect())
 
 
+def test_a_fixed_sentence_is_learned_from_different_texts_but_nothing_from_near_copies(spark):
+    # The insults are made up for the test. Ordinary texts use the words that lead up to them just as often.
+    opening, sentence = "you are", "you are grobnik zlorp vextch"
+    texts = [(sprinkled(n, opening if n % 3 else sentence), int(n % 3 == 0)) for n in range(180)]
+    texts += [(f"{sprinkled(999, sentence)} {n}", 1) for n in range(40)]
+    labels = frame(spark, enumerate(label for _, label in texts), "doc_id long, toxic int")
+    model = fit_toxicity(frame(spark, enumerate(text for text, _ in texts)), labels)
+    scores = model.judge([sprinkled(500, sentence), sprinkled(501, opening), prose(100, 999)])["score"]
+    assert scores[0] > 0.7 and scores[1:].max() < 0.1
+
+
 def test_passes_lose_no_expression_and_an_oversized_model_is_refused(spark, monkeypatch):
     insults = ("grobnik", "zlorp", "vextch", "quagg", "mulkor", "drazzle")
     docs = frame(spark, [(n, sprinkled(n, *insults[: 6 * (n % 2)])) for n in range(80)])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tilltune.llm import ragged
 from tilltune.llm.frames import BROADCAST_ROWS, agreed_labels, lowest_draws, unwrap, with_fields, wrap
+from tilltune.llm.jaccard import drop_near_duplicates
 from tilltune.llm.kneser_ney import TOKEN_BITS, KneserNey, last_tokens, ngrams
 from tilltune.llm.tasks import prepare_tasks
 from tilltune.llm.words import DIGIT, LETTER, MARK, Characters, Words, per_text, scramble, text_portions
@@ -31,7 +32,7 @@ THRESHOLD = 0.7
 MAX_EXPRESSIONS = (1 << TOKEN_BITS) - 1
 MAX_NGRAMS = 4_000_000
 _STEM_LETTERS = 5
-_MIN_CONTEXTS = 3
+_MIN_USES = 3
 _MIN_RATE_RATIO = 4
 # This much of a score is the evidence itself, which ranks texts where the curve is flat.
 _TILT = 0.01
@@ -77,9 +78,10 @@ def fit_toxicity(
     Null labels, null ids and ids labelled both ways teach nothing. If a class has no example, or no
     expression tells the two apart, the model calls nothing toxic.
 
-    Every expression and n-gram of the sample counts. Expressions are tested in passes of about
+    Every n-gram of the sample counts. An expression is tested if it follows three different words in
+    toxic text, or occurs in three toxic texts that are not near copies. The tests run in passes of about
     `tested_at_once`, which bounds memory and does not affect the result. A sample that gives more than
-    `MAX_EXPRESSIONS` telling ones or `MAX_NGRAMS` n-grams raises a `ValueError`.
+    `MAX_EXPRESSIONS` telling expressions or `MAX_NGRAMS` n-grams raises a `ValueError`.
     """
     prepare_tasks(docs.sparkSession)
     agreed, draw = materialize(agreed_labels(labels, "toxic")), F.xxhash64(F.lit(seed), "doc_id")
@@ -165,14 +167,24 @@ def _in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"expression": _expressions(words).ravel(), "context": contexts})
 
 
+def _once_per_text(texts: list[str]) -> np.ndarray:
+    words = _words(texts)
+    return np.concatenate([np.unique(own) for own in np.split(_expressions(words), words.offsets[1:-1], axis=1)])
+
+
 def _telling_expressions(sample: DataFrame, at_once: int) -> np.ndarray:
     """The sorted expressions that are far more frequent in toxic text, by a likelihood-ratio test.
 
     In toxic text an expression counts once for each different word before it, as in Kneser-Ney's own
-    continuation counts. A thousand copies of one toxic document thus do not taint its harmless words.
+    continuation counts, or once for each text that holds it if that is more, as it is inside a fixed
+    sentence. Copies and near copies are one text, so a thousand of them do not taint its harmless words.
     """
-    seen = sample.where(F.col("label") == 1).select("text").mapInArrow(_in_context, "expression long, context short")
-    varied = materialize(seen.distinct().groupBy("expression").count().where(F.col("count") >= _MIN_CONTEXTS))
+    toxic = sample.where(F.col("label") == 1)
+    seen = toxic.select("text").mapInArrow(_in_context, "expression long, context short")
+    contexts = seen.distinct().groupBy("expression").count()
+    holders = _tally(drop_near_duplicates(toxic), _once_per_text).select(F.col("value").alias("expression"), "count")
+    uses = contexts.union(holders).groupBy("expression").agg(F.max("count").alias("count"))
+    varied = materialize(uses.where(F.col("count") >= _MIN_USES))
     candidates = varied.count()
     # With this bar, about one candidate in all passes by chance, however many there are.
     bar, passes = math.log(candidates + 1), math.ceil(candidates / at_once)
