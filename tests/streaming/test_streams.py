@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the batches, the order of arrival and the stops."""
 
 from datetime import timedelta
+from functools import partialmethod
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests.stops import stopped_after_publishing, stopped_before_publishing
 from tilltune.plain_sql import plain_sql
 from tilltune.sources import schemas
 from tilltune.sources.store import open_store
-from tilltune.sources.tables import scan_stream
+from tilltune.sources.tables import DataFolder, scan_stream
 from tilltune.streaming import crawls, queries
 
 STREAMED_TABLES = {
@@ -101,6 +102,25 @@ def test_items_meet_orders_across_batches_while_state_stays_recent(spark, land,
         assert min(row[loaded_at] for row in store.read(state).collect()) == horizon
 
 
+def test_a_backlog_matches_across_batches_though_its_files_are_out_of_order(spark, land, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFolder, "stream", partialmethod(DataFolder.stream, files_per_batch=1))
+    query, job = queries.stream_order_item_match, (spark, str(tmp_path), f"{tmp_path}/store")
+
+    def loaded_in(month):
+        return {"order_id": f"o{month}", "loaded_at": build.at(f"2017-0{month}-01")}
+
+    for order_month, item_month in ((2, 1), (3, 3), (1, 2)):
+        land("shop_orders", [loaded_in(order_month)])
+        land("order_items", [loaded_in(item_month) | {"order_item_id": 1}])
+    with stopped_after_publishing():
+        query(*job)
+    assert_rows(query(*job).select("order_id", "matched"), [("o1", True), ("o2", True), ("o3", True)])
+
+    store = open_store(spark, job[2])
+    assert store.current().number == 3
+    assert_rows(store.read("recent_orders").select("order_id"), [("o3",)])
+
+
 def test_unusable_responses_are_quarantined_once(spark, land, awkward_rows, tmp_path):
     for _ in range(2):
         land("api_responses", awkward_rows["api_responses"])

@@ -3,7 +3,8 @@
 Spark's stream-stream join would drop an item that comes late, keep all items of one order in one
 task, and hide the items that still wait when the streams end. So both streams feed one batch
 join, whose state is two small tables: the items that still wait, and the orders that may yet be
-asked for. Both hold only about as much time as the tolerance.
+asked for. Both hold only about as much time as the tolerance, unless files with older rows are
+known to be still unread.
 """
 
 from datetime import datetime, timedelta
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tilltune.functions.dates import local_time
 from tilltune.plans.marketplace.sales import placed_orders
-from tilltune.sources.scratch import cached
+from tilltune.sources.scratch import cached, materialize
 from tilltune.sources.store import Revision, TableStore
 from tilltune.streaming.runner import StreamJob
 
@@ -21,6 +22,7 @@ MATCHES = "item_matches"
 
 _ITEM = ("order_id", "order_item_id", "seller_id", "price", "loaded_at")
 _ORDER = ("order_id", "placed_at", "order_status", "order_loaded_at")
+_CLOCKS = ("order_loaded_at", "loaded_at")
 
 
 def order_item_match_job(
@@ -28,14 +30,15 @@ def order_item_match_job(
     item_stream: DataFrame,
     tolerance: timedelta = timedelta(hours=24),
     disorder: timedelta = timedelta(0),
+    backlog: DataFrame | None = None,
 ) -> StreamJob:
     """Append each item once, `matched` if its order was loaded within `tolerance` before or after it.
 
-    Each stream must arrive in `loaded_at` order, give or take `disorder`. A row that is later than
-    that can miss its match, but no item is ever lost.
+    The files of the `backlog`, from `backlog_files`, may be in any order: nothing expires that an unread
+    one could match. Beyond those, each stream must arrive in `loaded_at` order, give or take `disorder`.
+    A row that is later than that can miss its match, but no item is ever lost.
     """
-    order_times = placed_orders(order_stream, F.col("loaded_at").alias("order_loaded_at"))
-    arrivals = item_stream.select(*_ITEM).unionByName(order_times, allowMissingColumns=True)
+    arrivals = _arrivals(order_stream, item_stream, *([] if backlog is None else [_file()]))
 
     def has_expired(loaded_at: str, clock: datetime | None) -> Column:
         return F.col(loaded_at) < local_time(clock - tolerance - disorder) if clock else F.lit(False)
@@ -47,9 +50,13 @@ def order_item_match_job(
     def match_batch(tables: Revision, batch: DataFrame) -> None:
         orders = _with_stored(tables, "recent_orders", batch.where(F.isnotnull("order_loaded_at")).select(*_ORDER))
         items = _with_stored(tables, "waiting_items", batch.where(F.isnotnull("loaded_at")).select(*_ITEM))
-        times = _with_stored(tables, "clocks", batch.select("order_loaded_at", "loaded_at"))
-        latest = times.agg(*(F.max(name).alias(name) for name in times.columns))
-        order_clock, item_clock = tables.overwrite("clocks", latest).first()
+        times = _with_stored(tables, "clocks", batch.select(*_CLOCKS))
+        clocks = tables.overwrite("clocks", times.agg(*(F.max(name).alias(name) for name in _CLOCKS)))
+        if backlog is not None:
+            read = tables.overwrite("read_files", _with_stored(tables, "read_files", batch.select("file")).distinct())
+            unread = backlog.join(read, "file", "left_anti").select(*_CLOCKS)
+            clocks = clocks.union(unread).agg(*map(F.min, _CLOCKS))
+        order_clock, item_clock = clocks.first()
 
         joined = items.join(orders, "order_id", "left")
         is_decided = F.col("order_loaded_at").isNotNull() | has_expired("loaded_at", order_clock)
@@ -63,6 +70,12 @@ def order_item_match_job(
     return StreamJob(arrivals, apply_batch, MATCHES)
 
 
+def backlog_files(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each `file` that the two tables have now, with its earliest load time."""
+    earliest = (F.min(name).alias(name) for name in _CLOCKS)
+    return materialize(_arrivals(orders, items, _file()).groupBy("file").agg(*earliest))
+
+
 def all_item_matches(store: TableStore) -> DataFrame:
     """The output so far, and the items that still wait as unmatched: the result if both streams end now."""
     tables = store.current()
@@ -70,5 +83,14 @@ def all_item_matches(store: TableStore) -> DataFrame:
     return tables.read(MATCHES).unionByName(waiting, allowMissingColumns=True)
 
 
+def _arrivals(orders: DataFrame, items: DataFrame, *also: Column) -> DataFrame:
+    order_times = placed_orders(orders, F.col("loaded_at").alias("order_loaded_at"), *also)
+    return items.select(*_ITEM, *also).unionByName(order_times, allowMissingColumns=True)
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path").alias("file")
+
+
 def _with_stored(tables: Revision, name: str, rows: DataFrame) -> DataFrame:
     return rows.unionByName(tables.read(name, like=rows))

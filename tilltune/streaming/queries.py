@@ -6,6 +6,7 @@ only the files that have arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilltune.sources.scratch import release
 from tilltune.sources.store import open_store
 from tilltune.sources.tables import DataFolder
 from tilltune.streaming import crawls, marketplace, order_match
@@ -35,7 +36,10 @@ def stream_order_status_counts(spark: SparkSession, data_dir: str, out_dir: str
 def stream_order_item_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every order item, matched to its order if both streams delivered them within a day."""
     data, store = DataFolder(spark, data_dir), open_store(spark, out_dir)
-    order_match.order_item_match_job(data.stream("shop_orders"), data.stream("order_items")).catch_up(store)
+    backlog = order_match.backlog_files(data.orders, data.items)
+    job = order_match.order_item_match_job(data.stream("shop_orders"), data.stream("order_items"), backlog=backlog)
+    job.catch_up(store)
+    release(backlog)
     return order_match.all_item_matches(store)
 
 
