@@ -15,14 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltune.functions.numbers import or_zero
 from tilltune.operators.joins import keyed_join
 from tilltune.operators.ranking import top_k_per_group
 from tilltune.operators.windows import row_ordinal
 from tilltune.plans.playlists.documents import current_track_sets
 from tilltune.sources.scratch import materialize, releases_scratch
 
-_GROUP = ["seed", "anchor"]
-_TIE_BREAK = ["negated_popularity", "track_id"]
+# The number of the chart of all playlists.
+_OVERALL = -1
 # Each pass reads this many times as deep as the one before. It does not affect the result.
 _DEEPENING = 8
 
@@ -52,46 +53,79 @@ def recommend_tracks(training: DataFrame, targets: DataFrame, count: int, groupi
 
     Both tables have a `playlist_id` and an array of distinct `track_ids`, and the targets are among the
     training playlists. Tracks that no group offers follow by popularity, so suggestions run out only if
-    tracks do. Scores are decimals, so that no result depends on the order of summation.
+    tracks do. Scores are integers, so that no result depends on the order of summation.
     """
     held = training.select("playlist_id", F.explode("track_ids").alias("track_id"))
-    members = materialize(_memberships(held, groupings))
-    charts = _charts(training, members)
-    lengths = charts.groupBy(*_GROUP).agg(F.count("*").alias("length"))
+    tracks = _numbered_tracks(held)
+    own = materialize(keyed_join(held, tracks, ["track_id"]).drop("track_id"))
+    anchored = keyed_join(_memberships(held, groupings), tracks.toDF("anchor", "track"), ["anchor"], "left")
+    chart = F.coalesce(F.col("track") * groupings + F.col("seed"), F.lit(_OVERALL)).alias("chart")
+    members = materialize(anchored.select("playlist_id", chart))
+    charts = _charts(own, members)
+    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
     # Among this many places of a chart are `count` tracks that the playlist lacks.
     depths = targets.select("playlist_id", (F.array_size("track_ids") + count).cast("long").alias("depth"))
-    readers, settled = materialize(keyed_join(depths.join(members, "playlist_id"), lengths, _GROUP)), []
+    readers, settled = materialize(keyed_join(depths.join(members, "playlist_id"), lengths, ["chart"])), []
     while True:
-        best = materialize(_best_within_depth(readers, charts, held, count))
-        settled.append(best.where("is_final").drop("is_final"))
+        best = materialize(_best_within_depth(readers, charts, own, count))
+        settled.append(best.where("is_final"))
         unsettled = best.where("NOT is_final")
         if unsettled.isEmpty():
-            return materialize(targets.drop("track_ids").join(reduce(DataFrame.union, settled), "playlist_id"))
+            break
         deeper = readers.withColumn("depth", F.col("depth") * _DEEPENING)
-        readers = materialize(deeper.join(unsettled, "playlist_id", "left_semi"))
+        readers = materialize(deeper.join(unsettled.hint("merge"), "playlist_id", "left_semi"))
+    named = keyed_join(reduce(DataFrame.union, settled), tracks, ["track"]).drop("track", "is_final")
+    return materialize(targets.drop("track_ids").join(named, "playlist_id"))
 
 
-def _best_within_depth(readers: DataFrame, charts: DataFrame, held: DataFrame, count: int) -> DataFrame:
+def _best_within_depth(readers: DataFrame, charts: DataFrame, own: DataFrame, count: int) -> DataFrame:
     """Each playlist's best new tracks among the first `depth` places of its charts, and whether that `is_final`.
 
-    A track found in one chart is scored by all of them. No unread track scores more than the first
-    unread places together, and one that scores as much cannot win the tie against any of those.
+    A track found in one chart is looked up in all that were not read to their end. No unread track scores
+    more than the first unread places together, and one that scores as much wins no tie against those.
     """
+    # Charts are far larger in memory than on disk, so broadcasting them in every pass would be costly.
+    charts, is_read = charts.hint("merge"), F.col("depth") >= F.col("length")
     places = F.explode(F.sequence(F.lit(0), F.least("depth", "length") - 1)).alias("place")
-    offers = keyed_join(readers.select("playlist_id", *_GROUP, places), charts, [*_GROUP, "place"])
-    candidates = offers.select("playlist_id", "track_id").subtract(held)
-    wanted = keyed_join(candidates, readers.select("playlist_id", *_GROUP), ["playlist_id"])
-    shares = keyed_join(wanted, charts, [*_GROUP, "track_id"])
-    first_unread = keyed_join(readers.withColumnRenamed("depth", "place"), charts, [*_GROUP, "place"])
-
-    # The lowest standing is the best.
-    standing = F.struct(F.sum("negated_share").alias("negated_score"), F.max(F.struct(*_TIE_BREAK)).alias("tie_break"))
-    bounds = first_unread.groupBy("playlist_id").agg(standing.alias("bound"))
-    scores = shares.groupBy("playlist_id", *_TIE_BREAK).agg(F.sum("negated_share").alias("negated_score"))
-    best = top_k_per_group(scores, ["playlist_id"], ["negated_score", *_TIE_BREAK], count, "suggestion_rank")
-    is_safe = F.col("bound").isNull() | (F.struct("negated_score", F.struct(*_TIE_BREAK)) <= F.col("bound"))
+    offers = keyed_join(
+        readers.select("playlist_id", "chart", is_read.alias("is_read"), places), charts, ["chart", "place"]
+    )
+    # A playlist's own tracks join the offers without a share, which marks them for removal.
+    candidates = (
+        offers.unionByName(own, allowMissingColumns=True)
+        .groupBy("playlist_id", "track")
+        .agg(
+            F.sum(F.when(F.col("is_read"), F.col("negated_share")).otherwise(0)).alias("known"),
+            F.bool_and(F.col("negated_share").isNotNull()).alias("is_new"),
+        )
+        .where("is_new")
+    )
+    unread = (
+        keyed_join(readers.where(~is_read).withColumnRenamed("depth", "place"), charts, ["chart", "place"])
+        .groupBy("playlist_id")
+        .agg(
+            F.collect_list(F.nullif("chart", F.lit(_OVERALL))).alias("charts"),
+            F.struct(F.sum("negated_share").alias("negated_score"), F.max("track").alias("track")).alias("bound"),
+        )
+    )
+    unread = materialize(unread).hint("merge")
+    wanted = candidates.join(unread, "playlist_id", "left").withColumn("chart", F.explode_outer("charts"))
+    scores = (
+        keyed_join(wanted, charts, ["chart", "track"], "left")
+        .groupBy("playlist_id", "track")
+        .agg((F.first("known") + F.sum(or_zero("negated_share"))).alias("negated_score"))
+    )
+    best = top_k_per_group(scores, ["playlist_id"], ["negated_score", "track"], count, "suggestion_rank")
+    is_safe = F.col("bound").isNull() | (F.struct("negated_score", "track") <= F.col("bound"))
     is_final = F.bool_and(is_safe).over(Window.partitionBy("playlist_id")).alias("is_final")
-    return best.join(bounds, "playlist_id", "left").select("playlist_id", "suggestion_rank", "track_id", is_final)
+    return best.join(unread, "playlist_id", "left").select("playlist_id", "suggestion_rank", "track", is_final)
+
+
+@releases_scratch
+def _numbered_tracks(held: DataFrame) -> DataFrame:
+    """Each `track_id` with its number, `track`: by popularity and then by id, which is how all ties fall."""
+    counts = held.groupBy("track_id").agg((-F.count("*")).alias("negated_count"))
+    return materialize(row_ordinal(counts, ["negated_count", "track_id"], "track").select("track_id", "track"))
 
 
 def _memberships(held: DataFrame, groupings: int) -> DataFrame:
@@ -110,16 +144,14 @@ def _memberships(held: DataFrame, groupings: int) -> DataFrame:
 
 
 @releases_scratch
-def _charts(training: DataFrame, members: DataFrame) -> DataFrame:
+def _charts(own: DataFrame, members: DataFrame) -> DataFrame:
     """All tracks of each group by `place` from 0, with the root of the share of its playlists that hold them.
 
-    Ties fall as they do among suggestions. The chart of all playlists adds nothing to a score.
+    The root is in billionths and negated, so that the best sorts first. The overall chart adds nothing to a score.
     """
-    entries = training.join(members, "playlist_id").select(*_GROUP, F.explode("track_ids").alias("track_id"))
-    counts = materialize(entries.groupBy(*_GROUP, "track_id").agg(F.count("*").alias("holders")))
-    is_overall = F.col("seed").isNull()
-    popularity = counts.where(is_overall).select("track_id", (-F.col("holders")).alias("negated_popularity"))
-    sized = keyed_join(keyed_join(counts, popularity, ["track_id"]), members.groupBy(*_GROUP).count(), _GROUP)
-    share = F.when(is_overall, 0).otherwise(F.sqrt(F.col("holders") / F.col("count"))).cast("decimal(10,9)")
-    shares = materialize(sized.select(*_GROUP, (-share).alias("negated_share"), *_TIE_BREAK))
-    return materialize(row_ordinal(shares, ["negated_share", *_TIE_BREAK], "place", _GROUP))
+    counts = own.join(members, "playlist_id").groupBy("chart", "track").agg(F.count("*").alias("holders"))
+    root = F.round(F.sqrt(F.col("holders") / F.col("count")) * 1e9).cast("long")
+    share = F.when(F.col("chart") == _OVERALL, 0).otherwise(-root).alias("negated_share")
+    sized = keyed_join(counts, members.groupBy("chart").count(), ["chart"])
+    shares = materialize(sized.select("chart", "track", share))
+    return materialize(row_ordinal(shares, ["negated_share", "track"], "place", ["chart"]))
