@@ -5,9 +5,13 @@ from itertools import islice
 from math import sqrt
 from random import Random
 
+import pytest
+
 from tests import builders as build
 from tests.comparison import assert_close_counts, assert_rows, sql_rows
 from tests.networks import components, modularity
+from tests.shuffles import record_shuffles
+from tilltune.operators import windows
 from tilltune.plans.playlists import classification, queries, recommendations
 
 
@@ -125,6 +129,18 @@ def test_recommendations_equal_full_scoring_where_short_playlists_meet_long_ones
     assert_rows(recommendations.recommend_tracks(playlists, playlists, 10), list(fully_scored(playlists, 10)))
 
 
+@pytest.mark.parametrize("fans", [20, 100])
+def test_recommendations_shuffle_no_row_per_track_on_offer(spark, monkeypatch, fans):
+    length = 600
+    rows = [(name, [f"{name}{number}" for number in range(length)]) for name in "ab"]
+    rows += [(f"fan {number}", ["a0", "b0"]) for number in range(fans)]
+    playlists = spark.createDataFrame(rows, "playlist_id string, track_ids array<string>")
+    shuffled = record_shuffles(monkeypatch, recommendations, windows)
+    assert_rows(recommendations.recommend_tracks(playlists, playlists, 10), list(fully_scored(playlists, 10)))
+    # Each of a fan's twelve groups holds one of the long playlists.
+    assert 0 < sum(shuffled) < fans * 12 * length / 2
+
+
 def test_category_prediction_beats_the_commonest_category(spark, large_dir):
     first_entries = """
         SELECT DISTINCT ON (id) id, category_id, fetched_at < '2023-05-22'

@@ -5,14 +5,18 @@ their overlap (Das et al., "Google News Personalization", 2007). Every track of
 towards the charts of that playlist's groups, and a playlist is offered the best of its charts that
 it lacks. A track's score is the sum of its shares in all of the playlist's charts.
 
-Joining every playlist to the whole of its charts would be quadratic in a large group. So the charts
-are read from the top, ever deeper, until no unread track can be among the best (the threshold
-algorithm of Fagin et al., 2001). The result is that of scoring every track.
+Joining every playlist to the whole of its charts would be quadratic in a large group. So only small
+groups hand their whole chart to each member. The charts of large groups are read from the top, ever
+deeper, until no unread track can be among the best, and only the tracks that still can are looked up
+in the rest (Fagin et al., 2001). The result is that of scoring every track.
+
+Charts travel as pages: rows with an array of `tracks` and one of their `shares`. They are unnested
+after the shuffle, in the task that ranks them. Shares and scores are negated, so that the best sorts first.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltune.functions.numbers import or_zero
@@ -22,10 +26,14 @@ from tilltune.operators.windows import row_ordinal
 from tilltune.plans.playlists.documents import current_track_sets
 from tilltune.sources.scratch import materialize, releases_scratch
 
-# The number of the chart of all playlists.
-_OVERALL = -1
-# Each pass reads this many times as deep as the one before. It does not affect the result.
+# None of these four affects the result. A group is small up to this many playlists.
+_SMALL_GROUP = 32
+# The places on one page of a large group's chart.
+_PAGE = 64
+# Each pass reads this many times as deep as the one before.
 _DEEPENING = 8
+# One task unnests about this many tracks, so that its sums fit in memory.
+_TRACKS_PER_TASK = 1_000_000
 
 
 def playlist_track_recommendations(docs: DataFrame, count: int = 10, min_tracks: int = 5) -> DataFrame:
@@ -57,68 +65,111 @@ def recommend_tracks(training: DataFrame, targets: DataFrame, count: int, groupi
     """
     held = training.select("playlist_id", F.explode("track_ids").alias("track_id"))
     tracks = _numbered_tracks(held)
-    own = materialize(keyed_join(held, tracks, ["track_id"]).drop("track_id"))
-    anchored = keyed_join(_memberships(held, groupings), tracks.toDF("anchor", "track"), ["anchor"], "left")
-    chart = F.coalesce(F.col("track") * groupings + F.col("seed"), F.lit(_OVERALL)).alias("chart")
-    members = materialize(anchored.select("playlist_id", chart))
-    charts = _charts(own, members)
-    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
-    # Among this many places of a chart are `count` tracks that the playlist lacks.
-    depths = targets.select("playlist_id", (F.array_size("track_ids") + count).cast("long").alias("depth"))
-    readers, settled = materialize(keyed_join(depths.join(members, "playlist_id"), lengths, ["chart"])), []
+    sets = keyed_join(held, tracks, ["track_id"]).groupBy("playlist_id").agg(F.collect_list("track").alias("tracks"))
+    own = materialize(sets.withColumn("playlist", F.monotonically_increasing_id()))
+    anchored = keyed_join(_memberships(held, groupings), tracks.toDF("anchor", "track"), ["anchor"])
+    groups = materialize(anchored.select("playlist_id", (F.col("track") * groupings + F.col("seed")).alias("chart")))
+    sized = keyed_join(groups, groups.groupBy("chart").agg(F.count("*").alias("members")), ["chart"])
+    members = materialize(sized.join(own.hint("merge"), "playlist_id"))
+
+    def of_targets(rows: DataFrame) -> DataFrame:
+        return materialize(rows.join(targets, "playlist_id", "left_semi").drop("playlist_id"))
+
+    scores = _leading_scores(members, of_targets(members.drop("tracks")), of_targets(own), max(count, 1))
+    best = top_k_per_group(scores, ["playlist"], ["score", "track"], count, "suggestion_rank")
+    named = keyed_join(best.join(own.drop("tracks"), "playlist"), tracks, ["track"]).drop("playlist", "track", "score")
+    return materialize(targets.drop("track_ids").join(named, "playlist_id"))
+
+
+def _leading_scores(members: DataFrame, readers: DataFrame, own: DataFrame, count: int) -> DataFrame:
+    """For each `playlist` of the readers, the full `score` of each new `track` that can be among its best."""
+    # A group of one has nothing new to offer.
+    is_small, is_large = F.col("members").between(2, _SMALL_GROUP), F.col("members") > _SMALL_GROUP
+    # Charts are far larger in memory than on disk, so broadcasting them would be costly.
+    places = _places(members.where(is_large)).hint("merge")
+    pages = materialize(_pages(places, "chart", F.expr(f"place DIV {_PAGE}").alias("page"))).hint("merge")
+    lengths = pages.groupBy("chart").agg(F.count("*").alias("pages"))
+    # Among this many of the most popular tracks are `count` that the playlist lacks. They add nothing to a score.
+    # The numbers may run past the last track; those rank last and get no id.
+    popular = F.array_size("tracks") + count
+    fallback = own.select("playlist", F.sequence(F.lit(0), popular.cast("long") - 1), F.array_repeat(F.lit(0), popular))
+    offered = _whole_charts(members.where(is_small), readers.where(is_small)).union(fallback)
+    size = _total(members.where(is_small), F.col("members") * F.array_size("tracks")) + _total(own, popular)
+
+    readers = materialize(keyed_join(readers.where(is_large), lengths, ["chart"]))
+    depth, contenders, cuts = 1, [], []
     while True:
-        best = materialize(_best_within_depth(readers, charts, own, count))
-        settled.append(best.where("is_final"))
-        unsettled = best.where("NOT is_final")
-        if unsettled.isEmpty():
+        reading = materialize(_with_first_unread(readers, pages, depth))
+        read = reading.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("page") - 1)))
+        heads = keyed_join(read, pages, ["chart", "page"]).select("playlist", "tracks", "shares", "next_share")
+        size += _total(reading, F.col("page") * _PAGE) + _total(own, F.array_size("tracks"))
+        offers = heads.unionByName(offered, allowMissingColumns=True).unionByName(own, allowMissingColumns=True)
+        cuts.append(reading.dropna(subset="next_share").select("playlist", "chart", F.lit(depth).alias("depth")))
+        found = materialize(_candidates(*_spread([offers, reading], "playlist", size), count))
+        contenders.append(found.where("is_final").withColumn("depth", F.when(~F.col("is_exact"), depth)))
+        unsettled = found.where("NOT is_final")
+        if not (size := unsettled.count()):
             break
-        deeper = readers.withColumn("depth", F.col("depth") * _DEEPENING)
-        readers = materialize(deeper.join(unsettled.hint("merge"), "playlist_id", "left_semi"))
-    named = keyed_join(reduce(DataFrame.union, settled), tracks, ["track"]).drop("track", "is_final")
-    return materialize(targets.drop("track_ids").join(named, "playlist_id"))
+        offered = _pages(unsettled.withColumnRenamed("known", "share"), "playlist")
+        remaining = materialize(unsettled.select("playlist").distinct())
+        readers = reading.dropna(subset="next_share").join(remaining, "playlist").select("playlist", "chart", "pages")
+        own, depth = materialize(own.join(remaining, "playlist")), depth * _DEEPENING
+
+    wanted = reduce(DataFrame.union, contenders).join(reduce(DataFrame.union, cuts), ["playlist", "depth"], "left")
+    unread_share = F.when(F.col("place") >= F.col("depth").cast("long") * _PAGE, F.col("share"))
+    return (
+        keyed_join(wanted, places, ["chart", "track"], "left")
+        .groupBy("playlist", "track")
+        .agg((F.first("known") + or_zero(F.sum(unread_share))).alias("score"))
+    )
+
 
+def _with_first_unread(readers: DataFrame, pages: DataFrame, depth: int) -> DataFrame:
+    """Add the `page` before which reading stops, and its `next_track` and `next_share`: null at a chart's end."""
+    firsts = (F.col(f"{name}s")[0].alias(f"next_{name}") for name in ("track", "share"))
+    following = pages.where(F.col("page") == depth).select("chart", *firsts)
+    return keyed_join(readers, following, ["chart"], "left").withColumn("page", F.least("pages", F.lit(depth)))
 
-def _best_within_depth(readers: DataFrame, charts: DataFrame, own: DataFrame, count: int) -> DataFrame:
-    """Each playlist's best new tracks among the first `depth` places of its charts, and whether that `is_final`.
 
-    A track found in one chart is looked up in all that were not read to their end. No unread track scores
-    more than the first unread places together, and one that scores as much wins no tie against those.
+def _candidates(offers: DataFrame, reading: DataFrame, count: int) -> DataFrame:
+    """Sum each playlist's pages into the `known` part of its new tracks' scores.
+
+    No unread track scores more than the first unread places together, and one that scores as much wins no
+    tie against those. Once `count` tracks are known to do better, the playlist `is_final`: it keeps only the
+    tracks that can still catch up, and `is_exact` marks those with nothing left to look up. Any other
+    playlist keeps its sums over the charts that were read to their end, for the next pass.
     """
-    # Charts are far larger in memory than on disk, so broadcasting them in every pass would be costly.
-    charts, is_read = charts.hint("merge"), F.col("depth") >= F.col("length")
-    places = F.explode(F.sequence(F.lit(0), F.least("depth", "length") - 1)).alias("place")
-    offers = keyed_join(
-        readers.select("playlist_id", "chart", is_read.alias("is_read"), places), charts, ["chart", "place"]
-    )
-    # A playlist's own tracks join the offers without a share, which marks them for removal.
-    candidates = (
-        offers.unionByName(own, allowMissingColumns=True)
-        .groupBy("playlist_id", "track")
+    bounds = reading.groupBy("playlist").agg(F.sum("next_share").alias("bound"), F.max("next_track").alias("tie"))
+    # A playlist's own tracks come without shares, which marks them for removal.
+    sums = (
+        offers.select("*", F.posexplode("tracks").alias("index", "track"))
+        .withColumn("share", F.get("shares", "index"))
+        .groupBy("playlist", "track")
         .agg(
-            F.sum(F.when(F.col("is_read"), F.col("negated_share")).otherwise(0)).alias("known"),
-            F.bool_and(F.col("negated_share").isNotNull()).alias("is_new"),
+            F.sum("share").alias("known"),
+            F.sum(F.when(F.isnull("next_share"), F.col("share"))).alias("finished"),
+            F.sum(or_zero("next_share")).alias("covered"),
+            F.bool_and(F.isnotnull("share")).alias("is_new"),
         )
         .where("is_new")
     )
-    unread = (
-        keyed_join(readers.where(~is_read).withColumnRenamed("depth", "place"), charts, ["chart", "place"])
-        .groupBy("playlist_id")
-        .agg(
-            F.collect_list(F.nullif("chart", F.lit(_OVERALL))).alias("charts"),
-            F.struct(F.sum("negated_share").alias("negated_score"), F.max("track").alias("track")).alias("bound"),
-        )
-    )
-    unread = materialize(unread).hint("merge")
-    wanted = candidates.join(unread, "playlist_id", "left").withColumn("chart", F.explode_outer("charts"))
-    scores = (
-        keyed_join(wanted, charts, ["chart", "track"], "left")
-        .groupBy("playlist_id", "track")
-        .agg((F.first("known") + F.sum(or_zero("negated_share"))).alias("negated_score"))
+    ranking = Window.partitionBy("playlist").orderBy("known", "track")
+    whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = {f"last_{name}": F.nth_value(name, count).over(whole) for name in ("known", "track")}
+
+    def beats_last(score: Column, track: Column) -> Column:
+        return (score < F.col("last_known")) | ((score == F.col("last_known")) & (track <= F.col("last_track")))
+
+    is_final = F.isnull("bound") | ~beats_last(F.col("bound"), F.col("tie"))
+    still_open = or_zero("bound") - F.col("covered")
+    kept = F.when(is_final, beats_last(F.col("known") + still_open, F.col("track"))).otherwise(F.isnotnull("finished"))
+    known = F.when(is_final, F.col("known")).otherwise(F.col("finished")).alias("known")
+    return (
+        sums.join(bounds.hint("shuffle_hash"), "playlist", "left")
+        .withColumns(last)
+        .where(kept)
+        .select("playlist", "track", known, is_final.alias("is_final"), (still_open == 0).alias("is_exact"))
     )
-    best = top_k_per_group(scores, ["playlist_id"], ["negated_score", "track"], count, "suggestion_rank")
-    is_safe = F.col("bound").isNull() | (F.struct("negated_score", "track") <= F.col("bound"))
-    is_final = F.bool_and(is_safe).over(Window.partitionBy("playlist_id")).alias("is_final")
-    return best.join(unread, "playlist_id", "left").select("playlist_id", "suggestion_rank", "track", is_final)
 
 
 @releases_scratch
@@ -129,7 +180,7 @@ def _numbered_tracks(held: DataFrame) -> DataFrame:
 
 
 def _memberships(held: DataFrame, groupings: int) -> DataFrame:
-    """Each playlist's groups: for each `seed` its shared track that hashes lowest, and null for all."""
+    """Each playlist's groups: for each `seed` its shared track that hashes lowest, the `anchor`."""
     is_shared = F.col("count") > 1
     draws = (F.when(is_shared, F.xxhash64(F.lit(seed), "track_id")) for seed in range(groupings))
     anchors = (F.min_by("track_id", draw) for draw in draws)
@@ -137,21 +188,43 @@ def _memberships(held: DataFrame, groupings: int) -> DataFrame:
     return (
         keyed_join(held, held.groupBy("track_id").count(), ["track_id"])
         .groupBy("playlist_id")
-        .agg(F.array(F.lit(None), *groups).alias("groups"))
+        .agg(F.array(*groups).alias("groups"))
         .select("playlist_id", F.inline("groups"))
-        .where(F.col("seed").isNull() | F.col("anchor").isNotNull())
+        .dropna(subset="anchor")
     )
 
 
+def _shares(members: DataFrame) -> DataFrame:
+    """Each `track` of each `chart`. Its `share` is the root of the part of the group that holds it, in billionths."""
+    entries = members.select("chart", "members", F.explode("tracks").alias("track"))
+    root = F.round(F.sqrt(F.count("*") / F.col("members")) * 1e9).cast("int")
+    return entries.groupBy("chart", "members", "track").agg((-root).alias("share")).drop("members")
+
+
+def _whole_charts(members: DataFrame, readers: DataFrame) -> DataFrame:
+    """For each reader of a small group's chart, all of it as one page."""
+    members, readers = _spread([members, readers], "chart", _total(members, F.array_size("tracks")))
+    charts = _pages(_shares(members), "chart")
+    return charts.join(readers.hint("shuffle_hash"), "chart").select("playlist", "tracks", "shares")
+
+
 @releases_scratch
-def _charts(own: DataFrame, members: DataFrame) -> DataFrame:
-    """All tracks of each group by `place` from 0, with the root of the share of its playlists that hold them.
+def _places(members: DataFrame) -> DataFrame:
+    """The `_shares` of groups of any size, each with its `place` in the chart from 0."""
+    return materialize(row_ordinal(materialize(_shares(members)), ["share", "track"], "place", ["chart"]))
 
-    The root is in billionths and negated, so that the best sorts first. The overall chart adds nothing to a score.
-    """
-    counts = own.join(members, "playlist_id").groupBy("chart", "track").agg(F.count("*").alias("holders"))
-    root = F.round(F.sqrt(F.col("holders") / F.col("count")) * 1e9).cast("long")
-    share = F.when(F.col("chart") == _OVERALL, 0).otherwise(-root).alias("negated_share")
-    sized = keyed_join(counts, members.groupBy("chart").count(), ["chart"])
-    shares = materialize(sized.select("chart", "track", share))
-    return materialize(row_ordinal(shares, ["negated_share", "track"], "place", ["chart"]))
+
+def _pages(shares: DataFrame, *key: Column | str) -> DataFrame:
+    """One page per key, with its best track first."""
+    entries = shares.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("share", "track"))).alias("entries"))
+    return entries.withColumns({"tracks": F.col("entries.track"), "shares": F.col("entries.share")}).drop("entries")
+
+
+def _spread(tables: list[DataFrame], key: str, tracks: int) -> list[DataFrame]:
+    """Partition the tables alike, over enough tasks for that many tracks. Joining them takes no further shuffle."""
+    tasks = max(tables[0].sparkSession.sparkContext.defaultParallelism, tracks // _TRACKS_PER_TASK)
+    return [rows.repartition(tasks, key) for rows in tables]
+
+
+def _total(rows: DataFrame, value: Column) -> int:
+    return rows.agg(or_zero(F.sum(value))).first()[0]
