@@ -3,6 +3,8 @@
 import gzip
 
 from tests.comparison import assert_rows
+from tests.shuffles import record_shuffles
+from tilltune.plans.playlists import audit
 from tilltune.plans.playlists.audit import audit_tables
 
 TABLES = {
@@ -56,3 +58,21 @@ def test_unusable_tables_are_reported_and_the_others_still_checked(spark, tmp_pa
         ],
     )
     assert_rows(reports["audit_results"].select("check_name", "failures"), [("unique", 2), ("unique", 0)])
+
+
+def test_a_folder_without_a_usable_table_gives_only_problems(spark, tmp_path):
+    write(tmp_path / "tables", {"playlist_records": "crawl_id,id\nfirst,L1\n"})
+    reports = audit_tables(spark, f"{tmp_path}/tables", f"{tmp_path}/reports")
+    assert_rows(reports["table_problems"].select("problem"), [("unreadable",)] + [("absent",)] * 5)
+    assert reports["audit_results"].collect() == reports["failing_ids"].collect() == []
+
+
+def test_sound_ids_are_shuffled_only_once(spark, tmp_path, monkeypatch):
+    ids = 1000
+    rows = "".join(f"1,{number},{number},{number},{number}\n" for number in range(ids))
+    write(tmp_path / "tables", dict.fromkeys(TABLES, f"crawl_id,id,playlist_id,track_id,artist_id\n{rows}"))
+    shuffled = record_shuffles(monkeypatch, audit)
+    results = audit_tables(spark, f"{tmp_path}/tables", f"{tmp_path}/reports")["audit_results"]
+    assert_rows(results.select("row_count", "null_rows", "failures", "failing_ids"), [(ids, 0, 0, 0)] * 9)
+    # Eight columns are checked.
+    assert 0 < sum(shuffled) <= 8 * ids

@@ -1,14 +1,16 @@
 """Auditing the six playlist tables from their written files: ids are unique, and every reference is found."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilltune.functions.numbers import or_zero
 from tilltune.plans.playlists.records import RECORD_SCHEMAS
 from tilltune.sources.csv_tables import scan_csv_text, sink_csv_gzip
 from tilltune.sources.files import list_names
@@ -22,6 +24,21 @@ class Check(NamedTuple):
     column: str
     parent: str | None = None
 
+    def names(self) -> list[Column]:
+        """The columns that name the check in a report."""
+        kind = "exists" if self.parent else "unique"
+        names = {"table_name": self.table, "column_name": self.column, "check_name": kind}
+        return [F.lit(value).alias(name) for name, value in names.items()]
+
+    def copies(self) -> Column:
+        """How often a counted value stands in the tested column."""
+        return _copies(self.table, self.column)
+
+    def fails(self) -> Column:
+        """Whether a counted value fails. Null never does."""
+        is_wrong = (self.copies() > 0) & (_copies(self.parent, "id") == 0) if self.parent else self.copies() > 1
+        return F.isnotnull("value") & is_wrong
+
 
 CHECKS = (
     Check("category_playlist_records", "id"),
@@ -34,9 +51,11 @@ CHECKS = (
     Check("track_artist_id_records", "track_id", "tracks_records"),
     Check("track_artist_id_records", "artist_id", "artists_records"),
 )
-_COUNTS = "crawl_id BIGINT, table_name STRING, column_name STRING, value STRING, copies BIGINT"
+# A value's `source` is the place of its table and column in this list.
+_SOURCES = sorted({(check.table, check.column) for check in CHECKS})
+_VALUES = "crawl_id BIGINT, source INT, value STRING"
 _PROBLEMS = "table_name STRING, problem STRING, detail STRING"
-_CHECK = ("table_name", "column_name", "check_name")
+_READ_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass
@@ -52,78 +71,108 @@ def audit_tables(spark: SparkSession, folder: str, out_dir: str) -> dict[str, Da
     - `failing_ids`: each failing `value` with its crawl, its check and its `copies`. Null never fails.
     - `table_problems`: each table that is absent, unreadable or lacks a column. Checks that need it are left out.
     """
-    counts, problems = {}, []
-    for name in RECORD_SCHEMAS:
+    tables, problems = {}, []
+
+    @contextmanager
+    def reporting(name: str) -> Iterator[None]:
         try:
-            counts[name] = _value_counts(spark, folder, name)
+            yield
         except _UnusableTable as unusable:
             problems.append((name, unusable.problem, unusable.detail))
-    checks = [check for check in CHECKS if {check.table, check.parent or check.table} <= counts.keys()]
-    values = spark.createDataFrame([], _COUNTS).limit(0)
-    for counted in counts.values():
-        values = values.unionByName(counted)
+        except _READ_ERRORS as error:
+            problems.append((name, "unreadable", " ".join(str(error).splitlines()[:2])))
+            tables.pop(name, None)
 
-    failing = materialize(_failing_values(values, checks))
+    for name in RECORD_SCHEMAS:
+        with reporting(name):
+            tables[name] = _checked_values(spark, folder, name)
+    try:
+        counts = _value_counts(spark, tables)
+    except _READ_ERRORS:
+        # Only after a failure is each table read alone, to tell which ones are damaged.
+        for name, values in list(tables.items()):
+            with reporting(name):
+                values.write.format("noop").mode("append").save()
+        counts = _value_counts(spark, tables)
+
+    checks = _possible_checks(tables)
     reports = {
-        "audit_results": _summary(values, failing, checks),
-        "failing_ids": failing,
+        "audit_results": _summary(counts, checks),
+        "failing_ids": _failing_values(counts, checks),
         "table_problems": spark.createDataFrame(problems, _PROBLEMS).coalesce(1),
     }
     written = sink_csv_gzip(reports, out_dir)
-    release(failing, *counts.values())
+    release(counts)
     return written
 
 
-def _value_counts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The `copies` of each `value` per crawl in the checked columns. This is the only pass over the table's files."""
-    path, columns = f"{folder}/{name}", sorted({check.column for check in CHECKS if check.table == name})
+def _checked_values(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Each `value` in the table's checked columns, with its crawl and its `source`."""
+    path = f"{folder}/{name}"
+    sources = {column: source for source, (table, column) in enumerate(_SOURCES) if table == name}
     if not list_names(spark, path):
         raise _UnusableTable("absent", path)
-    try:
-        table = scan_csv_text(spark, path)
-        if missing := [column for column in ("crawl_id", *columns) if column not in table.columns]:
-            raise _UnusableTable("missing_column", ", ".join(missing))
-        crawl = F.coalesce(F.col("crawl_id").try_cast("long"), F.raise_error("a crawl_id is no number").cast("long"))
-        values = table.withColumn("crawl_id", crawl).unpivot("crawl_id", columns, "column_name", "value")
-        grouped = values.groupBy("crawl_id", F.lit(name).alias("table_name"), "column_name", "value")
-        return materialize(grouped.agg(F.count("*").alias("copies")))
-    except (PySparkException, Py4JJavaError) as error:
-        raise _UnusableTable("unreadable", " ".join(str(error).splitlines()[:2])) from error
-
-
-def _failing_values(values: DataFrame, checks: list[Check]) -> DataFrame:
-    """A value has one row for each checked column at most, so its window is small however hot it is."""
-    is_id = F.when(F.col("column_name") == "id", F.col("table_name"))
-    is_tested = F.struct("check.table_name", "check.column_name") == F.struct("table_name", "column_name")
-    fails = F.coalesce(~F.array_contains("id_in", F.col("check.parent")), F.col("copies") > 1)
-    return (
-        values.dropna(subset="value")
-        .withColumn("id_in", F.collect_list(is_id).over(Window.partitionBy("crawl_id", "value")))
-        .withColumn("check", F.explode(_as_array(checks)))
-        .where(is_tested & fails)
-        .select("crawl_id", "table_name", "column_name", "check.check_name", "value", "copies")
-    )
+    table = scan_csv_text(spark, path)
+    if missing := [column for column in ("crawl_id", *sources) if column not in table.columns]:
+        raise _UnusableTable("missing_column", ", ".join(missing))
+    crawl = F.coalesce(F.col("crawl_id").try_cast("long"), F.raise_error("a crawl_id is no number").cast("long"))
+    values = (F.struct(F.lit(sources[column]).alias("source"), F.col(column).alias("value")) for column in sources)
+    return table.select(crawl.alias("crawl_id"), *sources).select("crawl_id", F.inline(F.array(*values)))
 
 
-def _summary(values: DataFrame, failing: DataFrame, checks: list[Check]) -> DataFrame:
-    sizes = values.groupBy("crawl_id", *_CHECK[:2]).agg(
-        F.sum("copies").alias("row_count"), F.sum(F.when(F.isnull("value"), F.col("copies"))).alias("null_rows")
-    )
-    failed = failing.groupBy("crawl_id", *_CHECK).agg(
-        F.sum("copies").alias("failures"), F.count("*").alias("failing_ids")
-    )
-    figures = (or_zero(name).alias(name) for name in ("row_count", "null_rows", "failures", "failing_ids"))
-    return (
-        values.select("crawl_id")
-        .distinct()
-        .select("crawl_id", F.inline(_as_array(checks)))
-        .join(sizes, ["crawl_id", *_CHECK[:2]], "left")
-        .join(failed, ["crawl_id", *_CHECK], "left")
-        .select("crawl_id", *_CHECK, *figures)
+def _possible_checks(tables: Mapping[str, DataFrame]) -> list[Check]:
+    return [check for check in CHECKS if {check.table, check.parent or check.table} <= tables.keys()]
+
+
+def _value_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The copies of each failing `value` per crawl, in one column for each source.
+
+    One pass and one shuffle bring together all counts of a value, which decide all of its checks. Values that
+    pass then lose their name and are summed per crawl, apart from the nulls, which have a row that `is_null`.
+    """
+    values = reduce(DataFrame.union, tables.values(), spark.createDataFrame([], _VALUES).limit(0))
+    names = [_copies_name(*source) for source in _SOURCES]
+    copies = (F.count_if(F.col("source") == source).alias(name) for source, name in enumerate(names))
+    fails = reduce(lambda so_far, check: so_far | check.fails(), _possible_checks(tables), F.lit(False))
+    return materialize(
+        values.groupBy("crawl_id", "value")
+        .agg(*copies)
+        .groupBy("crawl_id", F.isnull("value").alias("is_null"), F.when(fails, F.col("value")).alias("value"))
+        .agg(*(F.sum(name).alias(name) for name in names))
     )
 
 
-def _as_array(checks: list[Check]) -> Column:
-    rows = ((table, column, "exists" if parent else "unique", parent) for table, column, parent in checks)
-    fields = "table_name: string, column_name: string, check_name: string, parent: string"
-    return F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<struct<{fields}>>")
+def _failing_values(counts: DataFrame, checks: list[Check]) -> DataFrame:
+    verdicts = {check: [check.copies().alias("copies"), check.fails().alias("fails")] for check in CHECKS}
+    rows = _row_per_check(counts.dropna(subset="value"), ["crawl_id", "value"], verdicts, checks)
+    return rows.where("fails").select("crawl_id", "table_name", "column_name", "check_name", "value", "copies")
+
+
+def _summary(counts: DataFrame, checks: list[Check]) -> DataFrame:
+    def figures(check: Check) -> Column:
+        return F.struct(
+            F.sum(check.copies()).alias("row_count"),
+            F.sum(F.when(F.col("is_null"), check.copies()).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(check.fails(), check.copies()).otherwise(0)).alias("failures"),
+            F.count_if(check.fails()).alias("failing_ids"),
+        )
+
+    names = {check: f"check_{number}" for number, check in enumerate(CHECKS)}
+    crawls = counts.groupBy("crawl_id").agg(*(figures(check).alias(name) for check, name in names.items()))
+    return _row_per_check(crawls, ["crawl_id"], {check: [F.col(f"{names[check]}.*")] for check in CHECKS}, checks)
+
+
+def _row_per_check(
+    rows: DataFrame, kept: list[str], columns: Mapping[Check, list[Column]], checks: list[Check]
+) -> DataFrame:
+    """Repeat the `kept` columns for each of `checks`, with that check's names and its own `columns`."""
+    entries = (F.struct(*check.names(), *own, F.lit(check in checks).alias("is_run")) for check, own in columns.items())
+    return rows.select(*kept, F.inline(F.array(*entries))).where("is_run").drop("is_run")
+
+
+def _copies(table: str, column: str) -> Column:
+    return F.col(_copies_name(table, column))
+
+
+def _copies_name(table: str, column: str) -> str:
+    return f"{table}_{column}"

@@ -14,7 +14,7 @@ from tilltune.operators.joins import keyed_join
 from tilltune.operators.keys import latest_per_key
 from tilltune.operators.nested import explode_array
 from tilltune.operators.windows import start_offsets
-from tilltune.sources.scratch import materialize
+from tilltune.sources.scratch import materialize, release
 
 FETCH_ORDER = ("fetched_at", "doc_id")
 TRACK_ATTRIBUTES = ("album_type", "name", "popularity", "uri")
@@ -157,8 +157,11 @@ def _credit_count() -> Column:
 
 def _first_indexes(lists: DataFrame, per: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
     """The number of each list's first row. Only the lists' sizes are sorted, not their items."""
-    sizes = lists.select(*per, *order, F.greatest(count, F.lit(1)).alias("rows"))
-    return start_offsets(sizes, order, F.col("rows"), "first_index", per).drop("rows")
+    # Sorting samples its input first, which would read all items a second time if the sizes were not stored.
+    sizes = materialize(lists.select(*per, *order, F.greatest(count, F.lit(1)).alias("rows")))
+    indexes = start_offsets(sizes, order, F.col("rows"), "first_index", per).drop("rows")
+    release(sizes)
+    return indexes
 
 
 def _with_first_index(lists: DataFrame, per: Sequence[str], order: Sequence[str], count: Column) -> DataFrame:
